@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from market_lake.queries import audits, companies, ingest, markets, streams, tables, updates
+from market_lake.queries import (
+    audits,
+    companies,
+    ingest,
+    markets,
+    models,
+    steps,
+    streams,
+    tables,
+    updates,
+)
 
-_MODULES = (ingest, tables, updates, streams, audits, companies, markets)
+_MODULES = (ingest, tables, updates, streams, audits, companies, markets, models, steps)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,2 +1,2 @@
--- uses: accounts_by_code, accounts_by_description
-SELECT * FROM accounts_by_code UNION ALL SELECT * FROM accounts_by_description
+-- uses: classify_by_code, classify_by_description
+SELECT * FROM classify_by_code UNION ALL SELECT * FROM classify_by_description

@@ -1,5 +1,2 @@
--- uses: active_companies, company_fundamentals, quarterly_prices
-SELECT a.cnpj, a.stock, a.segmento, f.* EXCLUDE (cnpj), p.price
-FROM active_companies a
-JOIN company_fundamentals f ON f.cnpj = a.cnpj
-JOIN quarterly_prices p ON p.stock = a.stock AND p.year = f.year AND p.quarter = f.quarter
+-- uses: join_fundamentals, quarterly_prices
+SELECT f.*, p.price FROM join_fundamentals f JOIN quarterly_prices p USING (stock, year, quarter)
