@@ -17,10 +17,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from market_lake.execution import materialize
 from market_lake.models.return_series import as_matrix, year_calendars, yearly_series
 from market_lake.operators.relational import top_per_key
+from market_lake.schemas import DOUBLE, INTEGER, STRING, schema_of
 
 # A peer is good if it is within this much correlation of the true one for its place. The search is
 # widened until this share of the sample's peers is good.
@@ -36,6 +38,7 @@ _ROWS_PER_PRODUCT = 1024
 
 _BLOCK = ("year", "block")
 _RESULT_KEY = ["stock", "year", "place"]
+_CANDIDATES = schema_of(stock=STRING, year=INTEGER, peer=STRING, correlation=DOUBLE)
 
 
 def correlated_peers(returns: DataFrame, peers: int = 5, block_size: int = 1024) -> DataFrame:
@@ -51,7 +54,7 @@ def nearest_series(series: DataFrame, peers: int, block_size: int) -> DataFrame:
     """The search itself, on stored rows of ``year``, ``stock`` and centred ``series``."""
     tickers = dict(series.groupBy("year").count().collect())
     if max(tickers.values(), default=0) <= block_size:
-        return _compare(series, series.toDF(*series.columns), ["year"], peers)
+        return _compare(series, series, ["year"], peers)
 
     index = _Index(series, tickers, block_size, peers)
     one_in = math.ceil(sum(tickers.values()) / _SAMPLE_TICKERS)
@@ -175,6 +178,8 @@ def _compare(visitors: DataFrame, members: DataFrame, keys: list[str], peers: in
     """One matrix product per group, of which only each visitor's best few leave the task."""
 
     def best_members(visiting: pa.Table, filed: pa.Table) -> pa.Table:
+        if not (visiting.num_rows and filed.num_rows):
+            return to_arrow_schema(_CANDIDATES).empty_table()
         own, others = (_unit_rows(as_matrix(side["series"])) for side in (visiting, filed))
         correlations = own @ others.T
         # One more than is wanted, because a ticker may find itself.
@@ -187,10 +192,13 @@ def _compare(visitors: DataFrame, members: DataFrame, keys: list[str], peers: in
             .append_column("correlation", pa.array(correlations[rows, columns].clip(-1, 1)))
         )
 
+    # Both sides may come from one scan, and need columns of their own to be told apart.
+    columns = [*keys, "stock", "series"]
+    visitors, members = (side.select(*columns).toDF(*columns) for side in (visitors, members))
     candidates = (
         visitors.groupBy(*keys)
         .cogroup(members.groupBy(*keys))
-        .applyInArrow(best_members, "stock string, year int, peer string, correlation double")
+        .applyInArrow(best_members, _CANDIDATES)
         .where(F.col("stock") != F.col("peer"))
     )
     order = [F.desc("correlation"), F.asc("peer")]

@@ -89,7 +89,9 @@ def for_each_source(lake: Lake, filings: Filings, step: SourceStep, increment: b
     """Run ``step`` on each source's records side by side, and report the rejected archives."""
 
     def run(source: Source) -> object:
-        return step(lake, source, filings.records(source))
+        records = filings.records(source)
+        # A document without declared columns has none at all until a header has been read.
+        return step(lake, source, records) if records.columns else None
 
     *results, _ = run_together(
         lake.spark,

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 BINARY = BinaryType()
 DATE = DateType()
 DOUBLE = DoubleType()
+INTEGER = IntegerType()
 LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampType()

@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType
 
 from market_lake.functions.parsing import RECORD
-from market_lake.schemas import LONG, STATEMENTS, STRING, schema_of
+from market_lake.schemas import INTEGER, LONG, STATEMENTS, STRING, schema_of
 
 # Quarterly and annual statements, registration and reference forms, notices, governance reports.
 DOCUMENT_TYPES = ("itr", "dfp", "fca", "fre", "ipe", "cgvn")
@@ -36,7 +35,7 @@ _BLOCKS = schema_of(
     doc_type=STRING,
     report=STRING,
     status=STRING,
-    candidates=IntegerType(),
+    candidates=INTEGER,
     member_name=STRING,
     member_bytes=LONG,
     header=STRING,

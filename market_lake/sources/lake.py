@@ -16,32 +16,32 @@ log = logging.getLogger(__name__)
 
 ZONES = ("raw", "trusted", "refined")
 
-_YEARS_OF_HISTORY = 16
+# The raw prices are bucketed even when small, so that a ticker is never read or replaced with all.
+_MIN_TICKER_BUCKETS = 8
 
 
 class Lake:
     """The tables under one root folder, on any file system that Spark can reach.
 
-    ``partitions`` is about how many pieces a large table is kept in, and so how little of it an
-    update can get away with rewriting. It defaults to the number of cores in the cluster.
+    Statements, prices and the panel are partitioned once they are large enough to gain from it.
+    ``min_buckets`` partitions them from the start.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partitions: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, min_buckets: int = 0):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        partitions = partitions or spark.sparkContext.defaultParallelism
-        self._buckets_per_year = max(1, partitions // _YEARS_OF_HISTORY)
+        self._min_buckets = min_buckets
 
-        by_ticker = Layout("stock", partitions)
-        self.raw_prices = self.table("raw", "prices", by_ticker)
-        self.prices = self.table("trusted", "prices", by_ticker)
+        ticker_buckets = max(min_buckets, _MIN_TICKER_BUCKETS)
+        self.raw_prices = self.table("raw", "prices", Layout("stock", ticker_buckets))
+        self.prices = self.table("trusted", "prices", Layout("stock", min_buckets))
         self.tickers = self.table("trusted", "fca/valor_mobiliario")
         self.latest_equity_forms = self.table("trusted", "fca/latest_equity_forms")
         self.listing_history = self.table("trusted", "fca/listing_history")
         self.share_capital = self.table("trusted", "fre/capital_social")
         self.active_companies = self.table("refined", "active_companies")
         self.indicators = self.table("refined", "indicators", self._by_year("cnpj"))
-        self.panel = self.table("refined", "market_panel", Layout("cnpj", partitions))
+        self.panel = self.table("refined", "market_panel", Layout("cnpj", min_buckets))
         self.quarterly_prices = self.table(
             "refined", "quarterly_prices", self._by_year("stock", "traded_from")
         )
@@ -88,7 +88,7 @@ class Lake:
         return count
 
     def _by_year(self, key: str, date: str = "dt_refer") -> Layout:
-        return Layout(key, self._buckets_per_year, date)
+        return Layout(key, self._min_buckets, date)
 
 
 def require(stage: str, *tables: Table) -> None:

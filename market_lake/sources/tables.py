@@ -7,6 +7,7 @@ takes one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from market_lake.operators.relational import join_null_safe, union_all
-from market_lake.storage import Folder
+from market_lake.storage import Folder, input_bytes
 
 # Optional columns that merges see and readers don't: what a row needs to compete with later ones,
 # and whether it is stored only for that purpose.
@@ -27,6 +28,11 @@ WITHHELD = "_withheld"
 _PARTITION = "lake_partition"
 _WHOLE = "all"
 
+# What layouts are sized by. The cap on buckets bounds the list of a table's folders.
+_PARTITION_BYTES = 512 << 20
+_YEARS_OF_HISTORY = 16
+_MAX_BUCKETS = 4096
+
 
 class TableExistsError(FileExistsError):
     """A write would replace a table, and wasn't asked to."""
@@ -39,13 +45,21 @@ class MissingTableError(FileNotFoundError):
 class Layout(NamedTuple):
     """Partitions by a hash of ``key`` and, if ``date`` is given, by that column's year.
 
-    Lookups read, and updates rewrite, only the partitions that they touch.
+    Lookups read, and updates rewrite, only the partitions that they touch. ``buckets`` is the least
+    number of hash buckets. At 0, a small table is kept whole rather than cut into tiny files.
     """
 
     key: str
-    buckets: int
+    buckets: int = 0
     date: str | None = None
 
+    def fitted_to(self, size: int) -> "Layout | None":
+        """This layout with enough buckets for a table of about ``size`` bytes; None if it needs none."""
+        partitions = size // _PARTITION_BYTES
+        needed = math.ceil(partitions / _YEARS_OF_HISTORY) if self.date else partitions
+        buckets = max(self.buckets, min(needed, _MAX_BUCKETS))
+        return self._replace(buckets=buckets) if buckets else None
+
     def bucket(self) -> Column:
         """The name of a row's hash bucket."""
         return F.pmod(F.xxhash64(self.key), self.buckets).cast("string")
@@ -83,7 +97,7 @@ def _visible(stored: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. ``layout`` applies to whole writes; updates keep the stored layout."""
+    """A table at ``path``. Whenever all of it is written, ``layout`` is fitted to its size."""
 
     spark: SparkSession
     path: str
@@ -112,7 +126,7 @@ class Table:
         latest = self._latest_number()
         if latest and not overwrite:
             raise TableExistsError(f"{self.path} already holds a table")
-        self._commit(rows, latest + 1, self.layout, kept={})
+        self._commit(rows, latest + 1, self._layout_for(rows), kept={})
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with ``rows`` and return it as stored."""
@@ -162,7 +176,11 @@ class Table:
         version = self._current()
         touched = version.partitions_holding(keys)
         kept = {name: folder for name, folder in version.folders.items() if name not in touched}
-        self._commit(change(self._scan(version, touched)), version.number + 1, version.layout, kept)
+        rows = change(self._scan(version, touched))
+        self._commit(rows, version.number + 1, version.layout if kept else self._layout_for(rows), kept)
+
+    def _layout_for(self, rows: DataFrame) -> Layout | None:
+        return self.layout and self.layout.fitted_to(input_bytes(rows))
 
     def _commit(
         self, rows: DataFrame, number: int, layout: Layout | None, kept: dict[str, str]

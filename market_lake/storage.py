@@ -2,7 +2,17 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# What Spark reports for a source that has no size.
+_UNKNOWN_SIZE = 2**63 - 1
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files behind a frame, as Spark has already listed them. Nothing is read."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 class Folder:
