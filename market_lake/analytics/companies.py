@@ -1,9 +1,9 @@
 """What the statements say about a company: ratios, growth and the shape of its accounts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from market_lake.functions.account_codes import code_depth, code_path
+from market_lake.functions.account_codes import code_at_depth, code_depth
 from market_lake.functions.dates import quarter_end, quarter_number_of, with_quarter
 from market_lake.functions.numbers import ratio
 from market_lake.operators.accounts import ACCOUNT_KEY, scale_currency
@@ -26,7 +26,7 @@ def company_quarters(indicators: DataFrame) -> DataFrame:
     return first_per_key(numbered, ["cnpj", "number"], greatest_first("dt_refer", "cd_cvm"))
 
 
-def quarters_back(farthest: int, nearest: int):
+def quarters_back(farthest: int, nearest: int) -> WindowSpec:
     """A company's quarters from ``farthest`` to ``nearest`` ago, by the calendar and not by row."""
     return Window.partitionBy("cnpj").orderBy("number").rangeBetween(-farthest, -nearest)
 
@@ -108,29 +108,27 @@ def account_tree_rollup(accounts: DataFrame) -> DataFrame:
 
     Two aggregates do this at any depth: one finds the leaves, the other adds them up.
     """
-    node = F.explode(code_path("cd_conta")).alias("node")
-    node_key = [*FILING_KEY, F.col("node").alias("cd_conta")]
-    is_below = F.col("node") != F.col("cd_conta")
+    is_below = F.col("level") < F.col("depth")
     own_amount = F.max(F.when(~is_below, F.col("vl_conta")))
 
-    lines = accounts.dropna(subset=ACCOUNT_KEY).select("*", node)
-    nodes = lines.groupBy(*node_key).agg(
+    def grouped_at_levels(lines: DataFrame, first: Column, last: Column) -> GroupedData:
+        node = code_at_depth("cd_conta", "level").alias("cd_conta")
+        levels = lines.withColumn("level", F.explode(F.when(first <= last, F.sequence(first, last))))
+        return levels.groupBy(*FILING_KEY, node, F.col("level").alias("depth"))
+
+    top, depth, is_inner = F.lit(1), F.col("depth"), F.col("is_inner")
+    filed = accounts.dropna(subset=ACCOUNT_KEY).withColumn("depth", code_depth("cd_conta"))
+    nodes = grouped_at_levels(filed, top, depth).agg(
         own_amount.alias("vl_conta"), F.bool_or(is_below).alias("is_inner")
     )
-    counted_under = F.when(F.col("is_inner"), F.array("cd_conta")).otherwise(
-        F.array_remove(code_path("cd_conta"), F.col("cd_conta"))
-    )
-    totals = (
-        nodes.withColumn("node", F.explode(counted_under))
-        .groupBy(*node_key)
-        .agg(
-            F.count_if(is_below).alias("leaves"),
-            F.sum(F.when(is_below, F.col("vl_conta"))).alias("leaf_sum"),
-            own_amount.alias("reported_amount"),
-        )
+    # An inner node stays where it is, and a leaf counts under each of its ancestors.
+    return grouped_at_levels(
+        nodes, F.when(is_inner, depth).otherwise(top), F.when(is_inner, depth).otherwise(depth - 1)
+    ).agg(
+        F.count_if(is_below).alias("leaves"),
+        F.sum(F.when(is_below, F.col("vl_conta"))).alias("leaf_sum"),
+        own_amount.alias("reported_amount"),
     )
-    depth = code_depth("cd_conta").alias("depth")
-    return totals.select(*ACCOUNT_KEY, depth, "leaves", "leaf_sum", "reported_amount")
 
 
 def point_in_time_revenue(raw_income: DataFrame) -> DataFrame:

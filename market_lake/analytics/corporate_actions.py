@@ -14,10 +14,9 @@ _DAYS_PER_YEAR = 365
 _BISECTIONS = 72
 
 
-def _consistent_bars(bars: DataFrame, *values: str) -> DataFrame:
+def _consistent_bars(bars: DataFrame) -> DataFrame:
     close, dividend, split = map(F.col, _ACTION_COLUMNS)
-    usable = bars.where((close > 0) & (dividend >= 0) & (split > 0))
-    return distinct_bars(usable, *_ACTION_COLUMNS, *values)
+    return distinct_bars(bars.where((close > 0) & (dividend >= 0) & (split > 0)))
 
 
 def dividend_yield(bars: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def dividend_yield(bars: DataFrame) -> DataFrame:
 
     Each payment is divided by its own day's close, so a split within the year distorts nothing.
     """
-    days = distinct_bars(bars.where(F.col("close_price") > 0), *_ACTION_COLUMNS)
+    days = distinct_bars(bars.where(F.col("close_price") > 0))
     paid = F.greatest("dividend_amount", F.lit(0.0))
     return days.groupBy("stock", F.year("trade_date").alias("year")).agg(
         F.count_if(paid > 0).alias("payments"),
@@ -41,7 +40,7 @@ def adjusted_close_rebuild(bars: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("stock").orderBy(F.desc("trade_date"))
     later_bars = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     adjustment = F.product(close / ((close + dividend) * split)).over(later_bars)
-    rebuilt = _consistent_bars(bars, "adjusted_close").select(
+    rebuilt = _consistent_bars(bars).select(
         "stock",
         "trade_date",
         "adjusted_close",

@@ -3,7 +3,7 @@
 Repeated bars are dropped before any window, so a ticker's window holds at most one row per day.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from market_lake.operators.prices import distinct_bars
@@ -14,38 +14,52 @@ def by_ticker_and_date() -> WindowSpec:
     return Window.partitionBy("stock").orderBy("trade_date")
 
 
-def valid_bars(bars: DataFrame, *values: str) -> DataFrame:
-    """The distinct bars with an adjusted close above zero, with it and the named columns."""
-    return distinct_bars(bars.where(F.col("adjusted_close") > 0), "adjusted_close", *values)
+def valid_bars(bars: DataFrame) -> DataFrame:
+    """The distinct bars with an adjusted close above zero."""
+    return distinct_bars(bars.where(F.col("adjusted_close") > 0))
 
 
 def rolling_price_stats(bars: DataFrame) -> DataFrame:
-    """Per bar, the mean of the last 20 and 200 bars, and the range of the last 52 weeks."""
-    by_day = Window.partitionBy("stock").orderBy("day")
+    """Per bar, the mean of the last 20 and 200 bars, and the range of the last 52 weeks.
+
+    Spark recomputes a sliding frame in full for every row, so only the 20-bar mean uses one. The
+    200-bar mean is the mean of ten of those.
+    """
+    by_date = by_ticker_and_date()
+    mean_20 = F.avg("adjusted_close").over(by_date.rowsBetween(-19, 0))
+    mean_200 = sum(F.lag("mean_20", back).over(by_date) for back in range(0, 200, 20)) / 10
+    means = (
+        valid_bars(bars)
+        .select("stock", "trade_date", "adjusted_close")
+        .withColumn("mean_20", F.when(F.row_number().over(by_date) >= 20, mean_20))
+        .withColumn("mean_200", mean_200)
+    )
+    return _with_trailing_range(means, days=365, high="high_52w", low="low_52w")
 
-    def mean_of_last(count: int) -> Column:
-        mean = F.avg("adjusted_close").over(by_day.rowsBetween(1 - count, 0))
-        return F.when(F.row_number().over(by_day) >= count, mean).alias(f"mean_{count}")
 
-    last_year = by_day.rangeBetween(-364, 0)
-    return (
-        valid_bars(bars)
-        .withColumn("day", F.unix_date("trade_date"))
-        .select(
-            "stock",
-            "trade_date",
-            "adjusted_close",
-            mean_of_last(20),
-            mean_of_last(200),
-            F.max("adjusted_close").over(last_year).alias("high_52w"),
-            F.min("adjusted_close").over(last_year).alias("low_52w"),
-        )
+def _with_trailing_range(bars: DataFrame, days: int, high: str, low: str) -> DataFrame:
+    """Add the extremes of the ``days`` calendar days that end with each bar, from running frames.
+
+    Time is cut into periods of that many days. A bar's range is then its own period so far, plus
+    the previous period after the same day. So each bar is lent to the next period as well.
+    """
+    day = F.unix_date("trade_date")
+    doubled = bars.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
+        {"period": F.floor(day / days) + F.col("lent").cast("int"), "day": F.pmod(day, days)}
     )
+    so_far = Window.partitionBy("stock", "period").orderBy("day", F.desc("lent"))
+    still_to_come = Window.partitionBy("stock", "period").orderBy(F.desc("day"), "lent")
+    own, lent = (F.when(side, F.col("adjusted_close")) for side in (~F.col("lent"), F.col("lent")))
+    extremes = {
+        high: F.greatest(F.max(own).over(so_far), F.max(lent).over(still_to_come)),
+        low: F.least(F.min(own).over(so_far), F.min(lent).over(still_to_come)),
+    }
+    return doubled.withColumns(extremes).where(~F.col("lent")).drop("lent", "period", "day")
 
 
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """Daily bars resampled by calendar month. The return needs the month directly before."""
-    days = valid_bars(bars, "open_price", "high_price", "low_price", "close_price", "volume")
+    days = valid_bars(bars)
     months = days.groupBy("stock", F.trunc("trade_date", "month").alias("month_start")).agg(
         F.count("*").alias("bars"),
         F.min_by("open_price", "trade_date").alias("open_price"),
@@ -85,9 +99,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 def approx_turnover_quantiles(bars: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Market-wide quantiles of daily traded value per quarter, within 1/``accuracy`` in rank."""
     traded = bars.where((F.col("close_price") > 0) & (F.col("volume") > 0))
-    values = distinct_bars(
-        traded.withColumn("value", F.col("close_price") * F.col("volume")), "value"
-    )
+    values = distinct_bars(traded).withColumn("value", F.col("close_price") * F.col("volume"))
     percents = (10, 50, 90, 99)
     quarters = values.groupBy(
         F.year("trade_date").alias("year"), F.quarter("trade_date").alias("quarter")

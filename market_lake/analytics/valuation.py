@@ -138,7 +138,7 @@ def share_class_spread(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     A company has at most one live ticker per security type. Two of them meet only on days when both
     traded, so every joined row is one that the report counts.
     """
-    traded = distinct_bars(bars.where(F.col("close_price") > 0), "close_price")
+    traded = distinct_bars(bars.where(F.col("close_price") > 0))
     closes = _company_tickers(tickers).join(traded, "stock")
     first = closes.withColumnsRenamed({"stock": "stock_a", "close_price": "close_a"})
     second = closes.withColumnsRenamed({"stock": "stock_b", "close_price": "close_b"})

@@ -1,14 +1,16 @@
 """Intermediate results that outlive an executor, and independent steps that run side by side."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.storage import Folder
+from market_lake.storage import TemporaryFolder, input_bytes
 
 Result = TypeVar("Result")
 
@@ -20,9 +22,14 @@ _BULKY_ROW_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
 }
 
+# The least input that is worth a task of its own, and the input per core that needs no spreading.
+_SPREAD_TASK_BYTES = (128 << 10, 32 << 20)
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, removed when the application ends.
+    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends.
 
     Only a single-machine session may go without that setting. On a cluster, a machine's own
     temporary folder would be invisible to the other machines and lost with its executor.
@@ -32,7 +39,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).create_temporary_child(f"market-lake-{purpose}")
+    folder = TemporaryFolder(spark, shared, f"market-lake-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, or the decorated job, when it ends."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame, *partition_by: str, bulky_rows: bool = False) -> DataFrame:
@@ -48,11 +70,26 @@ def materialize(df: DataFrame, *partition_by: str, bulky_rows: bool = False) ->
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share a small input whose rows are costly to process among the cores.
+
+    Spark splits by bytes on disk, and would leave a few megabytes of well-compressed text to one
+    task. A large input already comes in enough pieces and is returned as it is.
+    """
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, input_bytes(df)
+    smallest, largest = _SPREAD_TASK_BYTES
+    tasks = min(cores, size // smallest)
+    return df.repartition(tasks, *keys) if tasks > 1 and size < cores * largest else df
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that small ones don't leave the cluster idle.
 
     Returns their results in order. A failure is raised after all steps have ended.
     """
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

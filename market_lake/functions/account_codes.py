@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def code_depth(code: Column | str) -> Column:
     """1 for a code without dots, and one more for each dot."""
-    return F.length(code) - F.length(F.replace(code, F.lit("."))) + 1
+    return F.octet_length(code) - F.octet_length(F.replace(code, F.lit("."))) + 1
 
 
 def parent_code(code: Column | str) -> Column:
@@ -15,9 +15,6 @@ def parent_code(code: Column | str) -> Column:
     return F.when(kept >= 0, F.left(code, kept))
 
 
-def code_path(code: Column | str) -> Column:
-    """The code's ancestors from the top down, followed by the code itself."""
-    return F.transform(
-        F.sequence(F.lit(1), code_depth(code)),
-        lambda level: F.call_function("substring_index", code, F.lit("."), level),
-    )
+def code_at_depth(code: Column | str, depth: Column | str) -> Column:
+    """The code's ancestor at a depth, or the code itself at its own."""
+    return F.call_function("substring_index", code, F.lit("."), depth)

@@ -10,11 +10,11 @@ from pyspark.sql.types import DataType
 
 from market_lake.schemas import DATE, DOUBLE, LONG
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
 
 # One non-empty record. A quote opens a quoted field only at the start of a field; inside one,
 # separators and line breaks are plain text. Java and Python read the pattern alike.
-RECORD = rf'(?:(?<![^;\r\n])"{_QUOTED_TEXT}"?|[^"\r\n]++|")++'
+RECORD = rf'(?:(?<![^;\r\n])"{_QUOTED_TEXT}"?|[^"\r\n]+|")++'
 
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
@@ -30,7 +30,7 @@ def split_records(text: Column | str) -> Column:
 def split_fields(record: Column) -> Column:
     """The ``;``-separated fields of a record, with their quoting undone."""
     fields = F.regexp_extract_all(
-        F.concat(F.lit(";"), record), F.lit(rf';((?:"{_QUOTED_TEXT})?+[^;]*+)'), 1
+        F.concat(F.lit(";"), record), F.lit(rf';((?:"{_QUOTED_TEXT})?+[^;]*)'), 1
     )
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(
         F.split(record, ";")

@@ -21,13 +21,16 @@ def normalized(text: Column | str) -> Column:
     return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def matches_any(text: Column | str, values: Sequence[str]) -> Column:
-    """Whether the normalized text is one of ``values``.
+def matches_any(column: str, values: Sequence[str]) -> Column:
+    """Whether a column's normalized text is one of ``values``.
 
-    An anchored pattern turns most rows away at their first letter, so few are ever normalized.
+    Normalizing is slow, so cheap tests come first: most rows are too short to match, are spelt
+    exactly, or fail an anchored pattern at their first letter.
     """
-    lookalike = rf"(?iU)^\s*(?:{'|'.join(map(re.escape, values))})\s*$"
-    return F.rlike(text, F.lit(lookalike)) & normalized(text).isin(*values)
+    text = F.col(column)
+    long_enough = F.octet_length(text) >= min(map(len, values), default=0)
+    lookalike = text.rlike(rf"(?iU)^\s*(?:{'|'.join(map(re.escape, values))})\s*$")
+    return long_enough & (text.isin(*values) | (lookalike & normalized(text).isin(*values)))
 
 
 def plain_words(text: Column | str) -> Column:

@@ -1,8 +1,6 @@
 """From statement lines as filed to one trusted amount per company, date and account."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +61,14 @@ def rank_columns(raw: DataFrame) -> list[str]:
 
 
 def is_unranked(raw: DataFrame) -> Column:
-    """Whether a line lacks its period or version, and so can't be trusted even where it wins."""
-    return reduce(or_, map(F.isnull, rank_columns(raw)))
+    """Whether a line lacks its version or, in an income statement, its period.
+
+    Such a line can't be trusted even where it wins.
+    """
+    if "dt_ini_exerc" not in raw.columns:
+        return F.isnull("versao")
+    has_periods = F.col("report") == "dre" if "report" in raw.columns else F.lit(True)
+    return F.isnull("versao") | (has_periods & F.isnull("dt_ini_exerc"))
 
 
 def winning_lines(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
@@ -74,17 +78,26 @@ def winning_lines(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame
 
 def _best_lines(raw: DataFrame, ranks: Sequence[str], tie_break: Sequence[Column]) -> DataFrame:
     order = [*greatest_first(*ranks), *tie_break, *smallest_first(*_LAST_TIES)]
-    return first_per_key(raw, FILED_KEY, order)
+    return first_per_key(raw, [*FILED_KEY, *_report_column(raw)], order)
+
+
+def _report_column(raw: DataFrame) -> dict[str, str]:
+    return {"report": "report"} if "report" in raw.columns else {}
+
+
+def as_accounts(winners: DataFrame) -> DataFrame:
+    """Winning lines under their trusted names and in currency units, without the unranked ones."""
+    ranked = winners.where(~is_unranked(winners))
+    return conform_columns(scale_currency(ranked), _report_column(winners) | ACCOUNT_COLUMNS)
 
 
 def trusted_accounts(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
-    """One amount per company, date and account of one statement, in currency units.
+    """One amount per company, date and account, of one statement or of each of several stacked.
 
     Lines that tie on period and version are ordered by ``tie_break`` and then by their own values,
     so the result never depends on row order.
     """
-    winners = winning_lines(raw, tie_break).where(~is_unranked(raw))
-    return conform_columns(scale_currency(winners), ACCOUNT_COLUMNS)
+    return as_accounts(winning_lines(raw, tie_break))
 
 
 def union_statements(statements: Mapping[str, DataFrame]) -> DataFrame:

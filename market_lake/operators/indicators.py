@@ -153,7 +153,7 @@ def indicator_accounts(
         wanted = [code for found_in, code in listed if found_in == report and code is not None]
         return raw[report].where(F.col("cd_conta").isin(wanted) | F.isnull("cd_conta"))
 
-    return union_statements({report: trusted_accounts(candidates(report)) for report in raw})
+    return trusted_accounts(union_statements({report: candidates(report) for report in raw}))
 
 
 def invalid_rules(rule_table: DataFrame) -> DataFrame:

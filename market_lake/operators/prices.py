@@ -11,14 +11,13 @@ from market_lake.schemas import PRICE_BARS
 FIRST_TRUSTED_YEAR = 2010
 
 
-def distinct_bars(bars: DataFrame, *values: str) -> DataFrame:
-    """One row per ticker and day, with the named value columns or else all of them.
+def distinct_bars(bars: DataFrame) -> DataFrame:
+    """One row per ticker and day, whose bars are all copies of each other.
 
-    Bars of one ticker and day are copies of each other. Dropping them first, with a partial
-    aggregate in each task, bounds every later per-ticker window by the calendar.
+    Dropping them first, with a partial aggregate in each task, bounds every later per-ticker window
+    by the calendar. Unlike ``distinct``, this doesn't read columns that nothing else needs.
     """
-    columns = ["stock", "trade_date", *values] if values else PRICE_BARS.names
-    return bars.select(*columns).distinct()
+    return bars.select(*PRICE_BARS.names).dropDuplicates(["stock", "trade_date"])
 
 
 def tag_ticker(df: DataFrame, ticker: Column | str) -> DataFrame:
@@ -45,7 +44,7 @@ def trusted_prices(
     bars: DataFrame, listings: DataFrame, since: int = FIRST_TRUSTED_YEAR
 ) -> DataFrame:
     """One table of the listed tickers' distinct bars from ``since`` on, values unchanged."""
-    return distinct_bars(union_tickers(prices_since(bars, since), listings))
+    return union_tickers(distinct_bars(prices_since(bars, since)), listings)
 
 
 def median_price(bars: DataFrame) -> DataFrame:

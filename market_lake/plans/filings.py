@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from market_lake.execution import materialize, run_together
+from market_lake.execution import materialize, run_together, scratch_scope
 from market_lake.operators.capital import trusted_share_capital
 from market_lake.operators.listings import active_companies, keep_active, trusted_tickers
 from market_lake.plans.screening import report_archives, screen_archives
@@ -39,6 +39,7 @@ def load_filings(landing: Landing, lake: Lake, strict: bool = False) -> None:
     load_share_capital(lake)
 
 
+@scratch_scope()
 def load_statements_and_listings(landing: Landing, lake: Lake, strict: bool = False) -> None:
     """All of ``load_filings`` but the trusted share capital."""
 
@@ -66,6 +67,7 @@ def load_raw(
     return filings
 
 
+@scratch_scope()
 def load_document(
     archives: DataFrame,
     lake: Lake,
@@ -121,18 +123,20 @@ def store_source(lake: Lake, source: Source, records: DataFrame) -> None:
 
 def merge_source(lake: Lake, source: Source, records: DataFrame) -> DataFrame:
     """Add delivered records to a source's raw and trusted tables, and return them as parsed."""
-    delivered = materialize(records)
-    raw = lake.raw_filings(source)
-    add_to_raw = partial(raw.merge, delivered, lambda rows: rows.distinct())
+    delivered, raw = materialize(records), lake.raw_filings(source)
     if source.report in STATEMENTS:
-        run_together(lake.spark, add_to_raw, partial(merge_statement, lake, source, delivered))
-        return delivered
-    add_to_raw()
-    if source in _FORM_RULES:
-        filers = delivered.select("cnpj_companhia").distinct()
-        lake.table("trusted", source.name).replace_keys(
-            filers.toDF("cnpj"), _FORM_RULES[source](raw.lookup(filers))
+        run_together(
+            lake.spark,
+            partial(raw.add_new, delivered, near=["cnpj_cia", "dt_refer"]),
+            partial(merge_statement, lake, source, delivered),
         )
+    elif source in _FORM_RULES:
+        raw.add_new(delivered, near=["cnpj_companhia"])
+        filers = delivered.select("cnpj_companhia").distinct()
+        trusted = _FORM_RULES[source](raw.lookup(filers))
+        lake.table("trusted", source.name).replace_keys(filers.toDF("cnpj"), trusted)
+    else:
+        raw.merge(delivered, lambda rows: rows.distinct())
     return delivered
 
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from market_lake.execution import materialize, run_together
+from market_lake.execution import materialize, run_together, scratch_scope
 from market_lake.operators.indicators import (
     DEFAULT_RULES,
     Rule,
@@ -23,6 +23,7 @@ from market_lake.sources.archives import QUARTERLY_SOURCES
 from market_lake.sources.lake import Lake, require
 
 
+@scratch_scope()
 def store_indicators(
     lake: Lake, accounts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from market_lake.execution import run_together
+from market_lake.execution import run_together, scratch_scope
 from market_lake.operators.prices import (
     FIRST_TRUSTED_YEAR,
     requested_tickers,
@@ -18,6 +18,7 @@ from market_lake.sources.payloads import current_payloads, with_stock
 from market_lake.sources.price_store import write_fetches
 
 
+@scratch_scope()
 def load_prices(
     landing: Landing, lake: Lake, strict: bool = False, since: int = FIRST_TRUSTED_YEAR
 ) -> None:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from market_lake.execution import materialize, run_together
+from market_lake.execution import materialize, run_together, scratch_scope
 from market_lake.operators.listings import active_companies, keep_active
 from market_lake.operators.prices import FIRST_TRUSTED_YEAR, requested_tickers, trusted_prices
 from market_lake.operators.relational import union_all
@@ -29,6 +29,7 @@ from market_lake.sources.archives import (
 from market_lake.sources.lake import Lake, require
 
 
+@scratch_scope()
 def refresh_lake(
     archives: DataFrame,
     payloads: DataFrame,

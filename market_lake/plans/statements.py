@@ -17,11 +17,18 @@ from market_lake.operators.accounts import (
     winning_lines,
 )
 from market_lake.operators.relational import conform_columns
+from market_lake.schemas import STATEMENTS
 from market_lake.sources.archives import Source, sources_of
 from market_lake.sources.lake import Lake
 from market_lake.sources.tables import MERGE_STATE, WITHHELD
 
 
+def create_statement(lake: Lake, source: Source) -> None:
+    """Start an empty trusted statement unless there is one."""
+    no_lines = lake.spark.createDataFrame([], STATEMENTS[source.report])
+    lake.trusted_statement(source).create_if_missing(_as_stored(no_lines).schema)
+
+
 def store_statement(lake: Lake, source: Source, raw: DataFrame) -> None:
     """Replace a trusted statement with what its raw lines resolve to."""
     lake.trusted_statement(source).write(_as_stored(winning_lines(raw)), overwrite=True)

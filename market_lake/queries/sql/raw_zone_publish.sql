@@ -1,10 +1,9 @@
-SELECT table_name, sum(copies)::BIGINT AS rows_in, count(*) AS rows_stored,
-       true AS second_write_refused
+SELECT *, true AS second_write_refused
 FROM (
-    SELECT 'itr/bpa' AS table_name, count(*) AS copies FROM itr_bpa t GROUP BY t
-    UNION ALL SELECT 'itr/bpp', count(*) FROM itr_bpp t GROUP BY t
-    UNION ALL SELECT 'itr/dre', count(*) FROM itr_dre t GROUP BY t
-    UNION ALL SELECT 'fca/valor_mobiliario', count(*) FROM fca_securities t GROUP BY t
-    UNION ALL SELECT 'fre/capital_social', count(*) FROM fre_capital t GROUP BY t
+    SELECT 'itr/bpa' AS table_name, count(*) AS rows_in, count(DISTINCT t) AS rows_stored
+    FROM itr_bpa t
+    UNION ALL SELECT 'itr/bpp', count(*), count(DISTINCT t) FROM itr_bpp t
+    UNION ALL SELECT 'itr/dre', count(*), count(DISTINCT t) FROM itr_dre t
+    UNION ALL SELECT 'fca/valor_mobiliario', count(*), count(DISTINCT t) FROM fca_securities t
+    UNION ALL SELECT 'fre/capital_social', count(*), count(DISTINCT t) FROM fre_capital t
 )
-GROUP BY table_name

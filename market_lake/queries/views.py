@@ -34,8 +34,7 @@ class Views(Snapshot):
 
     def accounts(self) -> DataFrame:
         """The three trusted statements, stacked."""
-        raw = self.statements()
-        return union_statements({report: trusted_accounts(raw[report]) for report in raw})
+        return trusted_accounts(union_statements(self.statements()))
 
     def indicator_accounts(self) -> DataFrame:
         """The part of ``accounts`` that the built-in indicators can draw on."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from market_lake.execution import materialize
+from market_lake.execution import materialize, spread
 from market_lake.functions.parsing import split_fields, split_records, typed_cell
 from market_lake.schemas import REPORTS, STRING
 from market_lake.sources.archives import BLOCK_SIZE, Source, member_blocks, select_archives
@@ -114,7 +114,7 @@ class Filings:
             if found_in == source.name and name not in declared.names
         ]
         fields = [*declared, *further]
-        blocks = self._blocks.where(F.col("source") == source.name)
+        blocks = spread(self._blocks.where(F.col("source") == source.name), "file_name", "block_no")
         records, cells = with_cells(blocks, [field.name for field in fields])
         typed = [typed_cell(cell, f.dataType).alias(f.name) for cell, f in zip(cells, fields)]
         return drop_report_columns(records.select(*typed), source.report)

@@ -37,6 +37,7 @@ class Lake:
         self.prices = self.table("trusted", "prices", Layout("stock", min_buckets))
         self.tickers = self.table("trusted", "fca/valor_mobiliario")
         self.latest_equity_forms = self.table("trusted", "fca/latest_equity_forms")
+        self.winning_lines = self.table("trusted", "itr/winning_lines", self._by_year("cnpj_cia"))
         self.listing_history = self.table("trusted", "fca/listing_history")
         self.share_capital = self.table("trusted", "fre/capital_social")
         self.active_companies = self.table("refined", "active_companies")

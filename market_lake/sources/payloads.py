@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, MapType
 
+from market_lake.execution import spread
 from market_lake.functions.parsing import ISO_DATE
 from market_lake.operators.prices import tag_ticker
 from market_lake.operators.relational import first_per_key, greatest_first
@@ -59,7 +60,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _with_payload(with_stock(payloads))
+        _with_payload(with_stock(spread(payloads, "payload_id")))
         .withColumn("entries", F.coalesce(F.transform(entries, _typed_bar), F.array()))
         .withColumn("bars", F.filter("entries", _is_good))
         .withColumn("bad_bars", F.size("entries") - F.size("bars"))

@@ -6,12 +6,16 @@ ticker would mean millions of tiny files at scale.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from market_lake.operators.prices import tag_ticker
 from market_lake.schemas import PAYLOADS, PRICE_BARS
 from market_lake.sources.lake import Lake
 from market_lake.sources.payloads import FETCH_ORDER, payload_bars
 
+# A stored bar, with the fetch that it came from.
+STORED_BARS = StructType([*PRICE_BARS, *(PAYLOADS[name] for name in FETCH_ORDER)])
+
 
 def write_ticker_prices(bars: DataFrame, lake: Lake) -> None:
     """Replace the whole history of every ticker in ``bars`` and leave the others alone.
@@ -19,8 +23,7 @@ def write_ticker_prices(bars: DataFrame, lake: Lake) -> None:
     All of them change at the same instant. Repeated bars are stored as they come. As they belong to
     no fetch, any payload that is applied later replaces them.
     """
-    no_fetch = [F.lit(None).cast(PAYLOADS[name].dataType).alias(name) for name in FETCH_ORDER]
-    rows = bars.select(*PRICE_BARS.names, *no_fetch)
+    rows = bars.select(*PRICE_BARS.names).to(STORED_BARS)
     lake.raw_prices.replace_keys(bars.select("stock").distinct(), rows)
 
 

@@ -9,7 +9,8 @@ takes one writer at a time.
 import json
 import math
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,7 +27,9 @@ MERGE_STATE = "_merge_state"
 WITHHELD = "_withheld"
 
 _PARTITION = "lake_partition"
-_WHOLE = "all"
+
+# After this many appends a partition is rewritten, so that small files don't pile up.
+_MAX_APPENDS = 16
 
 # What layouts are sized by. The cap on buckets bounds the list of a table's folders.
 _PARTITION_BYTES = 512 << 20
@@ -73,17 +76,22 @@ class _Version(NamedTuple):
     number: int
     schema: StructType
     layout: Layout | None
-    folders: dict[str, str]
+    folders: list[str]
 
-    def partitions_holding(self, keys: DataFrame) -> set[str]:
-        """The stored partitions where rows with these keys can lie. The layout bounds their number."""
+    def folders_holding(self, keys: DataFrame) -> list[str]:
+        """The folders where rows with these keys can lie. The layout bounds what is collected."""
         layout = self.layout
         if layout is None or layout.key not in keys.columns:
-            return set(self.folders)
+            return self.folders
         if layout.date in keys.columns:
-            return self.folders.keys() & _distinct_values(keys, layout.partition())
-        buckets = _distinct_values(keys, layout.bucket()) if layout.buckets > 1 else {"0"}
-        return {name for name in self.folders if name.split("_")[0] in buckets}
+            partitions = _distinct_values(keys, layout.partition())
+            return [folder for folder in self.folders if _partition_of(folder) in partitions]
+        buckets = _distinct_values(keys, layout.bucket())
+        return [folder for folder in self.folders if _partition_of(folder).split("_")[0] in buckets]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]
 
 
 def _distinct_values(df: DataFrame, column: Column) -> set[str]:
@@ -115,24 +123,47 @@ class Table:
     def read_around(self, keys: DataFrame) -> DataFrame:
         """All rows of the partitions in which ``keys`` can lie."""
         version = self._current()
-        return _visible(self._scan(version, version.partitions_holding(keys)))
+        return _visible(self._scan(version, version.folders_holding(keys)))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in all of its columns, null being equal to null."""
         return join_null_safe(self.read_around(keys), keys, keys.columns, "left_semi")
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Start an empty table, so that readers find one before the first rows arrive."""
+        if not self.exists():
+            self._add(_Version(1, schema, None, []))
+
     def write(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Store ``rows`` as the whole table."""
         latest = self._latest_number()
         if latest and not overwrite:
             raise TableExistsError(f"{self.path} already holds a table")
-        self._commit(rows, latest + 1, self._layout_for(rows), kept={})
+        self._commit(rows, latest + 1, self._layout_for(rows), kept=[])
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with ``rows`` and return it as stored."""
         self.write(rows, overwrite=True)
         return self.read()
 
+    def add_new(self, rows: DataFrame, near: Sequence[str]) -> None:
+        """Append the distinct rows that aren't stored yet, without rewriting those that are.
+
+        Only stored rows that share their ``near`` columns with a new one are shuffled to compare.
+        """
+        if not self.exists():
+            self.write(rows.distinct())
+            return
+        version, keys = self._current(), rows.select(*near).distinct()
+        folders = version.folders_holding(keys)
+        if max(Counter(map(_partition_of, folders)).values(), default=0) > _MAX_APPENDS:
+            self.merge(rows, lambda rivals: rivals.distinct())
+            return
+        stored = join_null_safe(self._scan(version, folders), keys, near, "left_semi")
+        widened = union_all([stored.limit(0), rows])
+        new = widened.subtract(union_all([widened.limit(0), stored]))
+        self._commit(new, version.number + 1, version.layout, version.folders)
+
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``rows``, and let ``resolve`` choose among them and the stored rows they may rival.
 
@@ -162,33 +193,32 @@ class Table:
 
         Ask while no job is writing the table, as an unfinished write looks like an abandoned one.
         """
-        used = set(self._current().folders.values())
+        used = set(self._current().folders)
         partly_used = {folder.split("/")[0] for folder in used}
         unused = []
         for write in set(Folder(self.spark, self.path).names()) - used:
             if write in partly_used:
-                unused += set(self._partition_folders(write).values()) - used
+                unused += set(self._partition_folders(write)) - used
             elif write.startswith("data-"):
                 unused.append(write)
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         version = self._current()
-        touched = version.partitions_holding(keys)
-        kept = {name: folder for name, folder in version.folders.items() if name not in touched}
+        touched = version.folders_holding(keys)
+        kept = sorted(set(version.folders) - set(touched))
         rows = change(self._scan(version, touched))
-        self._commit(rows, version.number + 1, version.layout if kept else self._layout_for(rows), kept)
+        layout = version.layout if kept else self._layout_for(rows)
+        self._commit(rows, version.number + 1, layout, kept)
 
     def _layout_for(self, rows: DataFrame) -> Layout | None:
         return self.layout and self.layout.fitted_to(input_bytes(rows))
 
-    def _commit(
-        self, rows: DataFrame, number: int, layout: Layout | None, kept: dict[str, str]
-    ) -> None:
+    def _commit(self, rows: DataFrame, number: int, layout: Layout | None, kept: list[str]) -> None:
         write = f"data-{number:06d}-{uuid.uuid4().hex[:8]}"
         if layout is None:
             rows.write.parquet(f"{self.path}/{write}")
-            written = {_WHOLE: write}
+            written = [write]
         else:
             # Rebalancing gives a small partition one file and splits a hot one among many tasks.
             arranged = (
@@ -198,22 +228,20 @@ class Table:
             )
             arranged.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
             written = self._partition_folders(write)
-        if kept.keys() & written.keys():
-            raise ValueError(f"an update of {self.path} holds rows outside the keys it replaces")
-        version = {"schema": rows.schema.jsonValue(), "layout": layout, "folders": kept | written}
-        self._versions().write_text(f"{number:06d}.json", json.dumps(version))
-
-    def _partition_folders(self, write: str) -> dict[str, str]:
-        prefix = f"{_PARTITION}="
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return {
-            name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)
-        }
-
-    def _scan(self, version: _Version, partitions: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{version.folders[name]}" for name in sorted(partitions)]
-        if not paths:
+        self._add(_Version(number, rows.schema, layout, kept + written))
+
+    def _add(self, version: _Version) -> None:
+        content = json.dumps(version._asdict(), default=StructType.jsonValue)
+        self._versions().write_text(f"{version.number:06d}.json", content)
+
+    def _partition_folders(self, write: str) -> list[str]:
+        folders = (f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names())
+        return sorted(filter(_partition_of, folders))
+
+    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], version.schema).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(version.schema).parquet(*paths)
 
     def _versions(self) -> Folder:

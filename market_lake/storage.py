@@ -1,5 +1,9 @@
-"""Small metadata operations on any file system that Spark itself can reach."""
+"""Small metadata operations on any file system that Spark itself can reach.
 
+PySpark has no public API for these, so this is the one module that calls into the JVM directly.
+"""
+
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +23,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk, opened with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark.sparkContext._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
@@ -27,29 +32,36 @@ class Folder:
     @property
     def uri(self) -> str:
         """The folder's full address, scheme included."""
-        return self._files.makeQualified(self._path).toUri().toString()
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a uniquely named sub-folder that lasts until the application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
 
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder doesn't exist."""
-        return [entry.getPath().getName() for entry in self._entries()]
+        if not self.exists():
+            return []
+        entries = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return [path.rsplit("/", 1)[-1] for path in self._as_texts(paths)]
 
     def empty_files(self) -> list[tuple[str, int]]:
         """Name and modification time, in epoch milliseconds, of each file of zero bytes."""
+        entries = self._files.listStatus(self._path)
+        doubtful = (
+            entries[index]
+            for index, description in enumerate(self._as_texts(entries))
+            if not re.search(r"; length=[1-9]", description)
+        )
         return [
             (entry.getPath().getName(), entry.getModificationTime())
-            for entry in self._entries()
-            if entry.getLen() == 0 and entry.isFile()
+            for entry in doubtful
+            if entry.isFile() and entry.getLen() == 0
         ]
 
     def read_text(self, name: str) -> str:
@@ -74,5 +86,21 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
-    def _entries(self):
-        return self._files.listStatus(self._path) if self._files.exists(self._path) else []
+    def _as_texts(self, java_array) -> list[str]:
+        """All elements as text from one call, since a call for each would crawl on large folders."""
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+        return joined.split("\0") if joined else []
+
+
+class TemporaryFolder(Folder):
+    """A uniquely named folder that is made here, and lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

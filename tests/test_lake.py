@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from market_lake.execution import materialize, run_together, scratch_folder
+from market_lake.execution import materialize, run_together, scratch_folder, scratch_scope
 from market_lake.plans.exports import export_account_coverage, export_company_statement
+from market_lake.sources import tables
 from market_lake.sources.lake import read_table, write_table
 from market_lake.sources.tables import Layout, MissingTableError, TableExistsError
 from market_lake.storage import Folder, input_bytes
@@ -158,3 +159,29 @@ def test_codes_that_do_not_fit_continue_on_further_sheets(spark, tmp_path):
     sheets = read_sheets(tmp_path)
     assert sorted(code for header, _ in sheets for code in header[1:]) == codes
     assert [counts for _, counts in sheets] == [["2023", "1", "1"], ["2023", "1", "1"], ["2023", "1"]]
+
+
+@pytest.mark.parametrize("layout", [None, Layout("key", 2, "day")])
+def test_adding_rows_skips_stored_ones_and_compacts_in_time(spark, lake, layout, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_APPENDS", 1)
+    table = lake.table("raw", "facts", layout)
+    table.add_new(facts(spark, ("a", Q1, 1), (None, None, None)), near=["key"])
+    first_files = set(table.read().inputFiles())
+
+    more = facts(spark, ("a", Q1, 1), ("a", Q1, 2), ("a", Q1, 2), (None, None, None))
+    table.add_new(more.withColumn("note", F.when(F.col("value") == 2, "new")), near=["key"])
+    stored = [("a", Q1, 1, None), ("a", Q1, 2, "new"), (None, None, None, None)]
+    assert_rows(table.read(), stored)
+    assert first_files < set(table.read().inputFiles())
+
+    table.add_new(facts(spark, ("a", Q1, 1), ("a", Q1, 3)), near=["key"])
+    assert_rows(table.read(), [*stored, ("a", Q1, 3, None)])
+    assert table.superseded_folders()
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch_folder(spark, "test"))
+        assert Folder(spark, inside).exists()
+    assert Folder(spark, outside).exists() and not Folder(spark, inside).exists()
