@@ -11,12 +11,11 @@ from market_lake.operators.prices import distinct_bars, tag_ticker
 from market_lake.operators.ranking import exact_medians, with_positions
 from market_lake.operators.relational import (
     first_per_key,
-    forward_fill,
     greatest_first,
+    join_as_of,
     join_null_safe,
     smallest_first,
     top_per_key,
-    union_all,
 )
 
 _PERIOD = ("year", "quarter")
@@ -108,28 +107,13 @@ def _company_tickers(listings: DataFrame) -> DataFrame:
 
 
 def daily_market_cap(prices: DataFrame, active: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each ticker's daily close times the latest share count dated on or before that day.
-
-    Counts and bars are merged into one timeline per company and ticker, and the count is carried
-    forward. A range join would pair every bar with every count first.
-    """
+    """Each ticker's daily close times the latest share count dated on or before that day."""
     listings = _company_tickers(active)
-    bars = listings.join(prices.select("stock", "trade_date", "close_price"), "stock")
-    counts = listings.join(known_share_counts(shares), "cnpj").select(
-        "cnpj",
-        "stock",
-        F.col("dt_refer").alias("trade_date"),
-        F.struct(F.col("dt_refer").alias("shares_date"), "total_stocks").alias("count"),
-    )
-    # A count has no close, and so sorts ahead of the bar of its own day.
-    timeline = forward_fill(
-        union_all([bars, counts]), "count", ["cnpj", "stock"], ["trade_date", "close_price"]
-    )
-    return (
-        timeline.dropna(subset="close_price")
-        .select("cnpj", "stock", "trade_date", "close_price", "count.*")
-        .withColumn("market_cap", positive("close_price") * F.col("total_stocks"))
-    )
+    bars = listings.join(prices, "stock").select("cnpj", "stock", "trade_date", "close_price")
+    counts = listings.join(known_share_counts(shares), "cnpj")
+    counts = counts.withColumnRenamed("dt_refer", "shares_date")
+    counted = join_as_of(bars, counts, ["cnpj", "stock"], "trade_date", "shares_date")
+    return counted.withColumn("market_cap", positive("close_price") * F.col("total_stocks"))
 
 
 def share_class_spread(bars: DataFrame, tickers: DataFrame) -> DataFrame:

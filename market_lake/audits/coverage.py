@@ -75,6 +75,18 @@ def filing_gaps(raw: Mapping[str, DataFrame], shortest: int = 2) -> DataFrame:
     ).where(F.col("missing_quarters") >= shortest)
 
 
+def filing_delays(raw: Mapping[str, DataFrame], deadline_days: int = 45) -> DataFrame:
+    """Per company and date: when its statements first and last arrived, and whether that was late."""
+    lines = union_statements(raw).dropna(subset=["cnpj_cia", "dt_refer", "dt_receb"])
+    filings = lines.groupBy(F.col("cnpj_cia").alias("cnpj"), "dt_refer").agg(
+        F.min("dt_receb").alias("first_received"),
+        F.max("dt_receb").alias("last_received"),
+        F.max("versao").alias("last_versao"),
+    )
+    wait = F.datediff("first_received", "dt_refer")
+    return filings.withColumns({"days_to_file": wait, "is_late": wait > deadline_days})
+
+
 def panel_attrition(
     accounts: DataFrame, tickers: DataFrame, indicators: DataFrame, panel: DataFrame
 ) -> DataFrame:

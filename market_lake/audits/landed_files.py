@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from market_lake.execution import materialize
 from market_lake.functions.parsing import typed_cell
+from market_lake.operators.prices import requested_tickers
 from market_lake.schemas import REPORTS, STRING
 from market_lake.sources.archives import Source, member_blocks
 from market_lake.sources.filings import header_names, with_cells
-from market_lake.sources.payloads import current_payloads, validate_payloads
+from market_lake.sources.payloads import (
+    FILE_NAME_FORMAT,
+    SYMBOL_FORMAT,
+    current_payloads,
+    validate_payloads,
+)
 
 
 def audit_members(archives: DataFrame, sources: Sequence[Source]) -> DataFrame:
@@ -71,3 +77,29 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
     current = current_payloads(summaries).select("payload_id", F.lit(True).alias("is_current"))
     marked = summaries.drop("fetched_at").join(current, "payload_id", "left")
     return marked.fillna({"is_current": False})
+
+
+def price_fetch_plan(listings: DataFrame, audited: DataFrame) -> DataFrame:
+    """What a downloader should request for each listed ticker, given the ``audit_payloads`` so far.
+
+    ``status`` is ``never_fetched``, ``unusable`` if no fetch gave bars, or else ``priced``, with the
+    last bar's date in ``priced_until``. The vendor's quota is best spent in that order.
+    """
+    fetches = audited.groupBy("stock").agg(
+        F.count_if(F.col("status") != "ok").alias("failed_fetches"),
+        F.max(F.when(F.col("is_current"), F.col("last_date"))).alias("priced_until"),
+    )
+    status = (
+        F.when(F.isnull("failed_fetches"), "never_fetched")
+        .when(F.isnull("priced_until"), "unusable")
+        .otherwise("priced")
+    )
+    wanted = requested_tickers(listings).join(fetches, "stock", "left")
+    return wanted.select(
+        "stock",
+        F.format_string(SYMBOL_FORMAT, "stock").alias("symbol"),
+        F.format_string(FILE_NAME_FORMAT, F.lower("stock")).alias("file_name"),
+        status.alias("status"),
+        F.coalesce("failed_fetches", F.lit(0)).alias("failed_fetches"),
+        "priced_until",
+    )

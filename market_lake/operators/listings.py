@@ -28,6 +28,7 @@ TICKER_COLUMNS = {
 }
 
 _SECURITY = ("cnpj_companhia", "valor_mobiliario")
+_DATED_SECURITY = (*_SECURITY, "data_referencia")
 _LAST_TIES = (
     "codigo_negociacao",
     "data_fim_listagem",
@@ -114,16 +115,18 @@ def keep_active(accounts: DataFrame, active: DataFrame) -> DataFrame:
     return accounts.join(active.select("cnpj"), "cnpj", "left_semi").select(*accounts.columns)
 
 
+def dated_forms(securities: DataFrame) -> DataFrame:
+    """One form per company, security type and date, of those that name all three."""
+    complete = securities.dropna(subset=_DATED_SECURITY)
+    return first_per_key(complete, _DATED_SECURITY, smallest_first(*_LAST_TIES))
+
+
 def listing_history(securities: DataFrame) -> DataFrame:
     """Each security's ticker, market, segment and status as dated spans.
 
     A span runs from ``valid_from`` up to but excluding ``valid_to``, which is null for the current
     one. Unlike the trusted tickers, this remembers delistings and covers every type and market.
     """
-    dated_key = [*_SECURITY, "data_referencia"]
-    forms = first_per_key(
-        securities.dropna(subset=dated_key), dated_key, smallest_first(*_LAST_TIES)
-    )
     state = F.struct(
         F.col("codigo_negociacao").alias("stock"),
         "mercado",
@@ -132,7 +135,8 @@ def listing_history(securities: DataFrame) -> DataFrame:
     )
     by_date = Window.partitionBy(*_SECURITY).orderBy("data_referencia")
     changes = (
-        forms.select(*dated_key, state.alias("state"))
+        dated_forms(securities)
+        .select(*_DATED_SECURITY, state.alias("state"))
         .withColumn("previous", F.lag("state").over(by_date))
         .where(~F.equal_null("state", "previous"))
     )

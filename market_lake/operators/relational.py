@@ -81,6 +81,25 @@ def backward_fill(
     return df.withColumn(column, _last_known(column, keys, greatest_first(*order)))
 
 
+def join_as_of(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_date: str, right_date: str
+) -> DataFrame:
+    """Add to each left row its key's latest right row that isn't dated after it, or else nulls.
+
+    ``right`` has one row per key and date. Both sides are merged into one timeline per key and the
+    right rows are carried forward, whereas a range join would first pair all rows of a key.
+    """
+    added = F.struct(*[name for name in right.columns if name not in keys])
+    timeline = union_all(
+        [
+            left.withColumns({"_date": F.col(left_date), "_is_left": F.lit(True)}),
+            right.select(*keys, F.col(right_date).alias("_date"), added.alias("_added")),
+        ]
+    )
+    carried = forward_fill(timeline, "_added", keys, ["_date", "_is_left"])
+    return carried.where("_is_left").select(*left.columns, "_added.*")
+
+
 def pivot_counts(
     df: DataFrame,
     index: str,

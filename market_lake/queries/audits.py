@@ -34,6 +34,12 @@ def price_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_files.audit_payloads(Views(spark, data_dir).payloads())
 
 
+def price_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor symbol and file name to fetch for each active ticker, and how it has fared."""
+    active = Views(spark, data_dir).active()
+    return landed_files.price_fetch_plan(active, price_payload_audit(spark, data_dir))
+
+
 def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that a later filing version changed, with the amounts before and after."""
     return statements.restated_figures(Views(spark, data_dir).statements())
@@ -81,6 +87,11 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.filing_gaps(Views(spark, data_dir).statements())
 
 
+def filing_delays(spark: SparkSession, data_dir: str, deadline_days: int = 45) -> DataFrame:
+    """How long each quarterly filing took to arrive, and until when it was restated."""
+    return coverage.filing_delays(Views(spark, data_dir).statements(), deadline_days)
+
+
 def account_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each account code is used in each year."""
     return coverage.account_coverage_by_year(Views(spark, data_dir).statements())

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.analytics import companies, valuation
+from market_lake.analytics import as_filed, companies, valuation
 from market_lake.execution import materialize, run_together
 from market_lake.operators import lineage
 from market_lake.operators.accounts import trusted_accounts, union_statements
@@ -54,6 +54,12 @@ def point_in_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.point_in_time_revenue(Views(spark, data_dir).statement("dre"))
 
 
+def as_filed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filing as first published, with the tickers, shares and prices known on that day."""
+    data = Views(spark, data_dir)
+    return as_filed.as_filed_panel(data.statements(), data.securities(), data.shares(), data.bars())
+
+
 def share_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters in which a company's share count changed."""
     return companies.share_count_changes(Views(spark, data_dir).shares())

@@ -10,8 +10,12 @@ from market_lake.operators.prices import tag_ticker
 from market_lake.operators.relational import first_per_key, greatest_first
 from market_lake.schemas import DATE, DOUBLE, LONG, PRICE_BARS, STRING, schema_of
 
-# The vendor's file name, the key of its series, and the fields of a bar with the columns they fill.
+# How the vendor names a São Paulo ticker, and how a payload's file name is made and recognised.
+SYMBOL_FORMAT = "%s.SA"
+FILE_NAME_FORMAT = "stock_price_%s.json"
 FILE_NAME = r"(?s)^stock_price_(.*)\.json\z"
+
+# The key of a payload's series, and the fields of a bar with the columns that they fill.
 SERIES = "Time Series (Daily)"
 BAR_FIELDS = {
     "1. open": "open_price",

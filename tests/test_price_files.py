@@ -3,13 +3,25 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from market_lake.audits.landed_files import audit_payloads
+from market_lake.audits.landed_files import audit_payloads, price_fetch_plan
 from market_lake.plans.prices import load_raw_prices
 from market_lake.plans.screening import RejectedInputError
+from market_lake.sources.landing import Landing
 from market_lake.sources.payloads import parse_prices
 from market_lake.sources.price_store import read_ticker_prices, write_ticker_prices
-from tests.builders import Q1, Q2, bar, bars, closes_payload, payload_text, payloads, vendor_bar
+from tests.builders import (
+    Q1,
+    Q2,
+    bar,
+    bars,
+    closes_payload,
+    frame,
+    payload_text,
+    payloads,
+    vendor_bar,
+)
 from tests.compare import assert_rows
 
 GOOD = closes_payload({"2023-01-02": 10.5})
@@ -63,6 +75,33 @@ def test_the_newest_usable_fetch_is_current(spark):
     assert audit[-1].stock is None
 
 
+def test_fetch_plan_covers_every_listed_ticker_once(spark):
+    fetched = [
+        dict(json_text=GOOD),
+        dict(json_text="{"),
+        dict(json_text="{}", file_name="stock_price_bbbb3.json"),
+        dict(json_text=GOOD, file_name="stock_price_zzzz3.json"),
+    ]
+    tickers = [dict(stock=stock) for stock in ("AAAA3", "aaaa3", "BBBB3", "CCCC3")]
+    plan = price_fetch_plan(
+        frame(spark, "stock string", tickers), audit_payloads(payloads(spark, fetched))
+    )
+    assert_rows(
+        plan,
+        [
+            ("AAAA3", "AAAA3.SA", "stock_price_aaaa3.json", "priced", 1, date(2023, 1, 2)),
+            ("BBBB3", "BBBB3.SA", "stock_price_bbbb3.json", "unusable", 1, None),
+            ("CCCC3", "CCCC3.SA", "stock_price_cccc3.json", "never_fetched", 0, None),
+        ],
+    )
+
+
+def test_a_delivery_may_have_no_prices_folder(spark, tmp_path):
+    assert Landing(spark, tmp_path).payloads().isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Landing(spark, tmp_path / "misspelt").payloads()
+
+
 def test_landed_payloads_keep_their_fetch(spark, landing):
     packed = payloads(spark, [dict(json_text=GOOD), dict(json_text=""), dict(json_text='"ç"')])
     landing.restore_payloads(packed)

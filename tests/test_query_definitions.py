@@ -1,11 +1,15 @@
 """Every query that SQL can state returns just that, on a snapshot with added nulls and repeats."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from market_lake.queries import companies, streams
 from market_lake.queries.catalog import named_queries
-from market_lake.queries.definitions import has_sql_definition
-from tests.builders import write_odd_snapshot
-from tests.compare import assert_matches_sql, connect, data_dir
+from market_lake.queries.definitions import has_sql_definition, sql_definition
+from market_lake.schemas import STATEMENTS
+from tests.builders import write_empty_snapshot, write_odd_snapshot
+from tests.compare import assert_matches_sql, assert_rows, connect, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -13,6 +17,39 @@ def odd_snapshot(tmp_path_factory):
     return write_odd_snapshot(data_dir("sf0.01"), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_snapshot, request):
+    """The selected comparisons, started a few at a time, as one alone leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(named_queries()[name](spark, odd_snapshot), connect(odd_snapshot), name)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(has_sql_definition, named_queries())))
-def test_query_matches_its_definition(spark, odd_snapshot, name):
-    assert_matches_sql(named_queries()[name](spark, odd_snapshot), connect(odd_snapshot), name)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
+
+
+def test_as_filed_panel_has_the_indicators_of_first_versions(spark, odd_snapshot):
+    database = connect(odd_snapshot)
+    for table in (f"itr_{report}" for report in STATEMENTS):
+        originals = f"FROM '{odd_snapshot}/{table}.parquet' WHERE versao = 1"
+        database.execute(f"CREATE OR REPLACE VIEW {table} AS {originals}")
+    panel = companies.as_filed_panel(spark, odd_snapshot)
+    expected = database.sql(
+        f"""SELECT {", ".join(panel.columns)} FROM ({sql_definition("as_filed_context")})
+        JOIN ({sql_definition("company_quarters")}) USING (cnpj, dt_refer)"""
+    ).fetchall()
+    assert expected
+    assert_rows(panel, expected)
+
+
+@pytest.mark.parametrize("query", [streams.stream_archive_accounts, streams.stream_price_payloads])
+def test_a_stream_without_any_file_leaves_empty_tables(spark, tmp_path, query):
+    assert query(spark, write_empty_snapshot(data_dir("sf0.001"), tmp_path)).isEmpty()
