@@ -68,7 +68,9 @@ def trailing_year_results(quarterly: DataFrame, annual: DataFrame) -> DataFrame:
 
     def full_sum(values: Column, farthest: int, nearest: int) -> Column:
         span = quarters_back(farthest, nearest)
-        return F.when(F.count(values).over(span) == farthest - nearest + 1, F.sum(values).over(span))
+        return F.when(
+            F.count(values).over(span) == farthest - nearest + 1, F.sum(values).over(span)
+        )
 
     def own_quarter(name: str) -> Column:
         earlier = full_sum(F.when(~F.col("derived"), F.col(name)), 3, 1)
@@ -113,7 +115,9 @@ def account_tree_rollup(accounts: DataFrame) -> DataFrame:
 
     def grouped_at_levels(lines: DataFrame, first: Column, last: Column) -> GroupedData:
         node = code_at_depth("cd_conta", "level").alias("cd_conta")
-        levels = lines.withColumn("level", F.explode(F.when(first <= last, F.sequence(first, last))))
+        levels = lines.withColumn(
+            "level", F.explode(F.when(first <= last, F.sequence(first, last)))
+        )
         return levels.groupBy(*FILING_KEY, node, F.col("level").alias("depth"))
 
     top, depth, is_inner = F.lit(1), F.col("depth"), F.col("is_inner")

@@ -35,7 +35,7 @@ def dividend_yield(bars: DataFrame) -> DataFrame:
 
 
 def adjusted_close_rebuild(bars: DataFrame) -> DataFrame:
-    """Adjust each close for all later dividends and splits, and compare with the vendor's figure."""
+    """Adjust each close for all later dividends and splits, and compare with the vendor's."""
     close, dividend, split = map(F.col, _ACTION_COLUMNS)
     latest_first = Window.partitionBy("stock").orderBy(F.desc("trade_date"))
     later_bars = latest_first.rowsBetween(Window.unboundedPreceding, -1)

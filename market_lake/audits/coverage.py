@@ -76,7 +76,7 @@ def filing_gaps(raw: Mapping[str, DataFrame], shortest: int = 2) -> DataFrame:
 
 
 def filing_delays(raw: Mapping[str, DataFrame], deadline_days: int = 45) -> DataFrame:
-    """Per company and date: when its statements first and last arrived, and whether that was late."""
+    """When each company's statements for a date first and last arrived, and if they came late."""
     lines = union_statements(raw).dropna(subset=["cnpj_cia", "dt_refer", "dt_receb"])
     filings = lines.groupBy(F.col("cnpj_cia").alias("cnpj"), "dt_refer").agg(
         F.min("dt_receb").alias("first_received"),

@@ -48,7 +48,8 @@ def frequent_descriptions(raw: Mapping[str, DataFrame], min_share: float = 0.005
     That is as cheap as a sketch here, and the counts are exact.
     """
     spellings = union_statements(raw).groupBy("report", "ds_conta").count()
-    descriptions = spellings.select("*", F.explode(F.array(normalized("ds_conta"))).alias("description"))
+    # Spark can't move the filter below past a generator. Otherwise it would normalize every line.
+    descriptions = spellings.withColumn("description", F.explode(F.array(normalized("ds_conta"))))
     counts = (
         descriptions.where(F.col("description") != "")
         .groupBy("report", "description")

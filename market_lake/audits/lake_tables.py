@@ -35,7 +35,8 @@ def filing_table_summary(lake: Lake) -> DataFrame:
         for label, table in zip(labels, tables.values())
     ]
     # One uncounted row per table keeps the empty ones in the result.
-    every_table = lake.spark.range(1, numPartitions=1).select(F.explode(F.array(labels)).alias("label"))
+    one_row = lake.spark.range(1, numPartitions=1)
+    every_table = one_row.select(F.explode(F.array(labels)).alias("label"))
     return (
         union_all([*rows, every_table])
         .groupBy("label.zone", "label.table_name")

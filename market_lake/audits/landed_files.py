@@ -82,8 +82,8 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
 def price_fetch_plan(listings: DataFrame, audited: DataFrame) -> DataFrame:
     """What a downloader should request for each listed ticker, given the ``audit_payloads`` so far.
 
-    ``status`` is ``never_fetched``, ``unusable`` if no fetch gave bars, or else ``priced``, with the
-    last bar's date in ``priced_until``. The vendor's quota is best spent in that order.
+    ``status`` is ``never_fetched``, ``unusable`` if no fetch gave bars, or else ``priced``, with
+    the last bar's date in ``priced_until``. The vendor's quota is best spent in that order.
     """
     fetches = audited.groupBy("stock").agg(
         F.count_if(F.col("status") != "ok").alias("failed_fetches"),

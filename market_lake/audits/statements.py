@@ -114,7 +114,7 @@ def year_to_date_check(raw_income: DataFrame) -> DataFrame:
 def scale_error_suspects(assets: DataFrame, factor: float = 100) -> DataFrame:
     """Filings whose total assets are over ``factor`` times above, or below, both neighbours'.
 
-    A jump that comes straight back is usually a filing in thousands marked as units, or the reverse.
+    A jump that comes straight back usually means thousands marked as units, or the reverse.
     """
     totals = assets.where((F.col("cd_conta") == "1") & (F.col("vl_conta") > 0))
     by_date = Window.partitionBy("cnpj").orderBy("dt_refer")

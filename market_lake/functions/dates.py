@@ -10,7 +10,7 @@ def with_quarter(df: DataFrame, date: Column | str) -> DataFrame:
 
 
 def with_next_quarter(df: DataFrame, date: Column | str) -> DataFrame:
-    """Add the ``quarter`` and ``year`` that follow a date's own: December gives next year's first."""
+    """Add the ``quarter`` and ``year`` after a date's own: December gives next year's first."""
     return with_quarter(df, F.add_months(date, 3))
 
 

@@ -41,9 +41,15 @@ def train_label_model(labelled: DataFrame, path: str) -> bool:
     labels = StringIndexer(inputCol="conta", outputCol="label", stringOrderType="alphabetAsc")
     numbering = labels.fit(examples)
     stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
+        HashingTF(
+            inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+        ),
         LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1e-3, standardization=False, maxIter=30
+            family="multinomial",
+            weightCol="count",
+            regParam=1e-3,
+            standardization=False,
+            maxIter=30,
         ),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=numbering.labels),
     ]

@@ -35,7 +35,9 @@ def account_mix(accounts: DataFrame) -> DataFrame:
         .where(F.col("depth").isin(*COMPARED_DEPTHS))
     )
     totals = lines.groupBy(*level).agg(F.sum(F.abs("vl_conta")).alias("total"))
-    shares = lines.join(totals, level).select(*ACCOUNT_KEY, ratio("vl_conta", "total").alias("share"))
+    shares = lines.join(totals, level).select(
+        *ACCOUNT_KEY, ratio("vl_conta", "total").alias("share")
+    )
     return shares.dropna(subset="share")
 
 
@@ -64,7 +66,9 @@ def filing_anomaly_scores(accounts: DataFrame) -> DataFrame:
 
     usual = F.coalesce(F.col("own")[1], F.col("peers")[1])
     shift = F.abs(F.col("share") - usual)
-    suspect = F.struct(shift.alias("shift"), "report", "cd_conta", "share", usual.alias("usual_share"))
+    suspect = F.struct(
+        shift.alias("shift"), "report", "cd_conta", "share", usual.alias("usual_share")
+    )
     scores = (
         compared.join(peers, peer_key)
         .groupBy("cnpj", "dt_refer")

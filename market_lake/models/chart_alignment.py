@@ -118,7 +118,7 @@ def _without_one_letter(word: Column) -> Column:
 
 
 def _chart(labelled: DataFrame) -> DataFrame:
-    """Per section and topic: the companies that use it, and its standard code if they agree on one."""
+    """Per section and topic: how many companies use it, and the code they agree on, if any."""
     users = F.count_distinct("cnpj").alias("companies")
     by_code = labelled.groupBy(*_TOPIC_KEY, "code").agg(users)
     favourites = by_code.groupBy(*_TOPIC_KEY).agg(F.max(F.struct("companies", "code")).alias("top"))

@@ -32,7 +32,7 @@ def loss_prediction(indicators: DataFrame, first_test_year: int) -> DataFrame:
     """The probability that a company's next filing, at most two quarters on, shows a loss.
 
     A logistic regression on recent and long-run margins is trained on the outcomes before
-    ``first_test_year``. All later examples are returned, with what really happened as ``next_loss``.
+    ``first_test_year``. All later examples are returned, with their true outcome as ``next_loss``.
     """
     history = Window.partitionBy("cnpj").orderBy("number")
     loss = (F.col("lucro") < 0).cast("int")
@@ -100,7 +100,9 @@ def revenue_forecast(indicators: DataFrame, held_out_year: int) -> DataFrame:
         F.col("later_move"),
         F.col("later_move") - F.avg("later_move").over(same_season),
     )
-    bases = changes.select("cnpj", "year", "quarter", "receita", "outcome", features.alias("features"))
+    bases = changes.select(
+        "cnpj", "year", "quarter", "receita", "outcome", features.alias("features")
+    )
     examples = _as_vectors(bases.dropna(subset="outcome").withColumn("year", F.col("year") + 1))
     training = (
         examples.where(F.col("year") < held_out_year)

@@ -77,7 +77,9 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return F.array_min(
         F.transform(
             F.lit(list(centres)),
-            lambda centre, index: F.struct(distance(centre).alias("distance"), index.alias("centre")),
+            lambda centre, index: F.struct(
+                distance(centre).alias("distance"), index.alias("centre")
+            ),
         )
     )
 

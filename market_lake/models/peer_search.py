@@ -3,19 +3,17 @@
 The correlation of two centred series is the cosine of their angle, so this is a nearest-neighbour
 search with an inverted file (Jégou et al., "Product Quantization for Nearest Neighbor Search",
 2011). K-means sorts each year's series into cells, large cells are split into blocks, and a ticker
-is compared with the blocks nearest to it. How many blocks that takes is measured: the number doubles
-until a sample of tickers finds peers as good as an exact search gives them.
+is compared with the blocks nearest to it. How many blocks that takes is not guessed, but measured
+on a sample of tickers for which the search is exact.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,26 +23,28 @@ from market_lake.operators.relational import top_per_key
 from market_lake.schemas import DOUBLE, INTEGER, STRING, schema_of
 
 # A peer is good if it is within this much correlation of the true one for its place. The search is
-# widened until this share of the sample's peers is good.
+# made wide enough for this share of the sample's peers to be good.
 TOLERANCE = 0.05
-GOOD_SHARE = 0.96
+GOOD_SHARE = 0.97
+_SAMPLE_TICKERS = 1000
 
-# This bounds what is collected and broadcast: at most 12 MB of centres per year.
+# The cap on cells bounds what is collected and broadcast, at 12 MB of centres per year.
 _MAX_CELLS = 4096
+_CELLS_PER_BLOCK = 8
 _K_MEANS_PASSES = 3
-_FIRST_PROBES = 4
-_SAMPLE_TICKERS = 1000
-_ROWS_PER_PRODUCT = 1024
+_ROWS_PER_PRODUCT = 512
 
-_BLOCK = ("year", "block")
-_RESULT_KEY = ["stock", "year", "place"]
-_CANDIDATES = schema_of(stock=STRING, year=INTEGER, peer=STRING, correlation=DOUBLE)
+_BLOCK = ["year", "block"]
+_TICKER = ["stock", "year"]
+_CANDIDATES = schema_of(stock=STRING, year=INTEGER, probe=INTEGER, peer=STRING, correlation=DOUBLE)
 
+ByYear = dict[int, np.ndarray]
 
-def correlated_peers(returns: DataFrame, peers: int = 5, block_size: int = 1024) -> DataFrame:
+
+def correlated_peers(returns: DataFrame, peers: int = 5, block_size: int = 4096) -> DataFrame:
     """Each liquid ticker's ``peers`` best peers of each year, with their true correlations.
 
-    A year with at most ``block_size`` liquid tickers fits in one block, and its result is exact.
+    While every year's liquid tickers fit in one block of ``block_size``, the result is exact.
     """
     series = materialize(yearly_series(returns, year_calendars(returns)))
     return nearest_series(series, peers, block_size)
@@ -54,106 +54,110 @@ def nearest_series(series: DataFrame, peers: int, block_size: int) -> DataFrame:
     """The search itself, on stored rows of ``year``, ``stock`` and centred ``series``."""
     tickers = dict(series.groupBy("year").count().collect())
     if max(tickers.values(), default=0) <= block_size:
-        return _compare(series, series, ["year"], peers)
+        visitors = series.withColumn("probe", F.lit(0))
+        return _best_peers(_compare(visitors, series, ["year"], peers), peers)
 
-    index = _Index(series, tickers, block_size, peers)
+    index = _Index(series, tickers, block_size)
     one_in = math.ceil(sum(tickers.values()) / _SAMPLE_TICKERS)
     sample = series.where(F.pmod(F.xxhash64("year", "stock"), one_in) == 0)
-    exact = materialize(index.search(sample, index.most_blocks))
-    probes = _FIRST_PROBES
-    while probes < index.most_blocks and not _good_enough(index.search(sample, probes), exact):
-        probes *= 2
+    needed = _probes_needed(materialize(index.search(sample, index.most_blocks, peers)), peers)
+    # Even the smallest blocks hold a ticker each, so this many always fill every place.
+    return _best_peers(index.search(series, max(needed, peers + 1), peers), peers)
+
 
-    # A ticker among very small blocks may have met too few others, and is then compared with all.
-    found = materialize(index.search(series, probes))
-    complete = found.where(F.col("place") == peers).select("year", "stock")
-    rest = index.search(series.join(complete, ["year", "stock"], "left_anti"), index.most_blocks)
-    return rest.unionByName(found.join(complete, ["year", "stock"], "left_semi"))
+def _best_peers(candidates: DataFrame, peers: int) -> DataFrame:
+    ranked = top_per_key(
+        candidates, _TICKER, [F.desc("correlation"), F.asc("peer")], peers, "place"
+    )
+    return ranked.select(*_TICKER, "place", "peer", "correlation")
 
 
-class _Index:
-    """Every series filed under a block of its year. Block ``b`` belongs to cell ``b % _MAX_CELLS``."""
+def _probes_needed(exhaustive: DataFrame, peers: int) -> int:
+    """How many blocks to visit, judging by the candidates that a sample found in all of them.
+
+    Place ``n`` is well filled as soon as the blocks visited hold ``n`` peers good enough for it.
+    """
+    best = _best_peers(exhaustive, peers).drop("peer").withColumnRenamed("correlation", "best")
+    good = exhaustive.join(best, _TICKER).where(F.col("correlation") >= F.col("best") - TOLERANCE)
+    found = F.row_number().over(Window.partitionBy(*_TICKER, "place").orderBy("probe"))
+    filled = good.withColumn("found", found).where(F.col("found") == F.col("place"))
+    (last_probe,) = filled.agg(F.percentile_approx("probe", GOOD_SHARE)).first()
+    return (last_probe or 0) + 1
 
-    def __init__(self, series: DataFrame, tickers: dict[int, int], block_size: int, peers: int):
-        self._context = series.sparkSession.sparkContext
-        self._block_size, self._peers = block_size, peers
-        cells = {y: min(_MAX_CELLS, math.ceil(4 * n / block_size)) for y, n in tickers.items()}
+
+class _Index:
+    """Every series filed under a block of its year. Block ``b`` is in cell ``b % _MAX_CELLS``."""
+
+    def __init__(self, series: DataFrame, tickers: dict[int, int], block_size: int):
+        self._context, self._block_size = series.sparkSession.sparkContext, block_size
+        cells = {
+            year: min(_MAX_CELLS, math.ceil(_CELLS_PER_BLOCK * count / block_size))
+            for year, count in tickers.items()
+        }
         self._centres = self._k_means(series, cells)
 
         filed = materialize(series.withColumn("cell", self._nearest_cell(self._centres)))
-        splits = F.ceil(F.count("*") / block_size).alias("splits")
-        cell_sizes = filed.groupBy("year", "cell").agg(splits)
-        self._splits = {year: np.zeros(len(c), int) for year, c in self._centres.items()}
-        for year, cell, count in cell_sizes.collect():
+        splits = filed.groupBy("year", "cell").agg(
+            F.ceil(F.count("*") / block_size).alias("splits")
+        )
+        self._splits = {year: np.zeros(count, int) for year, count in cells.items()}
+        for year, cell, count in splits.collect():
             self._splits[year][cell] = count
         self.most_blocks = max(int(counts.sum()) for counts in self._splits.values())
 
         block = F.col("cell") + _MAX_CELLS * F.pmod(F.xxhash64("stock"), F.col("splits"))
-        self._members = filed.join(F.broadcast(cell_sizes), ["year", "cell"]).select(
-            *series.columns, block.alias("block")
-        )
+        self._members = filed.join(F.broadcast(splits), ["year", "cell"]).withColumn("block", block)
 
-    def search(self, queries: DataFrame, probes: int) -> DataFrame:
-        """The best peers of each query within its ``probes`` nearest blocks.
+    def search(self, queries: DataFrame, probes: int, peers: int) -> DataFrame:
+        """Each query's best candidates in each of its ``probes`` nearest blocks.
 
-        A popular block is copied once for each block's worth of visitors, so no task gets many more.
+        A popular block is copied for every block's worth of visitors, so no task gets many more.
         """
         blocks = {year: _blocks_of(splits, probes) for year, splits in self._splits.items()}
-        nearest = self._per_year(partial(_nearest_blocks, probes=probes), self._centres, blocks)
-        visits = materialize(queries.withColumn("blocks", nearest)).select(
-            *queries.columns, F.explode("blocks").alias("block")
-        )
-        copies = visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / self._block_size).alias("copies"))
-        visitors = visits.join(copies, list(_BLOCK)).withColumn(
-            "copy", F.pmod(F.xxhash64("stock"), F.col("copies"))
-        )
-        members = self._members.join(copies, list(_BLOCK)).withColumn(
-            "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        )
-        return _compare(visitors, members, [*_BLOCK, "copy"], self._peers)
-
-    def _k_means(self, series: DataFrame, cells: dict[int, int]) -> dict[int, np.ndarray]:
-        wanted = F.create_map(*[F.lit(n) for pair in cells.items() for n in pair])[F.col("year")]
-        cell, centres = F.pmod(F.xxhash64("stock"), wanted), {}
-        for _ in range(1 + _K_MEANS_PASSES):
-            direction = Summarizer.sum(array_to_vector(F.col("series")), 1 / _length("series"))
-            sums = series.withColumn("cell", cell).groupBy("year", "cell").agg(direction).collect()
+        routed = queries.withColumn("blocks", self._nearest_blocks(self._centres, blocks, probes))
+        visits = materialize(routed).select("*", F.posexplode("blocks").alias("probe", "block"))
+        wanted = F.ceil(F.count("*") / self._block_size).alias("copies")
+        copies = visits.groupBy(*_BLOCK).agg(wanted)
+        one_copy = F.pmod(F.xxhash64("stock", "block"), F.col("copies"))
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+        visitors = visits.join(copies, _BLOCK).withColumn("copy", one_copy)
+        members = self._members.join(copies, _BLOCK).withColumn("copy", every_copy)
+        return _compare(visitors, members, [*_BLOCK, "copy"], peers)
+
+    def _k_means(self, series: DataFrame, cells: dict[int, int]) -> ByYear:
+        """Spherical k-means for all years in the same passes, from a split by hash."""
+        wanted = F.map_from_arrays(F.lit(list(cells)), F.lit(list(cells.values())))[F.col("year")]
+        length = F.sqrt(F.aggregate("series", F.lit(0.0), lambda total, x: total + x * x))
+        direction = Summarizer.sum(array_to_vector(F.col("series")), 1 / length)
+        cell = F.pmod(F.xxhash64("stock"), wanted)
+        for _ in range(_K_MEANS_PASSES):
+            grouped = series.withColumn("cell", cell).groupBy("year", "cell")
+            sums = sorted(grouped.agg(direction).collect())
             centres = {
-                year: _unit_rows(np.array([v.toArray() for y, _, v in sorted(sums) if y == year]))
+                year: _unit_rows(np.array([row[2].toArray() for row in sums if row.year == year]))
                 for year in cells
             }
             cell = self._nearest_cell(centres)
         return centres
 
-    def _nearest_cell(self, centres: dict[int, np.ndarray]) -> Column:
+    def _nearest_cell(self, centres: ByYear) -> Column:
         cells = {year: np.arange(len(vectors)) for year, vectors in centres.items()}
-        return self._per_year(partial(_nearest_blocks, probes=1), centres, cells)[0]
+        return self._nearest_blocks(centres, cells, 1)[0]
 
-    def _per_year(
-        self, choose: Callable, centres: dict[int, np.ndarray], blocks: dict[int, np.ndarray]
-    ) -> Column:
+    def _nearest_blocks(self, centres: ByYear, blocks: ByYear, count: int) -> Column:
         shared = self._context.broadcast({year: (centres[year], blocks[year]) for year in centres})
 
-        def chosen(years: pa.Array, series: pa.Array) -> pa.Array:
-            years, result = years.to_numpy(), [None] * len(years)
+        def nearest(years: pa.Array, series: pa.Array) -> pa.Array:
+            years, chosen = years.to_numpy(), {}
             for year in np.unique(years):
+                vectors, numbers = shared.value[year]
                 rows = np.flatnonzero(years == year)
-                for part in np.array_split(rows, math.ceil(len(rows) / _ROWS_PER_PRODUCT)):
-                    picks = choose(as_matrix(series.take(part)), *shared.value[year])
-                    for row, pick in zip(part, picks):
-                        result[row] = pick
-            return pa.array(result, pa.list_(pa.int64()))
-
-        return F.arrow_udf(chosen, "array<long>")("year", "series")
+                block_centres = vectors[numbers % _MAX_CELLS]
+                best, _ = _best_products(as_matrix(series.take(rows)), block_centres, count)
+                chosen.update(zip(rows, numbers[best]))
+            return pa.array([chosen[row] for row in range(len(years))], pa.list_(pa.int64()))
 
-
-def _length(vector: str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1.0)
+        return F.arrow_udf(nearest, "array<long>")("year", "series")
 
 
 def _blocks_of(splits: np.ndarray, probes: int) -> np.ndarray:
@@ -163,51 +167,45 @@ def _blocks_of(splits: np.ndarray, probes: int) -> np.ndarray:
     )
 
 
-def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, scores.shape[1])
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
-
-
-def _nearest_blocks(
-    series: np.ndarray, centres: np.ndarray, blocks: np.ndarray, probes: int
-) -> np.ndarray:
-    return blocks[_best_columns((series @ centres.T)[:, blocks % _MAX_CELLS], probes)]
-
-
 def _compare(visitors: DataFrame, members: DataFrame, keys: list[str], peers: int) -> DataFrame:
-    """One matrix product per group, of which only each visitor's best few leave the task."""
+    """One matrix product per block, of which only each visitor's best few leave the task."""
 
     def best_members(visiting: pa.Table, filed: pa.Table) -> pa.Table:
         if not (visiting.num_rows and filed.num_rows):
             return to_arrow_schema(_CANDIDATES).empty_table()
         own, others = (_unit_rows(as_matrix(side["series"])) for side in (visiting, filed))
-        correlations = own @ others.T
         # One more than is wanted, because a ticker may find itself.
-        best = _best_columns(correlations, peers + 1)
-        rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+        best, correlations = _best_products(own, others, peers + 1)
         return (
-            visiting.select(["stock", "year"])
-            .take(rows)
-            .append_column("peer", filed["stock"].take(columns))
-            .append_column("correlation", pa.array(correlations[rows, columns].clip(-1, 1)))
+            visiting.select([*_TICKER, "probe"])
+            .take(np.repeat(np.arange(len(best)), best.shape[1]))
+            .append_column("peer", filed["stock"].take(best.ravel()))
+            .append_column("correlation", pa.array(correlations.ravel().clip(-1, 1)))
         )
 
-    # Both sides may come from one scan, and need columns of their own to be told apart.
-    columns = [*keys, "stock", "series"]
-    visitors, members = (side.select(*columns).toDF(*columns) for side in (visitors, members))
-    candidates = (
-        visitors.groupBy(*keys)
+    # Both sides may come from one scan, so the members get columns of their own.
+    members = members.select(*keys, "stock", "series").toDF(*keys, "stock", "series")
+    return (
+        visitors.select(*keys, "stock", "series", "probe")
+        .groupBy(*keys)
         .cogroup(members.groupBy(*keys))
         .applyInArrow(best_members, _CANDIDATES)
         .where(F.col("stock") != F.col("peer"))
     )
-    order = [F.desc("correlation"), F.asc("peer")]
-    ranked = top_per_key(candidates, ["stock", "year"], order, peers, "place")
-    return ranked.select(*_RESULT_KEY, "peer", "correlation")
 
 
-def _good_enough(found: DataFrame, exact: DataFrame) -> bool:
-    best = exact.select(*_RESULT_KEY, F.col("correlation").alias("best"))
-    is_good = F.col("correlation") >= F.col("best") - TOLERANCE
-    good, total = best.join(found, _RESULT_KEY, "left").agg(F.count_if(is_good), F.count("*")).first()
-    return good >= GOOD_SHARE * total
+def _best_products(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Per left row, the right rows of greatest dot product, best first, and those products."""
+    places, values = [], []
+    for start in range(0, len(left), _ROWS_PER_PRODUCT):
+        products = left[start : start + _ROWS_PER_PRODUCT] @ right.T
+        top = np.sort(np.argpartition(-products, min(count, len(right)) - 1)[:, :count])
+        order = np.argsort(-np.take_along_axis(products, top, 1), kind="stable")
+        places.append(np.take_along_axis(top, order, 1))
+        values.append(np.take_along_axis(products, places[-1], 1))
+    return np.concatenate(places), np.concatenate(values)
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1.0)

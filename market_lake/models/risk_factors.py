@@ -79,7 +79,9 @@ def _partial_gram(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     yield pa.record_batch({"year": [key[0].as_py()], "tickers": [tickers], "gram": [gram.ravel()]})
 
 
-def _components(year: int, sums: Iterator[pa.RecordBatch], factors: int) -> Iterator[pa.RecordBatch]:
+def _components(
+    year: int, sums: Iterator[pa.RecordBatch], factors: int
+) -> Iterator[pa.RecordBatch]:
     gram, tickers = 0.0, 0
     for batch in sums:
         gram = gram + as_matrix(batch["gram"]).sum(axis=0)

@@ -56,7 +56,7 @@ def latest_version(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFram
 
 
 def rank_columns(raw: DataFrame) -> list[str]:
-    """What decides between the lines of one figure: the period if there is one, then the version."""
+    """What decides between one figure's lines: the period if there is one, then the version."""
     return [name for name in ("dt_ini_exerc", "versao") if name in raw.columns]
 
 
@@ -101,7 +101,7 @@ def trusted_accounts(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFr
 
 
 def union_statements(statements: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack statements into one frame whose first column, ``report``, names each row's statement."""
+    """Stack statements into one frame whose first column, ``report``, tells them apart."""
     return union_all(
         lines.select(F.lit(report).alias("report"), "*") for report, lines in statements.items()
     )

@@ -141,7 +141,7 @@ def indicator_accounts(
 
     A narrow first scan finds the codes that match a rule in any filing. Only their lines are then
     sorted and shuffled, which is a small part of a statement. All versions of those codes stay in,
-    since a restatement can withdraw a match. If the codes are too many to list, nothing is left out.
+    since a restatement can withdraw a match. If there are too many to list, nothing is left out.
     """
     any_rule = reduce(or_, (rule.matches() for rule in rules))
     codes = union_statements(raw).where(any_rule).select("report", "cd_conta").distinct()

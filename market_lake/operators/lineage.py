@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _downward(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    return pairs.select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low").distinct()
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -72,5 +72,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("links")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()

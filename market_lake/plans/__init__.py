@@ -1,4 +1,4 @@
 """The batch jobs: which tables are read, what is computed from them and what is written.
 
-Each table changes in one step and each job is repeatable, so after a stop a job is simply run again.
+Each table changes in one step and each job is repeatable, so a stopped job is simply run again.
 """

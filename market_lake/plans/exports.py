@@ -27,8 +27,8 @@ def export_account_coverage(
 ) -> DataFrame:
     """Export a company's line counts with a row per year and a column per account code.
 
-    The table goes to ``<path>/sheet-1``. Codes that don't fit continue on further sheets, so neither
-    a header nor a row grows without bound. Returns the counts in long form.
+    The table goes to ``<path>/sheet-1``. Codes that don't fit continue on further sheets, so
+    neither a header nor a row grows without bound. Returns the counts in long form.
     """
     counts = materialize(account_coverage(raw, cnpj))
     codes = (code for (code,) in counts.select("cd_conta").distinct().toLocalIterator())
@@ -49,7 +49,7 @@ def _sheets(codes: Iterator[str | None], size: int) -> Iterator[list[str | None]
 
 
 def _headings(codes: Iterable[str | None]) -> list[str]:
-    """Column names for a sheet. Spark refuses names that differ only in case, so those get a mark."""
+    """A sheet's column names. Spark refuses names that differ only in case, so those are marked."""
     headings = {"year": "year"}
     for code in codes:
         heading = "(no code)" if code is None else code

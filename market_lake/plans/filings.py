@@ -87,7 +87,9 @@ def load_document(
         for_each_source(lake, filings, merge_source, increment=True)
 
 
-def for_each_source(lake: Lake, filings: Filings, step: SourceStep, increment: bool = False) -> list:
+def for_each_source(
+    lake: Lake, filings: Filings, step: SourceStep, increment: bool = False
+) -> list:
     """Run ``step`` on each source's records side by side, and report the rejected archives."""
 
     def run(source: Source) -> object:

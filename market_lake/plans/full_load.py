@@ -33,8 +33,8 @@ def build_lake(
     """Run filings, share capital, prices and panel in that order, and return the stored panel.
 
     Each stage reads what the earlier ones stored. Started again with the same ``run_id``, such as a
-    scheduler's run date, the job skips the stages that it has finished. Without one it repeats them,
-    with the same result.
+    scheduler's run date, the job skips the stages that it has finished. Without one it repeats
+    them, with the same result.
     """
     stages = {
         "filings": partial(load_statements_and_listings, landing, lake, strict),

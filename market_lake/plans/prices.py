@@ -56,7 +56,7 @@ def store_trusted_prices(lake: Lake, bars: DataFrame, since: int = FIRST_TRUSTED
 
 
 def report_unpriced_tickers(lake: Lake) -> None:
-    """List the active tickers without any bar in ``raw/rejects/unpriced_tickers``, to fetch again."""
+    """List active tickers without any bar in ``raw/rejects/unpriced_tickers``, to fetch again."""
     priced = lake.raw_prices.read().select("stock").distinct()
     wanted = requested_tickers(lake.active_companies.read())
     lake.report("unpriced_tickers", wanted.join(priced, "stock", "left_anti"))

@@ -56,7 +56,7 @@ def report_archives(lake: Lake, filings: Filings, keep_earlier: bool = False) ->
 
 
 def screen_payloads(payloads: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse and validate, once, the payloads that name a ticker. Only rejected ones keep their text.
+    """Validate, once, the payloads that name a ticker. Only rejected ones keep their text.
 
     With ``strict``, corrupt JSON or a bad bar fails. A quota or error message never does.
     """

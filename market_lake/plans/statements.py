@@ -42,7 +42,7 @@ def merge_statement(lake: Lake, source: Source, delivered: DataFrame) -> None:
 
 
 def stored_accounts(lake: Lake, doc_type: str = "itr", keys: DataFrame | None = None) -> DataFrame:
-    """The three trusted statements stacked; with ``keys``, only those companies or company dates."""
+    """The three trusted statements stacked; with ``keys``, only the rows with those values."""
     tables = {source.report: lake.trusted_statement(source) for source in sources_of(doc_type)}
     return union_statements(
         {

@@ -41,7 +41,8 @@ def trailing_year_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_size_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active companies' statement lines as shares of revenue or of the balance-sheet total."""
     data = Views(spark, data_dir)
-    return companies.common_size_statements(keep_active(data.accounts(), materialize(data.active())))
+    refined = keep_active(data.accounts(), materialize(data.active()))
+    return companies.common_size_statements(refined)
 
 
 def account_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

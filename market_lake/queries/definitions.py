@@ -11,7 +11,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def sql_definition(name: str) -> str:
-    """One self-contained statement, with the definitions that it uses as common table expressions."""
+    """One self-contained statement, with the definitions that it uses in a ``WITH`` clause."""
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_used(name).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 

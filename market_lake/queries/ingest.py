@@ -86,7 +86,7 @@ def annual_statements_load(
 
 
 def raw_statements_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Store the landed quarterly statements as raw tables, and return their distinct typed lines."""
+    """Store the landed quarterly statements as raw tables, and return their distinct lines."""
     landing, lake = scratch_landing(spark), scratch_lake(spark)
     landing.restore_archives(Snapshot(spark, data_dir).archives())
     load_raw(landing.archives(), lake, QUARTERLY_SOURCES, strict)

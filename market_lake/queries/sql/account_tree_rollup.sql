@@ -7,7 +7,8 @@ WITH filed AS (
     FROM (SELECT *, unnest(generate_series(1, length(cd_conta))) AS place FROM filed)
     WHERE cd_conta[place] = '.'
 ), totals AS (
-    SELECT report, cnpj, dt_refer, ancestor AS cd_conta, count(*) AS leaves, sum(vl_conta) AS leaf_sum
+    SELECT report, cnpj, dt_refer, ancestor AS cd_conta, count(*) AS leaves,
+           sum(vl_conta) AS leaf_sum
     FROM below
     ANTI JOIN (SELECT report, cnpj, dt_refer, ancestor AS cd_conta FROM below)
         USING (report, cnpj, dt_refer, cd_conta)

@@ -7,6 +7,7 @@ WITH RECURSIVE held AS (
 ), reached(cnpj, other) AS (
     SELECT cnpj, cnpj FROM held
     UNION
-    SELECT r.cnpj, b.cnpj FROM reached r JOIN held a ON a.cnpj = r.other JOIN held b ON b.mark = a.mark
+    SELECT r.cnpj, b.cnpj
+    FROM reached r JOIN held a ON a.cnpj = r.other JOIN held b ON b.mark = a.mark
 )
 SELECT cnpj, min(other) AS lineage, count(*) AS members FROM reached GROUP BY cnpj

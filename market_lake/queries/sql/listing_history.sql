@@ -3,7 +3,8 @@ WITH forms AS (
            codigo_negociacao AS stock, mercado, segmento,
            coalesce(data_fim_negociacao, data_fim_listagem) IS NULL AS is_live
     FROM fca_securities
-    WHERE cnpj_companhia IS NOT NULL AND valor_mobiliario IS NOT NULL AND data_referencia IS NOT NULL
+    WHERE cnpj_companhia IS NOT NULL AND valor_mobiliario IS NOT NULL
+      AND data_referencia IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY cnpj, valor_mobiliario, day
         ORDER BY stock NULLS LAST, data_fim_listagem NULLS LAST, data_fim_negociacao NULLS LAST,

@@ -13,6 +13,8 @@ SELECT * FROM (
         FROM described_lines GROUP BY ALL
     ) d
     JOIN description_rules r USING (report)
-    QUALIFY row_number() OVER (PARTITION BY conta, d.description ORDER BY distance, nearest_rule) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY conta, d.description ORDER BY distance, nearest_rule
+    ) = 1
 )
 WHERE distance BETWEEN 1 AND 5

@@ -1,6 +1,7 @@
 -- uses: statement_lines
 SELECT report, cnpj, dt_refer, cd_conta, dt_ini_exerc, versao,
-       lag(versao) OVER figure AS previous_versao, lag(amount) OVER figure AS previous_amount, amount
+       lag(versao) OVER figure AS previous_versao, lag(amount) OVER figure AS previous_amount,
+       amount
 FROM (
     SELECT report, cnpj_cia AS cnpj, dt_refer, cd_conta, dt_ini_exerc, versao, min(amount) AS amount
     FROM statement_lines

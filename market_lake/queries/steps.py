@@ -1,4 +1,4 @@
-"""The jobs' intermediate results, one step at a time, for tracing where a row was changed or lost."""
+"""The jobs' intermediate results, step by step, for tracing where a row was changed or lost."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from market_lake.functions import dates
 from market_lake.operators import accounts, capital, indicators, listings, panel, prices, relational
 from market_lake.queries.views import Views
-from market_lake.schemas import CAPITAL, INCOME_STATEMENT
+from market_lake.schemas import INCOME_STATEMENT
 from market_lake.sources import archives, filings, index_pages, payloads
 from market_lake.sources.archives import CAPITAL_SOURCE, Source, sources_of
 
@@ -31,10 +31,8 @@ def read_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed capital records without their payment term, with how often each then repeats."""
-    records = filings.read_filings(Views(spark, data_dir).archives(), CAPITAL_SOURCE)
-    repeats = records.groupBy(*map(relational.quoted, records.columns))
-    return repeats.agg(F.count("*").alias("copies")).select(*CAPITAL.names, "copies")
+    """The landed capital records with all their columns but the payment term, repeats included."""
+    return filings.read_filings(Views(spark, data_dir).archives(), CAPITAL_SOURCE)
 
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:

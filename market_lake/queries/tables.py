@@ -84,7 +84,7 @@ def consolidated_indicators(spark: SparkSession, data_dir: str, strict: bool = F
 
 
 def custom_indicator_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trusted accounts that match the user's own rule table, under each indicator they match."""
+    """The trusted accounts that match the user's own rule table, once for each indicator."""
     data = Views(spark, data_dir)
     return apply_rule_table(scratch_lake(spark), data.accounts(), data.indicator_rules())
 

@@ -71,6 +71,6 @@ class Views(Snapshot):
         return market_panel(active, self.fundamentals(), prices)
 
     def store_trusted(self, lake: Lake, sources: Sequence[Source]) -> None:
-        """Write the trusted tables of some sources into a lake, straight from the parsed history."""
+        """Write some sources' trusted tables into a lake, straight from the parsed history."""
         raw = self.filings()
         run_together(self.spark, *[partial(store_trusted, lake, s, raw[s]) for s in sources])

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from market_lake.functions.parsing import RECORD
 from market_lake.schemas import INTEGER, LONG, STATEMENTS, STRING, schema_of
 
-# Quarterly and annual statements, registration and reference forms, notices, governance reports.
+# Quarterly and annual statements, the securities and capital forms, notices, governance reports.
 DOCUMENT_TYPES = ("itr", "dfp", "fca", "fre", "ipe", "cgvn")
 STATEMENT_TYPES = ("itr", "dfp")
 CONSOLIDATED = "_con_"

@@ -105,5 +105,5 @@ def read_table(lake: Lake, zone: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, lake: Lake, zone: str, name: str, overwrite: bool = False) -> None:
-    """Store the distinct rows of ``df``. An existing table is an error unless ``overwrite`` is set."""
+    """Store the distinct rows of ``df``. An existing table is an error without ``overwrite``."""
     lake.table(zone, name).write(df.distinct(), overwrite)

@@ -57,7 +57,7 @@ class Layout(NamedTuple):
     date: str | None = None
 
     def fitted_to(self, size: int) -> "Layout | None":
-        """This layout with enough buckets for a table of about ``size`` bytes; None if it needs none."""
+        """This layout with enough buckets for about ``size`` bytes; None if that needs none."""
         partitions = size // _PARTITION_BYTES
         needed = math.ceil(partitions / _YEARS_OF_HISTORY) if self.date else partitions
         buckets = max(self.buckets, min(needed, _MAX_BUCKETS))

@@ -87,7 +87,7 @@ class Folder:
         return self._new_path(self._path, name)
 
     def _as_texts(self, java_array) -> list[str]:
-        """All elements as text from one call, since a call for each would crawl on large folders."""
+        """All elements as text from one call; a call for each would crawl on large folders."""
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
         return joined.split("\0") if joined else []
 

@@ -113,7 +113,9 @@ def listing_archive(cnpj="A", ticker="AAAA3", day=Q1, ended="") -> bytes:
 
 def capital_archive(cnpj="A", day=Q2, shares=1000) -> bytes:
     header = "CNPJ_Companhia;Data_Referencia;Tipo_Capital;Quantidade_Total_Acoes"
-    return zipped({"capital_social.csv": f"{header}\n{cnpj};{day};Capital Integralizado;{shares}\n"})
+    return zipped(
+        {"capital_social.csv": f"{header}\n{cnpj};{day};Capital Integralizado;{shares}\n"}
+    )
 
 
 def vendor_bar(close: object = "10.5") -> dict:

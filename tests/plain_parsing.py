@@ -67,7 +67,7 @@ def filing_records(snapshot: str, doc_type: str, report: str, year: str = "") ->
 
 
 def parsed_payloads(snapshot: str) -> list[dict]:
-    """Every payload with its stock, status, good and bad bars, and whether it is the current one."""
+    """Every payload with its stock, status, good and bad bars, and whether it is current."""
     payloads = table_rows(snapshot, "price_payloads")
     newest = {}
     for payload in sorted(payloads, key=lambda p: (p["fetched_at"], p["payload_id"])):
@@ -92,7 +92,9 @@ def delivered_tables(snapshot: str, statements: str = "itr", year: str = "") ->
     current = [bar for p in parsed_payloads(snapshot) if p["is_current"] for bar in p["good"]]
     bars = [dict(zip(PRICE_BARS.names, bar)) for bar in current]
     return {
-        **{f"itr_{r}": filing_records(snapshot, statements, r, year) for r in ("bpa", "bpp", "dre")},
+        **{
+            f"itr_{r}": filing_records(snapshot, statements, r, year) for r in ("bpa", "bpp", "dre")
+        },
         "fca_securities": filing_records(snapshot, "fca", "valor_mobiliario"),
         "fre_capital": filing_records(snapshot, "fre", "capital_social"),
         "price_bars": pa.Table.from_pylist(bars, to_arrow_schema(PRICE_BARS)),

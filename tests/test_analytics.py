@@ -48,7 +48,9 @@ def test_positions_and_medians_across_many_slices(spark):
             for position, (value, number) in enumerate(sorted(members), 1)
         ],
     )
-    medians = [(key, float(statistics.median(v for v, _ in group))) for key, group in groups.items()]
+    medians = [
+        (key, float(statistics.median(v for v, _ in group))) for key, group in groups.items()
+    ]
     assert_rows(exact_medians(df, ["key"], ["value"]), medians)
 
 
@@ -73,11 +75,18 @@ def test_lineage_follows_codes_and_real_tickers_only(spark):
 
 
 def test_account_tree_with_missing_parents_and_odd_codes(spark):
-    amounts = {"3.1": 9.0, "3.1.1.1": 2.0, "3.1.2": None, "3.10": 5.0, "3.": 1.0, ".7": 4.0, "8": 8.0}
+    amounts = {
+        "3.1": 9.0, "3.1.1.1": 2.0, "3.1.2": None, "3.10": 5.0, "3.": 1.0, ".7": 4.0, "8": 8.0
+    }
     filed = builders.accounts(spark, [dict(cd_conta=c, vl_conta=v) for c, v in amounts.items()])
     assert_rows(
         companies.account_tree_rollup(filed).drop("report", "cnpj", "dt_refer"),
-        [("3", 1, 4, 8.0, None), ("3.1", 2, 2, 2.0, 9.0), ("3.1.1", 3, 1, 2.0, None), ("", 1, 1, 4.0, None)],
+        [
+            ("3", 1, 4, 8.0, None),
+            ("3.1", 2, 2, 2.0, 9.0),
+            ("3.1.1", 3, 1, 2.0, None),
+            ("", 1, 1, 4.0, None),
+        ],
     )
     checked = statements.account_tree_check(filed).drop("report", "cnpj", "dt_refer")
     assert_rows(checked, [("3.1", 9.0, 1, None, None)])
@@ -111,7 +120,9 @@ def test_drawdown_ties_and_a_stock_that_never_falls(spark):
 
 def test_a_flat_stock_has_no_correlation_and_no_shock(spark):
     counted = returns.counted_returns(bars(spark, history([5] * 31) + history([5, 6] * 16, "B")))
-    assert_rows(returns.ticker_beta(counted).where("stock = 'AAAA3'"), [("AAAA3", 2020, 30, 0.0, 0.0, None)])
+    assert_rows(
+        returns.ticker_beta(counted).where("stock = 'AAAA3'"), [("AAAA3", 2020, 30, 0.0, 0.0, None)]
+    )
     flat = counted.where("stock = 'AAAA3'")
     assert_rows(returns.ticker_beta(flat).select("beta", "correlation"), [(None, None)])
     assert_rows(returns.smoothed_volatility(flat).select("volatility", "shock"), [(0.0, None)] * 30)
@@ -187,9 +198,11 @@ def test_filing_counts_are_within_five_percent(spark):
     snapshot = data_dir("sf0.1")
     exact = connect(snapshot).sql(
         f"""SELECT report, year(dt_refer) AS year, count(*), count(DISTINCT cnpj_cia),
-            count(DISTINCT (cnpj_cia, dt_refer, versao)), count(DISTINCT (cnpj_cia, dt_refer, cd_conta))
+            count(DISTINCT (cnpj_cia, dt_refer, versao)),
+            count(DISTINCT (cnpj_cia, dt_refer, cd_conta))
         FROM ({sql_definition("statement_lines")})
-        WHERE cnpj_cia || dt_refer || versao || cd_conta IS NOT NULL GROUP BY report, ROLLUP (year)"""
+        WHERE cnpj_cia || dt_refer || versao || cd_conta IS NOT NULL
+        GROUP BY report, ROLLUP (year)"""
     )
     exact = {row[:2]: row[2:] for row in exact.fetchall()}
     estimated = audits.approx_filing_counts(spark, snapshot).collect()

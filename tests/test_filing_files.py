@@ -107,14 +107,17 @@ def test_archives_are_chosen_by_substrings_of_their_name(spark):
 
 
 def test_columns_match_by_name_and_no_record_is_lost(spark):
-    first = 'CD_CONTA;VL_CONTA;DS_CONTA\r\n3.1;1.5;"q;""z"""; extra\r\n\r\n3.10;n/d;"a\r\nb"\r\n3.2\r\n'
+    ragged = ['3.1;1.5;"q;""z"""; extra', "", '3.10;n/d;"a\r\nb"', "3.2", ""]
+    first = "\r\n".join(["CD_CONTA;VL_CONTA;DS_CONTA", *ragged])
     second = "Ds_Conta;Nota.1;cd_conta;Nota.1;\n Ações ;x;3.3;y;z"
     texts = {"itr_1.zip": first, "itr_2.zip": second, "itr_3.zip": "CD_CONTA\n", "itr_4.zip": ""}
     landed = archives(spark, {name: zipped({"BPA_con_": text}) for name, text in texts.items()})
     records = read_filings(landed, ASSETS)
     assert records.columns == [*BALANCE_SHEET.names, "_5", "nota.1", "nota.1_4"]
     assert_rows(
-        records.select("cd_conta", "vl_conta", "ds_conta", "versao", "`nota.1`", "`nota.1_4`", "_5"),
+        records.select(
+            "cd_conta", "vl_conta", "ds_conta", "versao", "`nota.1`", "`nota.1_4`", "_5"
+        ),
         [
             ("3.1", 1.5, 'q;"z"', None, None, None, None),
             ("3.10", None, "a\r\nb", None, None, None, None),
@@ -135,7 +138,9 @@ def test_columns_match_by_name_and_no_record_is_lost(spark):
 
 def test_the_payment_term_is_dropped_before_repeats(spark):
     text = "CNPJ_Companhia;Prazo_Integralizacao\nA;30 dias\nA;60 dias\n"
-    records = read_filings(archives(spark, {"fre": zipped({"capital_social": text})}), CAPITAL_SOURCE)
+    records = read_filings(
+        archives(spark, {"fre": zipped({"capital_social": text})}), CAPITAL_SOURCE
+    )
     assert (records.count(), records.distinct().count()) == (2, 1)
 
 

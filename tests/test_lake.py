@@ -72,7 +72,9 @@ def test_two_writers_cannot_both_add_the_same_version(spark, tmp_path):
 @pytest.mark.parametrize("layout", [None, Layout("key", 4), Layout("key", 4, "day")])
 def test_replacing_keys_inserts_updates_and_deletes(spark, lake, layout):
     table = lake.table("trusted", "facts", layout)
-    table.write(facts(spark, ("a", Q1, 1), ("a", OLD, 2), ("b", Q1, 3), (None, None, 4), ("c", Q1, 5)))
+    table.write(
+        facts(spark, ("a", Q1, 1), ("a", OLD, 2), ("b", Q1, 3), (None, None, 4), ("c", Q1, 5))
+    )
     keys = facts(spark, ("a",), ("b",), (None,), ("d",)).select("key")
     for _ in range(2):
         table.replace_keys(keys, facts(spark, ("a", Q1, 6), ("d", None, 7)))
@@ -119,7 +121,9 @@ def test_steps_all_end_before_a_failure_is_raised(spark):
 
 
 def test_exported_text_reads_back_unchanged(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', 'a,"b"', "a\nb", "a\r\nb\r", "\tç\xa0", "\\", '\\"', "#", "null"]
+    texts = [
+        None, "", " ", '"', '""', 'a,"b"', "a\nb", "a\r\nb\r", "\tç\xa0", "\\", '\\"', "#", "null"
+    ]
     rows = [dict(cd_conta=f"3.{n}", ds_conta=text, vl_conta=n / 7) for n, text in enumerate(texts)]
     rows.append(dict(dt_refer=None, cd_cvm=None, cd_conta=None, ds_conta="x" * 9000, vl_conta=None))
     raw = builders.lines(spark, [*rows, dict(cnpj_cia="B")])
@@ -129,7 +133,9 @@ def test_exported_text_reads_back_unchanged(spark, tmp_path):
 
 
 def read_sheets(folder):
-    return [list(csv.reader(file.read_text().splitlines())) for file in sorted(folder.glob("*/*.csv"))]
+    return [
+        list(csv.reader(file.read_text().splitlines())) for file in sorted(folder.glob("*/*.csv"))
+    ]
 
 
 def test_coverage_is_exported_wide_and_sorted(spark, tmp_path):
@@ -158,7 +164,9 @@ def test_codes_that_do_not_fit_continue_on_further_sheets(spark, tmp_path):
     export_account_coverage(raw, "A", str(tmp_path), codes_per_sheet=2)
     sheets = read_sheets(tmp_path)
     assert sorted(code for header, _ in sheets for code in header[1:]) == codes
-    assert [counts for _, counts in sheets] == [["2023", "1", "1"], ["2023", "1", "1"], ["2023", "1"]]
+    assert [counts for _, counts in sheets] == [
+        ["2023", "1", "1"], ["2023", "1", "1"], ["2023", "1"]
+    ]
 
 
 @pytest.mark.parametrize("layout", [None, Layout("key", 2, "day")])

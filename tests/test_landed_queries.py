@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from market_lake.queries import audits, companies, ingest, steps, streams, updates
 from market_lake.queries.definitions import sql_definition
-from market_lake.schemas import INCOME_STATEMENT, STATEMENTS
+from market_lake.schemas import CAPITAL, INCOME_STATEMENT, STATEMENTS
 from tests import plain_parsing
 from tests.compare import assert_matches_sql, assert_rows, connect, data_dir
 
@@ -51,7 +51,8 @@ def combined(snapshot):
 
 def test_raw_statements(spark, snapshot, delivery):
     columns = ", ".join(INCOME_STATEMENT.names)
-    expected = delivery.sql(f"SELECT DISTINCT report, {columns} FROM ({sql_definition('statement_lines')})")
+    lines = sql_definition("statement_lines")
+    expected = delivery.sql(f"SELECT DISTINCT report, {columns} FROM ({lines})")
     assert_rows(ingest.raw_statements_ingest(spark, snapshot), expected.fetchall())
 
 
@@ -62,20 +63,27 @@ def test_raw_statements(spark, snapshot, delivery):
         (ingest.raw_capital_ingest, "SELECT DISTINCT * FROM fre_capital"),
         (ingest.raw_prices_ingest, "SELECT * FROM price_bars"),
         (steps.read_filings, "SELECT * FROM itr_dre"),
-        (steps.drop_report_columns, "SELECT *, count(*) FROM fre_capital GROUP BY ALL"),
     ],
 )
 def test_parsed_records(spark, snapshot, delivery, query, sql):
     assert_rows(query(spark, snapshot), delivery.sql(sql).fetchall())
 
 
+def test_capital_keeps_further_columns_but_not_the_payment_term(spark, snapshot, delivery):
+    records = steps.drop_report_columns(spark, snapshot)
+    assert records.columns == [*CAPITAL.names, "nome_companhia"]
+    assert_rows(records.drop("nome_companhia"), delivery.sql("FROM fre_capital").fetchall())
+
+
 def test_filings_lake_summary(spark, snapshot, delivery):
     def summary(zone, name, rows, cnpj="cnpj", amount="NULL::DOUBLE"):
         totals = f"SELECT count(*), count(DISTINCT {cnpj}), sum(abs({amount})) FROM ({rows})"
         return zone, name, *delivery.sql(totals).fetchall()[0]
 
     expected = [
-        summary("raw", "fca/valor_mobiliario", "FROM fca_securities GROUP BY ALL", "cnpj_companhia"),
+        summary(
+            "raw", "fca/valor_mobiliario", "FROM fca_securities GROUP BY ALL", "cnpj_companhia"
+        ),
         summary("raw", "fre/capital_social", "FROM fre_capital GROUP BY ALL", "cnpj_companhia"),
         summary("trusted", "fca/valor_mobiliario", sql_definition("trusted_tickers")),
         summary("trusted", "fre/capital_social", sql_definition("trusted_share_capital")),
@@ -179,7 +187,9 @@ def test_streamed_payloads(spark, snapshot):
 
 
 def test_streamed_archives(spark, snapshot, delivery):
-    assert_matches_sql(streams.stream_archive_accounts(spark, snapshot), delivery, "trusted_accounts")
+    assert_matches_sql(
+        streams.stream_archive_accounts(spark, snapshot), delivery, "trusted_accounts"
+    )
 
 
 def test_replaced_prices(spark, snapshot, history, delivery, combined):
@@ -243,7 +253,14 @@ def test_trailing_year_results(spark, snapshot):
         for (cnpj, n), values in annual.items()
     } | quarterly
     expected = [
-        (c, n // 4, n % 4 + 1, (c, n) not in quarterly, *values, *total(own, c, range(n - 3, n + 1)))
+        (
+            c,
+            n // 4,
+            n % 4 + 1,
+            (c, n) not in quarterly,
+            *values,
+            *total(own, c, range(n - 3, n + 1)),
+        )
         for (c, n), values in own.items()
     ]
     assert any(row[3] and row[-1] is not None for row in expected)

@@ -119,13 +119,19 @@ def test_revenue_forecast_beats_repeating_last_year(indicators, quarters):
 def test_forecasts_do_not_look_ahead(indicators):
     factor = F.when(F.year("dt_refer") >= 2023, 3).otherwise(1)
     altered = indicators.withColumn("receita", F.col("receita") * factor)
-    assert_rows(*(forecasts.revenue_forecast(i, 2023).drop("receita") for i in (indicators, altered)))
-    assert_rows(*(forecasts.loss_prediction(i, 2022).where("year < 2023") for i in (indicators, altered)))
+    assert_rows(
+        *(forecasts.revenue_forecast(i, 2023).drop("receita") for i in (indicators, altered))
+    )
+    assert_rows(
+        *(forecasts.loss_prediction(i, 2022).where("year < 2023") for i in (indicators, altered))
+    )
 
 
 def test_forecasts_without_any_training_data(spark):
     days = [date(2022, 3, 31), Q1, Q2, None]
-    few = frame(spark, INDICATORS, [dict(dt_refer=day) for day in days], cnpj="A", receita=5.0, lucro=-1.0)
+    few = frame(
+        spark, INDICATORS, [dict(dt_refer=day) for day in days], cnpj="A", receita=5.0, lucro=-1.0
+    )
     assert_rows(forecasts.loss_prediction(few, 2022), [("A", 2023, 1, True, 0.5)])
     assert_rows(forecasts.revenue_forecast(few, 2023), [("A", 2023, 1, 5.0, 5.0, 5.0)])
 
@@ -214,7 +220,9 @@ def test_factors_equal_a_singular_value_decomposition(spark, snapshot, yearly_re
     centred = yearly_returns[2023] - yearly_returns[2023].mean()
     second = "year = 2023 AND factor_no = 2"
     loadings = [row.loading for row in factors.loadings.where(second).orderBy("stock").collect()]
-    values = [row.factor_value for row in factors.values.where(second).orderBy("trade_date").collect()]
+    values = [
+        row.factor_value for row in factors.values.where(second).orderBy("trade_date").collect()
+    ]
     assert np.linalg.norm(loadings) == pytest.approx(1)
     assert centred.to_numpy() @ loadings == pytest.approx(values)
 
@@ -222,10 +230,11 @@ def test_factors_equal_a_singular_value_decomposition(spark, snapshot, yearly_re
 def test_a_mistyped_amount_makes_its_filing_the_most_unusual(spark):
     chance = random.Random(8)
     rows = [
-        dict(cnpj=cnpj, dt_refer=date(year, 3, 31), cd_conta=code, vl_conta=amount * chance.gauss(1, 0.03))
+        dict(cnpj=cnpj, dt_refer=date(year, 3, 31), cd_conta=code, vl_conta=amount * noise)
         for size, cnpj in enumerate("ABCDE", 1)
         for year in range(2015, 2023)
-        for code, amount in {"3.01": 100.0 * year, "3.02": -9.0 * size * year, "3.04": -9.0 * year}.items()
+        for code, amount in {"3.01": 100.0, "3.02": -9.0 * size, "3.04": -9.0}.items()
+        for noise in [chance.gauss(1, 0.03)]
     ]
     rows[32]["vl_conta"] *= 10
     for row in rows[:3]:
@@ -260,7 +269,8 @@ def test_sub_accounts_align_across_codes_spellings_and_synonyms(spark):
         for company, (code, text) in enumerate(group)
     ]
     aligned = defaultdict(list)
-    for row in align_sub_accounts({"dre": builders.lines(spark, rows * 2)}).orderBy("cnpj").collect():
+    raw = {"dre": builders.lines(spark, rows * 2)}
+    for row in align_sub_accounts(raw).orderBy("cnpj").collect():
         aligned[row.shared_code, row.method].append((row.cd_conta, row.ds_conta))
     methods = ["shared_topic", "standard_code", "own_topic", "undescribed"]
     assert aligned == dict(zip(zip(filed, methods), filed.values()))

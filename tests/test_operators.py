@@ -54,7 +54,9 @@ def test_only_the_exact_thousands_scale_multiplies(spark):
 def test_equity_types(spark):
     kinds = ["Ações Ordinárias", "Obrigações", "Unit", "AÇÕES", "Açoes", "Units", None]
     forms = builders.securities(spark, [dict(valor_mobiliario=kind) for kind in kinds])
-    assert [row.valor_mobiliario for row in listings.equity_securities(forms).collect()] == kinds[:3]
+    assert [
+        row.valor_mobiliario for row in listings.equity_securities(forms).collect()
+    ] == kinds[:3]
 
 
 def test_ticker_lengths_are_untrimmed(spark):
@@ -86,7 +88,9 @@ def test_a_returning_state_starts_a_new_span(spark):
 
 def test_active_rows_come_once_however_many_tickers(spark):
     filed = builders.accounts(spark, [dict(cnpj=cnpj) for cnpj in ("A", "B", None)])
-    forms = [{}, dict(valor_mobiliario="Unit", codigo_negociacao="AAAA11"), dict(cnpj_companhia=None)]
+    forms = [
+        {}, dict(valor_mobiliario="Unit", codigo_negociacao="AAAA11"), dict(cnpj_companhia=None)
+    ]
     tickers = listings.trusted_tickers(builders.securities(spark, forms))
     active = listings.active_companies(filed, tickers)
     assert_rows(active.select("cnpj", "stock"), [("A", "AAAA3"), ("A", "AAAA11")])
@@ -109,7 +113,9 @@ def test_rules_match_whole_normalized_text_of_their_own_statement(spark):
         dict(report="bpp", cd_conta="a", ds_conta="\xa0 PATRIMÔNIO LÍQUIDO\t\n"),
         dict(report="dre", cd_conta="b", ds_conta="Patrimônio Líquido"),
         dict(report="bpp", cd_conta="c", ds_conta="Patrimonio Liquido"),
-        dict(report="bpp", cd_conta="d", ds_conta="Patr\N{LATIN SMALL LETTER DOTLESS I}mônio Líquido"),
+        dict(
+            report="bpp", cd_conta="d", ds_conta="Patr\N{LATIN SMALL LETTER DOTLESS I}mônio Líquido"
+        ),
         dict(report="dre", cd_conta=" 3.01", ds_conta=NET_INCOME),
         dict(report="dre", cd_conta="3.01.01"),
         dict(report="dre", cd_conta="3x01"),
@@ -193,7 +199,9 @@ def test_trusted_prices_start_in_2010_and_ignore_the_listings_case(spark):
 
 
 def test_the_fourth_quarters_median_prices_next_years_first(spark):
-    closes = [bar(date(2022, 12, day), close) for day, close in zip((1, 2, 3, 31), (10, 20, 30, 100))]
+    closes = [
+        bar(date(2022, 12, day), close) for day, close in zip((1, 2, 3, 31), (10, 20, 30, 100))
+    ]
     assert_rows(prices.quarterly_prices(builders.bars(spark, closes)), [("AAAA3", 1, 2023, 25.0)])
 
 

@@ -42,7 +42,9 @@ def test_statuses(spark):
             *(GOOD[:-1], GOOD[:80], f"{GOOD} x", f"{GOOD}}}", GOOD + GOOD, f"[{GOOD}]"),
             *("", "null", "3", '"text"', "{'a': 1}", '{"a": NaN}', "<html>"),
         ],
-        ("no_series", 0, 0): ['{"message": "limit"}', "{}", *map(payload_text, ({}, [], 5, None, "x"))],
+        ("no_series", 0, 0): [
+            '{"message": "limit"}', "{}", *map(payload_text, ({}, [], 5, None, "x"))
+        ],
         ("bad_bar", 2, 1): [
             *map(with_second_entry, bad_entries),
             *(with_second_entry(vendor_bar(), day) for day in ("2023-02-30", "2023-1-3", "")),
