@@ -33,6 +33,13 @@ def matches_any(column: str, values: Sequence[str]) -> Column:
     return long_enough & (text.isin(*values) | (lookalike & normalized(text).isin(*values)))
 
 
+def repaired(text: Column) -> Column:
+    """Undo UTF-8 that was read as ISO-8859-1, such as ``AÃ§Ãµes``. Other text is unchanged."""
+    is_latin = text.rlike(r"^[\x00-\xff]*\z")
+    decoded = F.try_validate_utf8(F.encode(F.when(is_latin, text), "ISO-8859-1").cast("string"))
+    return F.coalesce(decoded, text)
+
+
 def plain_words(text: Column | str) -> Column:
     """The words of a text in order, lower-cased and without accents or punctuation."""
     unaccented = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)

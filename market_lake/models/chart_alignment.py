@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from market_lake.execution import materialize
 from market_lake.functions.account_codes import code_depth
-from market_lake.functions.text import normalized, plain_words
+from market_lake.functions.text import normalized, plain_words, repaired
 from market_lake.operators.accounts import union_statements
 
 # Codes down to this depth, such as 3.04, are the sections that all companies share.
@@ -22,43 +22,63 @@ _LINKING_WORDS = ["a", "com", "da", "das", "de", "do", "dos", "e", "em", "o", "p
 _MISSPELLING_RATIO = 5
 _CORRECTED_LENGTHS = (4, 30)
 
-# A topic has a standard code if at least this many companies, and this share of its users, agree.
+# A topic has a standard code if this many companies and this share of its users agree on the code,
+# and if they are not a chance few among all who use that code.
 _STANDARD_COMPANIES = 3
-_STANDARD_SHARE = 0.8
+_SHARE_OF_TOPIC = 0.8
+_SHARE_OF_CODE = 0.2
 
-_TOPIC_KEY = ["report", "section", "topic"]
+_TOPIC_KEY = ["report", "section", "depth", "topic"]
 
 
 def align_sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Give every code and description that a company has filed below a section a ``shared_code``.
 
     A description's ``topic`` is its words without remarks, accents, linking words and misspellings.
-    ``method`` says how the shared code was found:
+    ``companies`` counts the users of the shared code, and ``method`` says how it was found:
 
-    - ``standard_code``: companies agree on the topic's code, so that code is used. This also unites
-      different wordings of one standard account.
+    - ``standard_code``: at this depth of this section, companies agree on the topic's code, so that
+      code is used. This also unites different wordings of one standard account.
+    - ``code_only``: the description is missing or unusual, but the code is a standard one.
     - ``shared_topic``: several companies use the topic under codes of their own. The shared code is
-      the section and the topic, which stays the same when more filings arrive.
-    - ``own_topic``: the same, but no other company uses the topic in that section.
+      the standard account or else the section that it lies under, and the topic.
+    - ``own_topic``: the same, but no other company uses the topic there.
     - ``undescribed``: there are no words to go by, and the shared code is null.
     """
     lines = materialize(_sub_accounts(raw))
     labelled = materialize(lines.join(_topics(lines), "wording", "left"))
+    standard = materialize(_standard_codes(labelled))
+
+    headings = standard.select("report", F.col("standard_code").alias("heading")).distinct()
+    has_standard_heading = F.isnotnull("is_standard")
+    is_standard_heading = has_standard_heading & (F.col("heading") == F.col("code"))
+    anchor = F.when(has_standard_heading, F.col("heading")).otherwise(F.col("section"))
+    shared_code = F.coalesce(
+        "standard_code",
+        F.when(is_standard_heading, F.col("code")),
+        F.concat(anchor, F.lit("/"), F.translate("topic", " ", "-")),
+    )
+    coded = (
+        labelled.join(standard, _TOPIC_KEY, "left")
+        .join(headings.withColumn("is_standard", F.lit(True)), ["report", "heading"], "left")
+        .withColumn("shared_code", shared_code)
+    )
+    users = coded.groupBy("report", "shared_code").agg(F.count_distinct("cnpj").alias("companies"))
     method = (
-        F.when(F.isnull("topic"), "undescribed")
-        .when(F.isnotnull("standard_code"), "standard_code")
+        F.when(F.isnotnull("standard_code"), "standard_code")
+        .when(is_standard_heading, "code_only")
+        .when(F.isnull("topic"), "undescribed")
         .when(F.col("companies") > 1, "shared_topic")
         .otherwise("own_topic")
     )
-    by_topic = F.concat("section", F.lit("/"), F.translate("topic", " ", "-"))
-    return labelled.join(_chart(labelled), _TOPIC_KEY, "left").select(
+    return coded.join(users, ["report", "shared_code"], "left").select(
         "report",
         "cnpj",
         "cd_conta",
         "ds_conta",
         "first_date",
         "last_date",
-        F.coalesce("standard_code", by_topic).alias("shared_code"),
+        "shared_code",
         "topic",
         method.alias("method"),
         "companies",
@@ -72,11 +92,13 @@ def _sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("report", F.col("cnpj_cia").alias("cnpj"), "cd_conta", "ds_conta")
         .agg(F.min("dt_refer").alias("first_date"), F.max("dt_refer").alias("last_date"))
     )
-    words = plain_words(F.regexp_replace("ds_conta", _REMARKS, " "))
+    words = plain_words(F.regexp_replace(repaired(F.col("ds_conta")), _REMARKS, " "))
     return used.withColumns(
         {
             "code": normalized("cd_conta"),
+            "depth": code_depth("cd_conta"),
             "section": F.substring_index(normalized("cd_conta"), ".", SECTION_DEPTH),
+            "heading": F.substring_index(normalized("cd_conta"), ".", SECTION_DEPTH + 1),
             "wording": F.array_join(F.array_except(words, F.lit(_LINKING_WORDS)), " "),
         }
     )
@@ -117,13 +139,22 @@ def _without_one_letter(word: Column) -> Column:
     return F.transform(places, lambda place: F.overlay(word, F.lit(""), place, F.lit(1)))
 
 
-def _chart(labelled: DataFrame) -> DataFrame:
-    """Per section and topic: how many companies use it, and the code they agree on, if any."""
-    users = F.count_distinct("cnpj").alias("companies")
+def _standard_codes(labelled: DataFrame) -> DataFrame:
+    """The topics whose users agree on a code, with that ``standard_code``."""
+    users = F.count_distinct("cnpj").alias("users")
     by_code = labelled.groupBy(*_TOPIC_KEY, "code").agg(users)
-    favourites = by_code.groupBy(*_TOPIC_KEY).agg(F.max(F.struct("companies", "code")).alias("top"))
-    agreed = (F.col("top.companies") >= _STANDARD_COMPANIES) & (
-        F.col("top.companies") >= _STANDARD_SHARE * F.col("companies")
+    favourites = by_code.groupBy(*_TOPIC_KEY).agg(F.max(F.struct("users", "code")).alias("top"))
+    code_users = labelled.groupBy("report", "code").agg(users.alias("code_users"))
+    enough = F.greatest(
+        F.lit(_STANDARD_COMPANIES),
+        _SHARE_OF_TOPIC * F.col("topic_users"),
+        _SHARE_OF_CODE * F.col("code_users"),
+    )
+    return (
+        labelled.groupBy(*_TOPIC_KEY)
+        .agg(users.alias("topic_users"))
+        .join(favourites.select(*_TOPIC_KEY, "top.*"), _TOPIC_KEY)
+        .join(code_users, ["report", "code"])
+        .where(F.col("users") >= enough)
+        .select(*_TOPIC_KEY, F.col("code").alias("standard_code"))
     )
-    topics = labelled.groupBy(*_TOPIC_KEY).agg(users).join(favourites, _TOPIC_KEY)
-    return topics.withColumn("standard_code", F.when(agreed, F.col("top.code"))).drop("top")

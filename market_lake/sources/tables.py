@@ -81,7 +81,7 @@ class _Version(NamedTuple):
     def folders_holding(self, keys: DataFrame) -> list[str]:
         """The folders where rows with these keys can lie. The layout bounds what is collected."""
         layout = self.layout
-        if layout is None or layout.key not in keys.columns:
+        if not self.folders or layout is None or layout.key not in keys.columns:
             return self.folders
         if layout.date in keys.columns:
             partitions = _distinct_values(keys, layout.partition())

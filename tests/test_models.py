@@ -253,15 +253,21 @@ def test_sub_accounts_align_across_codes_spellings_and_synonyms(spark):
     # Made-up descriptions, some of them misspelt on purpose.
     freight = ["Fretes de Exportação"] * 3 + [
         " FRETES DE EXPORTACAO\t",
+        "Fretes de ExportaÃ§Ã£o",
         'Fretes da Exportação "Projeto Azul"',
         "Fretes de Exportação, líquido; ver nota 3",
         "Fretes de Exprotação\n(reapresentado)",
     ]
+    selling = [("3.04.01", "Gastos Comerciais"), ("3.04.01 ", "Esforço de Vendas €")]
     filed = {
-        "3.04/fretes-exportacao": [(f"3.04.09.{n}", text) for n, text in enumerate(freight)],
-        "3.04.01": [("3.04.01", "Gastos Comerciais"), ("3.04.01 ", "Esforço de Vendas")] * 3,
-        "3.02/fretes-exportacao": [("3.02.01", "Fretes de Exportação")],
-        None: [("3.02.02", None), ("3.02.03", " - ")],
+        ("3.04/fretes-exportacao", "shared_topic"): [
+            (f"3.04.09.{number}", text) for number, text in enumerate(freight)
+        ],
+        ("3.04.01", "standard_code"): selling * 3,
+        ("3.04.01", "code_only"): [("3.04.01", None), ("3.04.01", "GastosComerciais")],
+        ("3.04.01/fretes-exportacao", "own_topic"): [("3.04.01.07", freight[0])],
+        ("3.02/fretes-exportacao", "own_topic"): [("3.02.01", freight[0])],
+        (None, "undescribed"): [("3.02.02", None), ("3.02.03", " - ")],
     }
     rows = [
         dict(cnpj_cia=str(company), cd_conta=code, ds_conta=text)
@@ -272,5 +278,4 @@ def test_sub_accounts_align_across_codes_spellings_and_synonyms(spark):
     raw = {"dre": builders.lines(spark, rows * 2)}
     for row in align_sub_accounts(raw).orderBy("cnpj").collect():
         aligned[row.shared_code, row.method].append((row.cd_conta, row.ds_conta))
-    methods = ["shared_topic", "standard_code", "own_topic", "undescribed"]
-    assert aligned == dict(zip(zip(filed, methods), filed.values()))
+    assert aligned == filed
