@@ -1,5 +1,6 @@
 """From long statements to one column per indicator."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -65,9 +66,12 @@ OnDuplicate = Literal["first", "error"]
 
 def classify(accounts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row per stacked account line and indicator (``conta``) that it matches, in one pass."""
-    matched = F.array(*[F.when(rule.matches(), rule.indicator) for rule in rules])
-    indicators = F.array_distinct(matched.cast("array<string>"))
-    return accounts.withColumn("conta", F.explode(indicators)).where(F.isnotnull("conta"))
+    conditions = defaultdict(list)
+    for rule in rules:
+        conditions[rule.indicator].append(rule.matches())
+    matched = [F.when(reduce(or_, either), name) for name, either in conditions.items()]
+    names = F.array(*matched).cast("array<string>")
+    return accounts.withColumn("conta", F.explode(names)).where(F.isnotnull("conta"))
 
 
 def classify_by_code(accounts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:

@@ -111,7 +111,11 @@ def active_companies(assets: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def keep_active(accounts: DataFrame, active: DataFrame) -> DataFrame:
-    """The rows of active companies, each once however many tickers its company has."""
+    """The rows of active companies, each once however many tickers its company has.
+
+    Spark broadcasts the companies if it measures them to be few. Otherwise adaptive execution
+    splits a hot company's rows among many tasks, which a semi-join allows.
+    """
     return accounts.join(active.select("cnpj"), "cnpj", "left_semi").select(*accounts.columns)
 
 

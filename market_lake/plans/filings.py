@@ -44,7 +44,9 @@ def load_statements_and_listings(landing: Landing, lake: Lake, strict: bool = Fa
     """All of ``load_filings`` but the trusted share capital."""
 
     def store(lake: Lake, source: Source, records: DataFrame) -> None:
-        (store_raw if source == CAPITAL_SOURCE else store_source)(lake, source, records)
+        raw = store_raw(lake, source, records)
+        if source != CAPITAL_SOURCE:
+            store_trusted(lake, source, raw)
 
     for_each_source(lake, screen_archives(landing.archives(), FILING_SOURCES, strict=strict), store)
     store_active_companies(lake)
@@ -123,15 +125,19 @@ def store_source(lake: Lake, source: Source, records: DataFrame) -> None:
     store_trusted(lake, source, store_raw(lake, source, records))
 
 
-def merge_source(lake: Lake, source: Source, records: DataFrame) -> DataFrame:
-    """Add delivered records to a source's raw and trusted tables, and return them as parsed."""
+def merge_source(
+    lake: Lake, source: Source, records: DataFrame, raw_statements: bool = True
+) -> DataFrame:
+    """Add delivered records to a source's raw and trusted tables, and return them as parsed.
+
+    Statements are merged without their raw history, so a lake may do without ``raw_statements``.
+    """
     delivered, raw = materialize(records), lake.raw_filings(source)
     if source.report in STATEMENTS:
-        run_together(
-            lake.spark,
-            partial(raw.add_new, delivered, near=["cnpj_cia", "dt_refer"]),
-            partial(merge_statement, lake, source, delivered),
-        )
+        steps = [partial(merge_statement, lake, source, delivered)]
+        if raw_statements:
+            steps.append(partial(raw.add_new, delivered, near=["cnpj_cia", "dt_refer"]))
+        run_together(lake.spark, *steps)
     elif source in _FORM_RULES:
         raw.add_new(delivered, near=["cnpj_companhia"])
         filers = delivered.select("cnpj_companhia").distinct()
