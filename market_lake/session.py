@@ -10,9 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One company can hold a large share of all lines, so splitting its join is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Landed files are many and small. At the default of 4 MB, a task would take only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # A load runs hundreds of stages, and a stream the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
