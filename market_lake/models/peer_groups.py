@@ -52,11 +52,12 @@ def peer_groups(profiles: DataFrame, groups: int = 6) -> DataFrame:
     centres = [point for (point,) in points.select("features").distinct().take(groups + 1)]
     if not centres:
         return profiles.withColumn("peer_group", F.lit(1))
+    wanted = min(groups, len(centres))
     if len(centres) > groups:
         centres = _k_means(points, groups)
-        first_members = _fill_empty_groups(points, centres, groups)
-    else:
-        first_members = _first_members(points, centres)
+    # K-means can leave a centre without members. The worst-served profile then starts a group.
+    while len(first_members := _first_members(points, centres)) < wanted:
+        centres += points.agg(F.max_by("features", _nearest(centres)["distance"])).first()
     in_order = sorted(first_members, key=first_members.get)
     number = F.array_position(F.lit(in_order), _nearest(centres)["centre"]).cast("int")
     return points.select(*profiles.columns, number.alias("peer_group"))
@@ -87,10 +88,3 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 def _first_members(points: DataFrame, centres: Sequence[Centre]) -> dict[int, str]:
     """The smallest tax id at each centre that has any."""
     return dict(points.groupBy(_nearest(centres)["centre"]).agg(F.min("cnpj")).collect())
-
-
-def _fill_empty_groups(points: DataFrame, centres: list[Centre], groups: int) -> dict[int, str]:
-    """Add the worst-served profile to ``centres`` until enough of them have members."""
-    while len(first_members := _first_members(points, centres)) < groups:
-        centres.append(points.agg(F.max_by("features", _nearest(centres)["distance"])).first()[0])
-    return first_members

@@ -40,7 +40,11 @@ def load_raw_prices(
 
     A ticker without a usable payload keeps the bars that it has.
     """
-    validated = screen_payloads(payloads, strict)
+    return store_payloads(lake, screen_payloads(payloads, strict), increment)
+
+
+def store_payloads(lake: Lake, validated: DataFrame, increment: bool = False) -> DataFrame:
+    """``load_raw_prices`` for payloads that have been screened."""
     current = current_payloads(validated)
     run_together(
         lake.spark,

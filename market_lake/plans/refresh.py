@@ -17,8 +17,8 @@ from market_lake.operators.prices import FIRST_TRUSTED_YEAR, requested_tickers,
 from market_lake.operators.relational import union_all
 from market_lake.plans.filings import for_each_source, merge_source
 from market_lake.plans.panel import panel_of
-from market_lake.plans.prices import load_raw_prices, report_unpriced_tickers
-from market_lake.plans.screening import screen_archives
+from market_lake.plans.prices import report_unpriced_tickers, store_payloads
+from market_lake.plans.screening import Delivery, screen_delivery
 from market_lake.sources.archives import (
     ASSETS_SOURCE,
     FILING_SOURCES,
@@ -37,17 +37,25 @@ def refresh_lake(
     strict: bool = False,
     since: int = FIRST_TRUSTED_YEAR,
 ) -> DataFrame:
-    """Apply a delivery to all three zones, and return the panel, which equals a full rebuild."""
+    """Apply landed files to all three zones, and return the panel, which equals a full rebuild.
+
+    With ``strict``, one damaged file stops the job before anything is written.
+    """
+    return apply_delivery(lake, screen_delivery(archives, payloads, strict), since)
+
+
+@scratch_scope()
+def apply_delivery(lake: Lake, delivery: Delivery, since: int = FIRST_TRUSTED_YEAR) -> DataFrame:
+    """``refresh_lake`` for files that have been screened."""
     require("refresh", *map(lake.raw_filings, FILING_SOURCES), lake.raw_prices, lake.panel)
 
     def merge_filings() -> DataFrame:
-        filings = screen_archives(archives, FILING_SOURCES, strict=strict)
-        companies = filers_of(for_each_source(lake, filings, merge_source, increment=True))
+        companies = filers_of(for_each_source(lake, delivery.filings, merge_source, increment=True))
         update_active_companies(lake, companies)
         return companies
 
     filers, fetched = run_together(
-        lake.spark, merge_filings, partial(load_raw_prices, payloads, lake, strict, increment=True)
+        lake.spark, merge_filings, partial(store_payloads, lake, delivery.payloads, increment=True)
     )
 
     def update_prices_and_panel() -> None:

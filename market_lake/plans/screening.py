@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.execution import materialize, run_together
-from market_lake.sources.archives import Source
+from market_lake.sources.archives import FILING_SOURCES, Source
 from market_lake.sources.filings import Filings
 from market_lake.sources.lake import Lake
 from market_lake.sources.payloads import DAMAGED, validate_payloads, with_stock
@@ -68,6 +69,23 @@ def screen_payloads(payloads: DataFrame, strict: bool = False) -> DataFrame:
     return validated
 
 
+class Delivery(NamedTuple):
+    """Unpacked archives and validated payloads that are ready to be applied to a lake."""
+
+    filings: Filings
+    payloads: DataFrame
+
+
+def screen_delivery(archives: DataFrame, payloads: DataFrame, strict: bool = False) -> Delivery:
+    """Screen the archives that the panel is built from, and the payloads, side by side."""
+    filings, validated = run_together(
+        archives.sparkSession,
+        partial(screen_archives, archives, FILING_SOURCES, strict=strict),
+        partial(screen_payloads, payloads, strict),
+    )
+    return Delivery(filings, validated)
+
+
 def quarantine_payloads(lake: Lake, validated: DataFrame, keep_earlier: bool = False) -> None:
     """Keep every unusable payload, with its text and the reason, in ``raw/rejects/payloads``."""
     lake.report("payloads", validated.where(F.col("status") != "ok").drop("bars"), keep_earlier)
