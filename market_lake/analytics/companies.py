@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from market_lake.functions.account_codes import code_at_depth, code_depth
 from market_lake.functions.dates import quarter_end, quarter_number_of, with_quarter
 from market_lake.functions.numbers import ratio
-from market_lake.operators.accounts import ACCOUNT_KEY, scale_currency
+from market_lake.operators.accounts import ACCOUNT_KEY, FILING_KEY, scale_currency
 from market_lake.operators.relational import first_per_key, greatest_first
 
 # Revenue, and the totals of the two sides of the balance sheet.
 BASE_ACCOUNTS = {"dre": "3.01", "bpa": "1", "bpp": "2"}
 
-FILING_KEY = ("report", "cnpj", "dt_refer")
 _FLOWS = ("receita", "lucro")
 
 

@@ -7,7 +7,7 @@ from market_lake.analytics.companies import known_share_counts
 from market_lake.execution import materialize
 from market_lake.functions.dates import quarter_number, with_quarter
 from market_lake.functions.numbers import positive, ratio
-from market_lake.operators.prices import distinct_bars, tag_ticker
+from market_lake.operators.prices import company_tickers, distinct_bars
 from market_lake.operators.ranking import exact_medians, with_positions
 from market_lake.operators.relational import (
     first_per_key,
@@ -102,13 +102,9 @@ def earnings_yield_quintiles(valuations: DataFrame, prices: DataFrame) -> DataFr
     )
 
 
-def _company_tickers(listings: DataFrame) -> DataFrame:
-    return tag_ticker(listings, F.col("stock")).select("cnpj", "stock").dropna().distinct()
-
-
 def daily_market_cap(prices: DataFrame, active: DataFrame, shares: DataFrame) -> DataFrame:
     """Each ticker's daily close times the latest share count dated on or before that day."""
-    listings = _company_tickers(active)
+    listings = company_tickers(active)
     bars = listings.join(prices, "stock").select("cnpj", "stock", "trade_date", "close_price")
     counts = listings.join(known_share_counts(shares), "cnpj")
     counts = counts.withColumnRenamed("dt_refer", "shares_date")
@@ -123,7 +119,7 @@ def share_class_spread(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     traded, so every joined row is one that the report counts.
     """
     traded = distinct_bars(bars.where(F.col("close_price") > 0))
-    closes = _company_tickers(tickers).join(traded, "stock")
+    closes = company_tickers(tickers).join(traded, "stock")
     first = closes.withColumnsRenamed({"stock": "stock_a", "close_price": "close_a"})
     second = closes.withColumnsRenamed({"stock": "stock_b", "close_price": "close_b"})
     days = first.join(second, ["cnpj", "trade_date"]).where(F.col("stock_a") < F.col("stock_b"))

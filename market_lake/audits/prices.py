@@ -1,8 +1,11 @@
-"""Faults in the daily bars."""
+"""Faults in the daily bars, and how new fetches revise them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from market_lake.operators.prices import distinct_bars
+from market_lake.schemas import PRICE_BARS
+
 _PRICES = ("open_price", "high_price", "low_price", "close_price", "adjusted_close")
 
 
@@ -35,3 +38,35 @@ def price_bar_quality(bars: DataFrame) -> DataFrame:
         .join(F.broadcast(calendar.toDF("last_date", "last_number")), "last_date")
         .select(*tickers.columns, missing.alias("missing_days"))
     )
+
+
+def price_revisions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What replacing each delivered ticker's history would do to its stored bars.
+
+    A bar is ``added``, ``withdrawn``, ``corrected`` in what was traded, ``readjusted`` in its
+    adjusted close alone, or ``unchanged``. ``revised_from`` is the first stored day that would not
+    stay as it is, and so tells how far back published figures would move.
+    """
+    day = ["stock", "trade_date"]
+    traded = F.struct(*[name for name in PRICE_BARS.names if name not in (*day, "adjusted_close")])
+    values = F.struct(traded.alias("traded"), "adjusted_close")
+    replaced = stored.join(delivered.select("stock").distinct(), "stock", "left_semi")
+    old = distinct_bars(replaced).select(*day, values.alias("old"))
+    new = distinct_bars(delivered).select(*day, values.alias("new"))
+    change = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "withdrawn")
+        .when(F.col("old.traded") != F.col("new.traded"), "corrected")
+        .when(F.col("old") != F.col("new"), "readjusted")
+        .otherwise("unchanged")
+    )
+    changes = ("added", "withdrawn", "corrected", "readjusted", "unchanged")
+    revised_day = F.when(~change.isin("added", "unchanged"), F.col("trade_date"))
+    return (
+        old.join(new, day, "full")
+        .groupBy("stock")
+        .agg(
+            *[F.count_if(change == name).alias(name) for name in changes],
+            F.min(revised_day).alias("revised_from"),
+        )
+    )

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from market_lake.execution import materialize
 from market_lake.functions.account_codes import parent_code
 from market_lake.functions.dates import quarter_end, quarter_number_of
 from market_lake.operators.accounts import (
     ACCOUNT_KEY,
     FILED_KEY,
+    FILING_KEY,
     rank_columns,
     scale_currency,
     union_statements,
@@ -32,11 +34,25 @@ def _complete_lines(raw: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed({"cnpj_cia": "cnpj", "vl_conta": "amount"})
 
 
+def _stacked_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
+    return union_statements({report: _complete_lines(rows) for report, rows in raw.items()})
+
+
 def restated_figures(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Every version that changed a figure, with the nearest earlier version and both amounts."""
+    """Every version that changed a figure, with the nearest earlier version and both amounts.
+
+    Most filings are never restated. A narrow first scan finds those that are, and only their lines
+    are compared.
+    """
     figure = [*ACCOUNT_KEY, "dt_ini_exerc"]
-    lines = union_statements({report: _complete_lines(rows) for report, rows in raw.items()})
-    versions = lines.groupBy(*figure, "versao").agg(F.min("amount").alias("amount"))
+    filings = union_statements(raw).withColumnRenamed("cnpj_cia", "cnpj").groupBy(*FILING_KEY)
+    restated = filings.agg((F.min("versao") < F.max("versao")).alias("restated")).where("restated")
+    versions = (
+        _stacked_lines(raw)
+        .join(materialize(restated), list(FILING_KEY), "left_semi")
+        .groupBy(*figure, "versao")
+        .agg(F.min("amount").alias("amount"))
+    )
     by_version = Window.partitionBy(*figure).orderBy("versao")
     return versions.select(
         *figure,
@@ -47,6 +63,26 @@ def restated_figures(raw: Mapping[str, DataFrame]) -> DataFrame:
     ).where(F.abs(F.col("amount") - F.col("previous_amount")) > HALF_A_CENT)
 
 
+def rival_amounts(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Figures whose latest period and version was filed with several amounts.
+
+    The trusted table takes one of them by a tie-break that has no accounting meaning. Two running
+    maxima find both extremes, so a figure's lines are never gathered.
+    """
+
+    def latest_with_greatest(amount: Column) -> Column:
+        return F.max(F.struct("dt_ini_exerc", "versao", amount.alias("amount")))
+
+    figures = _stacked_lines(raw).groupBy(*ACCOUNT_KEY).agg(
+        latest_with_greatest(F.col("amount")).alias("high"),
+        (-latest_with_greatest(-F.col("amount"))["amount"]).alias("low_amount"),
+    )
+    high = F.col("high.amount")
+    return figures.where(high - F.col("low_amount") > HALF_A_CENT).select(
+        *ACCOUNT_KEY, "high.dt_ini_exerc", "high.versao", "low_amount", high.alias("high_amount")
+    )
+
+
 def balance_sheet_check(indicators: DataFrame) -> DataFrame:
     """Whether total assets equal total liabilities and equity, per company and date."""
     assets, claims = F.col("ativo_total"), F.col("passivo_total")

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from market_lake.plans.filings import load_document, load_filings, load_share_capital
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         (_run_query if options.command == "query" else _run_job)(spark, options)
-    except (MissingTableError, RejectedInputError) as error:
+    except (AnalysisException, MissingTableError, RejectedInputError) as error:
         raise SystemExit(f"error: {error}") from error
 
 
@@ -72,6 +73,13 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
             import_history(lake, snapshot.filings(), snapshot.bars())
         case "table":
             _deliver(read_table(lake, options.zone, options.name), options)
+        case "sql":
+            lake.create_views()
+            _deliver(spark.sql(options.statement), options)
+        case "superseded":
+            for table in lake.stored_tables().values():
+                for folder in table.superseded_folders():
+                    print(folder)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,6 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     table = command("table", "print or export a stored table", lake, output)
     table.add_argument("zone", type=str.lower, choices=ZONES)
     table.add_argument("name")
+    sql = command("sql", "run Spark SQL on the stored tables", lake, output)
+    sql.add_argument("statement", help="such as 'SHOW VIEWS' or 'FROM trusted_itr_dre'")
+    command("superseded", "list the data folders that no table uses any more", lake)
     query = command("query", "run a named query on a snapshot", snapshot, output)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE")

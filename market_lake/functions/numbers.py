@@ -26,7 +26,7 @@ def clipped(value: Column | str, low: float, high: float) -> Column:
 
 
 def array_median(values: Column) -> Column:
-    """The exact median of a non-empty array: the mean of the middle two for an even length."""
+    """An array's exact median: the mean of the middle two for an even length, null if empty."""
     ordered, length = F.sort_array(values), F.size(values)
     lower, upper = ((length - 1) / 2).cast("int"), (length / 2).cast("int")
-    return (ordered[lower] + ordered[upper]) / 2
+    return (F.get(ordered, lower) + F.get(ordered, upper)) / 2

@@ -21,16 +21,14 @@ def normalized(text: Column | str) -> Column:
     return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def matches_any(column: str, values: Sequence[str]) -> Column:
-    """Whether a column's normalized text is one of ``values``.
+def resembles_any(column: str, values: Sequence[str]) -> Column:
+    """A quick test that every text passes whose ``normalized`` form is one of ``values``.
 
-    Normalizing is slow, so cheap tests come first: most rows are too short to match, are spelt
-    exactly, or fail an anchored pattern at their first letter.
+    Normalizing is slow, whereas most texts are too short or fail a pattern at their first letter.
     """
-    text = F.col(column)
-    long_enough = F.octet_length(text) >= min(map(len, values), default=0)
-    lookalike = text.rlike(rf"(?iU)^\s*(?:{'|'.join(map(re.escape, values))})\s*$")
-    return long_enough & (text.isin(*values) | (lookalike & normalized(text).isin(*values)))
+    long_enough = F.octet_length(column) >= min(map(len, values), default=0)
+    spellings = "|".join(map(re.escape, values))
+    return long_enough & F.col(column).rlike(rf"(?iU)^\s*(?:{spellings})\s*$")
 
 
 def repaired(text: Column) -> Column:

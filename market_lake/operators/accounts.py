@@ -14,7 +14,8 @@ from market_lake.operators.relational import (
 )
 
 FILED_KEY = ("cnpj_cia", "dt_refer", "cd_conta")
-ACCOUNT_KEY = ("report", "cnpj", "dt_refer", "cd_conta")
+FILING_KEY = ("report", "cnpj", "dt_refer")
+ACCOUNT_KEY = (*FILING_KEY, "cd_conta")
 
 # Raw column names and the trusted names they take.
 ACCOUNT_COLUMNS = {
@@ -77,7 +78,8 @@ def winning_lines(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame
 
 
 def _best_lines(raw: DataFrame, ranks: Sequence[str], tie_break: Sequence[Column]) -> DataFrame:
-    order = [*greatest_first(*ranks), *tie_break, *smallest_first(*_LAST_TIES)]
+    last_ties = smallest_first(*(name for name in _LAST_TIES if name in raw.columns))
+    order = [*greatest_first(*ranks), *tie_break, *last_ties]
     return first_per_key(raw, [*FILED_KEY, *_report_column(raw)], order)
 
 
@@ -100,6 +102,16 @@ def trusted_accounts(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFr
     return as_accounts(winning_lines(raw, tie_break))
 
 
+def trusted_filers(raw: DataFrame) -> DataFrame:
+    """``trusted_accounts`` without descriptions and amounts, which are neither read nor shuffled.
+
+    They only break ties between lines of the same regulator code, so they can't change who filed.
+    """
+    winners = winning_lines(raw.drop("ds_conta", "escala_moeda", "vl_conta"))
+    ranked = winners.where(~is_unranked(winners)).withColumnRenamed("cnpj_cia", "cnpj")
+    return ranked.select(*_report_column(raw), "dt_refer", "cnpj", "cd_cvm", "cd_conta")
+
+
 def union_statements(statements: Mapping[str, DataFrame]) -> DataFrame:
     """Stack statements into one frame whose first column, ``report``, tells them apart."""
     return union_all(

@@ -9,7 +9,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_lake.functions.text import matches_any, normalized
+from market_lake.functions.text import normalized, resembles_any
 from market_lake.operators.accounts import trusted_accounts, union_statements
 from market_lake.schemas import STATEMENTS
 
@@ -28,12 +28,6 @@ class Rule(NamedTuple):
     column: str
     values: tuple[str, ...]
 
-    def matches(self) -> Column:
-        """The rule as a condition on stacked statement lines."""
-        if self.report not in STATEMENTS or self.column not in MATCH_COLUMNS:
-            raise ValueError(f"{self} names an unknown statement or column")
-        return (F.col("report") == self.report) & matches_any(self.column, self.values)
-
 
 # The standard chart's codes and wordings. Net income and equity go by description, because banks
 # and insurers file them under other codes.
@@ -64,14 +58,31 @@ DEFAULT_RULES = (
 OnDuplicate = Literal["first", "error"]
 
 
+def _may_match(rules: Sequence[Rule]) -> Column:
+    """A cheap condition on stacked lines that lets through all that match, and hardly any other."""
+    values = defaultdict(list)
+    for rule in rules:
+        if rule.report not in STATEMENTS or rule.column not in MATCH_COLUMNS:
+            raise ValueError(f"{rule} names an unknown statement or column")
+        values[rule.report, rule.column] += rule.values
+    tests = (
+        (F.col("report") == report) & resembles_any(column, accepted)
+        for (report, column), accepted in values.items()
+    )
+    return reduce(or_, tests, F.lit(False))
+
+
 def classify(accounts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row per stacked account line and indicator (``conta``) that it matches, in one pass."""
+    candidates = accounts.where(_may_match(rules))
+    report, text = F.col("report"), {column: normalized(column) for column in MATCH_COLUMNS}
     conditions = defaultdict(list)
     for rule in rules:
-        conditions[rule.indicator].append(rule.matches())
+        matches = (report == rule.report) & text[rule.column].isin(*rule.values)
+        conditions[rule.indicator].append(matches)
     matched = [F.when(reduce(or_, either), name) for name, either in conditions.items()]
     names = F.array(*matched).cast("array<string>")
-    return accounts.withColumn("conta", F.explode(names)).where(F.isnotnull("conta"))
+    return candidates.withColumn("conta", F.explode(names)).where(F.isnotnull("conta"))
 
 
 def classify_by_code(accounts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -147,9 +158,22 @@ def indicator_accounts(
     sorted and shuffled, which is a small part of a statement. All versions of those codes stay in,
     since a restatement can withdraw a match. If there are too many to list, nothing is left out.
     """
-    any_rule = reduce(or_, (rule.matches() for rule in rules))
-    codes = union_statements(raw).where(any_rule).select("report", "cd_conta").distinct()
-    listed = codes.take(max_listed_codes + 1)
+    matching = union_statements(raw).where(_may_match(rules))
+    return _accounts_coded_like(raw, matching, max_listed_codes)
+
+
+def rule_table_accounts(
+    raw: Mapping[str, DataFrame], rule_table: DataFrame, max_listed_codes: int = MAX_LISTED_CODES
+) -> DataFrame:
+    """``indicator_accounts`` for a user's rule table. Each spelling is normalized only once."""
+    spellings = union_statements(raw).select("report", *MATCH_COLUMNS).distinct()
+    return _accounts_coded_like(raw, _join_rule_table(spellings, rule_table), max_listed_codes)
+
+
+def _accounts_coded_like(
+    raw: Mapping[str, DataFrame], matching: DataFrame, max_listed_codes: int
+) -> DataFrame:
+    listed = matching.select("report", "cd_conta").distinct().take(max_listed_codes + 1)
 
     def candidates(report: str) -> DataFrame:
         if len(listed) > max_listed_codes:
@@ -173,13 +197,16 @@ def classify_by_rule_table(accounts: DataFrame, rule_table: DataFrame) -> DataFr
 
     Values are used as stored, so one with capitals matches nothing.
     """
+    return _join_rule_table(accounts, rule_table).select("conta", *accounts.columns).distinct()
+
+
+def _join_rule_table(lines: DataFrame, rule_table: DataFrame) -> DataFrame:
     offered = F.array(
         *[
             F.struct(F.lit(name).alias("match_column"), normalized(name).alias("match_value"))
             for name in MATCH_COLUMNS
         ]
     )
-    matched = accounts.select("*", F.inline(offered)).join(
+    return lines.select("*", F.inline(offered)).join(
         rule_table.distinct(), ["report", "match_column", "match_value"]
     )
-    return matched.select("conta", *accounts.columns).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.functions.dates import with_next_quarter
+from market_lake.functions.numbers import array_median
 from market_lake.schemas import PRICE_BARS
 
 FIRST_TRUSTED_YEAR = 2010
@@ -30,6 +31,11 @@ def requested_tickers(listings: DataFrame) -> DataFrame:
     return tag_ticker(listings, F.col("stock")).select("stock").distinct()
 
 
+def company_tickers(listings: DataFrame) -> DataFrame:
+    """The distinct pairs of a tax id and a ticker, the latter as the price store spells it."""
+    return tag_ticker(listings, F.col("stock")).select("cnpj", "stock").dropna().distinct()
+
+
 def union_tickers(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of all listed tickers, from one scan. Tickers without any are skipped."""
     return bars.join(requested_tickers(listings), "stock", "left_semi")
@@ -50,9 +56,10 @@ def trusted_prices(
 def median_price(bars: DataFrame) -> DataFrame:
     """The exact median adjusted close per ``stock``, ``quarter`` and ``year``.
 
-    A quarter has at most 92 distinct bars, which bounds the aggregate's memory.
+    A quarter has at most 92 distinct bars. For so few, a sorted list is cheaper than ``median``.
     """
-    return bars.groupBy("stock", "quarter", "year").agg(F.median("adjusted_close").alias("price"))
+    price = array_median(F.collect_list("adjusted_close"))
+    return bars.groupBy("stock", "quarter", "year").agg(price.alias("price"))
 
 
 def quarterly_prices(prices: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def store_trusted(lake: Lake, source: Source, raw: DataFrame) -> None:
     if source.report in STATEMENTS:
         store_statement(lake, source, raw)
     elif source in _FORM_RULES:
-        lake.table("trusted", source.name).write(_FORM_RULES[source](raw), overwrite=True)
+        lake.trusted_form(source).write(_FORM_RULES[source](raw), overwrite=True)
 
 
 def store_source(lake: Lake, source: Source, records: DataFrame) -> None:
@@ -142,7 +142,7 @@ def merge_source(
         raw.add_new(delivered, near=["cnpj_companhia"])
         filers = delivered.select("cnpj_companhia").distinct()
         trusted = _FORM_RULES[source](raw.lookup(filers))
-        lake.table("trusted", source.name).replace_keys(filers.toDF("cnpj"), trusted)
+        lake.trusted_form(source).replace_keys(filers.toDF("cnpj"), trusted)
     else:
         raw.merge(delivered, lambda rows: rows.distinct())
     return delivered

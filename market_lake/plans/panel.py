@@ -53,12 +53,13 @@ def panel_of(lake: Lake, companies: DataFrame | None = None) -> DataFrame:
     statements = [lake.trusted_statement(source) for source in QUARTERLY_SOURCES]
     require("panel", *statements, lake.share_capital, lake.active_companies, lake.prices)
     if companies is None:
-        active, prices = lake.active_companies.read(), lake.prices.read()
+        active, shares = lake.active_companies.read(), lake.share_capital.read()
+        prices = lake.prices.read()
     else:
         active = lake.active_companies.lookup(companies)
+        shares = lake.share_capital.read_around(companies)
         prices = lake.prices.lookup(requested_tickers(active))
-    indicators = consolidate_indicators(stored_accounts(lake, keys=companies))
-    figures = fundamentals(indicators, lake.share_capital.read())
+    figures = fundamentals(consolidate_indicators(stored_accounts(lake, keys=companies)), shares)
     return market_panel(active, figures, quarterly_prices(prices))
 
 

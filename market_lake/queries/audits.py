@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.audits import coverage, descriptions, landed_files, prices, statements
-from market_lake.execution import materialize
+from market_lake.audits import coverage, descriptions, landed_files, listings, prices, statements
+from market_lake.execution import materialize, run_together
 from market_lake.functions.dates import with_quarter
 from market_lake.operators import indicators
-from market_lake.operators.accounts import trusted_accounts
+from market_lake.operators.accounts import trusted_accounts, trusted_filers, union_statements
 from market_lake.operators.listings import active_companies
 from market_lake.operators.panel import market_panel
 from market_lake.operators.prices import quarterly_prices, trusted_prices
@@ -17,6 +17,7 @@ from market_lake.sources.archives import (
     archive_members,
     sources_of,
 )
+from market_lake.sources.payloads import current_payloads, payload_bars, validate_payloads
 
 
 def archive_member_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,11 @@ def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.restated_figures(Views(spark, data_dir).statements())
 
 
+def rival_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that were last filed with several amounts, so that a tie-break chose one."""
+    return statements.rival_amounts(Views(spark, data_dir).statements())
+
+
 def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether total assets equal total liabilities and equity."""
     return statements.balance_sheet_check(Views(spark, data_dir).indicators())
@@ -105,13 +111,37 @@ def approx_filing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each filing company reaches the market panel, and if not, where it drops out."""
     data = Views(spark, data_dir)
-    accounts, tickers = materialize(data.accounts()), data.tickers()
-    active = active_companies(accounts.where(accounts.report == "bpa"), tickers)
-    figures = with_quarter(indicators.consolidate_indicators(accounts), "dt_refer")
+    filed = trusted_filers(union_statements(data.statements())).select("report", "cnpj", "cd_cvm")
+    filers, figures = run_together(
+        spark,
+        lambda: materialize(filed.distinct()),
+        lambda: materialize(with_quarter(data.indicators().select("cnpj", "dt_refer"), "dt_refer")),
+    )
+    tickers = data.tickers()
+    active = active_companies(filers.where(filers.report == "bpa"), tickers)
     panel = market_panel(active, figures, quarterly_prices(trusted_prices(data.bars(), active)))
-    return coverage.panel_attrition(accounts, tickers, figures, panel)
+    return coverage.panel_attrition(filers, tickers, figures, panel)
 
 
 def price_bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's repeated, impossible and missing daily bars."""
     return prices.price_bar_quality(Views(spark, data_dir).bars())
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored bars of each ticker the landed payloads would add, withdraw or change."""
+    data = Views(spark, data_dir)
+    delivered = materialize(payload_bars(current_payloads(validate_payloads(data.payloads()))))
+    return prices.price_revisions(data.bars(), delivered)
+
+
+def ticker_audit(spark: SparkSession, data_dir: str, stale_days: int = 365) -> DataFrame:
+    """Which live tickers are placeholders, misspelt, shared, unpriced or no longer traded."""
+    data = Views(spark, data_dir)
+    return listings.ticker_audit(data.tickers(), data.bars(), stale_days)
+
+
+def share_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each change in a company's share count is explained by its tickers' splits."""
+    data = Views(spark, data_dir)
+    return listings.share_split_check(data.shares(), data.tickers(), data.bars())

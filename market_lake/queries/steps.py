@@ -87,7 +87,7 @@ def valid_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax ids and regulator codes that have a trusted asset statement, listed or not."""
-    assets = accounts.trusted_accounts(Views(spark, data_dir).statement("bpa"))
+    assets = accounts.trusted_filers(Views(spark, data_dir).statement("bpa"))
     return listings.distinct_companies(assets)
 
 

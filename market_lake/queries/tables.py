@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from market_lake.execution import run_together, scratch_folder
 from market_lake.operators import listings, prices
 from market_lake.operators.accounts import union_statements
+from market_lake.operators.indicators import rule_table_accounts
 from market_lake.plans.exports import export_account_coverage, export_company_statement
 from market_lake.plans.filings import (
     store_active_companies,
@@ -86,7 +87,8 @@ def consolidated_indicators(spark: SparkSession, data_dir: str, strict: bool = F
 def custom_indicator_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted accounts that match the user's own rule table, once for each indicator."""
     data = Views(spark, data_dir)
-    return apply_rule_table(scratch_lake(spark), data.accounts(), data.indicator_rules())
+    accounts = rule_table_accounts(data.statements(), data.indicator_rules())
+    return apply_rule_table(scratch_lake(spark), accounts, data.indicator_rules())
 
 
 def company_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:

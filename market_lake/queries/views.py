@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from market_lake.execution import run_together, scratch_folder
-from market_lake.operators.accounts import trusted_accounts, union_statements
+from market_lake.operators.accounts import trusted_accounts, trusted_filers, union_statements
 from market_lake.operators.capital import trusted_share_capital
 from market_lake.operators.indicators import consolidate_indicators, indicator_accounts
 from market_lake.operators.listings import active_companies, trusted_tickers
@@ -54,7 +54,7 @@ class Views(Snapshot):
 
     def active(self) -> DataFrame:
         """The companies with an asset statement and a live ticker."""
-        return active_companies(trusted_accounts(self.statement("bpa")), self.tickers())
+        return active_companies(trusted_filers(self.statement("bpa")), self.tickers())
 
     def prices(self) -> DataFrame:
         """The trusted bars of the active tickers."""

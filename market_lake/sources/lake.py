@@ -5,12 +5,13 @@ each fact. ``refined`` holds what analysts read.
 """
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.schemas import STATEMENTS
-from market_lake.sources.archives import Source
-from market_lake.sources.tables import Layout, MissingTableError, Table
+from market_lake.schemas import REPORTS, STATEMENTS
+from market_lake.sources.archives import CAPITAL_SOURCE, SECURITIES_SOURCE, Source
+from market_lake.sources.tables import Layout, MissingTableError, Table, table_names
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ _MIN_TICKER_BUCKETS = 8
 class Lake:
     """The tables under one root folder, on any file system that Spark can reach.
 
-    Statements, prices and the panel are partitioned once they are large enough to gain from it.
+    Tables that deliveries update are partitioned once they are large enough to gain from it.
     ``min_buckets`` partitions them from the start.
     """
 
@@ -34,15 +35,16 @@ class Lake:
 
         ticker_buckets = max(min_buckets, _MIN_TICKER_BUCKETS)
         self.raw_prices = self.table("raw", "prices", Layout("stock", ticker_buckets))
-        self.prices = self.table("trusted", "prices", Layout("stock", min_buckets))
-        self.tickers = self.table("trusted", "fca/valor_mobiliario")
-        self.latest_equity_forms = self.table("trusted", "fca/latest_equity_forms")
+        by_company, by_filer = self._by("cnpj"), self._by("cnpj_companhia")
+        self.prices = self.table("trusted", "prices", self._by("stock"))
+        self.tickers = self.trusted_form(SECURITIES_SOURCE)
+        self.latest_equity_forms = self.table("trusted", "fca/latest_equity_forms", by_filer)
         self.winning_lines = self.table("trusted", "itr/winning_lines", self._by_year("cnpj_cia"))
         self.listing_history = self.table("trusted", "fca/listing_history")
-        self.share_capital = self.table("trusted", "fre/capital_social")
-        self.active_companies = self.table("refined", "active_companies")
+        self.share_capital = self.trusted_form(CAPITAL_SOURCE)
+        self.active_companies = self.table("refined", "active_companies", by_company)
         self.indicators = self.table("refined", "indicators", self._by_year("cnpj"))
-        self.panel = self.table("refined", "market_panel", Layout("cnpj", min_buckets))
+        self.panel = self.table("refined", "market_panel", by_company)
         self.quarterly_prices = self.table(
             "refined", "quarterly_prices", self._by_year("stock", "traded_from")
         )
@@ -58,8 +60,14 @@ class Lake:
 
     def raw_filings(self, source: Source) -> Table:
         """The distinct records of one report, from all of its archives."""
-        layout = self._by_year("cnpj_cia") if source.report in STATEMENTS else None
-        return self.table("raw", source.name, layout)
+        if source.report in STATEMENTS:
+            return self.table("raw", source.name, self._by_year("cnpj_cia"))
+        is_form = source.report in REPORTS
+        return self.table("raw", source.name, self._by("cnpj_companhia") if is_form else None)
+
+    def trusted_form(self, source: Source) -> Table:
+        """What holds per company, going by its securities forms or its capital forms."""
+        return self.table("trusted", source.name, self._by("cnpj"))
 
     def trusted_statement(self, source: Source) -> Table:
         """One amount per company, date and account of one statement."""
@@ -76,18 +84,33 @@ class Lake:
     def report(self, name: str, problems: DataFrame, keep_earlier: bool = False) -> int:
         """Store what a job couldn't use, warn if there is any, and return the number of rows.
 
-        A full load replaces the earlier report. Increments add to it with ``keep_earlier``.
+        A full load replaces the earlier report. Increments append their rejected files to it with
+        ``keep_earlier``.
         """
         table = self.rejects(name)
-        if keep_earlier:
-            table.merge(problems, lambda rows: rows.distinct())
-        else:
-            problems = table.publish(problems)
-        count = problems.count()
+        count = (problems if keep_earlier else table.publish(problems)).count()
+        if keep_earlier and (count or not table.exists()):
+            table.add_new(problems, near=["file_name"])
         if count:
             log.warning("%d problem(s) reported in %s", count, table.path)
         return count
 
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has been written, under names such as ``trusted/itr/dre``."""
+        return {
+            f"{zone}/{name}": self.table(zone, name)
+            for zone in ZONES
+            for name in table_names(self.spark, f"{self.root}/{zone}")
+        }
+
+    def create_views(self) -> None:
+        """Offer the tables as they are now to Spark SQL, as views such as ``trusted_itr_dre``."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(re.sub(r"[^a-z0-9]", "_", name))
+
+    def _by(self, key: str) -> Layout:
+        return Layout(key, self._min_buckets)
+
     def _by_year(self, key: str, date: str = "dt_refer") -> Layout:
         return Layout(key, self._min_buckets, date)
 

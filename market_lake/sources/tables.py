@@ -10,7 +10,7 @@ import json
 import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ MERGE_STATE = "_merge_state"
 WITHHELD = "_withheld"
 
 _PARTITION = "lake_partition"
+_WRITE_PREFIX = "data-"
 
 # After this many appends a partition is rewritten, so that small files don't pile up.
 _MAX_APPENDS = 16
@@ -199,7 +200,7 @@ class Table:
         for write in set(Folder(self.spark, self.path).names()) - used:
             if write in partly_used:
                 unused += set(self._partition_folders(write)) - used
-            elif write.startswith("data-"):
+            elif write.startswith(_WRITE_PREFIX):
                 unused.append(write)
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
@@ -215,7 +216,7 @@ class Table:
         return self.layout and self.layout.fitted_to(input_bytes(rows))
 
     def _commit(self, rows: DataFrame, number: int, layout: Layout | None, kept: list[str]) -> None:
-        write = f"data-{number:06d}-{uuid.uuid4().hex[:8]}"
+        write = f"{_WRITE_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
         if layout is None:
             rows.write.parquet(f"{self.path}/{write}")
             written = [write]
@@ -258,3 +259,13 @@ class Table:
         stored = json.loads(self._versions().read_text(f"{number:06d}.json"))
         layout = Layout(*stored["layout"]) if stored["layout"] else None
         return _Version(number, StructType.fromJson(stored["schema"]), layout, stored["folders"])
+
+
+def table_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative paths of all written tables below a folder, in alphabetical order."""
+    for name in sorted(Folder(spark, folder).names()):
+        if name.startswith((".", "_", _WRITE_PREFIX)):
+            continue
+        if Table(spark, f"{folder}/{name}").exists():
+            yield name
+        yield from (f"{name}/{below}" for below in table_names(spark, f"{folder}/{name}"))

@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from market_lake.cli import main
+from market_lake.sources.lake import write_table
 from tests.builders import statement_archive
 from tests.compare import data_dir
 
@@ -21,6 +24,21 @@ def test_load_a_document_and_export_its_table(landing_dir, tmp_path):
     ]
 
 
+def test_stored_tables_answer_sql_and_name_their_superseded_folders(spark, lake, capsys):
+    write_table(spark.range(9), lake, "raw", "made-up/numbers")
+    (first_write,) = Path(lake.root).glob("raw/made-up/numbers/data-*")
+    write_table(spark.range(100), lake, "raw", "made-up/numbers", overwrite=True)
+    write_table(spark.range(1), lake, "refined", "other")
+    assert list(lake.stored_tables()) == ["raw/made-up/numbers", "refined/other"]
+
+    main(["superseded", "--lake", lake.root])
+    assert capsys.readouterr().out == f"{first_write}\n"
+    main(["sql", "SELECT sum(id) FROM raw_made_up_numbers", "--lake", lake.root])
+    assert "4950" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="error: .*raw_absent"):
+        main(["sql", "FROM raw_absent", "--lake", lake.root])
+
+
 def test_a_missing_input_table_ends_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="error: the panel stage needs"):
         main(["panel", "--lake", str(tmp_path)])

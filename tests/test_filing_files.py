@@ -148,5 +148,6 @@ def test_landing_folder_keeps_any_name_and_empty_files(spark, landing, landing_d
     names = ["itr a+b%20.zip", "_itr.zip", "../itr.zip", "itr:ção*.zip"]
     files = {name: name.encode() for name in names} | {"itr empty.zip": b""}
     landing.restore_archives(archives(spark, files))
+    landing.restore_archives(archives(spark, {names[0]: b"must not replace what has landed"}))
     (landing_dir / "prices" / "stock_price_itr3.json").write_text("{}")
     assert dict(rows_of(landing.archives())) == files

@@ -162,6 +162,11 @@ def test_narrowing_to_matching_codes_keeps_withdrawals(spark, max_listed_codes):
     narrowed = indicators.indicator_accounts(raw, max_listed_codes=max_listed_codes)
     assert_rows(indicators.consolidate_indicators(narrowed).select("lucro"), [(2.0,)])
 
+    rule = dict(conta="X", report="dre", match_column="ds_conta", match_value=NET_INCOME.lower())
+    table = frame(spark, INDICATOR_RULES, [rule])
+    narrowed = indicators.rule_table_accounts(raw, table, max_listed_codes)
+    assert_rows(indicators.classify_by_rule_table(narrowed, table).select("vl_conta"), [(2.0,)])
+
 
 def test_rule_table(spark):
     rules = [
