@@ -58,6 +58,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def rows_with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all of its columns, null being equal to null."""
+    return join_null_safe(df, keys, keys.columns, "left_semi")
+
+
+def rows_without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves out."""
+    return join_null_safe(df, keys, keys.columns, "left_anti")
+
+
 def _last_known(column: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.last(column, ignorenulls=True).over(so_far)

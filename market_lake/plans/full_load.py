@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from market_lake.execution import run_together
 from market_lake.operators.prices import distinct_bars
 from market_lake.plans.filings import (
+    SourceStep,
     load_share_capital,
     load_statements_and_listings,
     store_active_companies,
+    store_raw,
     store_refined_statements,
-    store_source,
+    store_trusted,
 )
 from market_lake.plans.panel import store_panel
 from market_lake.plans.prices import load_prices, store_trusted_prices
@@ -56,16 +58,26 @@ def build_lake(
 
 
 def import_history(lake: Lake, filings: Mapping[Source, DataFrame], bars: DataFrame) -> None:
-    """Start a lake, panel included, from filing records and bars that were parsed elsewhere."""
+    """Start a lake, panel included, from filing records and bars that were parsed elsewhere.
+
+    These are as cheap to read as the raw tables, so the other zones don't wait for those.
+    """
+
+    def for_all_filings(step: SourceStep) -> None:
+        run_together(lake.spark, *[partial(step, lake, *filing) for filing in filings.items()])
 
     def price_and_join() -> None:
-        store_trusted_prices(lake, lake.raw_prices.read())
+        store_trusted_prices(lake, bars)
         store_panel(lake)
 
+    def clean_and_refine() -> None:
+        for_all_filings(store_trusted)
+        store_active_companies(lake)
+        run_together(lake.spark, partial(store_refined_statements, lake), price_and_join)
+
     run_together(
         lake.spark,
-        *[partial(store_source, lake, source, records) for source, records in filings.items()],
+        clean_and_refine,
+        partial(for_all_filings, store_raw),
         partial(write_ticker_prices, distinct_bars(bars), lake),
     )
-    store_active_companies(lake)
-    run_together(lake.spark, partial(store_refined_statements, lake), price_and_join)

@@ -35,9 +35,14 @@ def store_statement(lake: Lake, source: Source, raw: DataFrame) -> None:
 
 
 def merge_statement(lake: Lake, source: Source, delivered: DataFrame) -> None:
-    """Upsert raw lines, to the same effect as a rebuild from all lines that were ever delivered."""
+    """Upsert raw lines, to the same effect as a rebuild from all lines that were ever delivered.
+
+    Only the filings that the delivery mentions are ranked again.
+    """
     lake.trusted_statement(source).merge(
-        _as_stored(delivered), lambda rivals: _as_stored(winning_lines(_as_filed(rivals)))
+        _as_stored(delivered),
+        lambda rivals: _as_stored(winning_lines(_as_filed(rivals))),
+        near=["cnpj", "dt_refer"],
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from market_lake.operators.relational import join_null_safe, union_all
+from market_lake.operators.relational import rows_with_keys, rows_without_keys, union_all
 from market_lake.storage import Folder, input_bytes
 
 # Optional columns that merges see and readers don't: what a row needs to compete with later ones,
@@ -128,7 +128,7 @@ class Table:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in all of its columns, null being equal to null."""
-        return join_null_safe(self.read_around(keys), keys, keys.columns, "left_semi")
+        return rows_with_keys(self.read_around(keys), keys)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, so that readers find one before the first rows arrive."""
@@ -160,18 +160,29 @@ class Table:
         if max(Counter(map(_partition_of, folders)).values(), default=0) > _MAX_APPENDS:
             self.merge(rows, lambda rivals: rivals.distinct())
             return
-        stored = join_null_safe(self._scan(version, folders), keys, near, "left_semi")
+        stored = rows_with_keys(self._scan(version, folders), keys)
         widened = union_all([stored.limit(0), rows])
         new = widened.subtract(union_all([widened.limit(0), stored]))
         self._commit(new, version.number + 1, version.layout, version.folders)
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], near: Sequence[str] = ()
+    ) -> None:
         """Add ``rows``, and let ``resolve`` choose among them and the stored rows they may rival.
 
-        Applying the same rows twice is harmless as long as ``resolve`` drops repeats.
+        With ``near``, those are only the rows that share these columns with a new one, and the rest
+        are carried over. Applying the same rows twice is harmless if ``resolve`` drops repeats.
         """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if not near:
+                return resolve(union_all([stored, rows]))
+            keys = rows.select(*near).distinct()
+            resolved = resolve(union_all([rows_with_keys(stored, keys), rows]))
+            return union_all([rows_without_keys(stored, keys), resolved])
+
         if self.exists():
-            self._rewrite(rows, lambda stored: resolve(union_all([stored, rows])))
+            self._rewrite(rows, merged)
         else:
             self.write(resolve(rows))
 
@@ -180,12 +191,8 @@ class Table:
 
         Every row must belong to one of the keys. A key without rows is deleted.
         """
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            return union_all([join_null_safe(stored, keys, keys.columns, "left_anti"), rows])
-
         if self.exists():
-            self._rewrite(keys, replaced)
+            self._rewrite(keys, lambda stored: union_all([rows_without_keys(stored, keys), rows]))
         else:
             self.write(rows)
 

@@ -46,8 +46,9 @@ def test_every_ticker_gets_the_first_status_that_applies(spark):
         ("F", "FFFF4", "stale"),
     ]
     tickers = listed(spark, *[row[:2] for row in expected * 2], (None, "AAAA3"))
-    bars = builders.bars(spark, [bar(Q1, 1), bar(Q4, 1, "BBBB3"), bar(date(2020, 1, 2), 1, "FFFF4")])
-    assert_rows(ticker_audit(tickers, bars).select("cnpj", "stock", "status"), expected)
+    bars = [bar(Q1, 1), bar(Q4, 1, "BBBB3"), bar(date(2020, 1, 2), 1, "FFFF4")]
+    audited = ticker_audit(tickers, builders.bars(spark, bars))
+    assert_rows(audited.select("cnpj", "stock", "status"), expected)
 
 
 def test_a_split_counts_for_the_first_share_count_on_or_after_it(spark):
@@ -55,8 +56,8 @@ def test_a_split_counts_for_the_first_share_count_on_or_after_it(spark):
     rows = [dict(cnpj="A", dt_refer=day, total_stocks=count) for day, count in counts.items()]
     shares = frame(spark, "cnpj string, dt_refer date, total_stocks long", rows)
     splits = {JANUARY: 5.0, date(2023, 2, 1): 2.0, Q1: 3.0, APRIL: 0.5, Q3: 0.0}
-    bars = [bar(day, 1, split_coefficient=split) for day, split in splits.items()]
-    checked = share_split_check(shares, listed(spark, ("A", "aaaa3")), builders.bars(spark, bars * 2))
+    bars = [bar(day, 1, split_coefficient=split) for day, split in splits.items()] * 2
+    checked = share_split_check(shares, listed(spark, ("A", "aaaa3")), builders.bars(spark, bars))
     assert_rows(
         checked.drop("cnpj", "stock"),
         [(JANUARY, Q1, 6.0, 6.0, True), (Q1, Q2, 1.0, 0.5, False), (Q2, Q3, 1.5, 1.0, False)],

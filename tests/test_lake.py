@@ -97,6 +97,18 @@ def test_a_merge_rewrites_only_its_partitions_and_may_add_columns(spark, lake):
     assert_rows(spark.read.parquet(superseded), [("a", Q1, 2)])
 
 
+@pytest.mark.parametrize("layout", [None, Layout("key", 1)])
+def test_a_merge_resolves_only_the_rows_near_the_new_ones(spark, lake, layout):
+    def totals(rivals):
+        return rivals.groupBy("key", "day").agg(F.sum("value").alias("value"))
+
+    table = lake.table("raw", "facts", layout)
+    table.write(facts(spark, ("a", Q1, 1), (None, Q1, 2), ("b", Q1, 3), ("b", Q1, 4)))
+    table.merge(facts(spark, ("a", Q1, 10), (None, Q1, 20), ("c", Q1, 30)), totals, near=["key"])
+    merged = [("a", Q1, 11), (None, Q1, 22), ("c", Q1, 30)]
+    assert_rows(table.read(), [*merged, ("b", Q1, 3), ("b", Q1, 4)])
+
+
 def test_layouts_grow_with_the_table(spark):
     assert Layout("key").fitted_to(10**6) is None
     assert Layout("key", 8).fitted_to(10**6).buckets == 8
