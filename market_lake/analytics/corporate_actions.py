@@ -16,7 +16,13 @@ _BISECTIONS = 72
 
 def _consistent_bars(bars: DataFrame) -> DataFrame:
     close, dividend, split = map(F.col, _ACTION_COLUMNS)
-    return distinct_bars(bars.where((close > 0) & (dividend >= 0) & (split > 0)))
+    return bars.where((close > 0) & (dividend >= 0) & (split > 0))
+
+
+def _action_date() -> Column:
+    """A bar's date if it has a dividend or a split. Null lets all other days merge in each task."""
+    has_action = (F.col("dividend_amount") > 0) | (F.col("split_coefficient") != 1)
+    return F.when(has_action, F.col("trade_date"))
 
 
 def dividend_yield(bars: DataFrame) -> DataFrame:
@@ -24,9 +30,13 @@ def dividend_yield(bars: DataFrame) -> DataFrame:
 
     Each payment is divided by its own day's close, so a split within the year distorts nothing.
     """
-    days = distinct_bars(bars.where(F.col("close_price") > 0))
+    days = (
+        bars.where(F.col("close_price") > 0)
+        .withColumns({"year": F.year("trade_date"), "action_date": _action_date()})
+        .dropDuplicates(["stock", "year", "action_date"])
+    )
     paid = F.greatest("dividend_amount", F.lit(0.0))
-    return days.groupBy("stock", F.year("trade_date").alias("year")).agg(
+    return days.groupBy("stock", "year").agg(
         F.count_if(paid > 0).alias("payments"),
         F.sum(paid).alias("dividends"),
         F.sum(paid / F.col("close_price")).alias("dividend_yield"),
@@ -40,7 +50,7 @@ def adjusted_close_rebuild(bars: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("stock").orderBy(F.desc("trade_date"))
     later_bars = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     adjustment = F.product(close / ((close + dividend) * split)).over(later_bars)
-    rebuilt = _consistent_bars(bars).select(
+    rebuilt = distinct_bars(_consistent_bars(bars)).select(
         "stock",
         "trade_date",
         "adjusted_close",
@@ -58,7 +68,7 @@ def holding_rate_of_return(bars: DataFrame) -> DataFrame:
     by_date = by_ticker_and_date()
     is_first = F.row_number().over(by_date) == 1
     is_last = F.lead("trade_date").over(by_date).isNull()
-    days = _consistent_bars(bars).select(
+    days = _ends_and_actions(_consistent_bars(bars)).select(
         "stock",
         "trade_date",
         F.first("trade_date").over(by_date).alias("first_date"),
@@ -84,6 +94,14 @@ def holding_rate_of_return(bars: DataFrame) -> DataFrame:
     return long_held.withColumn("growth_factor", _growth_factor(F.col("receipts"))).drop("receipts")
 
 
+def _ends_and_actions(bars: DataFrame) -> DataFrame:
+    """Each ticker's distinct bars with a dividend or split, and its first and last without."""
+    day = F.struct("trade_date", *_ACTION_COLUMNS)
+    ends = F.array_distinct(F.array(F.min(day), F.max(day)))
+    spans = bars.groupBy("stock", _action_date()).agg(ends.alias("ends"))
+    return spans.select("stock", F.inline("ends"))
+
+
 def _growth_factor(receipts: Column) -> Column:
     """The growth at which receipts, at most one a day and in date order, are worth 1 at the start.
 

@@ -59,7 +59,8 @@ def _with_trailing_range(bars: DataFrame, days: int, high: str, low: str) -> Dat
 
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """Daily bars resampled by calendar month. The return needs the month directly before."""
-    days = valid_bars(bars)
+    # One shuffle by ticker serves both the months and the window over them.
+    days = valid_bars(bars).repartition("stock")
     months = days.groupBy("stock", F.trunc("trade_date", "month").alias("month_start")).agg(
         F.count("*").alias("bars"),
         F.min_by("open_price", "trade_date").alias("open_price"),

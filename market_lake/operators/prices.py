@@ -56,12 +56,21 @@ def trusted_prices(
 def median_price(bars: DataFrame) -> DataFrame:
     """The exact median adjusted close per ``stock``, ``quarter`` and ``year``.
 
-    A quarter has at most 92 distinct bars. For so few, a sorted list is cheaper than ``median``.
+    Repeated bars count once and are dropped within each task, so a group holds at most 92 closes
+    and raw bars need no shuffle of their own.
     """
-    price = array_median(F.collect_list("adjusted_close"))
+    closes = F.collect_set(F.struct("adjusted_close", "trade_date"))["adjusted_close"]
+    price = array_median(F.array_compact(closes))
     return bars.groupBy("stock", "quarter", "year").agg(price.alias("price"))
 
 
 def quarterly_prices(prices: DataFrame) -> DataFrame:
     """Each quarter's median price, labelled with the quarter that follows it."""
     return median_price(with_next_quarter(prices, "trade_date"))
+
+
+def listed_quarterly_prices(
+    bars: DataFrame, listings: DataFrame, since: int = FIRST_TRUSTED_YEAR
+) -> DataFrame:
+    """``quarterly_prices`` of the ``trusted_prices``, straight from raw bars in one shuffle."""
+    return union_tickers(quarterly_prices(prices_since(bars, since)), listings)

@@ -9,7 +9,7 @@ from market_lake.operators import indicators
 from market_lake.operators.accounts import trusted_accounts, trusted_filers, union_statements
 from market_lake.operators.listings import active_companies
 from market_lake.operators.panel import market_panel
-from market_lake.operators.prices import quarterly_prices, trusted_prices
+from market_lake.operators.prices import listed_quarterly_prices
 from market_lake.queries.views import Views
 from market_lake.sources.archives import (
     FILING_SOURCES,
@@ -119,7 +119,7 @@ def panel_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tickers = data.tickers()
     active = active_companies(filers.where(filers.report == "bpa"), tickers)
-    panel = market_panel(active, figures, quarterly_prices(trusted_prices(data.bars(), active)))
+    panel = market_panel(active, figures, listed_quarterly_prices(data.bars(), active))
     return coverage.panel_attrition(filers, tickers, figures, panel)
 
 

@@ -11,7 +11,7 @@ from market_lake.operators.accounts import trusted_accounts, union_statements
 from market_lake.operators.indicators import consolidate_indicators
 from market_lake.operators.listings import keep_active
 from market_lake.operators.panel import market_panel
-from market_lake.operators.prices import quarterly_prices, trusted_prices
+from market_lake.operators.prices import listed_quarterly_prices, trusted_prices
 from market_lake.queries.views import Views
 from market_lake.sources.archives import Source
 from market_lake.sources.filings import Filings
@@ -90,10 +90,11 @@ def value_screen(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
 def earnings_yield_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cheap shares did better: later returns by earnings-yield quintile."""
     data = Views(spark, data_dir)
+    active = materialize(data.active())
     prices, figures = run_together(
-        spark, partial(materialize, quarterly_prices(data.prices())), data.fundamentals
+        spark, partial(materialize, listed_quarterly_prices(data.bars(), active)), data.fundamentals
     )
-    valuations = valuation.valuation_ratios(market_panel(data.active(), figures, prices))
+    valuations = valuation.valuation_ratios(market_panel(active, figures, prices))
     return valuation.earnings_yield_quintiles(valuations, prices)
 
 

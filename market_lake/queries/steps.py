@@ -159,5 +159,4 @@ def with_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's median adjusted close in the quarter's own days, active or not."""
-    bars = prices.distinct_bars(Views(spark, data_dir).bars())
-    return prices.median_price(dates.with_quarter(bars, "trade_date"))
+    return prices.median_price(dates.with_quarter(Views(spark, data_dir).bars(), "trade_date"))

@@ -98,7 +98,8 @@ def company_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active ticker's median adjusted close per quarter, labelled with the next quarter."""
-    return prices.quarterly_prices(Views(spark, data_dir).prices())
+    data = Views(spark, data_dir)
+    return prices.listed_quarterly_prices(data.bars(), data.active())
 
 
 def company_statement_export(

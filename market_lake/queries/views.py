@@ -11,7 +11,7 @@ from market_lake.operators.capital import trusted_share_capital
 from market_lake.operators.indicators import consolidate_indicators, indicator_accounts
 from market_lake.operators.listings import active_companies, trusted_tickers
 from market_lake.operators.panel import fundamentals, market_panel
-from market_lake.operators.prices import quarterly_prices, trusted_prices
+from market_lake.operators.prices import listed_quarterly_prices, trusted_prices
 from market_lake.plans.filings import store_trusted
 from market_lake.sources.archives import Source
 from market_lake.sources.lake import Lake
@@ -67,7 +67,7 @@ class Views(Snapshot):
     def panel(self) -> DataFrame:
         """The market panel."""
         active = self.active()
-        prices = quarterly_prices(trusted_prices(self.bars(), active))
+        prices = listed_quarterly_prices(self.bars(), active)
         return market_panel(active, self.fundamentals(), prices)
 
     def store_trusted(self, lake: Lake, sources: Sequence[Source]) -> None:

@@ -210,6 +210,13 @@ def test_the_fourth_quarters_median_prices_next_years_first(spark):
     assert_rows(prices.quarterly_prices(builders.bars(spark, closes)), [("AAAA3", 1, 2023, 25.0)])
 
 
+def test_a_median_counts_a_repeated_bar_once_and_an_equal_close_each_day(spark):
+    closes = [bar(date(2023, 1, day), close) for day, close in enumerate((10, 10, 30, 90), 1)]
+    raw = builders.bars(spark, [*closes, *closes[3:] * 9, bar(date(2009, 1, 2), 1)])
+    listed = frame(spark, "stock string", [dict(stock="aaaa3")])
+    assert_rows(prices.listed_quarterly_prices(raw, listed), [("AAAA3", 2, 2023, 20.0)])
+
+
 def test_panel_keeps_repeats_and_drops_unpriced_quarters(spark):
     listed = [dict(stock="AAAA3"), dict(stock="AAAA3"), dict(stock="aaaa3")]
     active = frame(spark, "cnpj string, stock string, segmento string", listed, cnpj="A")
