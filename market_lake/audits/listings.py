@@ -8,7 +8,7 @@ from market_lake.analytics.price_history import by_ticker_and_date
 from market_lake.execution import materialize
 from market_lake.operators.lineage import REAL_TICKER
 from market_lake.operators.prices import company_tickers, distinct_bars
-from market_lake.operators.relational import join_as_of
+from market_lake.operators.relational import join_as_of, join_summary
 
 
 def ticker_audit(tickers: DataFrame, bars: DataFrame, stale_days: int = 365) -> DataFrame:
@@ -38,7 +38,7 @@ def ticker_audit(tickers: DataFrame, bars: DataFrame, stale_days: int = 365) ->
         .otherwise("ok")
     )
     return (
-        listed.join(holders, "clean_stock")
+        join_summary(listed, holders, ["clean_stock"])
         .join(traded, "clean_stock", "left")
         .select(*listed.columns, "holders", "last_bar", status.alias("status"))
     )

@@ -50,8 +50,9 @@ def price_revisions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     day = ["stock", "trade_date"]
     traded = F.struct(*[name for name in PRICE_BARS.names if name not in (*day, "adjusted_close")])
     values = F.struct(traded.alias("traded"), "adjusted_close")
-    replaced = stored.join(delivered.select("stock").distinct(), "stock", "left_semi")
-    old = distinct_bars(replaced).select(*day, values.alias("old"))
+    tickers = delivered.select("stock").distinct()
+    replaced = distinct_bars(stored).join(tickers, "stock", "left_semi")
+    old = replaced.select(*day, values.alias("old"))
     new = distinct_bars(delivered).select(*day, values.alias("new"))
     change = (
         F.when(F.isnull("old"), "added")

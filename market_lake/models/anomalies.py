@@ -7,6 +7,7 @@ from market_lake.execution import materialize
 from market_lake.functions.account_codes import code_depth
 from market_lake.functions.numbers import ratio
 from market_lake.operators.accounts import ACCOUNT_KEY
+from market_lake.operators.relational import join_summary
 
 # The levels of the account tree that the standard chart fixes. Deeper ones are a company's own.
 COMPARED_DEPTHS = (2, 3)
@@ -35,7 +36,7 @@ def account_mix(accounts: DataFrame) -> DataFrame:
         .where(F.col("depth").isin(*COMPARED_DEPTHS))
     )
     totals = lines.groupBy(*level).agg(F.sum(F.abs("vl_conta")).alias("total"))
-    shares = lines.join(totals, level).select(
+    shares = join_summary(lines, totals, level).select(
         *ACCOUNT_KEY, ratio("vl_conta", "total").alias("share")
     )
     return shares.dropna(subset="share")
@@ -70,7 +71,7 @@ def filing_anomaly_scores(accounts: DataFrame) -> DataFrame:
         shift.alias("shift"), "report", "cd_conta", "share", usual.alias("usual_share")
     )
     scores = (
-        compared.join(peers, peer_key)
+        join_summary(compared, peers, peer_key)
         .groupBy("cnpj", "dt_refer")
         .agg(
             F.count("*").alias("accounts"),

@@ -9,6 +9,7 @@ from market_lake.execution import materialize
 from market_lake.functions.account_codes import code_depth
 from market_lake.functions.text import normalized, plain_words, repaired
 from market_lake.operators.accounts import union_statements
+from market_lake.operators.relational import join_summary
 
 # Codes down to this depth, such as 3.04, are the sections that all companies share.
 SECTION_DEPTH = 2
@@ -46,7 +47,7 @@ def align_sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
     - ``undescribed``: there are no words to go by, and the shared code is null.
     """
     lines = materialize(_sub_accounts(raw))
-    labelled = materialize(lines.join(_topics(lines), "wording", "left"))
+    labelled = materialize(join_summary(lines, _topics(lines), ["wording"], "left"))
     standard = materialize(_standard_codes(labelled))
 
     headings = standard.select("report", F.col("standard_code").alias("heading")).distinct()
@@ -58,11 +59,12 @@ def align_sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
         F.when(is_standard_heading, F.col("code")),
         F.concat(anchor, F.lit("/"), F.translate("topic", " ", "-")),
     )
-    coded = (
-        labelled.join(standard, _TOPIC_KEY, "left")
-        .join(headings.withColumn("is_standard", F.lit(True)), ["report", "heading"], "left")
-        .withColumn("shared_code", shared_code)
-    )
+    coded = join_summary(
+        labelled.join(standard, _TOPIC_KEY, "left"),
+        headings.withColumn("is_standard", F.lit(True)),
+        ["report", "heading"],
+        "left",
+    ).withColumn("shared_code", shared_code)
     users = coded.groupBy("report", "shared_code").agg(F.count_distinct("cnpj").alias("companies"))
     method = (
         F.when(F.isnotnull("standard_code"), "standard_code")
@@ -71,7 +73,7 @@ def align_sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
         .when(F.col("companies") > 1, "shared_topic")
         .otherwise("own_topic")
     )
-    return coded.join(users, ["report", "shared_code"], "left").select(
+    return join_summary(coded, users, ["report", "shared_code"], "left").select(
         "report",
         "cnpj",
         "cd_conta",
@@ -108,7 +110,7 @@ def _topics(lines: DataFrame) -> DataFrame:
     """Each non-empty wording with its misspelt words corrected."""
     wordings = lines.where(F.col("wording") != "").groupBy("wording").count()
     words = wordings.select("*", F.posexplode(F.split("wording", " ")).alias("place", "word"))
-    corrected = words.join(_corrections(words), "word", "left")
+    corrected = join_summary(words, _corrections(words), ["word"], "left")
     in_place = F.struct("place", F.coalesce("correction", "word").alias("word"))
     topic = F.array_join(F.sort_array(F.collect_list(in_place))["word"], " ")
     return corrected.groupBy("wording").agg(topic.alias("topic"))

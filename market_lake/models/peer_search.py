@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from market_lake.execution import materialize
 from market_lake.models.return_series import as_matrix, year_calendars, yearly_series
-from market_lake.operators.relational import top_per_key
+from market_lake.operators.relational import join_summary, top_per_key
 from market_lake.schemas import DOUBLE, INTEGER, STRING, schema_of
 
 # A peer is good if it is within this much correlation of the true one for its place. The search is
@@ -120,7 +120,7 @@ class _Index:
         copies = visits.groupBy(*_BLOCK).agg(wanted)
         one_copy = F.pmod(F.xxhash64("stock", "block"), F.col("copies"))
         every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        visitors = visits.join(copies, _BLOCK).withColumn("copy", one_copy)
+        visitors = join_summary(visits, copies, _BLOCK).withColumn("copy", one_copy)
         members = self._members.join(copies, _BLOCK).withColumn("copy", every_copy)
         return _compare(visitors, members, [*_BLOCK, "copy"], peers)
 

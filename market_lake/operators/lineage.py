@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.execution import materialize
+from market_lake.operators.relational import join_summary
 
 # Four letters and a share-class number. Placeholders such as "NÃO HÁ" don't fit, and link nothing.
 REAL_TICKER = r"^[A-Z]{4}[0-9]{1,2}\z"
@@ -21,17 +22,16 @@ def issuer_lineage(assets: DataFrame, securities: DataFrame) -> DataFrame:
     held = materialize(codes.union(tickers).toDF("cnpj", "mark").dropna(subset="cnpj").distinct())
 
     first_holders = held.groupBy("mark").agg(F.min("cnpj").alias("first"))
-    links = held.join(first_holders, "mark").select("cnpj", "first")
+    links = join_summary(held, first_holders, ["mark"]).select("cnpj", "first")
     linked = connected_components(links).toDF("cnpj", "lineage")
     sizes = linked.groupBy("lineage").agg((F.count("*") + 1).alias("members"))
-    return (
+    companies = (
         held.select("cnpj")
         .distinct()
         .join(linked, "cnpj", "left")
         .withColumn("lineage", F.coalesce("lineage", "cnpj"))
-        .join(sizes, "lineage", "left")
-        .select("cnpj", "lineage", F.coalesce("members", F.lit(1)).alias("members"))
     )
+    return join_summary(companies, sizes, ["lineage"], "left").fillna({"members": 1})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,14 +59,15 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the smallest node that it knows."""
     smallest = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(smallest, "low", "left")
+    moved = join_summary(links, smallest, ["low"], "left")
     return _downward(moved.select("high", F.coalesce("smallest", "low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its smaller neighbours to the smallest of them."""
     smallest = _smallest_neighbours(links)
-    return _downward(links.join(smallest, "high").select("low", "smallest").union(smallest))
+    moved = join_summary(links, smallest, ["high"]).select("low", "smallest")
+    return _downward(moved.union(smallest))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

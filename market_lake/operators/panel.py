@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from market_lake.functions.dates import with_quarter
-from market_lake.operators.relational import backward_fill, forward_fill
+from market_lake.operators.relational import backward_fill, forward_fill, join_summary
 
 COMPANY = ("cnpj",)
 FILING_ORDER = ("dt_refer", "cd_cvm")
@@ -36,7 +36,7 @@ def join_fundamentals(active: DataFrame, company_figures: DataFrame) -> DataFram
 
 def join_prices(listed_figures: DataFrame, prices: DataFrame) -> DataFrame:
     """Add each ticker's quarterly ``price``. Quarters without one drop out."""
-    priced = listed_figures.join(prices, ["stock", "year", "quarter"])
+    priced = join_summary(listed_figures, prices, ["stock", "year", "quarter"])
     return priced.select(*listed_figures.columns, "price")
 
 

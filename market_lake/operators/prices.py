@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from market_lake.functions.dates import with_next_quarter
 from market_lake.functions.numbers import array_median
+from market_lake.operators.relational import join_summary
 from market_lake.schemas import PRICE_BARS
 
 FIRST_TRUSTED_YEAR = 2010
@@ -38,7 +39,7 @@ def company_tickers(listings: DataFrame) -> DataFrame:
 
 def union_tickers(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of all listed tickers, from one scan. Tickers without any are skipped."""
-    return bars.join(requested_tickers(listings), "stock", "left_semi")
+    return join_summary(bars, requested_tickers(listings), ["stock"], "left_semi")
 
 
 def prices_since(bars: DataFrame, year: int = FIRST_TRUSTED_YEAR) -> DataFrame:

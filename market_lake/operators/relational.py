@@ -58,6 +58,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, such that Spark can split a hot key's rows.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. A plain join
+    would meet the aggregate where it was computed, whereas the null-safe form shuffles its few rows
+    once more. Null keys still match nothing.
+    """
+    return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
+
+
 def rows_with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in all of its columns, null being equal to null."""
     return join_null_safe(df, keys, keys.columns, "left_semi")

@@ -10,6 +10,7 @@ from market_lake.operators.accounts import trusted_accounts, trusted_filers, uni
 from market_lake.operators.listings import active_companies
 from market_lake.operators.panel import market_panel
 from market_lake.operators.prices import listed_quarterly_prices
+from market_lake.plans.screening import screen_payloads
 from market_lake.queries.views import Views
 from market_lake.sources.archives import (
     FILING_SOURCES,
@@ -17,7 +18,7 @@ from market_lake.sources.archives import (
     archive_members,
     sources_of,
 )
-from market_lake.sources.payloads import current_payloads, payload_bars, validate_payloads
+from market_lake.sources.payloads import current_payloads, payload_bars
 
 
 def archive_member_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def price_bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored bars of each ticker the landed payloads would add, withdraw or change."""
     data = Views(spark, data_dir)
-    delivered = materialize(payload_bars(current_payloads(validate_payloads(data.payloads()))))
+    delivered = materialize(payload_bars(current_payloads(screen_payloads(data.payloads()))))
     return prices.price_revisions(data.bars(), delivered)
 
 

@@ -109,7 +109,10 @@ def _is_good(bar: Column) -> Column:
 
 
 def current_payloads(validated: DataFrame) -> DataFrame:
-    """Each ticker's newest usable payload. A newer one that is unusable displaces nothing."""
+    """Each ticker's newest usable payload. A newer one that is unusable displaces nothing.
+
+    Store ``validated`` first, or Spark parses every text again for each term of the filter.
+    """
     usable = validated.where((F.col("status") == "ok") & F.isnotnull("stock"))
     return first_per_key(usable, ["stock"], greatest_first(*FETCH_ORDER))
 

@@ -227,6 +227,12 @@ def test_panel_keeps_repeats_and_drops_unpriced_quarters(spark):
     assert_rows(result.select("stock", "dt_refer", "price"), [("AAAA3", Q2, 8.0)] * 2)
 
 
+def test_null_keys_find_no_summary(spark):
+    rows = frame(spark, "key string", [dict(key="a"), dict(key="a"), dict(key=""), {}])
+    joined = relational.join_summary(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert_rows(joined, [("a", 2), ("a", 2), ("", 1), (None, None)])
+
+
 def test_count_pivot_keeps_dotted_names_and_leaves_empty_cells_null(spark):
     rows = [dict(year=2022, code="3.01")] * 2 + [dict(year=2023, code="3.02")]
     wide = relational.pivot_counts(frame(spark, "year int, code string", rows), "year", "code")
