@@ -4,12 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# What the jobs count on, in whichever session they run.
+JOB_SETTINGS = {
+    # One key can hold a large share of all rows, so splitting its join is worth a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python worker needs many times the size of the batch that it is given.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+SETTINGS = JOB_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One company can hold a large share of all lines, so splitting its join is worth a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Landed files are many and small. At the default of 4 MB, a task would take only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
     # A load runs hundreds of stages, and a stream the same ones again for every batch.
@@ -27,3 +33,10 @@ def build_session(
     builder = SparkSession.builder.appName("market-lake")
     builder = builder.config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def tune(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the ``JOB_SETTINGS`` that it leaves unset."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
