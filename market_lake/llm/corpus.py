@@ -7,16 +7,31 @@ quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) a
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from market_lake.llm.columns import in_fold
+from market_lake.llm.quality import QualityModel, fit_quality
 from market_lake.llm.sentence_pieces import PieceModel, load_piece_model
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A scan of ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out_from_quality() -> Column:
+    """The third of the documents that the quality model is measured on and never learns from."""
+    return in_fold("doc_id", 3, 1)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of the snapshot's labelled documents."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out_from_quality())
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
 def corpus_tokenizer(tokenizer_dir: str | None = None) -> PieceModel:
     """The 32,000-piece model in the given folder, or in the one that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

@@ -4,11 +4,75 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_lake.execution import scratch_folder
-from market_lake.llm.corpus import corpus_tokenizer, read_table
+from market_lake.llm.columns import in_fold
+from market_lake.llm.corpus import (
+    corpus_tokenizer,
+    held_out_from_quality,
+    quality_model,
+    read_table,
+)
+from market_lake.llm.decontamination import find_leaks
+from market_lake.llm.embedding_dedup import embedding_groups
 from market_lake.llm.html_extraction import extract_main_text
+from market_lake.llm.jaccard_join import jaccard_groups
+from market_lake.llm.language_model import score_language
 from market_lake.llm.licenses import NAMES, scan_licenses
+from market_lake.llm.quality import score_quality
 from market_lake.llm.secret_scan import GENERIC_RULES, scan_secrets
 from market_lake.llm.sentence_pieces import decode_pieces, encode_pieces
+from market_lake.llm.toxicity import fit_toxicity, score_toxicity
+from market_lake.operators.relational import join_null_safe
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A quarter is held out, to measure the model on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, 0.3)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. A third is held out, to measure the model on."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return _predictions(scored, held_out_from_quality(), 0.5)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a context tree, and by word frequencies as a base."""
+    held_out = in_fold("doc_id", 10, 0)
+    return score_language(read_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "bits_per_byte",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the closest one's similarity."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    found = leaks.agg(F.collect_set("item_id").alias("items"), F.max("similarity").alias("best"))
+    return join_null_safe(docs.select("doc_id"), found, ["doc_id"], "left").select(
+        "doc_id",
+        F.col("best").isNotNull().alias("contaminated"),
+        F.sort_array(F.coalesce("items", F.array())).alias("item_ids"),
+        F.coalesce("best", F.lit(0.0)).alias("similarity"),
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by links of 90% Jaccard similarity on three-word shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.9, and whether it stands for the group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.9)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +132,11 @@ def secret_spans(spark: SparkSession, data_dir: str, ledger_path: str | None = N
     )
 
 
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
