@@ -9,6 +9,7 @@ sentences. Scoring needs no shuffle, and each distinct word of a batch is evalua
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -147,8 +148,10 @@ def _fit_machine(
     values, vectors = np.linalg.eigh(landmarks.similarities(landmarks.words))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
+    disguised = _disguised_insults(sentences, toxic, suspicion)
+    features = np.vstack([*_features(disguised, np.arange(len(disguised.rows)), landmarks, whitening)])
+    signs = np.ones(len(features))
     # Clean sentences are many and mostly easy, so only those that break the margin are added.
-    features, signs = np.zeros((0, whitening.shape[1] + 1), np.float32), np.zeros(0)
     added, clean = np.r_[toxic[:_WORKING_SET], clean[:_WORKING_SET]], clean[_WORKING_SET:]
     for _ in range(_PASSES):
         features = np.vstack([features, *_features(sentences, added, landmarks, whitening)])
@@ -213,6 +216,17 @@ def _choose_landmarks(
     return Landmarks(kernel, sentences.vocabulary.take(np.argsort(-likeness, kind="stable")[:count]))
 
 
+def _disguised_insults(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -> Sentences:
+    """Further toxic examples: the worst word of some toxic sentences, with a letter slipped in."""
+    random, disguised = np.random.default_rng(0), []
+    for sentence in toxic[: _WORKING_SET // 4]:
+        codes = sentences.codes[sentences.starts[sentence] :][: sentences.lengths[sentence]]
+        word = sentences.vocabulary[codes[suspicion[codes].argmax()]].as_py()
+        place = random.integers(1, max(2, len(word)))
+        disguised.append(word[:place] + random.choice(list(ascii_lowercase)) + word[place:])
+    return split_sentences(pa.array(disguised))
+
+
 def _features(
     sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks, whitening: np.ndarray
 ) -> Iterator[np.ndarray]:
