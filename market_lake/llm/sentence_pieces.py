@@ -180,19 +180,25 @@ class Decoder:
     """Turns ids back into text, a batch at a time."""
 
     def __init__(self, model: PieceModel):
-        self._surfaces = pa.array([*model.surfaces, b""], pa.binary())
-        self._visible = np.array([bool(surface) for surface in model.surfaces] + [False])
-        self._spaced = {number for piece, number in model.ids.items() if piece[0] == " "}
+        surfaces = [*model.surfaces, b""]
+        # At the start of a text, a piece loses the space that encoding put there.
+        opening = list(surfaces)
+        for number in model.ids.values():
+            opening[number] = surfaces[number].removeprefix(b" ")
+        self._surfaces = pa.array(surfaces + opening, pa.binary())
+        self._visible = np.array(list(map(bool, surfaces)))
         codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The text of each list, without the space that encoding put before its first piece."""
-        nothing, lengths = len(self._surfaces) - 1, np.diff(lists.offsets)
+        """The text of each list. Bytes on the two sides of a control id never form one letter."""
+        nothing, starts = len(self._visible) - 1, np.r_[0, np.diff(lists.offsets).cumsum()]
         ids = lists.flatten().fill_null(nothing).to_numpy()
         ids = np.where((ids < 0) | (ids > nothing), nothing, ids)
-        joined = pc.binary_join(as_lists(self._surfaces.take(ids), lengths), b"")
-        texts = []
-        for data, own in zip(joined.to_pylist(), np.split(ids, np.cumsum(lengths))):
-            added_space = bool(data) and own[self._visible[own].argmax()] in self._spaced
-            texts.append(data[added_space:].decode(errors="replace_each_byte"))
-        return pa.array(texts, pa.string())
+        shown, hidden = np.flatnonzero(self._visible[ids]), np.flatnonzero(~self._visible[ids])
+        firsts = shown.searchsorted(starts)
+        ids[shown[firsts[firsts < len(shown)]]] += len(self._visible)
+
+        cuts = np.union1d(starts, hidden)
+        runs = pc.binary_join(as_lists(self._surfaces.take(ids), np.diff(cuts)), b"").to_pylist()
+        texts = pa.array([run.decode(errors="replace_each_byte") for run in runs], pa.string())
+        return pc.binary_join(as_lists(texts, np.diff(cuts.searchsorted(starts))), "")
