@@ -1,8 +1,10 @@
 """The price vendor's JSON answers. A good one holds a ticker's whole daily history."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType
+from pyspark.sql.types import ArrayType, MapType
 
 from market_lake.execution import spread
 from market_lake.functions.parsing import ISO_DATE
@@ -34,14 +36,14 @@ FETCH_ORDER = ("fetched_at", "payload_id")
 # Statuses of payloads that are damaged, as opposed to quota and error messages.
 DAMAGED = ("corrupt", "bad_bar")
 
-_PAYLOAD = schema_of(**{SERIES: MapType(STRING, schema_of(**dict.fromkeys(BAR_FIELDS, STRING)))})
-_ENVELOPE = schema_of(payload=_PAYLOAD, closed=BooleanType(), mismatch=STRING)
+_BARS = MapType(STRING, schema_of(**dict.fromkeys(BAR_FIELDS, STRING)))
+_ENVELOPE = schema_of(parts=ArrayType(schema_of(**{SERIES: _BARS}, seal=STRING)), mismatch=STRING)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
-_SPELLING = {DOUBLE: r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d\d?)?", LONG: r"-?\d+"}
+_SPELLING = {DOUBLE: r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?", LONG: r"-?\d+"}
 
 
 def with_stock(payloads: DataFrame) -> DataFrame:
@@ -76,18 +78,23 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 def _with_payload(payloads: DataFrame) -> DataFrame:
     """Add the parsed ``payload``, or null if the text is not exactly one JSON object.
 
-    Spark's parsers stop after the first value, so the text is put in an envelope whose last field
-    is reached only if nothing else follows. The typed parser is the fast one, but gives up on a
-    series at its first entry of another shape; those few payloads are parsed again as variants.
+    Spark's parsers stop after the first value, so the text is put in an array between two seals,
+    and must be all that lies between them. A seal is the text's hash, which the text can't forge.
+    The typed parser is the fast one, but gives up on a series at its first entry of another shape;
+    those few payloads are parsed again as variants.
     """
-    text = F.concat(F.lit('{"payload":'), "json_text", F.lit(',"closed":true}'))
-    typed = F.col("envelope")
+    seal, parts, typed = F.col("seal"), F.col("parts"), F.col("envelope")
+    seal_part = F.format_string('{"seal":"%s"}', seal)
+    sealed = F.concat_ws(",", seal_part, "json_text", seal_part)
+    text = F.concat(F.lit('{"parts":['), sealed, F.lit("]}"))
     tolerant = F.try_parse_json(text).try_cast(_ENVELOPE)
+    is_whole = (F.size(parts) == 3) & (F.get(parts, 0).seal == seal) & (F.get(parts, 2).seal == seal)
     return (
-        payloads.withColumn("envelope", F.from_json(text, _ENVELOPE, _STRICT_JSON))
-        .withColumn("envelope", F.when(typed["mismatch"].isNull(), typed).otherwise(tolerant))
-        .withColumn("payload", F.when(F.col("envelope.closed"), F.col("envelope.payload")))
-        .drop("envelope")
+        payloads.withColumn("seal", F.sha2("json_text", 256))
+        .withColumn("envelope", F.from_json(text, _ENVELOPE, _STRICT_JSON))
+        .withColumn("parts", F.when(typed.mismatch.isNull(), typed).otherwise(tolerant).parts)
+        .withColumn("payload", F.when(is_whole, F.get(parts, 1)))
+        .drop("seal", "envelope", "parts")
     )
 
 
@@ -104,8 +111,10 @@ def _typed_bar(entry: Column) -> Column:
 
 
 def _is_good(bar: Column) -> Column:
-    """Well-spelt cells can still be 30 February or a volume beyond 64 bits."""
-    return bar["trade_date"].isNotNull() & bar["volume"].isNotNull()
+    """Well-spelt cells can still be 30 February, or a number beyond 64 bits."""
+    doubles = [F.abs(bar[field.name]) for field in PRICE_BARS if field.dataType == DOUBLE]
+    is_finite = F.greatest(*doubles) < math.inf
+    return bar["trade_date"].isNotNull() & bar["volume"].isNotNull() & is_finite
 
 
 def current_payloads(validated: DataFrame) -> DataFrame:
