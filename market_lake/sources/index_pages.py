@@ -1,42 +1,17 @@
 """Saved folder listings of the regulator's download site: what there is to fetch."""
 
-from html.parser import HTMLParser
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from market_lake.functions.markup import anchor_hrefs
 from market_lake.operators.relational import first_per_key, greatest_first
-from market_lake.schemas import STRING
-
-
-class _Anchors(HTMLParser):
-    """A real HTML parser, because a pattern would also find anchors in comments and scripts."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.hrefs: list[str] = []
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a" and (href := dict(attrs).get("href")):
-            self.hrefs.append(href)
-
-
-def _hrefs(pages: pa.Array) -> pa.Array:
-    return pa.array([_Anchors(html or "").hrefs for html in pages.to_pylist()], pa.list_(pa.utf8()))
 
 
 def _with_links(pages: DataFrame) -> DataFrame:
     """Add ``links``: the page's hrefs that contain its document type, in page order."""
-    parsed = pages.withColumns(
-        {"doc_type": F.lower("doc_type"), "links": F.arrow_udf(_hrefs, ArrayType(STRING))("html")}
-    )
-    return parsed.withColumn(
-        "links", F.filter("links", lambda href: href.contains(F.col("doc_type")))
-    )
+    doc_type = F.lower("doc_type")
+    links = F.filter(anchor_hrefs("html"), lambda href: href.contains(doc_type))
+    return pages.withColumns({"doc_type": doc_type, "links": links})
 
 
 def _address() -> list[Column]:

@@ -35,6 +35,21 @@ def test_links_in_page_order(spark):
     )
 
 
+def test_broken_markup_fails_nothing_and_hides_no_later_link(spark):
+    link = '<a href="itr.zip">'
+    cases = {
+        f"<![foo[ x ]]>{link}": ["itr.zip"],
+        f"{link}<!-- never closed {link}": ["itr.zip"],
+        f"<!--> 1 < 2 <p title='{link}'>{link}<SCRIPT>{link}": ["itr.zip"],
+        f'{"<p>" * 50_000}<a {"x=1 " * 50_000}href=itr.zip><a href="itr_cut': ["itr.zip"],
+        "<abbr href=itr><a/href='itr&#x2F;&sol;&#128512;&#0;&#99999999999;'>": ["itr//😀��"],
+        '<a href="&amp itr?a&copy=1&amp;lt;&unknown;&">': ["& itr?a&copy=1&lt;&unknown;&"],
+    }
+    found = download_plan(pages(spark, [dict(html=html) for html in cases]), 2023)
+    expected = [(page, href) for page, hrefs in enumerate(cases.values()) for href in hrefs]
+    assert_rows(found.select("page_id", "href"), expected)
+
+
 def test_the_latest_archive_is_the_last_link_whatever_its_year(spark):
     latest = latest_archive(pages(spark, [dict(html=LISTING), dict(html="")]))
     assert_rows(latest.drop("href", "url"), [(0, "itr", "itr_2022.zip")])
