@@ -11,7 +11,7 @@ from market_lake.execution import materialize
 from market_lake.functions.parsing import typed_cell
 from market_lake.operators.prices import requested_tickers
 from market_lake.schemas import REPORTS, STRING
-from market_lake.sources.archives import Source, member_blocks
+from market_lake.sources.archives import Source, intact_blocks, member_blocks
 from market_lake.sources.filings import header_names, with_cells
 from market_lake.sources.payloads import (
     FILE_NAME_FORMAT,
@@ -29,7 +29,7 @@ def audit_members(archives: DataFrame, sources: Sequence[Source]) -> DataFrame:
     )
     typed = {f.name: f.dataType for s in schemas.values() for f in s if f.dataType != STRING}
 
-    blocks = member_blocks(archives, sources).where(F.col("status") == "ok").hint("rebalance")
+    blocks = intact_blocks(materialize(member_blocks(archives, sources), bulky_rows=True))
     blocks = blocks.withColumns({"names": header_names(), "expected": expected}).withColumns(
         {
             "width": F.size("names"),

@@ -32,7 +32,7 @@ def trailing_year_results(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = [Source("itr", "dre"), Source("dfp", "dre")]
     filings = Filings(Views(spark, data_dir).archives(), sources)
     quarterly, annual = (
-        consolidate_indicators(union_statements({"dre": trusted_accounts(filings.records(source))}))
+        consolidate_indicators(union_statements({"dre": trusted_accounts(filings.records(source, further_columns=False))}))
         for source in sources
     )
     return companies.trailing_year_results(quarterly, annual)

@@ -29,6 +29,7 @@ STATEMENT_TYPES = ("itr", "dfp")
 CONSOLIDATED = "_con_"
 
 BLOCK_SIZE = 1 << 20
+MEMBER_KEY = ("doc_type", "report", "file_name")
 
 _BLOCKS = schema_of(
     file_name=STRING,
@@ -56,6 +57,8 @@ _DAMAGE = (
 _FIRST_RECORD = re.compile(RECORD)
 _WHOLE_RECORDS = re.compile(rf"(?:(?:{RECORD})?+[\r\n])*+")
 
+_Reader = Callable[[TextIO], Iterable[dict]]
+
 
 class Source(NamedTuple):
     """One report of one document type. Without a report, an archive's first member is meant."""
@@ -110,7 +113,7 @@ def archive_members(archives: DataFrame, sources: Sequence[Source]) -> DataFrame
     That is the first candidate in the archive's own order. ``status`` is ``ok``, ``no_member``, or
     ``unreadable`` if the archive can't be opened or the member fails its checksum.
     """
-    return _unpack(archives, sources, lambda text: [{}]).drop("header", "block_no", "text")
+    return _unpack(archives, sources, _read_to_checksum).drop("header", "block_no", "text")
 
 
 def member_blocks(
@@ -119,24 +122,27 @@ def member_blocks(
     """``archive_members`` with each member's ``header`` record and its ``text`` in numbered blocks.
 
     A block holds whole records and about ``block_size`` characters. Every member that is read has
-    at least one block, and every other one a single row without text.
+    at least one block, and every other one a single row without text. A checksum comes at a member's
+    end, so that row may follow some blocks: store the result and take its ``intact_blocks``.
     """
     return _unpack(archives, sources, lambda text: _blocks(text, block_size))
 
 
-def _unpack(
-    archives: DataFrame, sources: Sequence[Source], read: Callable[[TextIO], Iterable[dict]]
-) -> DataFrame:
+def intact_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks of the members that could be read to their end."""
+    damaged = blocks.where(F.col("status") == "unreadable").select(*MEMBER_KEY)
+    return blocks.where(F.col("status") == "ok").join(damaged, list(MEMBER_KEY), "left_anti")
+
+
+def _unpack(archives: DataFrame, sources: Sequence[Source], read: _Reader) -> DataFrame:
     arrow_schema = to_arrow_schema(_BLOCKS)
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            {"file_name": name, **source._asdict(), **row}
+            {"file_name": name, **row}
             for batch in batches
             for name, content in zip(batch["file_name"].to_pylist(), batch["zip_bytes"])
-            for source in sources
-            if source.doc_type in name
-            for row in _member_rows(content.as_py(), source, read)
+            for row in _archive_rows(content.as_py(), [s for s in sources if s.doc_type in name], read)
         )
         return _in_batches(rows, arrow_schema)
 
@@ -144,17 +150,18 @@ def _unpack(
     return chosen.mapInArrow(unpack, _BLOCKS)
 
 
-def _member_rows(
-    content: bytes, source: Source, read: Callable[[TextIO], Iterable[dict]]
-) -> Iterator[dict]:
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [m for m in archive.infolist() if source.accepts(m.filename) and not m.is_dir()]
-        if members:
-            _verify(archive, members[0])
-    except _DAMAGE:
-        yield {"status": "unreadable", "candidates": 0}
-        return
+def _archive_rows(content: bytes, sources: Sequence[Source], read: _Reader) -> Iterator[dict]:
+    archive = None
+    for source in sources:
+        try:
+            archive = archive or zipfile.ZipFile(io.BytesIO(content))
+            yield from (source._asdict() | row for row in _member_rows(archive, source, read))
+        except _DAMAGE:
+            yield source._asdict() | {"status": "unreadable", "candidates": 0}
+
+
+def _member_rows(archive: zipfile.ZipFile, source: Source, read: _Reader) -> Iterator[dict]:
+    members = [m for m in archive.infolist() if source.accepts(m.filename) and not m.is_dir()]
     if not members:
         yield {"status": "no_member", "candidates": 0}
         return
@@ -168,11 +175,10 @@ def _member_rows(
         yield from (found | row for row in read(text))
 
 
-def _verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
-    """Read up to the checksum at a member's end, so that no part of a damaged one is passed on."""
-    with archive.open(member) as stream:
-        while stream.read(BLOCK_SIZE):
-            pass
+def _read_to_checksum(text: TextIO) -> list[dict]:
+    while text.read(BLOCK_SIZE):
+        pass
+    return [{}]
 
 
 def _blocks(text: TextIO, block_size: int) -> Iterator[dict]:

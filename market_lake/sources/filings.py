@@ -13,15 +13,20 @@ from pyspark.sql.types import StructField, StructType
 from market_lake.execution import materialize, spread
 from market_lake.functions.parsing import split_fields, split_records, typed_cell
 from market_lake.schemas import REPORTS, STRING
-from market_lake.sources.archives import BLOCK_SIZE, Source, member_blocks, select_archives
-
-MEMBER_KEY = ("doc_type", "report", "file_name")
+from market_lake.sources.archives import (
+    BLOCK_SIZE,
+    MEMBER_KEY,
+    Source,
+    intact_blocks,
+    member_blocks,
+    select_archives,
+)
 
 # The payment term is free text that differs between otherwise equal capital records.
 DROPPED_COLUMNS = {"capital_social": ("prazo_integralizacao",)}
 
-# More distinct header names than this mean files without a header line, not a real layout.
-MAX_COLUMNS = 10_000
+# A first record with more fields than this is a file that lost its line breaks, not a header.
+_WIDEST_HEADER = 1000
 
 
 def drop_report_columns(df: DataFrame, report: str) -> DataFrame:
@@ -45,8 +50,20 @@ def _unique_names(names: Column) -> Column:
 
 
 def _with_column_names(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("names", header_names()).withColumn(
-        "names", _unique_names(F.col("names"))
+    """Add the header's ``names``, and the ``further_names`` by which it may widen a table.
+
+    Those are null if the first record is no header: it names no declared column, or far too many.
+    """
+    report, names = F.col("report"), F.col("names")
+    declared = F.coalesce(*[F.when(report == name, F.lit(s.names)) for name, s in REPORTS.items()])
+    names_known = F.isnull("header") | F.isnull(declared) | F.arrays_overlap(names, declared)
+    further = F.array_except(names, F.coalesce(declared, F.array()))
+    return (
+        blocks.withColumn("names", header_names())
+        .withColumn("is_header", names_known & (F.size(names) <= _WIDEST_HEADER))
+        .withColumn("names", F.when(F.col("is_header"), _unique_names(names)).otherwise(names))
+        .withColumn("further_names", F.when(F.col("is_header"), further))
+        .drop("is_header")
     )
 
 
@@ -87,41 +104,39 @@ class Filings:
         self._blocks = materialize(
             _with_column_names(blocks).withColumn("source", source_name), "source", bulky_rows=True
         )
-        columns = self._blocks.select("source", F.explode("names")).distinct()
-        self._columns = sorted(columns.take(MAX_COLUMNS + 1))
-        if len(self._columns) > MAX_COLUMNS:
-            raise ValueError(f"the archives' headers name more than {MAX_COLUMNS} columns")
 
     def is_empty(self) -> bool:
         """Whether no archive was chosen at all, readable or not."""
-        return not self._columns and self._blocks.isEmpty()
+        return self._blocks.isEmpty()
 
     def rejects(self) -> DataFrame:
-        """One row per archive and source that gave nothing, ``unreadable`` or ``no_member``."""
-        rejected = self._blocks.where(F.col("status") != "ok")
-        return rejected.select("file_name", "doc_type", "report", "status")
+        """One row per archive and source that is ``unreadable``, or has ``no_member`` or ``no_header``.
+
+        The first two give no records. The last gives only the declared columns that it does name.
+        """
+        rejected = self._blocks.where((F.col("status") != "ok") | F.isnull("further_names"))
+        status = F.when(F.col("status") == "ok", "no_header").otherwise(F.col("status"))
+        return rejected.groupBy("file_name", "doc_type", "report").agg(F.max(status).alias("status"))
 
-    def records(self, source: Source) -> DataFrame:
+    def records(self, source: Source, further_columns: bool = True) -> DataFrame:
         """All records of a source, of all years and with repeats.
 
-        Declared columns come first and have their types. Every further column that any file names
-        follows as text, and is null for the files that lack it.
+        Declared columns come first and have their types. The ``further_columns`` that any header
+        names follow as text, and are null for the files that lack them.
         """
-        declared = REPORTS.get(source.report, StructType())
-        further = [
-            StructField(name, STRING)
-            for found_in, name in self._columns
-            if found_in == source.name and name not in declared.names
-        ]
-        fields = [*declared, *further]
-        blocks = spread(self._blocks.where(F.col("source") == source.name), "file_name", "block_no")
+        blocks = intact_blocks(self._blocks.where(F.col("source") == source.name))
+        fields = list(REPORTS.get(source.report, StructType()))
+        if further_columns:
+            further = blocks.select(F.explode("further_names")).distinct().collect()
+            fields += [StructField(name, STRING) for (name,) in sorted(further)]
+        blocks = spread(blocks, "file_name", "block_no")
         records, cells = with_cells(blocks, [field.name for field in fields])
         typed = [typed_cell(cell, f.dataType).alias(f.name) for cell, f in zip(cells, fields)]
         return drop_report_columns(records.select(*typed), source.report)
 
     def cells(self) -> DataFrame:
         """Every cell as text, with its archive, record number and header column."""
-        blocks = self._blocks.withColumn("records", split_records("text"))
+        blocks = intact_blocks(self._blocks).withColumn("records", split_records("text"))
         block_key = [*MEMBER_KEY, "block_no"]
         so_far = Window.partitionBy(*MEMBER_KEY).orderBy("block_no")
         offsets = blocks.select(*block_key, F.size("records").alias("size")).select(

@@ -136,6 +136,26 @@ def test_columns_match_by_name_and_no_record_is_lost(spark):
     )
 
 
+def test_each_member_is_judged_alone_and_a_bad_one_widens_nothing(spark):
+    texts = {
+        "itr_good.zip": "CD_CONTA;Nota\n1;x\n",
+        "itr_wide.zip": "CD_CONTA;" + ";".join(map(str, range(10_000))) + "\n2;y\n",
+        "itr_headless.zip": "2023-03-31;mil;ativo\n2023-03-31;mil;caixa\n",
+        "itr_damaged.zip": "CD_CONTA;Outra\n" + "4;z\n" * 9000 + "END",
+    }
+    files = {name: zipped({"BPA_con_": text}, zipfile.ZIP_STORED) for name, text in texts.items()}
+    files["itr_damaged.zip"] = files["itr_damaged.zip"].replace(b"END", b"BAD")
+    filings = Filings(archives(spark, files), [ASSETS], block_size=1000)
+    records = filings.records(ASSETS)
+    assert records.columns == [*BALANCE_SHEET.names, "nota"]
+    assert_rows(records.select("cd_conta", "nota"), [("1", "x"), ("2", None), (None, None)])
+    assert dict(filings.rejects().select("file_name", "status").collect()) == {
+        "itr_wide.zip": "no_header",
+        "itr_headless.zip": "no_header",
+        "itr_damaged.zip": "unreadable",
+    }
+
+
 def test_the_payment_term_is_dropped_before_repeats(spark):
     text = "CNPJ_Companhia;Prazo_Integralizacao\nA;30 dias\nA;60 dias\n"
     records = read_filings(
