@@ -33,14 +33,19 @@ def as_filed_panel(
 ) -> DataFrame:
     """One row per first version of a filing and ticker that was live when it was ``received``.
 
-    Companies that were delisted later are included. The share count and the unadjusted close are
-    the latest ones by that day, each with its own date, and null if there was none yet.
+    The first version, ``versao``, is the lowest that is on file. Companies that were delisted later
+    are included. The share count and the unadjusted close are the latest ones by that day, each
+    with its own date, and null if there was none yet.
     """
-    originals = {report: lines.where(F.col("versao") == 1) for report, lines in raw.items()}
+    filing = ["cnpj_cia", "dt_refer"]
+    firsts = materialize(union_statements(raw).groupBy(*filing).agg(F.min("versao").alias("versao")))
+    originals = {
+        report: lines.join(firsts, firsts.columns, "left_semi") for report, lines in raw.items()
+    }
     filings = (
         union_statements(originals)
-        .dropna(subset=["cnpj_cia", "dt_refer", "dt_receb"])
-        .groupBy(F.col("cnpj_cia").alias("cnpj"), "dt_refer")
+        .dropna(subset="dt_receb")
+        .groupBy(F.col("cnpj_cia").alias("cnpj"), "dt_refer", "versao")
         .agg(F.max("dt_receb").alias("received"))
     )
     counts = known_share_counts(shares).withColumnRenamed("dt_refer", "shares_date")
@@ -62,6 +67,7 @@ def as_filed_panel(
             "cnpj",
             "stock",
             "dt_refer",
+            "versao",
             "received",
             *[rule.indicator.lower() for rule in DEFAULT_RULES],
             "shares_date",

@@ -12,6 +12,7 @@ from market_lake.operators.accounts import (
     ACCOUNT_KEY,
     FILED_KEY,
     FILING_KEY,
+    is_unranked,
     rank_columns,
     scale_currency,
     union_statements,
@@ -66,21 +67,28 @@ def restated_figures(raw: Mapping[str, DataFrame]) -> DataFrame:
 def rival_amounts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Figures whose latest period and version was filed with several amounts.
 
-    The trusted table takes one of them by a tie-break that has no accounting meaning. Two running
-    maxima find both extremes, so a figure's lines are never gathered.
+    The trusted table takes one of them by a tie-break that has no accounting meaning. Lines are
+    ranked as they are there, so one without an amount or a version still supersedes others. Two
+    running maxima find both extremes, so a figure's lines are never gathered.
     """
 
     def latest_with_greatest(amount: Column) -> Column:
         return F.max(F.struct("dt_ini_exerc", "versao", amount.alias("amount")))
 
-    figures = _stacked_lines(raw).groupBy(*ACCOUNT_KEY).agg(
-        latest_with_greatest(F.col("amount")).alias("high"),
-        (-latest_with_greatest(-F.col("amount"))["amount"]).alias("low_amount"),
+    lines = scale_currency(union_statements(raw).dropna(subset=FILED_KEY))
+    figures = (
+        lines.withColumnRenamed("cnpj_cia", "cnpj")
+        .groupBy(*ACCOUNT_KEY)
+        .agg(
+            latest_with_greatest(F.col("vl_conta")).alias("high"),
+            (-latest_with_greatest(-F.col("vl_conta"))["amount"]).alias("low_amount"),
+        )
     )
     high = F.col("high.amount")
-    return figures.where(high - F.col("low_amount") > HALF_A_CENT).select(
+    rivals = figures.where(high - F.col("low_amount") > HALF_A_CENT).select(
         *ACCOUNT_KEY, "high.dt_ini_exerc", "high.versao", "low_amount", high.alias("high_amount")
     )
+    return rivals.where(~is_unranked(rivals))
 
 
 def balance_sheet_check(indicators: DataFrame) -> DataFrame:

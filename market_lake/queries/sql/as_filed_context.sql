@@ -1,8 +1,9 @@
 -- The as-filed panel without its indicators: the tickers, share count and close of each receipt.
 -- uses: statement_lines, trusted_share_capital
 WITH filings AS (
-    SELECT cnpj_cia AS cnpj, dt_refer, max(dt_receb) AS received
-    FROM statement_lines WHERE versao = 1 GROUP BY ALL
+    SELECT cnpj_cia AS cnpj, dt_refer, versao, max(dt_receb) AS received
+    FROM (FROM statement_lines QUALIFY versao = min(versao) OVER (PARTITION BY cnpj_cia, dt_refer))
+    GROUP BY ALL
 ), in_force AS (
     SELECT * FROM filings
     JOIN fca_securities ON cnpj_companhia = cnpj AND data_referencia <= received
@@ -16,7 +17,8 @@ WITH filings AS (
 )
 SELECT l.*, s.dt_refer AS shares_date, total_stocks, trade_date AS price_date, close_price
 FROM (
-    SELECT DISTINCT cnpj, upper(codigo_negociacao) AS stock, dt_refer, received FROM in_force
+    SELECT DISTINCT cnpj, upper(codigo_negociacao) AS stock, dt_refer, versao, received
+    FROM in_force
     WHERE data_fim_listagem IS NULL AND data_fim_negociacao IS NULL
       AND length(codigo_negociacao) IN (5, 6)
 ) l

@@ -29,6 +29,14 @@ def test_only_the_winning_period_and_version_can_have_rival_amounts(spark):
     assert_rows(rivals, [("dre", "A", Q2, "3.01", APRIL, 1, 5.0, 5000.0)])
 
 
+def test_a_winner_without_an_amount_or_a_version_supersedes_rivals(spark):
+    rivals = [dict(vl_conta=1.0, dt_ini_exerc=JANUARY), dict(vl_conta=2.0, dt_ini_exerc=JANUARY)]
+    emptied = [*rivals, dict(versao=2, vl_conta=None, dt_ini_exerc=JANUARY)]
+    unranked = [*rivals, dict(versao=None, vl_conta=3.0), dict(versao=None, vl_conta=4.0)]
+    rows = emptied + [row | dict(cd_conta="3.02") for row in unranked]
+    assert_rows(rival_amounts({"dre": builders.lines(spark, rows)}), [])
+
+
 def test_a_restatement_is_compared_with_the_nearest_version_that_has_an_amount(spark):
     amounts = {1: 1.0, 2: None, 4: 4.0, 5: 4.0, None: 9.0}
     rows = [dict(versao=version, vl_conta=amount) for version, amount in amounts.items()]

@@ -38,8 +38,13 @@ def test_query_matches_its_definition(comparisons, name):
 
 def test_as_filed_panel_has_the_indicators_of_first_versions(spark, odd_snapshot):
     database = connect(odd_snapshot)
+    database.execute(
+        f"""CREATE TABLE firsts AS SELECT cnpj_cia, dt_refer, min(versao) AS versao
+        FROM ({sql_definition("statement_lines")}) GROUP BY ALL"""
+    )
     for table in (f"itr_{report}" for report in STATEMENTS):
-        originals = f"FROM '{odd_snapshot}/{table}.parquet' WHERE versao = 1"
+        originals = f"""FROM '{odd_snapshot}/{table}.parquet'
+            SEMI JOIN firsts USING (cnpj_cia, dt_refer, versao)"""
         database.execute(f"CREATE OR REPLACE VIEW {table} AS {originals}")
     panel = companies.as_filed_panel(spark, odd_snapshot)
     expected = database.sql(
