@@ -4,19 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake.execution import materialize
-from market_lake.functions.account_codes import code_depth
+from market_lake.functions.account_codes import code_depth, parent_code
 from market_lake.functions.numbers import ratio
-from market_lake.operators.accounts import ACCOUNT_KEY
+from market_lake.operators.accounts import ACCOUNT_KEY, FILING_KEY
 from market_lake.operators.relational import join_summary
 
-# The levels of the account tree that the standard chart fixes. Deeper ones are a company's own.
-COMPARED_DEPTHS = (2, 3)
+# The standard chart fixes the codes down to this depth. Deeper ones are a company's own, so they
+# have a history but no peers.
+_STANDARD_DEPTH = 3
 
 # Companies differ from their peers for good reasons, and from their own past less often.
 _HISTORY_WEIGHT = 0.75
 
+# Shares are compared by their logarithms, except below this size, where they may cross zero.
+_SMALL_SHARE = 0.001
 # A share that never moves must not make the slightest change look enormous.
-_MIN_SPREAD = 0.01
+_MIN_SPREAD = 0.1
 _MIN_OBSERVATIONS = 4
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -25,74 +28,84 @@ _QUARTILES = [0.25, 0.5, 0.75]
 
 
 def account_mix(accounts: DataFrame) -> DataFrame:
-    """Each compared account's signed ``share`` of all amounts at its level of its statement.
+    """Each account's signed ``share`` of its parent, at every depth.
 
-    Shares don't depend on a company's size or on a filing's currency scale.
+    Where the parent is missing or zero, all its children together stand in for it. A top account
+    is held against its own children. Shares don't depend on size or on a filing's currency scale.
     """
-    level = ["report", "cnpj", "dt_refer", "depth"]
-    lines = (
-        accounts.dropna(subset=[*ACCOUNT_KEY, "vl_conta"])
-        .withColumn("depth", code_depth("cd_conta"))
-        .where(F.col("depth").isin(*COMPARED_DEPTHS))
+    family = [*FILING_KEY, "family"]
+    parent, size = parent_code("cd_conta"), F.abs("vl_conta")
+    lines = accounts.dropna(subset=[*ACCOUNT_KEY, "vl_conta"])
+    members = lines.select("*", F.posexplode(F.array("cd_conta", parent)).alias("level", "family"))
+    totals = members.groupBy(*family).agg(
+        F.max(F.when((F.col("level") == 0) & (size > 0), size)).alias("head"),
+        F.sum(F.when(F.col("level") == 1, size)).alias("children"),
     )
-    totals = lines.groupBy(*level).agg(F.sum(F.abs("vl_conta")).alias("total"))
-    shares = join_summary(lines, totals, level).select(
-        *ACCOUNT_KEY, ratio("vl_conta", "total").alias("share")
+    placed = lines.withColumn("family", F.coalesce(parent, "cd_conta"))
+    whole = F.coalesce(F.when(parent.isNotNull(), F.col("head")), "children")
+    shares = join_summary(placed, totals.dropna(subset="children"), family).select(
+        *ACCOUNT_KEY, ratio("vl_conta", whole).alias("share")
     )
     return shares.dropna(subset="share")
 
 
 def filing_anomaly_scores(accounts: DataFrame) -> DataFrame:
-    """Score every company and date of stacked trusted accounts. Around 1 is ordinary.
+    """Score every company and date of stacked trusted accounts by its most unusual account.
 
     Each share is measured, in robust standard deviations, against the same account in the company's
-    other filings (``history_score``) and in all companies' filings of that year (``peer_score``).
-    Both scores are root mean squares, and null without enough to compare with. ``anomaly_score``
-    blends them. The last four columns name the account that is furthest from its usual share.
+    other filings and, for standard codes, in all companies' filings of that year. ``history_score``
+    and ``peer_score`` are the largest of each, and ``anomaly_score`` the largest blend of the two,
+    so one wrong amount isn't diluted by thousands of right ones. The last four columns name that
+    account. A filing with nothing to compare isn't ``scored``, and its scores are null.
     """
     accounts = materialize(accounts.select(*ACCOUNT_KEY, "vl_conta"))
-    mix = materialize(account_mix(accounts)).withColumn("year", F.year("dt_refer"))
+    mix = materialize(account_mix(accounts)).withColumns(
+        {"year": F.year("dt_refer"), "level": F.asinh(F.col("share") / _SMALL_SHARE)}
+    )
 
     def if_enough(quartiles: Column, observations: Column) -> Column:
         return F.when(observations >= _MIN_OBSERVATIONS, quartiles)
 
     # One account of one company has a share per filing date, so its quartiles can be exact.
     own_filings = Window.partitionBy("report", "cnpj", "cd_conta")
-    own = F.percentile("share", _QUARTILES).over(own_filings)
+    own = F.percentile("level", _QUARTILES).over(own_filings)
     peer_key = ["report", "year", "cd_conta"]
-    peers = mix.groupBy(*peer_key).agg(
-        if_enough(F.percentile_approx("share", _QUARTILES), F.count("*")).alias("peers")
+    peers = (
+        mix.where(code_depth("cd_conta") <= _STANDARD_DEPTH)
+        .groupBy(*peer_key)
+        .agg(if_enough(F.percentile_approx("level", _QUARTILES), F.count("*")).alias("peers"))
     )
     compared = mix.withColumn("own", if_enough(own, F.count("*").over(own_filings)))
 
-    usual = F.coalesce(F.col("own")[1], F.col("peers")[1])
-    shift = F.abs(F.col("share") - usual)
+    from_history, from_peers = _deviation(F.col("own")), _deviation(F.col("peers"))
+    blend = _HISTORY_WEIGHT * from_history + (1 - _HISTORY_WEIGHT) * from_peers
+    score = F.coalesce(blend, from_history, from_peers)
+    usual = F.sinh(F.coalesce(F.col("own")[1], F.col("peers")[1])) * _SMALL_SHARE
     suspect = F.struct(
-        shift.alias("shift"), "report", "cd_conta", "share", usual.alias("usual_share")
+        score.alias("anomaly_score"), "report", "cd_conta", "share", usual.alias("usual_share")
     )
     scores = (
-        join_summary(compared, peers, peer_key)
+        join_summary(compared, peers, peer_key, "left")
         .groupBy("cnpj", "dt_refer")
         .agg(
-            F.count("*").alias("accounts"),
-            _typical_deviation(F.col("own")).alias("history_score"),
-            _typical_deviation(F.col("peers")).alias("peer_score"),
-            F.max(F.when(shift.isNotNull(), suspect)).alias("suspect"),
+            F.count(score).alias("accounts"),
+            F.max(from_history).alias("history_score"),
+            F.max(from_peers).alias("peer_score"),
+            F.max(F.when(score.isNotNull(), suspect)).alias("suspect"),
         )
     )
-    blend = _HISTORY_WEIGHT * F.col("history_score") + (1 - _HISTORY_WEIGHT) * F.col("peer_score")
     filings = accounts.select("cnpj", "dt_refer").dropna().distinct()
     return filings.join(scores, ["cnpj", "dt_refer"], "left").select(
         "cnpj",
         "dt_refer",
+        F.isnotnull("suspect").alias("scored"),
         F.coalesce("accounts", F.lit(0)).alias("accounts"),
         "history_score",
         "peer_score",
-        F.coalesce(blend, "history_score", "peer_score", F.lit(0.0)).alias("anomaly_score"),
-        *[f"suspect.{name}" for name in ("report", "cd_conta", "share", "usual_share")],
+        "suspect.*",
     )
 
 
-def _typical_deviation(quartiles: Column) -> Column:
+def _deviation(quartiles: Column) -> Column:
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_SPREAD))
-    return F.sqrt(F.avg(((F.col("share") - quartiles[1]) / spread) ** 2))
+    return F.abs(F.col("level") - quartiles[1]) / spread

@@ -14,14 +14,16 @@ from market_lake.operators.relational import join_summary
 # Codes down to this depth, such as 3.04, are the sections that all companies share.
 SECTION_DEPTH = 2
 
-# Remarks that don't change what an account is: text in brackets or quotes, and pointers to notes.
-_REMARKS = r'(?iU)\([^()]*\)|"[^"]*"|(?:, líquido)?; ver nota \d+'
+# A description's lead ends where a bracket, a quote or another clause begins.
+_LEAD = r'^[^\p{L}\p{N}]*[^(\["“,;:]*'
 _LINKING_WORDS = ["a", "com", "da", "das", "de", "do", "dos", "e", "em", "o", "para", "por"]
 
-# A word is a misspelling of a similar one that is this many times as common. Shorter words are too
-# easily confused, and longer ones are not words.
-_MISSPELLING_RATIO = 5
-_CORRECTED_LENGTHS = (4, 30)
+# What follows is a mere remark if this many times as many companies do without it.
+_REMARK_RATIO = 3
+# A misspelling is at most this many edits from the company's usual wording. A word that this many
+# companies have in a usual wording is a real one.
+_MISSPELLING_EDITS = 2
+_STEADY_COMPANIES = 2
 
 # A topic has a standard code if this many companies and this share of its users agree on the code,
 # and if they are not a chance few among all who use that code.
@@ -35,7 +37,9 @@ _TOPIC_KEY = ["report", "section", "depth", "topic"]
 def align_sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Give every code and description that a company has filed below a section a ``shared_code``.
 
-    A description's ``topic`` is its words without remarks, accents, linking words and misspellings.
+    A description's ``topic`` is all its words, without accents and linking words. A misspelling is
+    corrected only from the same company's usual wording of that code, and never if the word is in
+    steady use. A remark is left out only where most companies use the description without it.
     ``companies`` counts the users of the shared code, and ``method`` says how it was found:
 
     - ``standard_code``: at this depth of this section, companies agree on the topic's code, so that
@@ -46,8 +50,8 @@ def align_sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
     - ``own_topic``: the same, but no other company uses the topic there.
     - ``undescribed``: there are no words to go by, and the shared code is null.
     """
-    lines = materialize(_sub_accounts(raw))
-    labelled = materialize(join_summary(lines, _topics(lines), ["wording"], "left"))
+    lines = materialize(_respelt(materialize(_sub_accounts(raw))))
+    labelled = materialize(_with_topics(lines))
     standard = materialize(_standard_codes(labelled))
 
     headings = standard.select("report", F.col("standard_code").alias("heading")).distinct()
@@ -92,53 +96,71 @@ def _sub_accounts(raw: Mapping[str, DataFrame]) -> DataFrame:
     used = (
         lines.dropna(subset="cnpj_cia")
         .groupBy("report", F.col("cnpj_cia").alias("cnpj"), "cd_conta", "ds_conta")
-        .agg(F.min("dt_refer").alias("first_date"), F.max("dt_refer").alias("last_date"))
+        .agg(F.collect_set("dt_refer").alias("dates"))
     )
-    words = plain_words(F.regexp_replace(repaired(F.col("ds_conta")), _REMARKS, " "))
+    text = repaired(F.col("ds_conta"))
     return used.withColumns(
         {
+            "first_date": F.array_min("dates"),
+            "last_date": F.array_max("dates"),
+            "filings": F.size("dates"),
             "code": normalized("cd_conta"),
             "depth": code_depth("cd_conta"),
             "section": F.substring_index(normalized("cd_conta"), ".", SECTION_DEPTH),
             "heading": F.substring_index(normalized("cd_conta"), ".", SECTION_DEPTH + 1),
-            "wording": F.array_join(F.array_except(words, F.lit(_LINKING_WORDS)), " "),
+            "wording": _wording(text),
+            "lead": _wording(F.regexp_extract(text, _LEAD, 0)),
         }
-    )
-
+    ).drop("dates")
 
-def _topics(lines: DataFrame) -> DataFrame:
-    """Each non-empty wording with its misspelt words corrected."""
-    wordings = lines.where(F.col("wording") != "").groupBy("wording").count()
-    words = wordings.select("*", F.posexplode(F.split("wording", " ")).alias("place", "word"))
-    corrected = join_summary(words, _corrections(words), ["word"], "left")
-    in_place = F.struct("place", F.coalesce("correction", "word").alias("word"))
-    topic = F.array_join(F.sort_array(F.collect_list(in_place))["word"], " ")
-    return corrected.groupBy("wording").agg(topic.alias("topic"))
 
+def _wording(text: Column) -> Column:
+    words = F.array_except(plain_words(text), F.lit(_LINKING_WORDS))
+    return F.nullif(F.array_join(words, " "), F.lit(""))
 
-def _corrections(words: DataFrame) -> DataFrame:
-    """Map rare words to a common word that is one edit away.
 
-    Such words have a spelling in common once a letter is left out. Each of those spellings elects
-    its most used word, so words are never compared in pairs.
-    """
-    usage = (
-        words.where(F.length("word").between(*_CORRECTED_LENGTHS) & ~F.col("word").rlike(r"\d"))
+def _respelt(lines: DataFrame) -> DataFrame:
+    """Replace a lead that is a slip of the pen by the one that the company mostly gives the code."""
+    account = ["report", "cnpj", "code"]
+    leads = lines.dropna(subset="lead").groupBy(*account, "lead")
+    leads = leads.agg(F.sum("filings").alias("filings"))
+    usual = leads.groupBy(*account).agg(F.max(F.struct("filings", "lead")).alias("usual"))
+    usual_words = F.split("usual.lead", " ")
+    steady = (
+        usual.select("cnpj", F.explode(usual_words).alias("word"))
         .groupBy("word")
-        .agg(F.sum("count").alias("uses"))
+        .agg(F.count_distinct("cnpj").alias("users"))
+        .where(F.col("users") >= _STEADY_COMPANIES)
     )
-    spellings = usage.withColumn("spelling", F.explode(_without_one_letter(F.col("word"))))
-    elected = spellings.groupBy("spelling").agg(F.max(F.struct("uses", "word")).alias("common"))
-    misspelt = spellings.join(elected, "spelling").where(
-        F.col("common.uses") >= _MISSPELLING_RATIO * F.col("uses")
+    close = (
+        leads.join(usual, account)
+        .where(F.col("filings") < F.col("usual.filings"))
+        .where(F.levenshtein("lead", "usual.lead", _MISSPELLING_EDITS) > 0)
+        .withColumn("word", F.explode_outer(F.array_except(F.split("lead", " "), usual_words)))
     )
-    return misspelt.groupBy("word").agg(F.max("common")["word"].alias("correction"))
-
-
-def _without_one_letter(word: Column) -> Column:
-    """The word with each of its letters left out in turn, and the word itself."""
-    places = F.sequence(F.lit(1), F.length(word) + 1)
-    return F.transform(places, lambda place: F.overlay(word, F.lit(""), place, F.lit(1)))
+    is_real = F.isnotnull("users") | F.col("word").rlike(r"\d")
+    slips = (
+        join_summary(close, steady, ["word"], "left")
+        .groupBy(*account, "lead", F.col("usual.lead").alias("meant"))
+        .agg(F.count_if(is_real).alias("real_words"))
+        .where(F.col("real_words") == 0)
+    )
+    rest = F.substr("wording", F.length("lead") + 1)
+    corrected = {
+        "wording": F.coalesce(F.concat("meant", rest), "wording"),
+        "lead": F.coalesce("meant", "lead"),
+    }
+    return lines.join(slips, [*account, "lead"], "left").withColumns(corrected).select(lines.columns)
+
+
+def _with_topics(lines: DataFrame) -> DataFrame:
+    """Add the ``topic``: the whole wording, or its lead if that alone is far more widely used."""
+    users = lines.groupBy("wording").agg(F.count_distinct("cnpj").alias("whole_users"))
+    counted = join_summary(lines, users, ["wording"], "left")
+    counted = join_summary(counted, users.toDF("lead", "lead_users"), ["lead"], "left")
+    has_remark = F.col("lead_users") >= _REMARK_RATIO * F.col("whole_users")
+    topic = F.when(has_remark, F.col("lead")).otherwise(F.col("wording"))
+    return counted.select(*lines.columns, topic.alias("topic"))
 
 
 def _standard_codes(labelled: DataFrame) -> DataFrame:

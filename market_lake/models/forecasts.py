@@ -10,9 +10,6 @@ from market_lake.analytics.companies import company_quarters, quarters_back
 from market_lake.execution import materialize
 from market_lake.functions.numbers import clipped, ratio
 
-# With fewer examples than this, a fitted model would be noise and a plain estimate is used.
-_MIN_EXAMPLES = 20
-
 # A change in log revenue beyond this, about a doubling, is taken for a typing or scale error.
 _PLAUSIBLE_CHANGE = 0.7
 
@@ -33,6 +30,7 @@ def loss_prediction(indicators: DataFrame, first_test_year: int) -> DataFrame:
 
     A logistic regression on recent and long-run margins is trained on the outcomes before
     ``first_test_year``. All later examples are returned, with their true outcome as ``next_loss``.
+    Unless both outcomes occur in training, nothing can be fitted and all get the base rate.
     """
     history = Window.partitionBy("cnpj").orderBy("number")
     loss = (F.col("lucro") < 0).cast("int")
@@ -60,7 +58,7 @@ def loss_prediction(indicators: DataFrame, first_test_year: int) -> DataFrame:
     test = examples.where("is_test")
 
     count, losses = training.agg(F.count("*"), F.count_if("next_loss")).first()
-    if count < _MIN_EXAMPLES or losses in (0, count):
+    if losses in (0, count):
         return test.select(*shown, F.lit((losses + 1) / (count + 2)).alias("loss_probability"))
     scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(test)
     return scored.select(*shown, vector_to_array(F.col("probability"))[1].alias("loss_probability"))
@@ -71,7 +69,8 @@ def revenue_forecast(indicators: DataFrame, held_out_year: int) -> DataFrame:
 
     The naive forecast repeats the same quarter of the year before. A regression pooled over all
     companies corrects it for the market's growth, the company's own trend, and how far revenue had
-    already moved between that quarter and the end of its year.
+    already moved between that quarter and the end of its year. Unless past changes differ, there
+    is nothing to fit and their common value is used.
     """
 
     def plausible(change: Column) -> Column:
@@ -112,7 +111,7 @@ def revenue_forecast(indicators: DataFrame, held_out_year: int) -> DataFrame:
     test = examples.where(F.col("year") == held_out_year)
 
     count, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
-    if count < _MIN_EXAMPLES or spread < 1e-6:
+    if count < 2 or spread < 1e-6:
         scored = test.withColumn("prediction", F.lit(mean or 0.0))
     else:
         scored = LinearRegression(regParam=1e-4, solver="normal").fit(training).transform(test)

@@ -2,9 +2,10 @@
 
 The correlation of two centred series is the cosine of their angle, so this is a nearest-neighbour
 search with an inverted file (Jégou et al., "Product Quantization for Nearest Neighbor Search",
-2011). K-means sorts each year's series into cells, large cells are split into blocks, and a ticker
+2011). K-means sorts a year's n series into √n cells, large cells are split into blocks, and a ticker
 is compared with the blocks nearest to it. How many blocks that takes is not guessed, but measured
-on a sample of tickers for which the search is exact.
+for each year on a sample of tickers for which the search is exact. Only the cells' centres are
+collected and broadcast: 3 MB for a year of a million tickers.
 """
 
 import math
@@ -28,9 +29,8 @@ TOLERANCE = 0.05
 GOOD_SHARE = 0.97
 _SAMPLE_TICKERS = 1000
 
-# The cap on cells bounds what is collected and broadcast, at 12 MB of centres per year.
-_MAX_CELLS = 4096
-_CELLS_PER_BLOCK = 8
+# A block's number is its cell's plus a multiple of this.
+_BLOCK_STEP = 1 << 32
 _K_MEANS_PASSES = 3
 _ROWS_PER_PRODUCT = 512
 
@@ -42,10 +42,7 @@ ByYear = dict[int, np.ndarray]
 
 
 def correlated_peers(returns: DataFrame, peers: int = 5, block_size: int = 4096) -> DataFrame:
-    """Each liquid ticker's ``peers`` best peers of each year, with their true correlations.
-
-    While every year's liquid tickers fit in one block of ``block_size``, the result is exact.
-    """
+    """Each liquid ticker's nearly best ``peers`` of each year, with their true correlations."""
     series = materialize(yearly_series(returns, year_calendars(returns)))
     return nearest_series(series, peers, block_size)
 
@@ -53,16 +50,18 @@ def correlated_peers(returns: DataFrame, peers: int = 5, block_size: int = 4096)
 def nearest_series(series: DataFrame, peers: int, block_size: int) -> DataFrame:
     """The search itself, on stored rows of ``year``, ``stock`` and centred ``series``."""
     tickers = dict(series.groupBy("year").count().collect())
-    if max(tickers.values(), default=0) <= block_size:
-        visitors = series.withColumn("probe", F.lit(0))
-        return _best_peers(_compare(visitors, series, ["year"], peers), peers)
-
     index = _Index(series, tickers, block_size)
-    one_in = math.ceil(sum(tickers.values()) / _SAMPLE_TICKERS)
+    one_in = _of_year({year: math.ceil(count / _SAMPLE_TICKERS) for year, count in tickers.items()})
     sample = series.where(F.pmod(F.xxhash64("year", "stock"), one_in) == 0)
-    needed = _probes_needed(materialize(index.search(sample, index.most_blocks, peers)), peers)
-    # Even the smallest blocks hold a ticker each, so this many always fill every place.
-    return _best_peers(index.search(series, max(needed, peers + 1), peers), peers)
+    needed = _probes_needed(materialize(index.search(sample, index.blocks, peers)), peers)
+    # Even the smallest blocks hold a ticker each, so one more than ``peers`` fills every place.
+    probes = {year: max(needed.get(year, 0), peers + 1) for year in tickers}
+    return _best_peers(index.search(series, probes, peers), peers)
+
+
+def _of_year(values: dict[int, int]) -> Column:
+    years, numbers = (F.lit(list(side)).cast("array<int>") for side in (values, values.values()))
+    return F.map_from_arrays(years, numbers)[F.col("year")]
 
 
 def _best_peers(candidates: DataFrame, peers: int) -> DataFrame:
@@ -72,8 +71,8 @@ def _best_peers(candidates: DataFrame, peers: int) -> DataFrame:
     return ranked.select(*_TICKER, "place", "peer", "correlation")
 
 
-def _probes_needed(exhaustive: DataFrame, peers: int) -> int:
-    """How many blocks to visit, judging by the candidates that a sample found in all of them.
+def _probes_needed(exhaustive: DataFrame, peers: int) -> dict[int, int]:
+    """How many blocks to visit in each year, judging by what a sample found in all of them.
 
     Place ``n`` is well filled as soon as the blocks visited hold ``n`` peers good enough for it.
     """
@@ -81,19 +80,15 @@ def _probes_needed(exhaustive: DataFrame, peers: int) -> int:
     good = exhaustive.join(best, _TICKER).where(F.col("correlation") >= F.col("best") - TOLERANCE)
     found = F.row_number().over(Window.partitionBy(*_TICKER, "place").orderBy("probe"))
     filled = good.withColumn("found", found).where(F.col("found") == F.col("place"))
-    (last_probe,) = filled.agg(F.percentile_approx("probe", GOOD_SHARE)).first()
-    return (last_probe or 0) + 1
+    return dict(filled.groupBy("year").agg(F.percentile_approx("probe", GOOD_SHARE) + 1).collect())
 
 
 class _Index:
-    """Every series filed under a block of its year. Block ``b`` is in cell ``b % _MAX_CELLS``."""
+    """Every series filed under a block of its year."""
 
     def __init__(self, series: DataFrame, tickers: dict[int, int], block_size: int):
         self._context, self._block_size = series.sparkSession.sparkContext, block_size
-        cells = {
-            year: min(_MAX_CELLS, math.ceil(_CELLS_PER_BLOCK * count / block_size))
-            for year, count in tickers.items()
-        }
+        cells = {year: math.ceil(math.sqrt(count)) for year, count in tickers.items()}
         self._centres = self._k_means(series, cells)
 
         filed = materialize(series.withColumn("cell", self._nearest_cell(self._centres)))
@@ -103,17 +98,17 @@ class _Index:
         self._splits = {year: np.zeros(count, int) for year, count in cells.items()}
         for year, cell, count in splits.collect():
             self._splits[year][cell] = count
-        self.most_blocks = max(int(counts.sum()) for counts in self._splits.values())
+        self.blocks = {year: int(counts.sum()) for year, counts in self._splits.items()}
 
-        block = F.col("cell") + _MAX_CELLS * F.pmod(F.xxhash64("stock"), F.col("splits"))
+        block = F.col("cell") + _BLOCK_STEP * F.pmod(F.xxhash64("stock"), F.col("splits"))
         self._members = filed.join(F.broadcast(splits), ["year", "cell"]).withColumn("block", block)
 
-    def search(self, queries: DataFrame, probes: int, peers: int) -> DataFrame:
-        """Each query's best candidates in each of its ``probes`` nearest blocks.
+    def search(self, queries: DataFrame, probes: dict[int, int], peers: int) -> DataFrame:
+        """Each query's best candidates in each of its nearest blocks, as many as its year ``probes``.
 
         A popular block is copied for every block's worth of visitors, so no task gets many more.
         """
-        blocks = {year: _blocks_of(splits, probes) for year, splits in self._splits.items()}
+        blocks = {year: _blocks_of(splits, probes[year]) for year, splits in self._splits.items()}
         routed = queries.withColumn("blocks", self._nearest_blocks(self._centres, blocks, probes))
         visits = materialize(routed).select("*", F.posexplode("blocks").alias("probe", "block"))
         wanted = F.ceil(F.count("*") / self._block_size).alias("copies")
@@ -126,10 +121,9 @@ class _Index:
 
     def _k_means(self, series: DataFrame, cells: dict[int, int]) -> ByYear:
         """Spherical k-means for all years in the same passes, from a split by hash."""
-        wanted = F.map_from_arrays(F.lit(list(cells)), F.lit(list(cells.values())))[F.col("year")]
         length = F.sqrt(F.aggregate("series", F.lit(0.0), lambda total, x: total + x * x))
         direction = Summarizer.sum(array_to_vector(F.col("series")), 1 / length)
-        cell = F.pmod(F.xxhash64("stock"), wanted)
+        cell = F.pmod(F.xxhash64("stock"), _of_year(cells))
         for _ in range(_K_MEANS_PASSES):
             grouped = series.withColumn("cell", cell).groupBy("year", "cell")
             sums = sorted(grouped.agg(direction).collect())
@@ -142,9 +136,9 @@ class _Index:
 
     def _nearest_cell(self, centres: ByYear) -> Column:
         cells = {year: np.arange(len(vectors)) for year, vectors in centres.items()}
-        return self._nearest_blocks(centres, cells, 1)[0]
+        return self._nearest_blocks(centres, cells, dict.fromkeys(cells, 1))[0]
 
-    def _nearest_blocks(self, centres: ByYear, blocks: ByYear, count: int) -> Column:
+    def _nearest_blocks(self, centres: ByYear, blocks: ByYear, counts: dict[int, int]) -> Column:
         shared = self._context.broadcast({year: (centres[year], blocks[year]) for year in centres})
 
         def nearest(years: pa.Array, series: pa.Array) -> pa.Array:
@@ -152,8 +146,8 @@ class _Index:
             for year in np.unique(years):
                 vectors, numbers = shared.value[year]
                 rows = np.flatnonzero(years == year)
-                block_centres = vectors[numbers % _MAX_CELLS]
-                best, _ = _best_products(as_matrix(series.take(rows)), block_centres, count)
+                block_centres = vectors[numbers % _BLOCK_STEP]
+                best, _ = _best_products(as_matrix(series.take(rows)), block_centres, counts[year])
                 chosen.update(zip(rows, numbers[best]))
             return pa.array([chosen[row] for row in range(len(years))], pa.list_(pa.int64()))
 
@@ -163,7 +157,7 @@ class _Index:
 def _blocks_of(splits: np.ndarray, probes: int) -> np.ndarray:
     """The blocks of all cells, leaving out those of one cell that ``probes`` could never reach."""
     return np.concatenate(
-        [cell + _MAX_CELLS * np.arange(min(count, probes)) for cell, count in enumerate(splits)]
+        [cell + _BLOCK_STEP * np.arange(min(count, probes)) for cell, count in enumerate(splits)]
     )
 
 

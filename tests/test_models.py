@@ -136,6 +136,15 @@ def test_forecasts_without_any_training_data(spark):
     assert_rows(forecasts.revenue_forecast(few, 2023), [("A", 2023, 1, 5.0, 5.0, 5.0)])
 
 
+def test_a_model_is_fitted_on_a_handful_of_examples(spark):
+    results = {"A": -1.0, "B": 1.0}
+    days = [date(2022, 6, 30), date(2022, 9, 30), Q1]
+    rows = [dict(cnpj=cnpj, dt_refer=day, lucro=net) for cnpj, net in results.items() for day in days]
+    predicted = forecasts.loss_prediction(frame(spark, INDICATORS, rows, receita=5.0), 2023)
+    losing, earning = predicted.orderBy("cnpj").collect()
+    assert losing.loss_probability > 0.5 > earning.loss_probability
+
+
 def squared_error(points, groups):
     return sum(points[groups == g].var(axis=0).sum() * (groups == g).sum() for g in set(groups))
 
@@ -176,14 +185,20 @@ def test_equal_profiles_share_a_group_and_no_group_is_empty(spark, distinct, exp
     assert {group for _, group in assigned} == set(range(1, expected + 1))
 
 
-def test_peers_are_exact_while_a_year_fits_in_one_block(spark, snapshot, yearly_returns):
-    expected = [
-        (stock, year, place, peer, correlation)
-        for year, table in yearly_returns.items()
-        for stock, others in table.corr().items()
-        for place, (peer, correlation) in enumerate(others.drop(stock).nlargest(5).items(), 1)
-    ]
-    assert_rows(models.correlated_peers(spark, snapshot), expected)
+def test_the_index_finds_nearly_the_best_peers_of_every_year(spark, snapshot, yearly_returns):
+    true = {year: table.corr() for year, table in yearly_returns.items()}
+    best = {
+        (stock, year, place): correlation
+        for year, table in true.items()
+        for stock, others in table.items()
+        for place, correlation in enumerate(others.drop(stock).nlargest(5), 1)
+    }
+    found = models.correlated_peers(spark, snapshot).collect()
+    assert_rows([row[:3] for row in found], best)
+    assert all(abs(row.correlation - true[row.year][row.stock][row.peer]) < 1e-9 for row in found)
+    for year in {row.year for row in found}:
+        good = [best[row[:3]] - row.correlation <= 0.05 for row in found if row.year == year]
+        assert statistics.fmean(good) >= 0.95
 
 
 def test_indexed_search_finds_good_peers_among_sectors_and_many_copies(spark):
@@ -247,6 +262,50 @@ def test_a_mistyped_amount_makes_its_filing_the_most_unusual(spark):
     assert (top.cnpj, top.dt_refer, top.cd_conta) == ("B", rows[32]["dt_refer"], "3.04")
     assert top.anomaly_score > 5 * second.anomaly_score
     assert len(rest) == 39 and (rest[-1].cnpj, rest[-1].accounts) == ("F", 0)
+    assert (rest[-1].scored, rest[-1].anomaly_score) == (False, None)
+
+
+@pytest.mark.parametrize("mistyped", ["1", "1.1.1.2", "1.1.1.1.1.2"])
+def test_a_mistyped_amount_is_found_at_any_depth(spark, mistyped):
+    chance, wrong_day = random.Random(9), date(2019, 3, 31)
+    amounts = {"1": 64.0} | {f"{'1.' * depth}{n}": 64 / 2**depth for depth in range(1, 6) for n in (1, 2)}
+    rows = [
+        dict(cnpj=cnpj, dt_refer=day, cd_conta=code, vl_conta=amount * chance.gauss(1, 0.03) * slip)
+        for cnpj in "AB"
+        for day in (date(year, 3, 31) for year in range(2015, 2023))
+        for code, amount in amounts.items()
+        for slip in [1000 if (cnpj, day, code) == ("B", wrong_day, mistyped) else 1]
+    ]
+    scores = filing_anomaly_scores(builders.accounts(spark, rows))
+    top, second = scores.orderBy(F.desc("anomaly_score")).take(2)
+    assert (top.cnpj, top.dt_refer, top.cd_conta) == ("B", wrong_day, mistyped)
+    assert top.anomaly_score > 10 * second.anomaly_score
+
+
+def test_only_a_companys_own_slips_are_corrected(spark):
+    # Made-up descriptions, some of them misspelt on purpose.
+    income, sales, slip = (f"Imposto sobre {word}" for word in ("Renda", "Venda", "Vedna"))
+    histories = {
+        **{f"sales {number}": [sales] * 3 for number in range(12)},
+        **{f"income {number}": [income] * 3 for number in range(2)},
+        "renamed": [sales, sales, income],
+        "slipped": [sales, sales, slip],
+        "unsupported": [slip],
+        **{f"abroad {number}": [f"{sales} (exterior)"] for number in range(6)},
+    }
+    rows = [
+        dict(cnpj_cia=cnpj, dt_refer=date(2020 + year, 3, 31), cd_conta=f"3.04.{code}", ds_conta=text)
+        for code, (cnpj, texts) in enumerate(histories.items())
+        for year, text in enumerate(texts)
+    ]
+    aligned = align_sub_accounts({"dre": builders.lines(spark, rows)}).collect()
+    assert {(row.ds_conta, row.topic) for row in aligned if row.cnpj != "unsupported"} == {
+        (income, "imposto sobre renda"),
+        (sales, "imposto sobre venda"),
+        (slip, "imposto sobre venda"),
+        (f"{sales} (exterior)", "imposto sobre venda exterior"),
+    }
+    assert [row.method for row in aligned if row.cnpj == "unsupported"] == ["own_topic"]
 
 
 def test_sub_accounts_align_across_codes_spellings_and_synonyms(spark):
@@ -256,7 +315,7 @@ def test_sub_accounts_align_across_codes_spellings_and_synonyms(spark):
         "Fretes de ExportaÃ§Ã£o",
         'Fretes da Exportação "Projeto Azul"',
         "Fretes de Exportação, líquido; ver nota 3",
-        "Fretes de Exprotação\n(reapresentado)",
+        "Fretes de Exportação\n(reapresentado)",
     ]
     selling = [("3.04.01", "Gastos Comerciais"), ("3.04.01 ", "Esforço de Vendas €")]
     filed = {
