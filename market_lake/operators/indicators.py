@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from market_lake.functions.text import normalized, resembles_any
 from market_lake.operators.accounts import trusted_accounts, union_statements
+from market_lake.operators.relational import rows_with_keys
 from market_lake.schemas import STATEMENTS
 
 MATCH_COLUMNS = ("cd_conta", "ds_conta")
 INDICATOR_KEY = ("dt_refer", "cnpj", "cd_cvm")
 
-# The most account codes that are worth pushing into a scan as a list.
-MAX_LISTED_CODES = 1000
-
 
 class Rule(NamedTuple):
     """Lines of ``report`` whose normalized ``column`` is one of ``values`` feed ``indicator``."""
@@ -148,40 +146,25 @@ def indicator_conflicts(classified: DataFrame) -> DataFrame:
 
 
 def indicator_accounts(
-    raw: Mapping[str, DataFrame],
-    rules: Sequence[Rule] = DEFAULT_RULES,
-    max_listed_codes: int = MAX_LISTED_CODES,
+    raw: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFAULT_RULES
 ) -> DataFrame:
     """Stacked trusted accounts of raw statements, without the codes that no rule can match.
 
-    A narrow first scan finds the codes that match a rule in any filing. Only their lines are then
-    sorted and shuffled, which is a small part of a statement. All versions of those codes stay in,
-    since a restatement can withdraw a match. If there are too many to list, nothing is left out.
+    Only the lines of codes that match a rule in some filing are ranked, which is a small part of a
+    statement. All versions of those codes stay in, since a restatement can withdraw a match.
     """
-    matching = union_statements(raw).where(_may_match(rules))
-    return _accounts_coded_like(raw, matching, max_listed_codes)
+    return _accounts_coded_like(raw, union_statements(raw).where(_may_match(rules)))
 
 
-def rule_table_accounts(
-    raw: Mapping[str, DataFrame], rule_table: DataFrame, max_listed_codes: int = MAX_LISTED_CODES
-) -> DataFrame:
+def rule_table_accounts(raw: Mapping[str, DataFrame], rule_table: DataFrame) -> DataFrame:
     """``indicator_accounts`` for a user's rule table. Each spelling is normalized only once."""
     spellings = union_statements(raw).select("report", *MATCH_COLUMNS).distinct()
-    return _accounts_coded_like(raw, _join_rule_table(spellings, rule_table), max_listed_codes)
-
-
-def _accounts_coded_like(
-    raw: Mapping[str, DataFrame], matching: DataFrame, max_listed_codes: int
-) -> DataFrame:
-    listed = matching.select("report", "cd_conta").distinct().take(max_listed_codes + 1)
+    return _accounts_coded_like(raw, _join_rule_table(spellings, rule_table))
 
-    def candidates(report: str) -> DataFrame:
-        if len(listed) > max_listed_codes:
-            return raw[report]
-        wanted = [code for found_in, code in listed if found_in == report and code is not None]
-        return raw[report].where(F.col("cd_conta").isin(wanted) | F.isnull("cd_conta"))
 
-    return trusted_accounts(union_statements({report: candidates(report) for report in raw}))
+def _accounts_coded_like(raw: Mapping[str, DataFrame], matching: DataFrame) -> DataFrame:
+    codes = matching.select("report", "cd_conta").distinct()
+    return trusted_accounts(rows_with_keys(union_statements(raw), codes))
 
 
 def invalid_rules(rule_table: DataFrame) -> DataFrame:

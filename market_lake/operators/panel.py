@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from market_lake.functions.dates import with_quarter
-from market_lake.operators.relational import backward_fill, forward_fill, join_summary
+from market_lake.operators.relational import fill_gaps, join_summary
 
 COMPANY = ("cnpj",)
 FILING_ORDER = ("dt_refer", "cd_cvm")
@@ -24,9 +24,7 @@ def fundamentals(indicators: DataFrame, shares: DataFrame) -> DataFrame:
     may borrow a later count. Each company's window holds one row per filing date and regulator
     code, however many lines its statements have.
     """
-    counted = join_share_counts(indicators, shares)
-    carried = forward_fill(counted, "total_stocks", COMPANY, FILING_ORDER)
-    return backward_fill(carried, "total_stocks", COMPANY, FILING_ORDER)
+    return fill_gaps(join_share_counts(indicators, shares), "total_stocks", COMPANY, FILING_ORDER)
 
 
 def join_fundamentals(active: DataFrame, company_figures: DataFrame) -> DataFrame:

@@ -103,6 +103,14 @@ def backward_fill(
     return df.withColumn(column, _last_known(column, keys, greatest_first(*order)))
 
 
+def fill_gaps(df: DataFrame, column: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``forward_fill`` and then ``backward_fill``, in one sort: leading gaps take the first value."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.first(column, ignorenulls=True).over(whole)
+    return df.withColumn(column, F.coalesce(_last_known(column, keys, order), first))
+
+
 def join_as_of(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_date: str, right_date: str
 ) -> DataFrame:

@@ -150,8 +150,7 @@ def test_own_rules_give_their_own_columns(spark):
         indicators.classify(filed, [Rule("X", "dfc", "cd_conta", ("6",))])
 
 
-@pytest.mark.parametrize("max_listed_codes", [0, 1000])
-def test_narrowing_to_matching_codes_keeps_withdrawals(spark, max_listed_codes):
+def test_narrowing_to_matching_codes_keeps_withdrawals(spark):
     rows = [
         dict(cd_conta="3.11", ds_conta=NET_INCOME, vl_conta=1.0),
         dict(cd_conta="3.11", ds_conta="Outra", versao=2),
@@ -159,12 +158,12 @@ def test_narrowing_to_matching_codes_keeps_withdrawals(spark, max_listed_codes):
         dict(cd_conta="3.02"),
     ]
     raw = {"dre": builders.lines(spark, rows)}
-    narrowed = indicators.indicator_accounts(raw, max_listed_codes=max_listed_codes)
+    narrowed = indicators.indicator_accounts(raw)
     assert_rows(indicators.consolidate_indicators(narrowed).select("lucro"), [(2.0,)])
 
     rule = dict(conta="X", report="dre", match_column="ds_conta", match_value=NET_INCOME.lower())
     table = frame(spark, INDICATOR_RULES, [rule])
-    narrowed = indicators.rule_table_accounts(raw, table, max_listed_codes)
+    narrowed = indicators.rule_table_accounts(raw, table)
     assert_rows(indicators.classify_by_rule_table(narrowed, table).select("vl_conta"), [(2.0,)])
 
 
