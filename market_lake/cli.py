@@ -76,6 +76,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         case "sql":
             lake.create_views()
             _deliver(spark.sql(options.statement), options)
+        case "compact":
+            for table in lake.stored_tables().values():
+                table.compact()
+                print(table.location())
         case "superseded":
             for table in lake.stored_tables().values():
                 for folder in table.superseded_folders():
@@ -146,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("name")
     sql = command("sql", "run Spark SQL on the stored tables", lake, output)
     sql.add_argument("statement", help="such as 'SHOW VIEWS' or 'FROM trusted_itr_dre'")
+    command("compact", "rewrite updated tables, and print every table's Parquet folder", lake)
     command("superseded", "list the data folders that no table uses any more", lake)
     query = command("query", "run a named query on a snapshot", snapshot, output)
     query.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -1,18 +1,12 @@
 """Reports that leave the lake as CSV files."""
 
-from collections.abc import Iterable, Iterator
-from itertools import count, islice
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from market_lake.audits.coverage import account_coverage
 from market_lake.execution import materialize
 from market_lake.operators.accounts import company_rows, trusted_accounts
-from market_lake.operators.relational import pivot_counts
-from market_lake.sources.csv_files import export_csv, read_csv_export
-
-# Spreadsheets end at 16,384 columns, and Spark plans slow down well before that.
-CODES_PER_SHEET = 2000
+from market_lake.sources.csv_files import csv_field, export_csv, export_lines, read_csv_export
 
 
 def export_company_statement(raw: DataFrame, cnpj: str, path: str) -> DataFrame:
@@ -22,38 +16,35 @@ def export_company_statement(raw: DataFrame, cnpj: str, path: str) -> DataFrame:
     return read_csv_export(raw.sparkSession, path, accounts.schema)
 
 
-def export_account_coverage(
-    raw: DataFrame, cnpj: str, path: str, codes_per_sheet: int = CODES_PER_SHEET
-) -> DataFrame:
+def export_account_coverage(raw: DataFrame, cnpj: str, path: str) -> DataFrame:
     """Export a company's line counts with a row per year and a column per account code.
 
-    The table goes to ``<path>/sheet-1``. Codes that don't fit continue on further sheets, so
-    neither a header nor a row grows without bound. Returns the counts in long form.
+    The table goes to ``<path>/account_coverage.csv``. Its lines are put together as text, since a
+    frame with a column per code would be slow to plan. Returns the counts in long form.
     """
     counts = materialize(account_coverage(raw, cnpj))
-    codes = (code for (code,) in counts.select("cd_conta").distinct().toLocalIterator())
-    for number, sheet in enumerate(_sheets(codes, codes_per_sheet), start=1):
-        wide = pivot_counts(counts, "year", "cd_conta", sheet, weight="line_count")
-        by_year = wide.toDF(*_headings(sheet)).coalesce(1).sortWithinPartitions("year")
-        export_csv(by_year, f"{path}/sheet-{number}")
+    by_code = Window.orderBy(F.asc_nulls_last("cd_conta"))
+    place, own_year = F.col("place"), Window.partitionBy("year").orderBy("place")
+    cells = counts.withColumn("place", F.dense_rank().over(by_code)).withColumns(
+        {
+            "width": F.max(place).over(Window.partitionBy()),
+            "commas": _commas(place - F.lag(place, default=0).over(own_year)),
+        }
+    )
+    heading = F.concat(F.lit(","), csv_field(F.coalesce("cd_conta", F.lit("(no code)"))))
+    header = cells.agg(F.concat(F.lit("year"), _in_place(heading)).alias("line"))
+    filled = _in_place(F.concat("commas", "line_count"))
+    years = cells.groupBy("year", "width").agg(
+        F.concat_ws("", "year", filled, _commas(F.col("width") - F.max(place))).alias("line")
+    )
+    lines = header.unionByName(years, allowMissingColumns=True)
+    export_lines(lines, ["width", "year"], path, "account_coverage.csv")
     return counts
 
 
-def _sheets(codes: Iterator[str | None], size: int) -> Iterator[list[str | None]]:
-    """Sorted lists of at most ``size`` codes; one empty list if there are no codes."""
-    for number in count():
-        sheet = sorted(islice(codes, size), key=lambda code: (code is None, code))
-        if number and not sheet:
-            return
-        yield sheet
-
-
-def _headings(codes: Iterable[str | None]) -> list[str]:
-    """A sheet's column names. Spark refuses names that differ only in case, so those are marked."""
-    headings = {"year": "year"}
-    for code in codes:
-        heading = "(no code)" if code is None else code
-        while heading.lower() in headings:
-            heading += "'"
-        headings[heading.lower()] = heading
-    return list(headings.values())
+def _commas(count: Column) -> Column:
+    return F.repeat(F.lit(","), count)
+
+
+def _in_place(text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_set(F.struct("place", text.alias("text")))).text, "")

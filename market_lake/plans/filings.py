@@ -144,7 +144,7 @@ def merge_source(
         trusted = _FORM_RULES[source](raw.lookup(filers))
         lake.trusted_form(source).replace_keys(filers.toDF("cnpj"), trusted)
     else:
-        raw.merge(delivered, lambda rows: rows.distinct())
+        raw.add_new(delivered)
     return delivered
 
 

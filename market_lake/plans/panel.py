@@ -16,6 +16,7 @@ from market_lake.operators.indicators import (
     invalid_rules,
     pivot_indicators,
 )
+from market_lake.operators.listings import keep_active
 from market_lake.operators.panel import fundamentals, market_panel
 from market_lake.operators.prices import quarterly_prices, requested_tickers
 from market_lake.plans.statements import stored_accounts
@@ -57,9 +58,10 @@ def panel_of(lake: Lake, companies: DataFrame | None = None) -> DataFrame:
         prices = lake.prices.read()
     else:
         active = lake.active_companies.lookup(companies)
-        shares = lake.share_capital.read_around(companies)
+        shares = lake.share_capital.lookup(companies)
         prices = lake.prices.lookup(requested_tickers(active))
-    figures = fundamentals(consolidate_indicators(stored_accounts(lake, keys=companies)), shares)
+    accounts = keep_active(stored_accounts(lake), active)
+    figures = fundamentals(consolidate_indicators(accounts), shares)
     return market_panel(active, figures, quarterly_prices(prices))
 
 

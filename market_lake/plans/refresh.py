@@ -84,7 +84,7 @@ def filers_of(delivered: Iterable[DataFrame]) -> DataFrame:
 
 def update_active_companies(lake: Lake, companies: DataFrame) -> None:
     """Insert, update and delete the active-company rows of the given tax ids."""
-    assets = lake.trusted_statement(ASSETS_SOURCE).read_around(companies)
+    assets = lake.trusted_statement(ASSETS_SOURCE).lookup(companies)
     lake.active_companies.replace_keys(
         companies, active_companies(assets, lake.tickers.lookup(companies))
     )
@@ -95,7 +95,7 @@ def update_refined_statements(lake: Lake, companies: DataFrame) -> None:
     active = lake.active_companies.lookup(companies)
 
     def update(source: Source) -> None:
-        accounts = keep_active(lake.trusted_statement(source).read_around(companies), active)
+        accounts = keep_active(lake.trusted_statement(source).read(), active)
         lake.refined_statement(source).replace_keys(companies, accounts)
 
     run_together(lake.spark, *[partial(update, source) for source in QUARTERLY_SOURCES])

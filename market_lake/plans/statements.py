@@ -37,23 +37,19 @@ def store_statement(lake: Lake, source: Source, raw: DataFrame) -> None:
 def merge_statement(lake: Lake, source: Source, delivered: DataFrame) -> None:
     """Upsert raw lines, to the same effect as a rebuild from all lines that were ever delivered.
 
-    Only the filings that the delivery mentions are ranked again.
+    Only the filings that the delivery mentions are ranked and written again.
     """
     lake.trusted_statement(source).merge(
         _as_stored(delivered),
         lambda rivals: _as_stored(winning_lines(_as_filed(rivals))),
-        near=["cnpj", "dt_refer"],
+        key=["cnpj", "dt_refer"],
     )
 
 
-def stored_accounts(lake: Lake, doc_type: str = "itr", keys: DataFrame | None = None) -> DataFrame:
-    """The three trusted statements stacked; with ``keys``, only the rows with those values."""
-    tables = {source.report: lake.trusted_statement(source) for source in sources_of(doc_type)}
+def stored_accounts(lake: Lake, doc_type: str = "itr") -> DataFrame:
+    """The three trusted statements, stacked."""
     return union_statements(
-        {
-            report: table.read() if keys is None else table.lookup(keys)
-            for report, table in tables.items()
-        }
+        {source.report: lake.trusted_statement(source).read() for source in sources_of(doc_type)}
     )
 
 

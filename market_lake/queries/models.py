@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_lake.analytics.returns import counted_returns
-from market_lake.execution import run_together, scratch_folder
+from market_lake.execution import run_together
 from market_lake.models import anomalies, forecasts, peer_search
 from market_lake.models.account_labels import predict_labels, train_label_model
 from market_lake.models.chart_alignment import align_sub_accounts
 from market_lake.models.peer_groups import company_profiles, peer_groups
 from market_lake.models.risk_factors import risk_factors
-from market_lake.queries.views import Views, scratch_lake
+from market_lake.queries.views import Views, scratch_output
 
 
-def account_label_model(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Train on hand labels, and predict the unlabelled lines and one held-out line in ``folds``."""
+def account_label_model(
+    spark: SparkSession, data_dir: str, folds: int = 5, output: str | None = None
+) -> DataFrame:
+    """Train on hand labels into ``output``; predict unlabelled lines and one in ``folds``."""
     labels = Views(spark, data_dir).account_labels()
     is_training = F.isnotnull("conta") & (F.col("label_id") % folds != 0)
-    path = f"{scratch_folder(spark, 'model')}/account_labels"
+    path = output or scratch_output(spark)
     if train_label_model(labels.where(is_training), path):
         predicted = predict_labels(labels.where(~is_training), path)
     else:
@@ -50,14 +52,14 @@ def correlated_peers(spark: SparkSession, data_dir: str, peers: int = 5) -> Data
     return peer_search.correlated_peers(counted_returns(Views(spark, data_dir).bars()), peers)
 
 
-def return_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's three main return factors. Loadings and factor values go to the refined zone."""
-    lake = scratch_lake(spark)
+def return_risk_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each year's three main return factors. Their ``loadings`` and ``values`` go to ``output``."""
+    output = output or scratch_output(spark)
     factors = risk_factors(counted_returns(Views(spark, data_dir).bars()))
     run_together(
         spark,
-        partial(lake.table("refined", "risk_factors/loadings").write, factors.loadings),
-        partial(lake.table("refined", "risk_factors/values").write, factors.values),
+        partial(factors.loadings.write.parquet, f"{output}/loadings"),
+        partial(factors.values.write.parquet, f"{output}/values"),
     )
     return factors.summary
 

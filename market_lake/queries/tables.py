@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.execution import run_together, scratch_folder
+from market_lake.execution import run_together
 from market_lake.operators import listings, prices
 from market_lake.operators.accounts import union_statements
 from market_lake.operators.indicators import rule_table_accounts
@@ -17,7 +17,7 @@ from market_lake.plans.filings import (
 from market_lake.plans.panel import apply_rule_table, panel_of, store_indicators
 from market_lake.plans.prices import store_trusted_prices
 from market_lake.plans.statements import stored_accounts
-from market_lake.queries.views import Views, scratch_lake
+from market_lake.queries.views import Views, scratch_lake, scratch_output
 from market_lake.sources.archives import ASSETS_SOURCE, QUARTERLY_SOURCES, SECURITIES_SOURCE
 
 
@@ -103,16 +103,16 @@ def quarterly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_statement_export(
-    spark: SparkSession, data_dir: str, cnpj: str = "99.000.001/0001-10"
+    spark: SparkSession, data_dir: str, cnpj: str = "99.000.001/0001-10", output: str | None = None
 ) -> DataFrame:
-    """Export one company's trusted income statements as CSV, and return what reads back."""
-    path = f"{scratch_folder(spark, 'export')}/income_statements"
-    return export_company_statement(Views(spark, data_dir).statement("dre"), cnpj, path)
+    """Export one company's trusted income statements as CSV, into the new folder ``output``."""
+    output = output or scratch_output(spark)
+    return export_company_statement(Views(spark, data_dir).statement("dre"), cnpj, output)
 
 
 def account_coverage_export(
-    spark: SparkSession, data_dir: str, cnpj: str = "99.000.002/0001-61"
+    spark: SparkSession, data_dir: str, cnpj: str = "99.000.002/0001-61", output: str | None = None
 ) -> DataFrame:
-    """Export one company's raw income-statement lines per year and account as a wide CSV."""
-    path = f"{scratch_folder(spark, 'export')}/account_coverage"
-    return export_account_coverage(Views(spark, data_dir).statement("dre"), cnpj, path)
+    """Export one company's raw lines per year and account as a wide CSV, into ``output``."""
+    output = output or scratch_output(spark)
+    return export_account_coverage(Views(spark, data_dir).statement("dre"), cnpj, output)

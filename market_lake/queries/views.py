@@ -29,6 +29,11 @@ def scratch_landing(spark: SparkSession) -> Landing:
     return Landing(spark, scratch_folder(spark, "landing"))
 
 
+def scratch_output(spark: SparkSession) -> str:
+    """Where a query writes if it is given no ``output``, for as long as the application lasts."""
+    return f"{scratch_folder(spark, 'output')}/result"
+
+
 class Views(Snapshot):
     """A snapshot, with the trusted and refined tables computed on demand instead of stored."""
 

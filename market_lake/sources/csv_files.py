@@ -1,10 +1,14 @@
 """Comma-separated exports that other tools can open and that read back without loss."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from market_lake.storage import Folder
+
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, trim values and rewrite the
 # line breaks inside them.
 _DIALECT = {
@@ -22,6 +26,20 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT).csv(path)
 
 
+def csv_field(text: Column) -> Column:
+    """A text as one field of a line, quoted if it must be."""
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'^[^",\r\n]+\z'), text).otherwise(in_quotes)
+
+
+def export_lines(lines: DataFrame, order: Sequence[str], path: str, name: str) -> None:
+    """Write the ``line`` of a few rows, sorted, as the one file of a new folder."""
+    lines.coalesce(1).sortWithinPartitions(*order).select("line").write.text(path)
+    folder = Folder(lines.sparkSession, path)
+    (written,) = (entry for entry in folder.names() if entry.startswith("part-"))
+    folder.rename(written, name)
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with declared types, so that account codes stay text."""
     # Spark can tell null from empty text only through a marker that no value equals.

@@ -9,73 +9,66 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.schemas import REPORTS, STATEMENTS
+from market_lake.schemas import STATEMENTS
+from market_lake.session import tune
 from market_lake.sources.archives import CAPITAL_SOURCE, SECURITIES_SOURCE, Source
-from market_lake.sources.tables import Layout, MissingTableError, Table, table_names
+from market_lake.sources.tables import MissingTableError, Partitioning, Table, table_names
 
 log = logging.getLogger(__name__)
 
 ZONES = ("raw", "trusted", "refined")
 
-# The raw prices are bucketed even when small, so that a ticker is never read or replaced with all.
-_MIN_TICKER_BUCKETS = 8
+_BY_YEAR = Partitioning("dt_refer", by_year=True)
+_BY_TICKER = Partitioning("stock")
 
 
 class Lake:
     """The tables under one root folder, on any file system that Spark can reach.
 
-    Tables that deliveries update are partitioned once they are large enough to gain from it.
-    ``min_buckets`` partitions them from the start.
+    Statement lines are partitioned by year, and raw prices by ticker.
     """
 
-    def __init__(self, spark: SparkSession, root: str, min_buckets: int = 0):
+    def __init__(self, spark: SparkSession, root: str):
+        tune(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._min_buckets = min_buckets
 
-        ticker_buckets = max(min_buckets, _MIN_TICKER_BUCKETS)
-        self.raw_prices = self.table("raw", "prices", Layout("stock", ticker_buckets))
-        by_company, by_filer = self._by("cnpj"), self._by("cnpj_companhia")
-        self.prices = self.table("trusted", "prices", self._by("stock"))
+        self.raw_prices = self.table("raw", "prices", _BY_TICKER)
+        self.prices = self.table("trusted", "prices")
         self.tickers = self.trusted_form(SECURITIES_SOURCE)
-        self.latest_equity_forms = self.table("trusted", "fca/latest_equity_forms", by_filer)
-        self.winning_lines = self.table("trusted", "itr/winning_lines", self._by_year("cnpj_cia"))
+        self.latest_equity_forms = self.table("trusted", "fca/latest_equity_forms")
+        self.winning_lines = self.table("trusted", "itr/winning_lines", _BY_YEAR)
         self.listing_history = self.table("trusted", "fca/listing_history")
         self.share_capital = self.trusted_form(CAPITAL_SOURCE)
-        self.active_companies = self.table("refined", "active_companies", by_company)
-        self.indicators = self.table("refined", "indicators", self._by_year("cnpj"))
-        self.panel = self.table("refined", "market_panel", by_company)
-        self.quarterly_prices = self.table(
-            "refined", "quarterly_prices", self._by_year("stock", "traded_from")
-        )
-
-    def table(self, zone: str, name: str, layout: Layout | None = None) -> Table:
+        self.active_companies = self.table("refined", "active_companies")
+        self.indicators = self.table("refined", "indicators")
+        self.panel = self.table("refined", "market_panel")
+        self.quarterly_prices = self.table("refined", "quarterly_prices")
+
+    def table(self, zone: str, name: str, partitioning: Partitioning | None = None) -> Table:
         """Any table by zone and name. Case doesn't matter, and names may hold ``/``."""
         zone, name = zone.lower(), name.lower()
         if zone not in ZONES:
             raise ValueError(f"unknown zone {zone!r}; use one of {', '.join(ZONES)}")
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} is not a valid table name")
-        return Table(self.spark, f"{self.root}/{zone}/{name}", layout)
+        return Table(self.spark, f"{self.root}/{zone}/{name}", partitioning)
 
     def raw_filings(self, source: Source) -> Table:
         """The distinct records of one report, from all of its archives."""
-        if source.report in STATEMENTS:
-            return self.table("raw", source.name, self._by_year("cnpj_cia"))
-        is_form = source.report in REPORTS
-        return self.table("raw", source.name, self._by("cnpj_companhia") if is_form else None)
+        return self.table("raw", source.name, _BY_YEAR if source.report in STATEMENTS else None)
 
     def trusted_form(self, source: Source) -> Table:
         """What holds per company, going by its securities forms or its capital forms."""
-        return self.table("trusted", source.name, self._by("cnpj"))
+        return self.table("trusted", source.name)
 
     def trusted_statement(self, source: Source) -> Table:
         """One amount per company, date and account of one statement."""
-        return self.table("trusted", source.name, self._by_year("cnpj"))
+        return self.table("trusted", source.name, _BY_YEAR)
 
     def refined_statement(self, source: Source) -> Table:
         """The part of a trusted statement that belongs to active companies."""
-        return self.table("refined", source.name, self._by_year("cnpj"))
+        return self.table("refined", source.name, _BY_YEAR)
 
     def rejects(self, name: str) -> Table:
         """A table of input that a job couldn't use."""
@@ -104,15 +97,12 @@ class Lake:
         }
 
     def create_views(self) -> None:
-        """Offer the tables as they are now to Spark SQL, as views such as ``trusted_itr_dre``."""
-        for name, table in self.stored_tables().items():
-            table.read().createOrReplaceTempView(re.sub(r"[^a-z0-9]", "_", name))
-
-    def _by(self, key: str) -> Layout:
-        return Layout(key, self._min_buckets)
+        """Offer the tables as they are now to Spark SQL, as views such as ``trusted_itr_dre``.
 
-    def _by_year(self, key: str, date: str = "dt_refer") -> Layout:
-        return Layout(key, self._min_buckets, date)
+        Statements show their partition column, ``year``.
+        """
+        for name, table in self.stored_tables().items():
+            table.read(with_year=True).createOrReplaceTempView(re.sub(r"[^a-z0-9]", "_", name))
 
 
 def require(stage: str, *tables: Table) -> None:

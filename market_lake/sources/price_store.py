@@ -1,14 +1,9 @@
-"""The raw price store, in which one ticker can be read or replaced on its own.
-
-Bars are hashed into a fixed number of partitions and sorted by ticker inside them. A folder per
-ticker would mean millions of tiny files at scale.
-"""
+"""The raw price store, partitioned by ticker so that one can be read or replaced on its own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from market_lake.operators.prices import tag_ticker
 from market_lake.schemas import PAYLOADS, PRICE_BARS
 from market_lake.sources.lake import Lake
 from market_lake.sources.payloads import FETCH_ORDER, payload_bars
@@ -41,6 +36,5 @@ def write_fetches(current: DataFrame, lake: Lake) -> None:
 
 def read_ticker_prices(lake: Lake, ticker: str) -> DataFrame:
     """One ticker's raw bars, read from the one partition that holds them. Case doesn't matter."""
-    key = tag_ticker(lake.spark.range(1, numPartitions=1), ticker)
-    bars = lake.raw_prices.read_around(key).where(F.col("stock") == F.upper(F.lit(ticker)))
+    bars = lake.raw_prices.read().where(F.col("stock") == F.upper(F.lit(ticker)))
     return bars.select(*PRICE_BARS.names)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from market_lake import schemas
+from market_lake.session import tune
 from market_lake.sources.archives import CAPITAL_SOURCE, SECURITIES_SOURCE, Source, sources_of
 
 
@@ -22,6 +23,9 @@ class Snapshot:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def statement(self, report: str) -> DataFrame:
         """The lines of one quarterly statement as filed, in all versions and periods."""
         return self._read(f"itr_{report}", schemas.STATEMENTS[report])

@@ -1,41 +1,37 @@
-"""Parquet tables that a stopped job can't leave half written.
+"""Partitioned Parquet tables that a stopped job can't leave half written.
 
 Spark's own overwrite deletes a table before the new one is complete, and can't read what it is
-replacing. Here every write goes to a new folder, and takes effect when a small JSON file naming the
-table's current folders appears under ``_versions``. Nothing is changed or deleted in place. A table
-takes one writer at a time.
+replacing. Here every write goes to a new folder, and takes effect when a small pointer file names
+it. Finding and pruning partitions is left to Spark.
+
+An update appends only its own rows and the keys that they replace, and on reading the newest write
+of a key wins. Nothing is changed or deleted in place. A table takes one writer at a time.
 """
 
 import json
-import math
-import uuid
-from collections import Counter
+import time
+from bisect import bisect
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from market_lake.operators.relational import rows_with_keys, rows_without_keys, union_all
-from market_lake.storage import Folder, input_bytes
+from market_lake.execution import materialize, run_together, scratch_scope
+from market_lake.operators.relational import quoted, rows_with_keys, union_all
+from market_lake.schemas import INTEGER, LONG
+from market_lake.storage import Folder
 
 # Optional columns that merges see and readers don't: what a row needs to compete with later ones,
 # and whether it is stored only for that purpose.
 MERGE_STATE = "_merge_state"
 WITHHELD = "_withheld"
 
-_PARTITION = "lake_partition"
-_WRITE_PREFIX = "data-"
-
-# After this many appends a partition is rewritten, so that small files don't pile up.
-_MAX_APPENDS = 16
-
-# What layouts are sized by. The cap on buckets bounds the list of a table's folders.
-_PARTITION_BYTES = 512 << 20
-_YEARS_OF_HISTORY = 16
-_MAX_BUCKETS = 4096
+_WRITE = "write_id"
+_DATA_PREFIX = "data-"
 
 
 class TableExistsError(FileExistsError):
@@ -46,232 +42,217 @@ class MissingTableError(FileNotFoundError):
     """A table is read before any job has written it."""
 
 
-class Layout(NamedTuple):
-    """Partitions by a hash of ``key`` and, if ``date`` is given, by that column's year.
+class Partitioning(NamedTuple):
+    """A folder for each value of a text column, or with ``by_year`` for each ``year`` of a date.
 
-    Lookups read, and updates rewrite, only the partitions that they touch. ``buckets`` is the least
-    number of hash buckets. At 0, a small table is kept whole rather than cut into tiny files.
+    Folder names can't tell a null text from an empty one, so both read back as empty.
     """
 
-    key: str
-    buckets: int = 0
-    date: str | None = None
-
-    def fitted_to(self, size: int) -> "Layout | None":
-        """This layout with enough buckets for about ``size`` bytes; None if that needs none."""
-        partitions = size // _PARTITION_BYTES
-        needed = math.ceil(partitions / _YEARS_OF_HISTORY) if self.date else partitions
-        buckets = max(self.buckets, min(needed, _MAX_BUCKETS))
-        return self._replace(buckets=buckets) if buckets else None
+    column: str
+    by_year: bool = False
 
-    def bucket(self) -> Column:
-        """The name of a row's hash bucket."""
-        return F.pmod(F.xxhash64(self.key), self.buckets).cast("string")
+    @property
+    def name(self) -> str:
+        """The partition column."""
+        return "year" if self.by_year else self.column
 
-    def partition(self) -> Column:
-        """The name of a row's partition, such as ``3`` or ``3_2019``."""
-        return F.concat_ws("_", self.bucket(), F.year(self.date)) if self.date else self.bucket()
+    def value(self) -> Column:
+        """A row's value of the partition column."""
+        return F.year(self.column) if self.by_year else F.col(self.column)
 
 
-class _Version(NamedTuple):
-    number: int
+class _Pointer(NamedTuple):
+    folder: str
     schema: StructType
-    layout: Layout | None
-    folders: list[str]
-
-    def folders_holding(self, keys: DataFrame) -> list[str]:
-        """The folders where rows with these keys can lie. The layout bounds what is collected."""
-        layout = self.layout
-        if not self.folders or layout is None or layout.key not in keys.columns:
-            return self.folders
-        if layout.date in keys.columns:
-            partitions = _distinct_values(keys, layout.partition())
-            return [folder for folder in self.folders if _partition_of(folder) in partitions]
-        buckets = _distinct_values(keys, layout.bucket())
-        return [folder for folder in self.folders if _partition_of(folder).split("_")[0] in buckets]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PARTITION}=")[2]
-
-
-def _distinct_values(df: DataFrame, column: Column) -> set[str]:
-    return {value for (value,) in df.select(column).distinct().collect()}
-
-
-def _visible(stored: DataFrame) -> DataFrame:
-    shown = stored.where(~F.col(WITHHELD)) if WITHHELD in stored.columns else stored
-    return shown.drop(MERGE_STATE, WITHHELD)
+    partitioning: Partitioning | None
+    writes: list[int]
+    key: list[str]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Whenever all of it is written, ``layout`` is fitted to its size."""
+    """A table at ``path``. Its ``partitioning`` applies whenever all of it is written."""
 
     spark: SparkSession
     path: str
-    layout: Layout | None = None
+    partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._latest_number() > 0
+        return self._has_pointer(1)
+
+    def read(self, with_year: bool = False) -> DataFrame:
+        """The table as it is now. Later writes don't affect the returned frame.
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the returned frame."""
-        version = self._current()
-        return _visible(self._scan(version, version.folders))
+        A table that is partitioned by year shows that column if asked ``with_year``.
+        """
+        return _visible(self._stored(with_year=with_year))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """All rows of the partitions in which ``keys`` can lie."""
-        version = self._current()
-        return _visible(self._scan(version, version.folders_holding(keys)))
+        return _visible(self._stored(keys))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in all of its columns, null being equal to null."""
         return rows_with_keys(self.read_around(keys), keys)
 
+    def location(self) -> str:
+        """The folder for any Parquet reader. Until ``compact``, it holds replaced rows too."""
+        return f"{self.path}/{self._current().folder}/rows"
+
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, so that readers find one before the first rows arrive."""
         if not self.exists():
-            self._add(_Version(1, schema, None, []))
+            pointer = self._new_pointer(schema)
+            Folder(self.spark, f"{self.path}/{pointer.folder}/rows").create()
+            self._point(self._latest_number() + 1, pointer)
 
     def write(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Store ``rows`` as the whole table."""
-        latest = self._latest_number()
-        if latest and not overwrite:
+        if not overwrite and self.exists():
             raise TableExistsError(f"{self.path} already holds a table")
-        self._commit(rows, latest + 1, self._layout_for(rows), kept=[])
+        self._commit(self._new_pointer(rows.schema), rows)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with ``rows`` and return it as stored."""
         self.write(rows, overwrite=True)
         return self.read()
 
-    def add_new(self, rows: DataFrame, near: Sequence[str]) -> None:
-        """Append the distinct rows that aren't stored yet, without rewriting those that are.
+    def compact(self) -> None:
+        """Write an updated table anew, in fewer files and without the rows that were replaced."""
+        pointer = self._current()
+        if len(pointer.writes) > 1:
+            Table(self.spark, self.path, pointer.partitioning).publish(self._stored())
 
-        Only stored rows that share their ``near`` columns with a new one are shuffled to compare.
+    @scratch_scope()
+    def add_new(self, rows: DataFrame, near: Sequence[str] = ()) -> None:
+        """Append the distinct rows that aren't stored yet. They may bring new columns.
+
+        With ``near``, only stored rows that share these columns with a new one are compared.
         """
         if not self.exists():
             self.write(rows.distinct())
             return
-        version, keys = self._current(), rows.select(*near).distinct()
-        folders = version.folders_holding(keys)
-        if max(Counter(map(_partition_of, folders)).values(), default=0) > _MAX_APPENDS:
-            self.merge(rows, lambda rivals: rivals.distinct())
-            return
-        stored = rows_with_keys(self._scan(version, folders), keys)
+        stored = self.lookup(materialize(rows.select(*near).distinct())) if near else self.read()
         widened = union_all([stored.limit(0), rows])
-        new = widened.subtract(union_all([widened.limit(0), stored]))
-        self._commit(new, version.number + 1, version.layout, version.folders)
+        self._commit(self._current(), widened.subtract(union_all([widened.limit(0), stored])))
 
+    @scratch_scope()
     def merge(
-        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], near: Sequence[str] = ()
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], key: Sequence[str]
     ) -> None:
-        """Add ``rows``, and let ``resolve`` choose among them and the stored rows they may rival.
+        """Let ``resolve`` choose among ``rows`` and the stored rows that share a ``key`` with them.
 
-        With ``near``, those are only the rows that share these columns with a new one, and the rest
-        are carried over. Applying the same rows twice is harmless if ``resolve`` drops repeats.
+        Applying the same rows twice is harmless if ``resolve`` drops repeats.
         """
-
-        def merged(stored: DataFrame) -> DataFrame:
-            if not near:
-                return resolve(union_all([stored, rows]))
-            keys = rows.select(*near).distinct()
-            resolved = resolve(union_all([rows_with_keys(stored, keys), rows]))
-            return union_all([rows_without_keys(stored, keys), resolved])
-
-        if self.exists():
-            self._rewrite(rows, merged)
-        else:
+        if not self.exists():
             self.write(resolve(rows))
+            return
+        keys = materialize(rows.select(*key).distinct())
+        rivals = rows_with_keys(self._stored(keys), keys)
+        self.replace_keys(keys, resolve(union_all([rivals, rows])))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of what ``lookup(keys)`` finds: insert, update and delete at once.
 
         Every row must belong to one of the keys. A key without rows is deleted.
         """
-        if self.exists():
-            self._rewrite(keys, lambda stored: union_all([rows_without_keys(stored, keys), rows]))
-        else:
+        if not self.exists():
             self.write(rows)
+            return
+        pointer = self._current()
+        if pointer.key not in ([], keys.columns):
+            raise ValueError(f"{self.path} is updated by {pointer.key}, not by {keys.columns}")
+        self._commit(pointer._replace(key=keys.columns), rows, keys)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version doesn't use, for a retention policy to remove.
+        """The folders of earlier whole writes, for a retention policy to remove.
 
         Ask while no job is writing the table, as an unfinished write looks like an abandoned one.
         """
-        used = set(self._current().folders)
-        partly_used = {folder.split("/")[0] for folder in used}
-        unused = []
-        for write in set(Folder(self.spark, self.path).names()) - used:
-            if write in partly_used:
-                unused += set(self._partition_folders(write)) - used
-            elif write.startswith(_WRITE_PREFIX):
-                unused.append(write)
-        return sorted(f"{self.path}/{folder}" for folder in unused)
-
-    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        version = self._current()
-        touched = version.folders_holding(keys)
-        kept = sorted(set(version.folders) - set(touched))
-        rows = change(self._scan(version, touched))
-        layout = version.layout if kept else self._layout_for(rows)
-        self._commit(rows, version.number + 1, layout, kept)
-
-    def _layout_for(self, rows: DataFrame) -> Layout | None:
-        return self.layout and self.layout.fitted_to(input_bytes(rows))
-
-    def _commit(self, rows: DataFrame, number: int, layout: Layout | None, kept: list[str]) -> None:
-        write = f"{_WRITE_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
-        if layout is None:
-            rows.write.parquet(f"{self.path}/{write}")
-            written = [write]
-        else:
+        names = set(Folder(self.spark, self.path).names()) - {self._current().folder}
+        return sorted(f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX))
+
+    def _commit(self, pointer: _Pointer, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        number = self._latest_number() + 1
+        write = max([time.time_ns(), *pointer.writes]) + 1
+        folder, by = f"{self.path}/{pointer.folder}", pointer.partitioning
+        writers = {"rows": rows.write} | ({} if keys is None else {"keys": keys.write})
+        if by:
             # Rebalancing gives a small partition one file and splits a hot one among many tasks.
-            arranged = (
-                rows.withColumn(_PARTITION, layout.partition())
-                .hint("rebalance", _PARTITION)
-                .sortWithinPartitions(_PARTITION, layout.key)
-            )
-            arranged.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
-            written = self._partition_folders(write)
-        self._add(_Version(number, rows.schema, layout, kept + written))
-
-    def _add(self, version: _Version) -> None:
-        content = json.dumps(version._asdict(), default=StructType.jsonValue)
-        self._versions().write_text(f"{version.number:06d}.json", content)
-
-    def _partition_folders(self, write: str) -> list[str]:
-        folders = (f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names())
-        return sorted(filter(_partition_of, folders))
-
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], version.schema).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(version.schema).parquet(*paths)
-
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_versions")
+            arranged = rows.withColumn(by.name, by.value()).hint("rebalance", by.name)
+            writers["rows"] = arranged.write.partitionBy(by.name)
+        steps = [
+            partial(writer.parquet, f"{folder}/{part}/{_WRITE}={write}")
+            for part, writer in writers.items()
+        ]
+        run_together(self.spark, *steps)
+
+        added = [field for field in rows.schema if field.name not in pointer.schema.names]
+        schema = StructType([*pointer.schema, *added])
+        self._point(number, pointer._replace(schema=schema, writes=[*pointer.writes, write]))
+
+    def _new_pointer(self, schema: StructType) -> _Pointer:
+        return _Pointer(f"{_DATA_PREFIX}{time.time_ns()}", schema, self.partitioning, [], [])
+
+    def _point(self, number: int, pointer: _Pointer) -> None:
+        content = json.dumps(pointer._asdict(), default=StructType.jsonValue)
+        self._pointers().write_text(f"{number:06d}.json", content)
+
+    def _stored(self, around: DataFrame | None = None, with_year: bool = False) -> DataFrame:
+        pointer = self._current()
+        by, columns = pointer.partitioning, pointer.schema.names
+        schema = StructType(list(pointer.schema))
+        if by and by.name not in columns:
+            schema.add(by.name, INTEGER)
+        rows = self._scan(pointer, "rows", schema)
+        if by and around is not None and by.column in around.columns:
+            wanted = around.agg(F.collect_set(by.value())).scalar()
+            rows = rows.where(F.array_contains(wanted, F.col(by.name)) | F.isnull(by.name))
+        if by and not by.by_year:
+            rows = rows.withColumn(by.name, F.coalesce(by.name, F.lit("")))
+        if pointer.key:
+            keys = self._scan(pointer, "keys", StructType([schema[name] for name in pointer.key]))
+            same_key = [rows[name].eqNullSafe(keys[name]) for name in pointer.key]
+            rows = rows.join(keys, [*same_key, rows[_WRITE] < keys[_WRITE]], "left_anti")
+        return rows.select(*map(quoted, schema.names if with_year else columns))
+
+    def _scan(self, pointer: _Pointer, part: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE, LONG))
+        written = reader.parquet(f"{self.path}/{pointer.folder}/{part}")
+        return written.where(F.col(_WRITE).isin(pointer.writes))
+
+    def _pointers(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_pointers")
+
+    def _has_pointer(self, number: int) -> bool:
+        return self._pointers().holds(f"{number:06d}.json")
 
     def _latest_number(self) -> int:
-        stems = (name.removesuffix(".json") for name in self._versions().names())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        """Pointers are numbered without gaps, so the last is found without listing them."""
+        beyond = 1
+        while self._has_pointer(beyond):
+            beyond *= 2
+        return bisect(range(1, beyond), False, beyond // 2, key=lambda n: not self._has_pointer(n))
 
-    def _current(self) -> _Version:
+    def _current(self) -> _Pointer:
         number = self._latest_number()
         if not number:
             raise MissingTableError(f"no table has been written at {self.path}")
-        stored = json.loads(self._versions().read_text(f"{number:06d}.json"))
-        layout = Layout(*stored["layout"]) if stored["layout"] else None
-        return _Version(number, StructType.fromJson(stored["schema"]), layout, stored["folders"])
+        stored = _Pointer(**json.loads(self._pointers().read_text(f"{number:06d}.json")))
+        by = stored.partitioning and Partitioning(*stored.partitioning)
+        return stored._replace(schema=StructType.fromJson(stored.schema), partitioning=by)
+
+
+def _visible(stored: DataFrame) -> DataFrame:
+    shown = stored.where(~F.col(WITHHELD)) if WITHHELD in stored.columns else stored
+    return shown.drop(MERGE_STATE, WITHHELD)
 
 
 def table_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The relative paths of all written tables below a folder, in alphabetical order."""
     for name in sorted(Folder(spark, folder).names()):
-        if name.startswith((".", "_", _WRITE_PREFIX)):
+        if name.startswith((".", "_", _DATA_PREFIX)):
             continue
         if Table(spark, f"{folder}/{name}").exists():
             yield name

@@ -42,6 +42,16 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder doesn't exist."""
         if not self.exists():
@@ -74,14 +84,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all. An existing file is an error."""
-        draft, target = self._child(f".{name}.{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+        self.rename(draft, name)
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from market_lake.queries.definitions import sql_definition
@@ -15,6 +16,8 @@ _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
 def data_dir(scale: str) -> str:
     """The snapshot of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -24,8 +24,7 @@ def spark():
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    """Partitioned however small, so that updates take the same path as on a large lake."""
-    return Lake(spark, tmp_path / "lake", min_buckets=2)
+    return Lake(spark, tmp_path / "lake")
 
 
 @pytest.fixture

@@ -31,6 +31,9 @@ def test_stored_tables_answer_sql_and_name_their_superseded_folders(spark, lake,
     write_table(spark.range(1), lake, "refined", "other")
     assert list(lake.stored_tables()) == ["raw/made-up/numbers", "refined/other"]
 
+    main(["compact", "--lake", lake.root])
+    folders = capsys.readouterr().out.split()
+    assert [spark.read.parquet(folder).count() for folder in folders] == [100, 1]
     main(["superseded", "--lake", lake.root])
     assert capsys.readouterr().out == f"{first_write}\n"
     main(["sql", "SELECT sum(id) FROM raw_made_up_numbers", "--lake", lake.root])
@@ -39,6 +42,19 @@ def test_stored_tables_answer_sql_and_name_their_superseded_folders(spark, lake,
         main(["sql", "FROM raw_absent", "--lake", lake.root])
 
 
+def test_queries_leave_what_they_write_where_the_user_asks(tmp_path):
+    written = {
+        "account_coverage_export": "account_coverage.csv",
+        "company_statement_export": "*.csv",
+        "return_risk_factors": "loadings/*.parquet",
+    }
+    for name, files in written.items():
+        main(["query", name, "--snapshot", data_dir("sf0.001"), "--set", f"output={tmp_path / name}"])
+        assert list((tmp_path / name).glob(files))
+    (wide,) = tmp_path.glob("*/account_coverage.csv")
+    assert wide.read_text().startswith("year,") and ",3.01," in wide.read_text()
+
+
 def test_a_missing_input_table_ends_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="error: the panel stage needs"):
         main(["panel", "--lake", str(tmp_path)])

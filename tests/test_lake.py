@@ -1,6 +1,7 @@
 """Lake tables, scratch space and CSV exports."""
 
 import csv
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 
 from market_lake.execution import materialize, run_together, scratch_folder, scratch_scope
 from market_lake.plans.exports import export_account_coverage, export_company_statement
-from market_lake.sources import tables
 from market_lake.sources.lake import read_table, write_table
-from market_lake.sources.tables import Layout, MissingTableError, TableExistsError
+from market_lake.sources.tables import MissingTableError, Partitioning, TableExistsError
 from market_lake.storage import Folder, input_bytes
 from tests import builders
 from tests.builders import Q1, frame
 from tests.compare import assert_rows
 
 OLD = date(2020, 1, 1)
+BY_KEY, BY_YEAR = Partitioning("key"), Partitioning("day", by_year=True)
 
 
 def facts(spark, *rows):
@@ -69,9 +70,9 @@ def test_two_writers_cannot_both_add_the_same_version(spark, tmp_path):
     assert (tmp_path / "000001.json").read_text() == "first"
 
 
-@pytest.mark.parametrize("layout", [None, Layout("key", 4), Layout("key", 4, "day")])
-def test_replacing_keys_inserts_updates_and_deletes(spark, lake, layout):
-    table = lake.table("trusted", "facts", layout)
+@pytest.mark.parametrize("partitioning", [None, BY_YEAR])
+def test_replacing_keys_inserts_updates_and_deletes(spark, lake, partitioning):
+    table = lake.table("trusted", "facts", partitioning)
     table.write(
         facts(spark, ("a", Q1, 1), ("a", OLD, 2), ("b", Q1, 3), (None, None, 4), ("c", Q1, 5))
     )
@@ -83,37 +84,63 @@ def test_replacing_keys_inserts_updates_and_deletes(spark, lake, layout):
     assert table.read().columns == ["key", "day", "value"] and table.read().isEmpty()
 
 
-def test_a_merge_rewrites_only_its_partitions_and_may_add_columns(spark, lake):
-    table = lake.table("raw", "facts", Layout("key", 1, "day"))
-    table.write(facts(spark, ("a", OLD, 1), ("a", Q1, 2)))
+def test_an_update_writes_only_its_keys_and_may_add_columns(spark, lake):
+    table = lake.table("raw", "facts", BY_YEAR)
+    table.write(facts(spark, ("a", OLD, 1), ("b", Q1, 2), ("c", Q1, 3)))
     before = table.read()
-    table.merge(facts(spark, ("b", Q1, 3)).withColumn("note", F.lit("new")), lambda rows: rows)
-
-    (untouched,) = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert "2020" in Path(untouched).parent.name
-    assert_rows(table.read(), [("a", OLD, 1, None), ("a", Q1, 2, None), ("b", Q1, 3, "new")])
-    assert_rows(before, [("a", OLD, 1), ("a", Q1, 2)])
-    (superseded,) = table.superseded_folders()
-    assert_rows(spark.read.parquet(superseded), [("a", Q1, 2)])
-
-
-@pytest.mark.parametrize("layout", [None, Layout("key", 1)])
-def test_a_merge_resolves_only_the_rows_near_the_new_ones(spark, lake, layout):
+    delivered = facts(spark, ("b", Q1, 4)).withColumn("note", F.lit("new"))
+    table.replace_keys(delivered.select("key"), delivered)
+
+    on_disk = spark.read.parquet(table.location())
+    assert set(before.inputFiles()) < set(on_disk.inputFiles()) and on_disk.count() == 4
+    current = [("a", OLD, 1, None), ("b", Q1, 4, "new"), ("c", Q1, 3, None)]
+    assert_rows(table.read(), current)
+    assert_rows(before, [("a", OLD, 1), ("b", Q1, 2), ("c", Q1, 3)])
+    with pytest.raises(ValueError, match="is updated by"):
+        table.replace_keys(delivered.select("day"), delivered)
+
+    lake.table("raw", "facts").compact()
+    assert_rows(spark.read.parquet(table.location()).select(*delivered.columns), current)
+    assert len(table.superseded_folders()) == 1
+
+
+@pytest.mark.parametrize("by, condition", [(BY_KEY, "key = '007'"), (BY_YEAR, "year = 2020")])
+def test_spark_prunes_the_partitions_of_an_updated_table(spark, lake, capsys, by, condition):
+    table = lake.table("raw", "facts", by)
+    table.write(facts(spark, ("007", OLD, 1), ("", Q1, 2), ("a/b=ç", None, 3)))
+    table.replace_keys(facts(spark, ("007",)).select("key"), facts(spark, ("007", OLD, 4)))
+    assert_rows(table.read(), [("007", OLD, 4), ("", Q1, 2), ("a/b=ç", None, 3)])
+    assert_rows(table.read_around(facts(spark, ("007", OLD))).where("value > 3"), [("007", OLD, 4)])
+    lake.create_views()
+    chosen = spark.sql(f"SELECT value FROM raw_facts WHERE {condition}")
+    chosen.explain("formatted")
+    assert re.search(rf"PartitionFilters: .*{by.name}#", capsys.readouterr().out)
+    assert_rows(chosen, [(4,)])
+
+
+def test_an_update_that_stops_before_its_pointer_changes_nothing(spark, lake, monkeypatch):
+    table = lake.table("raw", "facts", BY_KEY)
+    table.write(facts(spark, ("a", Q1, 1), ("b", Q1, 2)))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Folder, "write_text")
+        table.replace_keys(facts(spark, ("a",)).select("key"), facts(spark, ("a", Q1, 3)))
+    table.replace_keys(facts(spark, ("b",)).select("key"), facts(spark))
+    assert_rows(table.read(), [("a", Q1, 1)])
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_YEAR])
+def test_a_merge_resolves_only_the_rows_of_the_delivered_keys(spark, lake, partitioning):
     def totals(rivals):
         return rivals.groupBy("key", "day").agg(F.sum("value").alias("value"))
 
-    table = lake.table("raw", "facts", layout)
+    table = lake.table("raw", "facts", partitioning)
     table.write(facts(spark, ("a", Q1, 1), (None, Q1, 2), ("b", Q1, 3), ("b", Q1, 4)))
-    table.merge(facts(spark, ("a", Q1, 10), (None, Q1, 20), ("c", Q1, 30)), totals, near=["key"])
+    table.merge(facts(spark, ("a", Q1, 10), (None, Q1, 20), ("c", Q1, 30)), totals, key=["key"])
     merged = [("a", Q1, 11), (None, Q1, 22), ("c", Q1, 30)]
     assert_rows(table.read(), [*merged, ("b", Q1, 3), ("b", Q1, 4)])
 
 
-def test_layouts_grow_with_the_table(spark):
-    assert Layout("key").fitted_to(10**6) is None
-    assert Layout("key", 8).fitted_to(10**6).buckets == 8
-    assert Layout("key").fitted_to(2**40).buckets == 2048
-    assert Layout("key", date="day").fitted_to(2**40).buckets == 128
+def test_the_input_size_is_that_of_the_files(spark):
     stored = materialize(spark.range(100, numPartitions=1))
     (file,) = stored.inputFiles()
     assert input_bytes(stored) == Path(file.removeprefix("file://")).stat().st_size
@@ -144,10 +171,10 @@ def test_exported_text_reads_back_unchanged(spark, tmp_path):
     assert set(exported.select("cd_conta", "ds_conta", "vl_conta").collect()) == set(expected)
 
 
-def read_sheets(folder):
-    return [
-        list(csv.reader(file.read_text().splitlines())) for file in sorted(folder.glob("*/*.csv"))
-    ]
+def exported_coverage(spark, rows, folder):
+    export_account_coverage(builders.lines(spark, rows), "A", str(folder / "export"))
+    with (folder / "export" / "account_coverage.csv").open(newline="") as file:
+        return list(csv.reader(file))
 
 
 def test_coverage_is_exported_wide_and_sorted(spark, tmp_path):
@@ -159,32 +186,24 @@ def test_coverage_is_exported_wide_and_sorted(spark, tmp_path):
         dict(cd_conta="YEAR", dt_refer=OLD),
         dict(cd_conta=None, dt_refer=None),
     ]
-    export_account_coverage(builders.lines(spark, rows), "A", str(tmp_path))
-    assert read_sheets(tmp_path) == [
-        [
-            ["year", "3.1", "3.10", "YEAR'", "(no code)"],
-            ["", "", "", "", "1"],
-            ["2020", "1", "", "1", ""],
-            ["2023", "", "2", "", ""],
-        ]
+    assert exported_coverage(spark, rows, tmp_path) == [
+        ["year", "3.1", "3.10", "YEAR", "(no code)"],
+        ["", "", "", "", "1"],
+        ["2020", "1", "", "1", ""],
+        ["2023", "", "2", "", ""],
     ]
+    assert exported_coverage(spark, [], tmp_path / "none") == [["year"]]
 
 
-def test_codes_that_do_not_fit_continue_on_further_sheets(spark, tmp_path):
-    codes = [f"3.{number}" for number in range(5)]
-    raw = builders.lines(spark, [dict(cd_conta=code) for code in codes])
-    export_account_coverage(raw, "A", str(tmp_path), codes_per_sheet=2)
-    sheets = read_sheets(tmp_path)
-    assert sorted(code for header, _ in sheets for code in header[1:]) == codes
-    assert [counts for _, counts in sheets] == [
-        ["2023", "1", "1"], ["2023", "1", "1"], ["2023", "1"]
-    ]
+def test_thousands_of_codes_and_awkward_ones_are_one_table(spark, tmp_path):
+    codes = sorted([*(f"3.{number}" for number in range(2500)), "", 'a,"b"', "c\nd"])
+    table = exported_coverage(spark, [dict(cd_conta=code) for code in codes], tmp_path)
+    assert table == [["year", *codes], ["2023", *["1"] * len(codes)]]
 
 
-@pytest.mark.parametrize("layout", [None, Layout("key", 2, "day")])
-def test_adding_rows_skips_stored_ones_and_compacts_in_time(spark, lake, layout, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_APPENDS", 1)
-    table = lake.table("raw", "facts", layout)
+@pytest.mark.parametrize("partitioning", [None, BY_YEAR])
+def test_adding_rows_skips_stored_ones(spark, lake, partitioning):
+    table = lake.table("raw", "facts", partitioning)
     table.add_new(facts(spark, ("a", Q1, 1), (None, None, None)), near=["key"])
     first_files = set(table.read().inputFiles())
 
@@ -196,7 +215,6 @@ def test_adding_rows_skips_stored_ones_and_compacts_in_time(spark, lake, layout,
 
     table.add_new(facts(spark, ("a", Q1, 1), ("a", Q1, 3)), near=["key"])
     assert_rows(table.read(), [*stored, ("a", Q1, 3, None)])
-    assert table.superseded_folders()
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):

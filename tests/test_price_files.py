@@ -1,8 +1,11 @@
 """Price payloads and the raw price store. All broken JSON here is made up."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from market_lake.audits.landed_files import audit_payloads, price_fetch_plan
@@ -34,13 +37,18 @@ def with_second_entry(entry, day="2023-01-03"):
 def test_statuses(spark):
     without_volume = {key: value for key, value in vendor_bar().items() if key != "6. volume"}
     bad_volumes = [vendor_bar() | {"6. volume": volume} for volume in ("1.5", "9" * 19, None)]
-    bad_prices = map(vendor_bar, ("R$ 3", "NaN", "1d", "", " 1", "1 2", True, [1]))
+    bad_prices = map(vendor_bar, ("R$ 3", "NaN", "1d", "", " 1", "1 2", "1e999", True, [1]))
     bad_entries = [without_volume, *bad_volumes, *bad_prices, None, 3, "{}", [vendor_bar()]]
     cases = {
-        ("ok", 1, 0): [GOOD, f"\n {GOOD}\n", payload_text({"2023-01-02": vendor_bar(1.5e-7)})],
+        ("ok", 1, 0): [
+            *(GOOD, f"\n {GOOD}\n"),
+            *(payload_text({"2023-01-02": vendor_bar(close)}) for close in (1.5e-7, "1e100")),
+        ],
         ("corrupt", 0, 0): [
             *(GOOD[:-1], GOOD[:80], f"{GOOD} x", f"{GOOD}}}", GOOD + GOOD, f"[{GOOD}]"),
             *("", "null", "3", '"text"', "{'a': 1}", '{"a": NaN}', "<html>"),
+            *(f'{GOOD},"x":1', f"{GOOD},{GOOD}", f'{{}}],"parts":[{{}},{GOOD}', f"{GOOD},{{}}]}}"),
+            '{"About":{}},"Time Series (Daily)":{}',
         ],
         ("no_series", 0, 0): [
             '{"message": "limit"}', "{}", *map(payload_text, ({}, [], 5, None, "x"))
@@ -56,6 +64,24 @@ def test_statuses(spark):
     assert [(text, found[number]) for number, (text, _) in enumerate(texts)] == texts
 
 
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(chance=st.randoms(use_true_random=True))
+def test_cut_and_spliced_texts_are_corrupt_unless_python_reads_one_object(spark, chance):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    joints = ["", " ", "}", "]", "]}", ",", ',"x":1', '},{"seal":""', '],"parts":[{},']
+    cuts = [chance.randint(0, len(GOOD) + 40) for _ in range(300)]
+    texts = [GOOD[:at] + chance.choice(joints) + GOOD[chance.choice([at, *cuts[:2]]) :] for at in cuts]
+    audit = audit_payloads(payloads(spark, [dict(json_text=text) for text in texts])).collect()
+    assert {texts[row.payload_id] for row in audit if row.status != "corrupt"} == set(
+        filter(is_object, texts)
+    )
+
+
 def test_numbers_may_be_unquoted_and_volumes_large(spark):
     text = payload_text({"2023-01-02": vendor_bar(12345678.5) | {"6. volume": 3_000_000_000}})
     parsed = parse_prices(payloads(spark, [dict(json_text=text)]))
@@ -111,7 +137,7 @@ def test_landed_payloads_keep_their_fetch(spark, landing):
 
 
 def test_damaged_payloads_are_quarantined_or_refused(landing, landing_dir, lake):
-    files = {"aaaa3": GOOD, "bbbb3": GOOD[:40], "cccc3": '{"message": "limit"}'}
+    files = {"aaaa3": GOOD, "bbbb3": f'{GOOD},"x":1', "cccc3": '{"message": "limit"}'}
     for ticker, text in files.items():
         (landing_dir / "prices" / f"stock_price_{ticker}.json").write_text(text)
     with pytest.raises(RejectedInputError, match=r"stock_price_bbbb3.json \(corrupt\)$"):
@@ -133,8 +159,9 @@ def test_one_ticker_is_read_and_replaced_alone(spark, lake):
 
     write_ticker_prices(bars(spark, [bar(Q2, 5)]), lake)
 
-    assert len(files_before - set(lake.raw_prices.read().inputFiles())) == 1 < len(files_before)
-    assert len(read_ticker_prices(lake, "aaaa3").inputFiles()) == 1
+    files_after = set(spark.read.parquet(lake.raw_prices.location()).inputFiles())
+    (written,) = files_after ^ files_before
+    assert "/stock=AAAA3/" in written
     assert_rows(read_ticker_prices(lake, "aaaa3"), bars(spark, [bar(Q2, 5)]))
     assert_rows(read_ticker_prices(lake, "00003"), bars(spark, [others[3]] * 2))
     assert_rows(read_ticker_prices(lake, "zzzz3"), [])
