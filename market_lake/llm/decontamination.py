@@ -13,15 +13,13 @@ item, shingle by shingle. The index is broadcast, and only candidates are shuffl
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
-from operator import add
+from itertools import combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.execution import materialize
-from market_lake.llm.columns import let, readable, stretch
+from market_lake.llm.columns import readable, stretch
 from market_lake.llm.links import broadcast_if_few
 from market_lake.operators.relational import first_per_key, join_summary, union_all
 from market_lake.session import tune
@@ -29,10 +27,10 @@ from market_lake.session import tune
 _WORD = r"[\p{L}\p{N}]+"
 _BLOCKS, _BLOCK_BITS = 4, 16
 
-# The 64 bit counts of a SimHash are kept as bytes in eight longs, so that one addition serves eight.
-# That limits a window to 127 words; longer items are searched with windows of 96, at all offsets.
-_LANES = [f"lane{shift}" for shift in range(8)]
-_LOW_BITS = 0x0101010101010101
+# The 64 bit counts of a SimHash are bit-sliced: plane k holds bit k of every count, so that a few
+# logical operations add them all. Seven planes limit a window to 127 words; longer items are
+# searched with windows of 96, at all offsets.
+_PLANES = [f"plane{bit}" for bit in range(7)]
 _STRIDES, _MOST_STRIDES = (1, 2, 4, 8, 16), 6
 
 
@@ -99,31 +97,34 @@ def word_hashes(text: Column | str) -> Column:
 
 def simhash(hashes: Column) -> Column:
     """The bits that are set in more than half of up to 127 hashes."""
-    return let(_bit_counts(hashes), lambda counts: _majority([counts], F.size(hashes)))
 
+    def count(counts: Column, bits: Column) -> Column:
+        return _packed(_added([counts[name] for name in _PLANES], [bits]), len(_PLANES))
 
-def _counts_of(lanes: Sequence[Column]) -> Column:
-    return F.struct(*[lane.alias(name) for lane, name in zip(lanes, _LANES)])
-
+    return F.aggregate(hashes, _packed(_head_start(F.size(hashes)), len(_PLANES)), count)[_PLANES[-1]]
 
-def _no_counts() -> Column:
-    return _counts_of([F.lit(0).cast("long")] * len(_LANES))
 
+def _head_start(words: Column) -> list[Column]:
+    """Counts of 63 less half the words, which reach the last plane if over half are added."""
+    start = (63 - F.shiftright(words, 1)).cast("long")
+    return [F.shiftright(F.shiftleft(start, 63 - bit), 63) for bit in range(len(_PLANES))]
 
-def _bit_counts(hashes: Column) -> Column:
-    def count(counts: Column, bits: Column) -> Column:
-        spread = (F.shiftright(bits, shift).bitwiseAND(_LOW_BITS) for shift in range(len(_LANES)))
-        return _counts_of([counts[name] + ones for name, ones in zip(_LANES, spread)])
 
-    return F.aggregate(hashes, _no_counts(), count)
+def _added(longer: Sequence[Column], shorter: Sequence[Column]) -> list[Column]:
+    """The planes of the sums of two sets of counts, by a ripple-carry adder."""
+    planes, carry = [longer[0].bitwiseXOR(shorter[0])], longer[0].bitwiseAND(shorter[0])
+    for left, right in zip_longest(longer[1:], shorter[1:]):
+        one_of = left if right is None else left.bitwiseXOR(right)
+        planes.append(one_of.bitwiseXOR(carry))
+        carry = one_of.bitwiseAND(carry)
+        if right is not None:
+            carry = carry.bitwiseOR(left.bitwiseAND(right))
+    return [*planes, carry]
 
 
-def _majority(counts: Sequence[Column], words: Column) -> Column:
-    """A count is over half of the words if adding 63 less that half carries it into bit 6."""
-    bias = (63 - F.shiftright(words, 1)) * _LOW_BITS
-    sums = (reduce(add, [part[name] for part in counts], bias) for name in _LANES)
-    bits = (F.shiftright(total, 6).bitwiseAND(_LOW_BITS) for total in sums)
-    return reduce(Column.bitwiseOR, (F.shiftleft(bit, shift) for shift, bit in enumerate(bits)))
+def _packed(planes: Sequence[Column], count: int) -> Column:
+    padded = [*planes, *[F.lit(0).cast("long")] * count]
+    return F.struct(*[plane.alias(name) for plane, name in zip(padded, _PLANES[:count])])
 
 
 def _indices(count: Column) -> Column:
@@ -134,9 +135,10 @@ def _item_fingerprints(items: DataFrame) -> DataFrame:
     length = F.size("words")
     stride = F.greatest(F.lit(1), *[F.when(length + 1 >= 4 * step, step) for step in _STRIDES])
     strides = F.least(((length + 1) / stride).cast("int") - 1, F.lit(_MOST_STRIDES))
-    width = F.col("stride") * F.col("strides")
+    width = F.col("width")
     return (
         items.withColumns({"length": length, "stride": stride, "strides": strides})
+        .withColumn("width", F.col("stride") * F.col("strides"))
         .withColumn("offset", F.explode(_indices(length - width + 1)))
         .withColumn("fingerprint", simhash(F.slice("words", F.col("offset") + 1, width)))
         .drop("words")
@@ -144,48 +146,52 @@ def _item_fingerprints(items: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
-    """The fingerprint of every window. Bits are counted once, for the shortest stride's tiles."""
-    steps = [step for step in _STRIDES if shapes[0][0] <= step <= shapes[-1][0]]
+    """The fingerprint of every window, from the counts of *tiles* that are one stride long."""
+    used = sorted({stride for stride, _ in shapes})
+    tile_planes = _PLANES[: used[-1].bit_length()]
 
-    def tile(step: int, number: Column) -> Column:
-        if step == steps[0]:
-            return _bit_counts(F.slice("words", number * step + 1, step))
-        left, right = (F.col(f"tiles{step // 2}")[2 * number + half] for half in (0, 1))
-        return _counts_of([left[name] + right[name] for name in _LANES])
+    def tile(step: int, number: Column) -> list[Column]:
+        if step == 1:
+            return [F.get("words", number)]
+        return [F.get(f"tiles{step}", number)[name] for name in _PLANES[: step.bit_length()]]
 
     def tiles(step: int) -> Column:
-        numbers = _indices((F.size("words") / step).cast("int"))
-        return F.transform(numbers, lambda number: tile(step, number))
+        def from_halves(number: Column) -> Column:
+            left = F.shiftleft(number, 1)
+            halves = tile(step // 2, left), tile(step // 2, left.bitwiseOR(1))
+            return _packed(_added(*halves), len(tile_planes))
 
-    for step in steps:
+        if step == 1:
+            return F.transform("words", lambda bits: _packed([bits], len(tile_planes)))
+        return F.transform(_indices((F.size("words") / step).cast("int")), from_halves)
+
+    for step in _STRIDES[: len(tile_planes)]:
         texts = texts.withColumn(f"tiles{step}", tiles(step))
     listed = [F.struct(F.lit(s).alias("stride"), F.lit(n).alias("strides")) for s, n in shapes]
-    own_tiles = F.coalesce(*[F.when(F.col("stride") == s, F.col(f"tiles{s}")) for s in steps])
-    parts = {
-        f"part{n}": F.when(F.col("strides") > n, F.get("tiles", F.col("tile") + n)).otherwise(
-            _no_counts()
-        )
-        for n in range(max(strides for _, strides in shapes))
-    }
-    fingerprint = _majority([F.col(name) for name in parts], F.col("stride") * F.col("strides"))
-    return (
+    own_tiles = F.coalesce(*[F.when(F.col("stride") == s, F.col(f"tiles{s}")) for s in used])
+    windows = (
         texts.select("*", F.inline(F.array(*listed)))
         .select("key", "words", "stride", "strides", own_tiles.alias("tiles"))
+        .withColumn("width", F.col("stride") * F.col("strides"))
+        .withColumns(dict(zip(_PLANES, _head_start(F.col("width")))))
         .withColumn("tile", F.explode(_indices(F.size("tiles") - F.col("strides") + 1)))
-        .withColumns(parts)
-        # If it could be null, the join would compute it a second time just to test that.
-        .withColumn("fingerprint", F.coalesce(fingerprint, F.lit(0)))
     )
+    part = [F.coalesce(F.col("part")[name], F.lit(0)) for name in tile_planes]
+    sums = dict(zip(_PLANES, _added(list(map(F.col, _PLANES)), part)))
+    for number in range(max(strides for _, strides in shapes)):
+        following = F.when(F.col("strides") > number, F.get("tiles", F.col("tile") + number))
+        windows = windows.withColumn("part", following).withColumns(sums)
+    return windows.withColumnRenamed(_PLANES[-1], "fingerprint")
 
 
 def _block_keys() -> Column:
     """Each block of the fingerprint, marked with its place and the window's width."""
-    width = (F.col("stride") * F.col("strides")).cast("long")
+    width = F.shiftleft(F.col("width").cast("long"), _BLOCK_BITS + 2)
     return F.array(
         *[
-            F.shiftleft(width * _BLOCKS + block, _BLOCK_BITS).bitwiseOR(
-                F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-            )
+            F.shiftright("fingerprint", block * _BLOCK_BITS)
+            .bitwiseAND(2**_BLOCK_BITS - 1)
+            .bitwiseOR(width.bitwiseOR(block << _BLOCK_BITS))
             for block in range(_BLOCKS)
         ]
     )
