@@ -25,8 +25,13 @@ from market_lake.sources.landing import Landing
 from market_lake.sources.snapshot import Snapshot
 from market_lake.sources.tables import MissingTableError
 from market_lake.streaming.jobs import stream_archive_accounts, stream_price_payloads
+from market_lake.streaming.price_versions import stream_price_versions
 
-_STREAMS = {"archives": stream_archive_accounts, "payloads": stream_price_payloads}
+_STREAMS = {
+    "archives": stream_archive_accounts,
+    "payloads": stream_price_payloads,
+    "price-versions": stream_price_versions,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,5 +1,7 @@
 """Learning which indicator a statement line is, to catch wordings that the exact rules miss."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from market_lake.execution import materialize
 from market_lake.functions.account_codes import code_depth
 from market_lake.functions.text import normalized, plain_words
+from market_lake.operators.accounts import ACCOUNT_KEY
+from market_lake.operators.indicators import DEFAULT_RULES, Rule, classify
+from market_lake.operators.relational import first_per_key, join_null_safe
 
 _HASHED_FEATURES = 1 << 13
 
@@ -57,8 +62,33 @@ def train_label_model(labelled: DataFrame, path: str) -> bool:
     return True
 
 
-def predict_labels(lines: DataFrame, path: str) -> DataFrame:
-    """Add the saved model's ``predicted`` label and its ``confidence`` to statement lines."""
+def predict_labels(lines: DataFrame, path: str | None) -> DataFrame:
+    """Add the saved model's ``predicted`` label and its ``confidence``; nulls without a model."""
+    if path is None:
+        kinds = {"predicted": "string", "confidence": "double"}
+        return lines.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
     scored = PipelineModel.load(path).transform(with_tokens(lines))
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select(*lines.columns, "predicted", confidence.alias("confidence"))
+
+
+def recover_indicators(
+    accounts: DataFrame, path: str | None, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
+    """For each filing in which a description rule matches no line, the model's best line for it.
+
+    That is the one predicted as the indicator (``conta``) with the highest ``confidence``, then the
+    smallest code; without any, the line's columns are null. Each wording is scored only once.
+    """
+    worded = [rule for rule in rules if rule.column == "ds_conta"]
+    gap, wording = ["cnpj", "dt_refer", "conta"], ["report", "cd_conta", "ds_conta"]
+    lines = materialize(accounts.dropna(subset=ACCOUNT_KEY))
+    sought = F.array(*[F.when(F.col("report") == rule.report, rule.indicator) for rule in worded])
+    offered = lines.withColumn("conta", F.explode(F.array_distinct(F.array_compact(sought))))
+    unmatched = materialize(offered.join(classify(lines, worded).select(*gap), gap, "left_anti"))
+
+    predicted = materialize(predict_labels(unmatched.select(*wording).distinct(), path))
+    agreeing = join_null_safe(unmatched, predicted, wording, "inner").where("predicted = conta")
+    best = first_per_key(agreeing, gap, [F.desc("confidence"), F.asc("cd_conta")])
+    found = best.select(*gap, "cd_conta", "ds_conta", "vl_conta", "confidence")
+    return unmatched.select(*gap).distinct().join(found, gap, "left")

@@ -27,7 +27,7 @@ ACCOUNT_COLUMNS = {
     "vl_conta": "vl_conta",
 }
 
-_LAST_TIES = ("cd_cvm", "ds_conta", "escala_moeda", "vl_conta")
+LAST_TIES = ("cd_cvm", "ds_conta", "escala_moeda", "vl_conta")
 
 
 def scale_currency(raw: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def winning_lines(raw: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame
 
 
 def _best_lines(raw: DataFrame, ranks: Sequence[str], tie_break: Sequence[Column]) -> DataFrame:
-    last_ties = smallest_first(*(name for name in _LAST_TIES if name in raw.columns))
+    last_ties = smallest_first(*(name for name in LAST_TIES if name in raw.columns))
     order = [*greatest_first(*ranks), *tie_break, *last_ties]
     return first_per_key(raw, [*FILED_KEY, *_report_column(raw)], order)
 

@@ -10,11 +10,14 @@ from market_lake.operators.accounts import trusted_accounts, trusted_filers, uni
 from market_lake.operators.listings import active_companies
 from market_lake.operators.panel import market_panel
 from market_lake.operators.prices import listed_quarterly_prices
+from market_lake.plans.filings import store_active_companies, store_refined_statements
+from market_lake.plans.reconciliation import reconcile_statements
 from market_lake.plans.screening import screen_payloads
-from market_lake.queries.views import Views
+from market_lake.queries.views import Views, scratch_lake, scratch_output
 from market_lake.sources.archives import (
     FILING_SOURCES,
     QUARTERLY_SOURCES,
+    SECURITIES_SOURCE,
     archive_members,
     sources_of,
 )
@@ -146,3 +149,14 @@ def share_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each change in a company's share count is explained by its tickers' splits."""
     data = Views(spark, data_dir)
     return listings.share_split_check(data.shares(), data.tickers(), data.bars())
+
+
+def statement_reconciliation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What became of each filing's raw lines. The dropped ones go to ``output``, with reasons."""
+    data, lake = Views(spark, data_dir), scratch_lake(spark)
+    data.store_trusted(lake, [*QUARTERLY_SOURCES, SECURITIES_SOURCE])
+    store_active_companies(lake)
+    store_refined_statements(lake)
+    return reconcile_statements(lake, data.statements(), output or scratch_output(spark))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.analytics import corporate_actions, price_history, returns
+from market_lake.analytics import corporate_actions, events, price_history, returns
+from market_lake.operators.listings import trusted_tickers
 from market_lake.sources.snapshot import Snapshot
 
 
@@ -59,3 +60,10 @@ def ticker_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted daily volatility, and each day's move measured against it."""
     return returns.smoothed_volatility(returns.counted_returns(Snapshot(spark, data_dir).bars()))
+
+
+def filing_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each ticker moved against the market when a filing came out, and for sixty days after."""
+    data = Snapshot(spark, data_dir)
+    tickers, counted = trusted_tickers(data.securities()), returns.counted_returns(data.bars())
+    return events.filing_event_returns(data.statement("dre"), tickers, counted)

@@ -2,16 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_lake.analytics.returns import counted_returns
 from market_lake.execution import run_together
 from market_lake.models import anomalies, forecasts, peer_search
-from market_lake.models.account_labels import predict_labels, train_label_model
+from market_lake.models.account_labels import predict_labels, recover_indicators, train_label_model
 from market_lake.models.chart_alignment import align_sub_accounts
 from market_lake.models.peer_groups import company_profiles, peer_groups
 from market_lake.models.risk_factors import risk_factors
+from market_lake.operators.accounts import trusted_accounts, union_statements
 from market_lake.queries.views import Views, scratch_output
 
 
@@ -20,18 +21,29 @@ def account_label_model(
 ) -> DataFrame:
     """Train on hand labels into ``output``; predict unlabelled lines and one in ``folds``."""
     labels = Views(spark, data_dir).account_labels()
-    is_training = F.isnotnull("conta") & (F.col("label_id") % folds != 0)
     path = output or scratch_output(spark)
-    if train_label_model(labels.where(is_training), path):
-        predicted = predict_labels(labels.where(~is_training), path)
-    else:
-        nothing = F.lit(None)
-        predicted = labels.withColumns(
-            {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
+    is_trained = train_label_model(labels.where(_is_training(folds)), path)
+    predicted = predict_labels(labels.where(~_is_training(folds)), path if is_trained else None)
     return predicted.select("label_id", "conta", "predicted", "confidence")
 
 
+def recovered_indicators(
+    spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Net income and equity that the rules miss, into ``output``, by a model kept at ``model``."""
+    data = Views(spark, data_dir)
+    model, output = model or scratch_output(spark), output or scratch_output(spark)
+    is_trained = train_label_model(data.account_labels().where(_is_training(5)), model)
+    raw = union_statements({report: data.statement(report) for report in ("bpp", "dre")})
+    recovered = recover_indicators(trusted_accounts(raw), model if is_trained else None)
+    recovered.write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def _is_training(folds: int) -> Column:
+    return F.isnotnull("conta") & (F.col("label_id") % folds != 0)
+
+
 def loss_prediction(spark: SparkSession, data_dir: str, first_test_year: int = 2022) -> DataFrame:
     """The probability that each company's next quarterly filing shows a loss."""
     return forecasts.loss_prediction(Views(spark, data_dir).indicators(), first_test_year)

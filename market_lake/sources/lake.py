@@ -35,6 +35,7 @@ class Lake:
 
         self.raw_prices = self.table("raw", "prices", _BY_TICKER)
         self.prices = self.table("trusted", "prices")
+        self.price_versions = self.table("trusted", "price_versions", _BY_TICKER)
         self.tickers = self.trusted_form(SECURITIES_SOURCE)
         self.latest_equity_forms = self.table("trusted", "fca/latest_equity_forms")
         self.winning_lines = self.table("trusted", "itr/winning_lines", _BY_YEAR)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from market_lake.audits import reconciliation
 from market_lake.audits.listings import share_split_check, ticker_audit
 from market_lake.audits.prices import price_revisions
 from market_lake.audits.statements import restated_figures, rival_amounts
@@ -44,6 +45,23 @@ def test_a_restatement_is_compared_with_the_nearest_version_that_has_an_amount(s
     assert_rows(changes, [("dre", "A", Q2, "3.01", APRIL, 4, 1, 1.0, 4.0)])
 
 
+def test_every_raw_line_has_one_outcome_and_stored_counts_are_checked(spark):
+    winner = dict(versao=2, dt_receb=Q3)
+    losers = [winner | dict(dt_receb=Q4), {}, {}, dict(dt_ini_exerc=JANUARY)]
+    rows = [*[winner] * 3, *losers, dict(cd_conta="3.02", versao=None)]
+    outcomes = reconciliation.line_outcomes({"dre": builders.lines(spark, rows)})
+    counts = reconciliation.reconcile(outcomes, listed(spark, ("A", "AAAA3"), ("A", "AAAA4")))
+    assert_rows(counts, [("dre", "A", Q2, 8, 3, 1, 1, 1, 1, 1, 1)])
+    reasons = [(reason, 1) for reason in (*reconciliation.OUTCOMES[:-1], "repeated")]
+    dropped = reconciliation.dropped_lines(outcomes).select("reason", "copies")
+    assert_rows(dropped, [*reasons, ("repeated", 2)])
+    stored = builders.accounts(spark, [{}]), builders.accounts(spark, [dict(cnpj="B")])
+    assert_rows(
+        reconciliation.count_differences(counts, *stored),
+        [("refined", "dre", "A", Q2, 1, 0), ("refined", "dre", "B", Q2, 0, 1)],
+    )
+
+
 def test_every_ticker_gets_the_first_status_that_applies(spark):
     expected = [
         ("A", "AAAA3", "ok"),

@@ -17,6 +17,7 @@ from market_lake.models.account_labels import predict_labels, train_label_model
 from market_lake.models.anomalies import filing_anomaly_scores
 from market_lake.models.chart_alignment import align_sub_accounts
 from market_lake.models.risk_factors import risk_factors
+from market_lake.operators.indicators import DEFAULT_RULES
 from market_lake.queries import models
 from market_lake.queries.definitions import sql_definition
 from market_lake.queries.views import Views
@@ -83,6 +84,38 @@ def test_predictions_ignore_case_padding_and_the_stored_label(spark, tmp_path, l
     assert plain == padded and missing == empty and plain[0] == "RECEITA"
 
 
+def test_gaps_are_filled_with_the_lines_that_hand_labels_confirm(spark, snapshot, tmp_path):
+    model, output = str(tmp_path / "model"), str(tmp_path / "recovered")
+    models.recovered_indicators(spark, snapshot, model, output)
+    found = {row[:3]: row.cd_conta for row in spark.read.parquet(output).collect()}
+    assert (tmp_path / "model" / "stages").is_dir()
+
+    def wording(report, code, text):
+        return report, (code or "").strip().lower(), (text or "").strip().lower()
+
+    database, votes, filings = connect(snapshot), defaultdict(list), defaultdict(dict)
+    labels = "SELECT conta, report, cd_conta, ds_conta FROM account_labels WHERE conta IS NOT NULL"
+    for label, *line in database.sql(labels).fetchall():
+        votes[wording(*line)].append(label)
+    rules = {rule.report: rule for rule in DEFAULT_RULES if rule.column == "ds_conta"}
+    trusted = database.sql(sql_definition("trusted_accounts")).fetchall()
+    for report, day, cnpj, _, code, text, _ in trusted:
+        if report in rules and None not in (day, cnpj, code):
+            filings[cnpj, day, rules[report]][code] = wording(report, code, text)
+    confirmed = {
+        (cnpj, day, rule.indicator): [
+            code
+            for code, line in lines.items()
+            if votes[line].count(rule.indicator) > max(1, len(votes[line]) / 2)
+        ]
+        for (cnpj, day, rule), lines in filings.items()
+        if not any(line[2] in rule.values for line in lines.values())
+    }
+    assert found.keys() == confirmed.keys()
+    right = [found[gap] == codes[0] for gap, codes in confirmed.items() if len(codes) == 1]
+    assert len(right) >= 100 and statistics.fmean(right) >= 0.85
+
+
 def test_loss_prediction_beats_repeating_the_last_outcome(indicators, quarters):
     rows = forecasts.loss_prediction(indicators, 2022).collect()
     expected = []
