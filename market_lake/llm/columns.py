@@ -14,7 +14,9 @@ def readable(text: Column | str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

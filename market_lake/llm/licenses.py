@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.llm.columns import ascii_lower, let, readable, stretch
+from market_lake.operators.relational import quoted
 
 # Digits, lower-case letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -112,7 +113,7 @@ def scan_licenses(
     """
     if not templates or not all(_words_of(template.text) for template in templates):
         raise ValueError("licence templates must be given, and each must have words")
-    words = F.regexp_extract_all(ascii_lower(readable(text)), F.lit(_WORD), 0)
+    words = F.regexp_extract_all(let(readable(text), ascii_lower), F.lit(_WORD), 0)
     vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
     rarity = _inverse_frequencies(files.select(words.alias("words")), vocabulary)
     entries = [_index_entry(template, rarity, anchors) for template in templates]
@@ -121,8 +122,8 @@ def scan_licenses(
         licenses = _matches(found, entries, min_agreement)
         return F.struct(F.size(found).cast("long").alias("n_words"), licenses.alias("licenses"))
 
-    result = let(words, scan)
-    return files.withColumns({name: result[name] for name in ("n_words", "licenses")})
+    others = [quoted(name) for name in files.columns if name.lower() not in ("n_words", "licenses")]
+    return files.select(*others, F.inline(F.array(let(words, scan))))
 
 
 def _words_of(text: str) -> list[str]:
