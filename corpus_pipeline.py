@@ -16,7 +16,7 @@ from market_lake.llm.decontamination import drop_leaks
 from market_lake.llm.jaccard_join import drop_near_duplicates
 from market_lake.llm.quality import score_quality
 from market_lake.llm.secret_scan import redacted, scan_secrets
-from market_lake.llm.sentence_pieces import decode_pieces, encode_pieces
+from market_lake.llm.sentence_pieces import round_trip
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to exactly its text."""
-    model = corpus_tokenizer()
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return round_trip(docs, corpus_tokenizer()).select(
         "doc_id",
         "lang",
         "source",

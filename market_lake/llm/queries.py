@@ -19,7 +19,7 @@ from market_lake.llm.language_model import score_language
 from market_lake.llm.licenses import NAMES, scan_licenses
 from market_lake.llm.quality import score_quality
 from market_lake.llm.secret_scan import GENERIC_RULES, scan_secrets
-from market_lake.llm.sentence_pieces import decode_pieces, encode_pieces
+from market_lake.llm.sentence_pieces import round_trip
 from market_lake.llm.toxicity import fit_toxicity, score_toxicity
 from market_lake.operators.relational import join_null_safe
 
@@ -100,8 +100,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     model = corpus_tokenizer(tokenizer_dir)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).select(
+    return round_trip(read_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         _count(F.col("ids")).alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

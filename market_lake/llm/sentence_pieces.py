@@ -96,6 +96,18 @@ def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "ids") -> DataF
     return with_computed(docs, F.coalesce(ids, F.array()), decode, "decoded string")
 
 
+def round_trip(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, in one Python worker instead of two."""
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        encoder, decoder = Encoder(model), Decoder(model)
+        for texts in batches:
+            ids = encoder.encode(texts.to_pylist())
+            yield ids, decoder.decode(ids)
+
+    return with_computed(docs, readable(text), both, "ids array<int>, decoded string")
+
+
 class _Memo(dict):
     """The results of a function, all forgotten whenever there are too many."""
 
