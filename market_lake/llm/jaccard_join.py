@@ -6,8 +6,8 @@
 3. The others drop their most frequent signatures, as far as a similar set must still share one.
 4. Each is compared with its *hub*, the best-connected document that it shares a signature with.
    That settles a group of near copies, however large, with one comparison for each member.
-5. What is left is cut into blocks of bounded size. Blocks that share a signature are compared in a
-   task, which returns only enough links to connect what it found.
+5. Large groups are cut, and small ones with similar hubs pooled, into blocks of bounded size. Blocks
+   that share a signature are compared in a task, which returns only enough links to connect them.
 """
 
 from collections.abc import Iterator
@@ -59,8 +59,9 @@ def jaccard_groups(
     postings = materialize(_rare_postings(shared, firsts.select(F.col("first").alias("id"))))
     hubs = materialize(_hubs(postings))
     sets = materialize(_with_shingles(rows.join(broadcast_if_few(hubs), "id"), shingle_words))
-    blocks = materialize(_blocks(sets, scheme.threshold, block_shingles))
-    hub_links = blocks.where("block.joined").select("id", "block.hub")
+    compared = materialize(_compared_with_hubs(sets, scheme.threshold))
+    hub_links = compared.where("joined").select("id", "hub")
+    blocks = materialize(_blocks(compared, block_shingles))
     other_links = _block_links(sets, blocks, postings, scheme.threshold)
 
     grouped = with_components(profiles, copy_links.union(hub_links).union(other_links))
@@ -158,39 +159,54 @@ def _hubs(postings: DataFrame) -> DataFrame:
     return led.groupBy("id").agg(F.max("best").id.alias("hub"))
 
 
-def _blocks(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Each id's block: its hub, whether it is joined to that hub, and a number to split by size."""
+def _compared_with_hubs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each id's size and hub, whether it is ``joined`` to that, and the hub's ``min_hash``."""
     hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
-    compared = materialize(
+    return (
         sets.join(hub_sets, "hub")
         .groupBy("id", "hub")
         .agg(
             F.max(_similar(common, sizes, threshold)).alias("joined"),
             F.sum(F.size("shingles")).alias("size"),
+            F.min(F.col("hub_shingles")[0]).alias("min_hash"),
         )
     )
-    pieces = compared.groupBy("hub", "joined").agg(
-        F.ceil(F.sum("size") / block_shingles).alias("pieces")
+
+
+def _blocks(compared: DataFrame, block_shingles: int) -> DataFrame:
+    """Each id's block: its area, whether all of that is joined to one hub, and a piece of it.
+
+    A large group is an area of its own. Small groups whose hubs have the same MinHash share one
+    and stay whole in it, or each of many small, similar groups would be sent to every other.
+    """
+    group, is_large = ["hub", "joined"], F.col("group_size") > block_shingles
+    groups = compared.groupBy(*group).agg(
+        F.sum("size").alias("group_size"), F.min("min_hash").alias("area")
+    )
+    groups = groups.withColumn("area", F.when(is_large, F.xxhash64(*group)).otherwise(F.col("area")))
+    areas = groups.groupBy("area").agg(
+        (F.min("joined") & (F.count("*") == 1)).alias("settled"),
+        F.ceil(F.sum("group_size") / block_shingles).alias("pieces"),
     )
-    block = F.struct("hub", "joined", F.pmod(F.xxhash64("id"), "pieces").alias("piece"))
-    return join_summary(compared, pieces, ["hub", "joined"]).select("id", block.alias("block"))
+    placed = compared.join(join_summary(groups, areas, ["area"]), group)
+    piece = F.pmod(F.xxhash64(F.when(is_large, F.col("id")).otherwise(F.col("hub"))), "pieces")
+    return placed.select("id", F.struct("area", "settled", piece.alias("piece")).alias("block"))
 
 
 def _block_links(
     sets: DataFrame, blocks: DataFrame, postings: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The links in and between blocks that share a signature and aren't joined to the same hub."""
+    """The links in and between blocks that share a signature and aren't of one settled area."""
     held = materialize(postings.join(blocks, "id").select("signature", "block").distinct())
-    # Hubs are paired before their pieces are, so that a settled group's pieces never meet.
-    sides = held.select("signature", "block.hub", "block.joined").distinct()
-    is_settled = F.col("joined") & F.col("block.joined") & (F.col("hub") == F.col("block.hub"))
-    others = held.select("signature", "block.hub", "block.joined", F.col("block").alias("other"))
+    # Areas are paired before their pieces are, so that a settled area's pieces never meet.
+    areas = held.select("signature", "block.area").distinct()
+    others = held.select("signature", "block.area", F.col("block").alias("other"))
     tiles = (
-        held.join(sides, "signature")
-        .where(~is_settled)
-        .join(others, ["signature", "hub", "joined"])
+        held.join(areas, "signature")
+        .where(~F.col("block.settled") | (F.col("area") != F.col("block.area")))
+        .join(others, ["signature", "area"])
         .where(F.col("block") <= F.col("other"))
         .select(F.array_distinct(F.array("block", "other")).alias("tile"))
         .distinct()

@@ -1,13 +1,19 @@
 """From links between ids to groups, within a task and across the cluster."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from market_lake.execution import materialize
+from market_lake.llm.batches import as_numpy
 from market_lake.operators.lineage import connected_components
 
 # As a hash table, about 100 MB.
 _BROADCAST_IDS = 3_000_000
+_LINKS_AT_ONCE = 1_000_000
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -20,8 +26,13 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest id that a row's ``id`` reaches by links, or its own."""
-    smallest = connected_components(links).toDF("id", "component_id")
+    """Add ``component_id``: the smallest id that a row's ``id`` reaches by links, or its own.
+
+    Each task first turns its own links into stars, which leaves fewer passes across the cluster.
+    """
+    stored = materialize(links.toDF("id", "root").where(F.col("id") != F.col("root")))
+    stars = stored.coalesce(1 + stored.count() // _LINKS_AT_ONCE).mapInArrow(_stars, stored.schema)
+    smallest = connected_components(stars).toDF("id", "component_id")
     return rows.join(smallest, "id", "left").withColumn(
         "component_id", F.coalesce("component_id", "id")
     )
@@ -30,3 +41,16 @@ def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Let a stored list of ids travel to the texts if it is short; otherwise both are shuffled."""
     return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        taken, size = [first], len(first)
+        while size < _LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
+            taken.append(batch)
+            size += len(batch)
+        links = pa.concat_batches(taken)
+        ids, ends = np.unique(list(map(as_numpy, links.columns)), return_inverse=True)
+        roots = np.arange(len(ids))
+        unite(roots, *ends)
+        yield pa.record_batch([ids, ids[roots]], links.column_names)

@@ -81,6 +81,15 @@ def test_the_snapshot_and_hard_cases_at_ninety_percent(spark, snapshot_of):
     assert_rows(near_duplicate_texts(spark, folder), all_pairs(rows, 3, 90))
 
 
+@pytest.mark.parametrize("length", [40, 60])
+def test_filled_in_forms_link_as_all_pairs_do(spark, length):
+    form = words(1, length)
+    filled = [[*form[: n % 9 * 3], f"field{n}", *form[n % 9 * 3 + 1 :]] for n in range(90)]
+    rows = [(n, " ".join(text)) for n, text in enumerate([*filled, form[:-1]])]
+    rows += [(0, " ".join(words(2, 50))), (91, " ".join(words(2, 51)))]
+    assert_rows(jaccard_groups(documents(spark, rows)), all_pairs(rows, 5, 80))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(words(1, 100))
     rows = [(2, text), (1, f"{text} more"), (1, f"{text} more"), (3, None), (4, None), (None, text)]
