@@ -62,7 +62,8 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
         return pa.table(columns, ["node", "zeros", "ones", "log_weighted"])
 
     schema = "node bigint, zeros double, ones double, log_weighted double"
-    sums = subtrees.applyInArrow(summarise, schema).groupBy("node").sum("zeros", "ones", "log_weighted")
+    roots = subtrees.applyInArrow(summarise, schema)
+    sums = roots.groupBy("node").sum("zeros", "ones", "log_weighted")
     nodes, zeros, ones, below = map(as_numpy, sums.toArrow().sort_by("node").columns)
     top = _climb(nodes, np.array([zeros, ones]), below, 2)
 

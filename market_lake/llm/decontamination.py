@@ -101,7 +101,8 @@ def simhash(hashes: Column) -> Column:
     def count(counts: Column, bits: Column) -> Column:
         return _packed(_added([counts[name] for name in _PLANES], [bits]), len(_PLANES))
 
-    return F.aggregate(hashes, _packed(_head_start(F.size(hashes)), len(_PLANES)), count)[_PLANES[-1]]
+    start = _packed(_head_start(F.size(hashes)), len(_PLANES))
+    return F.aggregate(hashes, start, count)[_PLANES[-1]]
 
 
 def _head_start(words: Column) -> list[Column]:

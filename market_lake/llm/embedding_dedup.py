@@ -49,8 +49,8 @@ def embedding_groups(
     is_finite = F.forall(values, lambda value: F.abs(value) < math.inf)
     usable = F.col(key).isNotNull() & is_finite & F.exists(values, lambda value: value != 0)
     rows = embeddings.select(F.col(key).cast("long"), F.when(usable, values)).toDF("id", "vector")
-    nodes = rows.dropna().groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("rows"))
-    nodes = materialize(nodes)
+    equal = rows.dropna().groupBy("vector")
+    nodes = materialize(equal.agg(F.min("id").alias("node"), F.count("*").alias("rows")))
 
     index = materialize(build_index(nodes, threshold, min_recall, shard_size))
     found = materialize(_search_all(index, threshold))
@@ -65,8 +65,10 @@ def embedding_groups(
     )
 
 
-def build_index(nodes: DataFrame, threshold: float, min_recall: float, shard_size: int) -> DataFrame:
-    """Add to rows of (vector, node, rows) their shard, neighbours, and its beam and audited recall."""
+def build_index(
+    nodes: DataFrame, threshold: float, min_recall: float, shard_size: int
+) -> DataFrame:
+    """Add to rows of (vector, node, rows) their neighbours, shard, and its beam and recall."""
     sized = nodes.withColumn("dimensions", F.size("vector"))
     counts = sized.groupBy("dimensions").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     sharded = join_summary(sized, counts, ["dimensions"]).withColumns(

@@ -6,8 +6,8 @@
 3. The others drop their most frequent signatures, as far as a similar set must still share one.
 4. Each is compared with its *hub*, the best-connected document that it shares a signature with.
    That settles a group of near copies, however large, with one comparison for each member.
-5. Large groups are cut, and small ones with similar hubs pooled, into blocks of bounded size. Blocks
-   that share a signature are compared in a task, which returns only enough links to connect them.
+5. Large groups are cut, and small ones with similar hubs pooled, into bounded blocks. Blocks that
+   share a signature are compared in a task, which returns only enough links to connect its finds.
 """
 
 from collections.abc import Iterator
@@ -183,9 +183,10 @@ def _blocks(compared: DataFrame, block_shingles: int) -> DataFrame:
     """
     group, is_large = ["hub", "joined"], F.col("group_size") > block_shingles
     groups = compared.groupBy(*group).agg(
-        F.sum("size").alias("group_size"), F.min("min_hash").alias("area")
+        F.sum("size").alias("group_size"), F.min("min_hash").alias("min_hash")
     )
-    groups = groups.withColumn("area", F.when(is_large, F.xxhash64(*group)).otherwise(F.col("area")))
+    area = F.when(is_large, F.xxhash64(*group)).otherwise(F.col("min_hash"))
+    groups = groups.withColumn("area", area).drop("min_hash")
     areas = groups.groupBy("area").agg(
         (F.min("joined") & (F.count("*") == 1)).alias("settled"),
         F.ceil(F.sum("group_size") / block_shingles).alias("pieces"),

@@ -135,7 +135,9 @@ def _inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[st
     held = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
     counted = files.select(F.explode(F.array_append(held, "")).alias("word")).groupBy("word")
     files_with = defaultdict(int, counted.count().collect())
-    return {word: 1 + math.log((1 + files_with[""]) / (1 + files_with[word])) for word in vocabulary}
+    return {
+        word: 1 + math.log((1 + files_with[""]) / (1 + files_with[word])) for word in vocabulary
+    }
 
 
 def _index_entry(template: Template, rarity: Mapping[str, float], anchors: int) -> dict:
@@ -169,7 +171,7 @@ def _matches(words: Column, entries: Sequence[dict], min_agreement: float) -> Co
 
 
 def _proposals(words: Column, entries: Sequence[dict]) -> Column:
-    """Each proposed start and entry, packed into a number: only those deduplicate in linear time."""
+    """Each proposed start and entry, as one number: only those deduplicate in linear time."""
     postings = defaultdict(list)
     for number, entry in enumerate(entries):
         for anchor in entry["anchors"]:

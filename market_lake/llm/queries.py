@@ -97,7 +97,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     model = corpus_tokenizer(tokenizer_dir)
     return round_trip(read_table(spark, data_dir, "documents"), model).select(

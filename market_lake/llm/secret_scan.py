@@ -141,7 +141,9 @@ def _unseen(copies: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> Data
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """New ledger rows. A match ends at the running total of the matches and gaps up to it."""
-    matched = blobs.select("blob", "rule_versions", F.concat(*map(_matches, rules)).alias("matches"))
+    matched = blobs.select(
+        "blob", "rule_versions", F.concat(*map(_matches, rules)).alias("matches")
+    )
     once = first_per_key(matched, ["blob"], [F.col("blob")])
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)

@@ -26,7 +26,7 @@ class SmallWorld:
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> "SmallWorld":
-        """Give each new node ``links`` neighbours from a beam search; later ones may double that."""
+        """Give each new node ``links`` neighbours by beam search; later ones may double that."""
         sizes = [len(vectors)]
         while sizes[0] > links:
             sizes.insert(0, sizes[0] // links)
@@ -43,7 +43,7 @@ class SmallWorld:
         return graph
 
     def within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple]:
-        """Arrays of queries and of the nodes that have about the ``least`` cosine with them or more.
+        """Arrays of queries and of the nodes whose cosine with them is about ``least`` or more.
 
         The search spreads from each such node to its neighbours, so it finds more than the beam
         holds. A beam as wide as the graph holds every node.
@@ -118,7 +118,9 @@ class SmallWorld:
             options = np.take_along_axis(options, unused.argsort(axis=1, kind="stable"), axis=1)
             layer[nodes], used = options[:, : 2 * links], (~unused).sum(axis=1)
             if (full := used > 2 * links).any():
-                layer[nodes[full]] = self._diverse(nodes[full], options[full, : used.max()], 2 * links)
+                layer[nodes[full]] = self._diverse(
+                    nodes[full], options[full, : used.max()], 2 * links
+                )
 
     def _diverse(self, nodes: np.ndarray, options: np.ndarray, count: int) -> np.ndarray:
         """The nearest options, first those that are nearer to the node than to one taken before."""

@@ -68,11 +68,13 @@ class Landmarks:
         for rows, found, weight in self._shared(words, squares):
             postings = ranges(self._starts[found], self._counts[found])
             cells = np.repeat(rows * np.int64(len(self.words)), self._counts[found])
-            np.add.at(matrix.ravel(), cells + self._owners[postings], weight * self._weights[postings])
+            np.add.at(
+                matrix.ravel(), cells + self._owners[postings], weight * self._weights[postings]
+            )
         return matrix / np.sqrt(squares.clip(min=1))[:, None]
 
     def combined(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``similarities(words) @ coefficients``, at a cost that doesn't grow with the landmarks."""
+        """``similarities(words) @ coefficients``, at one cost for any number of landmarks."""
         folded = np.add.reduceat(self._weights * coefficients[self._owners], self._starts)
         sums, squares = np.zeros(len(words)), np.zeros(len(words))
         for rows, found, weight in self._shared(words, squares):

@@ -113,7 +113,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut texts into sentences of lower-case words of letters alone. A word said again is blanked."""
+    """Cut texts into sentences of lower-case, letters-only words. A repeated word is blanked."""
     tokens, codes, rows = split_words(pc.replace_substring(texts, "\n", " . "))
     ends_sentence = as_numpy(pc.match_substring_regex(tokens, r"[.!?]\PL*$"))[codes]
     words = pc.replace_substring_regex(pc.utf8_lower(tokens), r"\PL+", "")
@@ -149,7 +149,9 @@ def _fit_machine(
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
     disguised = _disguised_insults(sentences, toxic, suspicion)
-    features = np.vstack([*_features(disguised, np.arange(len(disguised.rows)), landmarks, whitening)])
+    features = np.vstack(
+        [*_features(disguised, np.arange(len(disguised.rows)), landmarks, whitening)]
+    )
     signs = np.ones(len(features))
     # Clean sentences are many and mostly easy, so only those that break the margin are added.
     added, clean = np.r_[toxic[:_WORKING_SET], clean[:_WORKING_SET]], clean[_WORKING_SET:]
@@ -213,7 +215,9 @@ def _choose_landmarks(
     )
     likeness *= np.bincount(sentences.codes, minlength=len(likeness)) ** 0.25
     likeness[suspects] = np.inf
-    return Landmarks(kernel, sentences.vocabulary.take(np.argsort(-likeness, kind="stable")[:count]))
+    return Landmarks(
+        kernel, sentences.vocabulary.take(np.argsort(-likeness, kind="stable")[:count])
+    )
 
 
 def _disguised_insults(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -> Sentences:

@@ -41,18 +41,25 @@ def test_the_kernel_equals_a_count_of_all_subsequences():
 
     words = ["banana", "bandana", "ana", "", "é😀", "x"]
     expected = np.array(
-        [[sum(a[key] * b[key] for key in a) for b in map(features, words[:3])] for a in map(features, words)]
+        [
+            [sum(a[key] * b[key] for key in a) for b in map(features, words[:3])]
+            for a in map(features, words)
+        ]
     )
     landmarks = Landmarks(SubsequenceKernel((2, 4), 2, 0.5), pa.array(words[:3]))
     assert np.allclose(landmarks.similarities(pa.array(words)), expected)
-    assert np.allclose(landmarks.combined(pa.array(words), np.array([1, -2, 3])), expected @ [1, -2, 3])
+    assert np.allclose(
+        landmarks.combined(pa.array(words), np.array([1, -2, 3])), expected @ [1, -2, 3]
+    )
 
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     # The sentences, and the insults in them, are made up for the test.
     insults = ["numbskull", "blockhead", "nincompoop", "", "", ""]
     rows = [(n, f"{insults[n % 6]} {prose(n, 8)}") for n in range(600)]
-    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(n, int(n % 6 < 3)) for n in range(600)]), "label")
+    model = fit_toxicity(
+        documents(spark, rows), labels_of(spark, [(n, int(n % 6 < 3)) for n in range(600)]), "label"
+    )
     toxic = ["NUMBSKULL!", "b l o c k h e a d", "nin.com-poop", "numbbskull", "blocxkhead"]
     toxic = [f"{prose(1000, 20)} {word}" for word in toxic] + [f"{prose(1001, 50_000)} blockhead"]
     clean = ["number", "a block ahead", prose(1002, 30), prose(1001, 50_000)]
@@ -76,13 +83,17 @@ def test_votes_are_weighted_by_similarity_and_ties_all_vote(spark):
 def test_the_sample_is_bounded_and_leaves_out_unusable_labels(spark):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (4, "d"), *ODD_ROWS], "key", "label")
     given = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), (9001, 0), (9004, 1)]
-    samples = [labelled_sample(docs, labels_of(spark, given), "label", n, "doc_id", "text") for n in (9, 2)]
+    samples = [
+        labelled_sample(docs, labels_of(spark, given), "label", n, "doc_id", "text") for n in (9, 2)
+    ]
     assert_rows(samples[0], [("a", 1), ("", 0), ("the very same row", 1)])
     assert samples[1].count() == 2
 
 
 @pytest.mark.parametrize("fit, score", CLASSIFIERS)
-@pytest.mark.parametrize("labels", [[], [(9004, 1)], [(9001, 1), (9002, 0)], [(9004, 1), (9005, 0), (1, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(9004, 1)], [(9001, 1), (9002, 0)], [(9004, 1), (9005, 0), (1, 0)]]
+)
 def test_odd_rows_and_hardly_any_labels(spark, fit, score, labels):
     docs = documents(spark, [*ODD_ROWS, (1, prose(1, 50_000))], "score", "label", "terms")
     model = fit(docs, labels_of(spark, labels), "label")
@@ -104,10 +115,16 @@ def test_held_out_accuracy(spark, query, label, folds, fold, threshold):
 
 
 @pytest.mark.parametrize("query, label, folds, fold, threshold", QUERIES)
-def test_held_out_labels_and_metadata_change_no_score(spark, snapshot_of, query, label, folds, fold, threshold):
-    docs, labels = (read_table(spark, data_dir("sf0.001"), name) for name in ("documents", "labels"))
+def test_held_out_labels_and_metadata_change_no_score(
+    spark, snapshot_of, query, label, folds, fold, threshold
+):
+    docs, labels = (
+        read_table(spark, data_dir("sf0.001"), name) for name in ("documents", "labels")
+    )
     flipped = F.when(in_fold("doc_id", folds, fold), 1 - F.col(label)).otherwise(F.col(label))
     changed = snapshot_of(
-        documents=docs.select("doc_id", "text").repartition(3), labels=labels.withColumn(label, flipped)
+        documents=docs.select(
+            "doc_id", "text"
+        ).repartition(3), labels=labels.withColumn(label, flipped)
     )
     assert_rows(query(spark, changed), query(spark, data_dir("sf0.001")))

@@ -18,16 +18,23 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, snapshot_of):
     copies = [clean[0], (200, clean[1][1]), (201, f"{clean[2][1]} And more.")]
     leak = (300, f"{prose(300, 40)} {item} {prose(301, 40)}")
     secret = (400, f"{prose(400, 80)} password=made-up-for-tests")
-    docs = documents(spark, [*clean, *junk, *copies, leak, secret], "score", "secrets", "ids", "source")
+    docs = documents(
+        spark, [*clean, *junk, *copies, leak, secret], "score", "secrets", "ids", "source"
+    )
     labels = [(n, int(n < 100)) for n in [*range(20), *range(100, 120)]]
     folder = snapshot_of(
-        documents=docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text")}),
+        documents=docs.withColumns(
+            {"lang": F.lit(None).cast("string"), "n_chars": F.length("text")}
+        ),
         labels=spark.createDataFrame(labels, "doc_id bigint, quality int"),
         benchmark=spark.createDataFrame([(1, item), (None, None)], "item_id bigint, text string"),
     )
     rows = corpus_pipeline.run(spark, folder).collect()
     texts = Decoder(corpus_tokenizer()).decode(pa.array([row.ids for row in rows])).to_pylist()
-    assert_rows(zip([row.doc_id for row in rows], texts), [(n, text or "") for n, text in clean] + [(400, f"{prose(400, 80)} [SECRET]")])
+    assert_rows(
+        zip([row.doc_id for row in rows], texts),
+        [(n, text or "") for n, text in clean] + [(400, f"{prose(400, 80)} [SECRET]")],
+    )
     assert all(row.is_lossless and row.n_tokens == len(row.ids) for row in rows)
 
 

@@ -18,7 +18,9 @@ def benchmark_of(spark, items):
 
 
 def test_simhash_is_the_majority_of_each_bit(spark):
-    docs = documents(spark, [(n, " ".join(words(n, n))) for n in (0, 1, 2, 12, 127)] + [(0, "a " * 127)])
+    docs = documents(
+        spark, [(n, " ".join(words(n, n))) for n in (0, 1, 2, 12, 127)] + [(0, "a " * 127)]
+    )
     for hashes, found in docs.select(word_hashes("text"), simhash(word_hashes("text"))).collect():
         votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
         assert [found >> bit & 1 for bit in range(64)] == [2 * vote > len(hashes) for vote in votes]
@@ -33,7 +35,10 @@ def test_verbatim_items_of_any_length_are_found_at_any_offset(spark):
             expected.append((len(rows), number, start, start + len(item), 1.0))
             rows.append((len(rows), " ".join(text)))
     docs = documents(spark, rows + rows[-1:], "key", "words", "item_id", "start", "stride")
-    assert_rows(find_leaks(docs, benchmark_of(spark, [*items, None, ["?"]]), max_index_rows=15_000), expected)
+    assert_rows(
+        find_leaks(docs, benchmark_of(spark, [*items, None, ["?"]]), max_index_rows=15_000),
+        expected,
+    )
 
 
 def test_every_fingerprint_within_the_radius_is_a_candidate(spark):
@@ -52,7 +57,9 @@ def test_edits_are_weighed_by_how_rare_their_shingles_are(spark):
     rare, common = math.log(1 + 4 / 1), math.log(1 + 4 / 4)
     shuffled = [word for pair in zip(items[0][1::2], items[0][::2]) for word in pair]
     texts = [["changed", *items[0][1:]], items[1][:-2], opening + words(99, 30), shuffled]
-    found = find_leaks(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark_of(spark, items))
+    found = find_leaks(
+        documents(spark, list(enumerate(map(" ".join, texts)))), benchmark_of(spark, items)
+    )
     total = 20 * common + 30 * rare
     assert_rows(found, [(0, 0, 0, 54, 1 - common / total), (1, 1, 0, 52, 1 - 2 * rare / total)])
 
@@ -72,10 +79,14 @@ def test_empty_tables(spark):
 def test_the_snapshot_against_a_substring_search(spark):
     def plain(name):
         rows = read_table(spark, data_dir("sf0.01"), name).collect()
-        return {row[0]: " ".join(["", *re.findall(r"[^\W_]+", row.text.lower()), ""]) for row in rows}
+        return {
+            row[0]: " ".join(["", *re.findall(r"[^\W_]+", row.text.lower()), ""]) for row in rows
+        }
 
     items = plain("benchmark")
-    held = {n: [i for i in sorted(items) if items[i] in text] for n, text in plain("documents").items()}
+    held = {
+        n: [i for i in sorted(items) if items[i] in text] for n, text in plain("documents").items()
+    }
     expected = [(doc_id, bool(found), found, float(bool(found))) for doc_id, found in held.items()]
     assert any(held.values())
     assert_rows(benchmark_leaks(spark, data_dir("sf0.01")), expected)

@@ -15,7 +15,9 @@ FIRST = "The harbour reopened on Monday, the council said, after a winter of rep
 SECOND = "Boats, which had waited since March, came in one by one, and the market followed them."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 ARTICLE = f"{FIRST}\n{SECOND}"
-LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, worth reading</a>' for n in range(20))
+LINKS = "".join(
+    f'<li><a href="/{n}">Another story, number {n}, worth reading</a>' for n in range(20)
+)
 
 
 @pytest.mark.parametrize(
@@ -68,7 +70,9 @@ def test_blocks_entities_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;x!-", "<p>", "</p>", "<a>", "<li>", "<td>", "<nav>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' &#;x!-", "<p>", "</p>", "<a>", "<li>", "<td>", "<nav>"]))
+)
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
 

@@ -20,7 +20,9 @@ from tests.llm.texts import ODD_ROWS, documents, smallest_reachable, words
 def all_pairs(rows, size, percent):
     def shingles(text):
         found = (text or "").encode().lower().split()
-        return {tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, bool(found)))}
+        return {
+            tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, bool(found)))
+        }
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
@@ -59,13 +61,17 @@ def hard_cases():
     edited = [[draw.choice(line) if draw.random() < 0.02 else w for w in base] for _ in range(120)]
     sharing = [passage + words(100 + n, draw.randint(1, 25)) for n in range(60)]
     chain = [line[at : at + 100] for at in range(0, 200, 4)]
-    at_the_edge = [words(seed, n) for seed, n in [(4, 20), (4, 22), (5, 19), (5, 21), (6, 20), (6, 24)]]
+    at_the_edge = [
+        words(seed, n) for seed, n in [(4, 20), (4, 22), (5, 19), (5, 21), (6, 20), (6, 24)]
+    ]
     short = [["One"], ["ONE"], ["one", "two"], ["É"], ["é"], ["so"] * 9, ["so"] * 30]
     long = [words(7, 30_000), words(7, 29_000)]
     texts = [" ".join(text) for text in edited + sharing + chain + at_the_edge + short + long]
     texts += texts[:5] * 10
     draw.shuffle(texts)
-    return [*enumerate(texts), *ODD_ROWS, (9006, "one text of this id"), (9007, "a row without an id")]
+    return [
+        *enumerate(texts), *ODD_ROWS, (9006, "one text of this id"), (9007, "a row without an id")
+    ]
 
 
 def test_small_blocks_lose_no_link(spark):

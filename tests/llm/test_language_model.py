@@ -33,7 +33,9 @@ class SequentialTree:
         bit, change = int(bits[place]), 0.0
         for dropped in range(self.depth + 1):
             node = context[dropped:], bits[:place]
-            own = self.own[node] + math.log((self.counts[node][bit] + 0.5) / (sum(self.counts[node]) + 1))
+            own = self.own[node] + math.log(
+                (self.counts[node][bit] + 0.5) / (sum(self.counts[node]) + 1)
+            )
             children = self.children[node] + change
             mixed = max(own, children) + math.log((1 + math.exp(-abs(own - children))) / 2)
             weighted = mixed if dropped else own

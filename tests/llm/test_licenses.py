@@ -27,7 +27,8 @@ def plain_search(doc_id, text):
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({p[1] for p in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    ends = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), *ends, labels
 
 
 def test_names_are_found_wherever_a_plain_search_finds_them(spark, snapshot_of):

@@ -63,7 +63,11 @@ def test_well_known_formats_and_redaction(spark, tmp_path):
         ("é xoxb-made-up-for-tests.", ["slack_token"], "é [SECRET]."),
         (f"eyJ{'x' * 8}.eyJ{'y' * 8}.{'z' * 8} 😀", ["web_token"], "[SECRET] 😀"),
         ("db://user:made-up@host", ["url_password"], "db[SECRET]host"),
-        ("-----BEGIN PRIVATE KEY-----\nxyz\n-----END PRIVATE KEY-----!", ["private_key"], "[SECRET]!"),
+        (
+            "-----BEGIN PRIVATE KEY-----\nxyz\n-----END PRIVATE KEY-----!",
+            ["private_key"],
+            "[SECRET]!",
+        ),
         (f"😀 token={HEX}xy, {HEX}", ["assign", "hex", "hex"], "😀 [SECRET], [SECRET]"),
         (None, [], None),
     ]

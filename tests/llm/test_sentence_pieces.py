@@ -18,7 +18,9 @@ from tests.llm.texts import ODD_ROWS, documents, prose
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return sentencepiece.SentencePieceProcessor(
+        f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    )
 
 
 @pytest.fixture(scope="module")
