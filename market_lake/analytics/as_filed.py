@@ -38,7 +38,9 @@ def as_filed_panel(
     with its own date, and null if there was none yet.
     """
     filing = ["cnpj_cia", "dt_refer"]
-    firsts = materialize(union_statements(raw).groupBy(*filing).agg(F.min("versao").alias("versao")))
+    firsts = materialize(
+        union_statements(raw).groupBy(*filing).agg(F.min("versao").alias("versao"))
+    )
     originals = {
         report: lines.join(firsts, firsts.columns, "left_semi") for report, lines in raw.items()
     }

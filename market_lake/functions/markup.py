@@ -26,7 +26,9 @@ def anchor_hrefs(html: Column | str) -> Column:
 
     def href(attributes: Column) -> Column:
         values = F.array_remove(F.regexp_extract_all(attributes, F.lit(_ATTRIBUTE), 1), "")
-        return F.regexp_replace(F.try_element_at(values, F.lit(-1)), r"""(?s)^(["'])(.*)\1\z""", "$2")
+        return F.regexp_replace(
+            F.try_element_at(values, F.lit(-1)), r"""(?s)^(["'])(.*)\1\z""", "$2"
+        )
 
     anchors = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
     return F.transform(F.filter(F.transform(anchors, href), lambda value: value != ""), _decoded)

@@ -120,7 +120,7 @@ def _wording(text: Column) -> Column:
 
 
 def _respelt(lines: DataFrame) -> DataFrame:
-    """Replace a lead that is a slip of the pen by the one that the company mostly gives the code."""
+    """Replace a lead that is a slip of the pen by the company's usual one for the code."""
     account = ["report", "cnpj", "code"]
     leads = lines.dropna(subset="lead").groupBy(*account, "lead")
     leads = leads.agg(F.sum("filings").alias("filings"))
@@ -150,7 +150,8 @@ def _respelt(lines: DataFrame) -> DataFrame:
         "wording": F.coalesce(F.concat("meant", rest), "wording"),
         "lead": F.coalesce("meant", "lead"),
     }
-    return lines.join(slips, [*account, "lead"], "left").withColumns(corrected).select(lines.columns)
+    marked = lines.join(slips, [*account, "lead"], "left")
+    return marked.withColumns(corrected).select(lines.columns)
 
 
 def _with_topics(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The correlation of two centred series is the cosine of their angle, so this is a nearest-neighbour
 search with an inverted file (Jégou et al., "Product Quantization for Nearest Neighbor Search",
-2011). K-means sorts a year's n series into √n cells, large cells are split into blocks, and a ticker
+2011). K-means sorts a year's n series into √n cells, large ones are cut into blocks, and a ticker
 is compared with the blocks nearest to it. How many blocks that takes is not guessed, but measured
 for each year on a sample of tickers for which the search is exact. Only the cells' centres are
 collected and broadcast: 3 MB for a year of a million tickers.
@@ -104,7 +104,7 @@ class _Index:
         self._members = filed.join(F.broadcast(splits), ["year", "cell"]).withColumn("block", block)
 
     def search(self, queries: DataFrame, probes: dict[int, int], peers: int) -> DataFrame:
-        """Each query's best candidates in each of its nearest blocks, as many as its year ``probes``.
+        """Each query's best candidates in each of its year's number of ``probes`` nearest blocks.
 
         A popular block is copied for every block's worth of visitors, so no task gets many more.
         """

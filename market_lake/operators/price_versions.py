@@ -38,14 +38,15 @@ def revised_versions(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     before = F.lag(F.struct("turn", "values")).over(by_turn)
     opens = (turn > 0) & ~((before.turn == turn - 1) & before["values"].eqNullSafe(F.col("values")))
     number = F.zeroifnull(F.max("version_no").over(by_turn)) + F.count_if(opens).over(by_turn)
+    sighting = F.struct("turn", "known_from", "values")
     runs = (
         union_all([latest, arriving])
         .withColumn("version_no", number.cast("int"))
         .where(turn >= 0)
         .groupBy(*VERSION_KEY)
-        .agg(F.min(F.struct("turn", "known_from", "values")).alias("first"), F.max(turn).alias("last"))
+        .agg(F.min(sighting).alias("first"), F.max(turn).alias("last"))
     )
-    closing = turns.select("stock", (turn - 1).alias("last"), F.col("fetched_at").alias("known_until"))
+    closing = turns.select("stock", turn - 1, "fetched_at").toDF("stock", "last", "known_until")
     return (
         join_summary(runs, closing, ["stock", "last"], "left")
         .where((F.col("first.turn") > 0) | F.isnotnull("known_until"))

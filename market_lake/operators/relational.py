@@ -104,7 +104,7 @@ def backward_fill(
 
 
 def fill_gaps(df: DataFrame, column: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``forward_fill`` and then ``backward_fill``, in one sort: leading gaps take the first value."""
+    """``forward_fill`` and then ``backward_fill``, in one sort."""
     in_order = Window.partitionBy(*keys).orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.first(column, ignorenulls=True).over(whole)

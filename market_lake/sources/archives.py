@@ -122,8 +122,8 @@ def member_blocks(
     """``archive_members`` with each member's ``header`` record and its ``text`` in numbered blocks.
 
     A block holds whole records and about ``block_size`` characters. Every member that is read has
-    at least one block, and every other one a single row without text. A checksum comes at a member's
-    end, so that row may follow some blocks: store the result and take its ``intact_blocks``.
+    at least one block, and every other one a single row without text. A checksum comes last,
+    so that row may follow some blocks: store the result and take its ``intact_blocks``.
     """
     return _unpack(archives, sources, lambda text: _blocks(text, block_size))
 
@@ -142,7 +142,9 @@ def _unpack(archives: DataFrame, sources: Sequence[Source], read: _Reader) -> Da
             {"file_name": name, **row}
             for batch in batches
             for name, content in zip(batch["file_name"].to_pylist(), batch["zip_bytes"])
-            for row in _archive_rows(content.as_py(), [s for s in sources if s.doc_type in name], read)
+            for row in _archive_rows(
+                content.as_py(), [s for s in sources if s.doc_type in name], read
+            )
         )
         return _in_batches(rows, arrow_schema)
 

@@ -110,13 +110,14 @@ class Filings:
         return self._blocks.isEmpty()
 
     def rejects(self) -> DataFrame:
-        """One row per archive and source that is ``unreadable``, or has ``no_member`` or ``no_header``.
+        """Each archive and source that is ``unreadable``, or has ``no_member`` or ``no_header``.
 
         The first two give no records. The last gives only the declared columns that it does name.
         """
         rejected = self._blocks.where((F.col("status") != "ok") | F.isnull("further_names"))
         status = F.when(F.col("status") == "ok", "no_header").otherwise(F.col("status"))
-        return rejected.groupBy("file_name", "doc_type", "report").agg(F.max(status).alias("status"))
+        by_member = rejected.groupBy("file_name", "doc_type", "report")
+        return by_member.agg(F.max(status).alias("status"))
 
     def records(self, source: Source, further_columns: bool = True) -> DataFrame:
         """All records of a source, of all years and with repeats.

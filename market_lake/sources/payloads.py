@@ -88,12 +88,13 @@ def _with_payload(payloads: DataFrame) -> DataFrame:
     sealed = F.concat_ws(",", seal_part, "json_text", seal_part)
     text = F.concat(F.lit('{"parts":['), sealed, F.lit("]}"))
     tolerant = F.try_parse_json(text).try_cast(_ENVELOPE)
-    is_whole = (F.size(parts) == 3) & (F.get(parts, 0).seal == seal) & (F.get(parts, 2).seal == seal)
+    before, payload, after = (F.get(parts, index) for index in range(3))
+    is_whole = (F.size(parts) == 3) & (before.seal == seal) & (after.seal == seal)
     return (
         payloads.withColumn("seal", F.sha2("json_text", 256))
         .withColumn("envelope", F.from_json(text, _ENVELOPE, _STRICT_JSON))
         .withColumn("parts", F.when(typed.mismatch.isNull(), typed).otherwise(tolerant).parts)
-        .withColumn("payload", F.when(is_whole, F.get(parts, 1)))
+        .withColumn("payload", F.when(is_whole, payload))
         .drop("seal", "envelope", "parts")
     )
 

@@ -62,7 +62,9 @@ def apply_payloads(lake: Lake, payloads: DataFrame) -> None:
     fetch = F.struct(*FETCH_ORDER)
     applied = stored.groupBy("stock").agg(F.max("applied").alias("applied"))
     newer = join_summary(validated, applied, ["stock"], "left")
-    fetched = materialize(payload_bars(newer.where(F.isnull("applied") | (fetch > F.col("applied")))))
+    fetched = materialize(
+        payload_bars(newer.where(F.isnull("applied") | (fetch > F.col("applied"))))
+    )
     newest = fetched.groupBy("stock").agg(F.max(fetch).alias("applied"))
     revised = materialize(join_summary(revised_versions(stored, fetched), newest, ["stock"]))
     lake.price_versions.replace_keys(revised.select(*VERSION_KEY), revised)

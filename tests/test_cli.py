@@ -49,7 +49,9 @@ def test_queries_leave_what_they_write_where_the_user_asks(tmp_path):
         "return_risk_factors": "loadings/*.parquet",
     }
     for name, files in written.items():
-        main(["query", name, "--snapshot", data_dir("sf0.001"), "--set", f"output={tmp_path / name}"])
+        main(
+            ["query", name, "--snapshot", data_dir("sf0.001"), "--set", f"output={tmp_path / name}"]
+        )
         assert list((tmp_path / name).glob(files))
     (wide,) = tmp_path.glob("*/account_coverage.csv")
     assert wide.read_text().startswith("year,") and ",3.01," in wide.read_text()

@@ -172,7 +172,9 @@ def test_forecasts_without_any_training_data(spark):
 def test_a_model_is_fitted_on_a_handful_of_examples(spark):
     results = {"A": -1.0, "B": 1.0}
     days = [date(2022, 6, 30), date(2022, 9, 30), Q1]
-    rows = [dict(cnpj=cnpj, dt_refer=day, lucro=net) for cnpj, net in results.items() for day in days]
+    rows = [
+        dict(cnpj=cnpj, dt_refer=day, lucro=net) for cnpj, net in results.items() for day in days
+    ]
     predicted = forecasts.loss_prediction(frame(spark, INDICATORS, rows, receita=5.0), 2023)
     losing, earning = predicted.orderBy("cnpj").collect()
     assert losing.loss_probability > 0.5 > earning.loss_probability
@@ -301,7 +303,9 @@ def test_a_mistyped_amount_makes_its_filing_the_most_unusual(spark):
 @pytest.mark.parametrize("mistyped", ["1", "1.1.1.2", "1.1.1.1.1.2"])
 def test_a_mistyped_amount_is_found_at_any_depth(spark, mistyped):
     chance, wrong_day = random.Random(9), date(2019, 3, 31)
-    amounts = {"1": 64.0} | {f"{'1.' * depth}{n}": 64 / 2**depth for depth in range(1, 6) for n in (1, 2)}
+    amounts = {"1": 64.0} | {
+        f"{'1.' * depth}{n}": 64 / 2**depth for depth in range(1, 6) for n in (1, 2)
+    }
     rows = [
         dict(cnpj=cnpj, dt_refer=day, cd_conta=code, vl_conta=amount * chance.gauss(1, 0.03) * slip)
         for cnpj in "AB"
@@ -327,7 +331,9 @@ def test_only_a_companys_own_slips_are_corrected(spark):
         **{f"abroad {number}": [f"{sales} (exterior)"] for number in range(6)},
     }
     rows = [
-        dict(cnpj_cia=cnpj, dt_refer=date(2020 + year, 3, 31), cd_conta=f"3.04.{code}", ds_conta=text)
+        dict(
+            cnpj_cia=cnpj, dt_refer=date(2020 + year, 3, 31), cd_conta=f"3.04.{code}", ds_conta=text
+        )
         for code, (cnpj, texts) in enumerate(histories.items())
         for year, text in enumerate(texts)
     ]

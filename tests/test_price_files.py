@@ -75,7 +75,9 @@ def test_cut_and_spliced_texts_are_corrupt_unless_python_reads_one_object(spark,
 
     joints = ["", " ", "}", "]", "]}", ",", ',"x":1', '},{"seal":""', '],"parts":[{},']
     cuts = [chance.randint(0, len(GOOD) + 40) for _ in range(300)]
-    texts = [GOOD[:at] + chance.choice(joints) + GOOD[chance.choice([at, *cuts[:2]]) :] for at in cuts]
+    texts = [
+        GOOD[:at] + chance.choice(joints) + GOOD[chance.choice([at, *cuts[:2]]) :] for at in cuts
+    ]
     audit = audit_payloads(payloads(spark, [dict(json_text=text) for text in texts])).collect()
     assert {texts[row.payload_id] for row in audit if row.status != "corrupt"} == set(
         filter(is_object, texts)

@@ -70,7 +70,9 @@ def test_exactly_a_hundred_times_is_no_scale_error(spark):
 def test_a_near_miss_is_one_to_five_edits_away(spark):
     rows = [dict(ds_conta=" Patrimônio Líquido" + "x" * edits) for edits in (0, 1, 5, 6)]
     raw = {"bpp": lines(spark, rows, "bpp"), "dre": lines(spark, rows)}
-    missed = descriptions.near_miss_descriptions(raw).select("distance", "nearest_rule", "companies")
+    missed = descriptions.near_miss_descriptions(raw).select(
+        "distance", "nearest_rule", "companies"
+    )
     assert_rows(missed, [(1, "patrimônio líquido", 1), (5, "patrimônio líquido", 1)])
 
 
@@ -162,7 +164,9 @@ def test_growth_is_against_exactly_four_quarters_earlier(spark):
 
 
 def test_common_sizes_need_their_own_statements_base(spark):
-    amounts = [("dre", "3.01", 80.0), ("dre", "3.02", -20.0), ("bpa", "1", 0.0), ("bpp", "2.1", 5.0)]
+    amounts = [
+        ("dre", "3.01", 80.0), ("dre", "3.02", -20.0), ("bpa", "1", 0.0), ("bpp", "2.1", 5.0)
+    ]
     rows = [dict(report=report, cd_conta=code, vl_conta=amount) for report, code, amount in amounts]
     sized = companies.common_size_statements(builders.accounts(spark, rows))
     assert_rows(
@@ -238,7 +242,9 @@ def test_the_screen_has_ten_profitable_companies_at_most(spark):
 
 def test_fewer_than_five_tickers_leave_quintiles_empty(spark):
     rows = [dict(earnings_yield=value) for value in (0.1, 0.2, 0.3, None)]
-    quarters = [("S0", 2023, 2, 1.0), ("S0", 2023, 3, 4.0), ("S0", 2023, 4, 5.0), ("S1", 2023, 3, 1.0)]
+    quarters = [
+        ("S0", 2023, 2, 1.0), ("S0", 2023, 3, 4.0), ("S0", 2023, 4, 5.0), ("S1", 2023, 3, 1.0)
+    ]
     prices = table(spark, "stock string, year int, quarter int, price double", *quarters)
     fifths = valuation.earnings_yield_quintiles(valuations(spark, rows), prices)
     assert_rows(fifths.drop("year", "quarter"), [(1, 1, 1, 0.25), (2, 1, 0, None), (4, 1, 0, None)])
