@@ -113,7 +113,7 @@ class SmallWorld:
         offered[np.arange(len(targets)).repeat(counts), turns.clip(max=links)] = new[rows[order]]
         for first in range(0, len(targets), _BATCH):
             nodes = targets[first : first + _BATCH]
-            options = np.hstack([layer[nodes], offered[first : first + _BATCH]])
+            options = _each_once(nodes, np.hstack([layer[nodes], offered[first : first + _BATCH]]))
             unused = options == nodes[:, None]
             options = np.take_along_axis(options, unused.argsort(axis=1, kind="stable"), axis=1)
             layer[nodes], used = options[:, : 2 * links], (~unused).sum(axis=1)
@@ -124,8 +124,7 @@ class SmallWorld:
 
     def _diverse(self, nodes: np.ndarray, options: np.ndarray, count: int) -> np.ndarray:
         """The nearest options, first those that are nearer to the node than to one taken before."""
-        options = np.sort(options, axis=1)
-        options[:, 1:] = np.where(np.diff(options) == 0, nodes[:, None], options[:, 1:])
+        options = _each_once(nodes, options)
         cosines = self._cosines(self.vectors[nodes], options)
         cosines[options == nodes[:, None]] = -np.inf
         order = np.argsort(-cosines, axis=1)
@@ -139,3 +138,10 @@ class SmallWorld:
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+
+
+def _each_once(nodes: np.ndarray, options: np.ndarray) -> np.ndarray:
+    """Free the slots of repeated neighbours, which a search would otherwise report twice."""
+    options = np.sort(options, axis=1)
+    options[:, 1:] = np.where(np.diff(options) == 0, nodes[:, None], options[:, 1:])
+    return options
