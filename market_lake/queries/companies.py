@@ -31,9 +31,9 @@ def trailing_year_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month revenue and net income, from the landed quarterly and annual statements."""
     sources = [Source("itr", "dre"), Source("dfp", "dre")]
     filings = Filings(Views(spark, data_dir).archives(), sources)
+    records = [filings.records(source, further_columns=False) for source in sources]
     quarterly, annual = (
-        consolidate_indicators(union_statements({"dre": trusted_accounts(filings.records(source, further_columns=False))}))
-        for source in sources
+        consolidate_indicators(union_statements({"dre": trusted_accounts(raw)})) for raw in records
     )
     return companies.trailing_year_results(quarterly, annual)
 
