@@ -10,7 +10,7 @@
    share a signature are compared in a task, which returns only enough links to connect its finds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -28,6 +28,9 @@ from market_lake.llm.part_enum import PartEnum, shingle_sets
 from market_lake.operators.relational import first_per_key, join_summary, quoted, smallest_first
 
 _BUCKET_SHINGLES = 500_000
+_BUCKETS_PER_FILE = 4
+
+_Store = Callable[[DataFrame], DataFrame]
 
 
 def jaccard_groups(
@@ -51,20 +54,26 @@ def jaccard_groups(
     rows = docs.select(F.col(key).cast("long").alias("id"), readable(text).alias("text"))
     profiles = materialize(_profiles(rows, shingle_words))
     filled = profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = materialize(filled.groupBy("digest").agg(F.min("id").alias("first")))
-    copy_links = filled.join(firsts, "digest").select("id", "first")
-
     buckets = 1 + (filled.agg(F.sum("n_shingles")).first()[0] or 0) // _BUCKET_SHINGLES
-    shared = materialize(_shared_signatures(rows.dropna(), shingle_words, scheme, buckets))
-    postings = materialize(_rare_postings(shared, firsts.select(F.col("first").alias("id"))))
-    hubs = materialize(_hubs(postings))
-    sets = materialize(_with_shingles(rows.join(broadcast_if_few(hubs), "id"), shingle_words))
-    compared = materialize(_compared_with_hubs(sets, scheme.threshold))
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, buckets // _BUCKETS_PER_FILE)
+
+    def store(step: DataFrame) -> DataFrame:
+        """Write as many files as the corpus calls for, however many partitions shuffles have."""
+        return materialize(step.coalesce(files))
+
+    firsts = store(filled.groupBy("digest").agg(F.min("id").alias("first")))
+    copy_links = filled.join(firsts, "digest").select("id", "first")
+    shared = store(_shared_signatures(rows.dropna(), shingle_words, scheme, buckets))
+    postings = store(_rare_postings(shared, firsts.select(F.col("first").alias("id")), store))
+    hubs = store(_hubs(postings))
+    sets = store(_with_shingles(rows.join(broadcast_if_few(hubs), "id"), shingle_words))
+    compared = store(_compared_with_hubs(sets, scheme.threshold))
     hub_links = compared.where("joined").select("id", "hub")
-    blocks = materialize(_blocks(compared, block_shingles))
-    other_links = _block_links(sets, blocks, postings, scheme.threshold)
+    blocks = store(_blocks(compared, block_shingles))
+    held = store(postings.join(blocks, "id").select("signature", "block").distinct())
+    links = copy_links.union(hub_links).union(_block_links(sets, blocks, held, scheme.threshold))
 
-    grouped = with_components(profiles, copy_links.union(hub_links).union(other_links))
+    grouped = with_components(profiles, links.coalesce(files)).coalesce(files)
     return grouped.select(F.col("id").alias(key), "n_shingles", "component_id")
 
 
@@ -134,14 +143,14 @@ def _shared_signatures(rows: DataFrame, words: int, scheme: PartEnum, buckets: i
     return packed.applyInArrow(keep_shared, "signature bigint, id bigint, needed int")
 
 
-def _rare_postings(shared: DataFrame, representatives: DataFrame) -> DataFrame:
+def _rare_postings(shared: DataFrame, representatives: DataFrame, store: _Store) -> DataFrame:
     """The shared signatures of each set and band, less the ``needed - 1`` most frequent.
 
     Similar sets share ``needed`` signatures, so both keep the rarest of these. ``surplus`` is the
     number that a set keeps.
     """
     enough = shared.groupBy("id", "needed").count().where(F.col("count") >= F.col("needed"))
-    enough = materialize(enough.join(representatives, "id", "left_semi").drop("count"))
+    enough = store(enough.join(representatives, "id", "left_semi").drop("count"))
     kept = shared.join(broadcast_if_few(enough), ["id", "needed"], "left_semi").distinct()
     own = Window.partitionBy("id", "needed")
     return (
@@ -197,10 +206,9 @@ def _blocks(compared: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _block_links(
-    sets: DataFrame, blocks: DataFrame, postings: DataFrame, threshold: Fraction
+    sets: DataFrame, blocks: DataFrame, held: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """The links in and between blocks that share a signature and aren't of one settled area."""
-    held = materialize(postings.join(blocks, "id").select("signature", "block").distinct())
     # Areas are paired before their pieces are, so that a settled area's pieces never meet.
     areas = held.select("signature", "block.area").distinct()
     others = held.select("signature", "block.area", F.col("block").alias("other"))
