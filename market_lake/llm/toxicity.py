@@ -144,15 +144,16 @@ def _fit_machine(
     toxic, clean, suspicion = _label_sentences(sentences, in_toxic_text)
     if not len(toxic) or not len(clean):
         return SentenceMachine(Landmarks(kernel, pa.array([], pa.string())), np.zeros(0), -1.0)
-    landmarks = _choose_landmarks(sentences, toxic, suspicion, kernel, landmark_count)
+    variants, signs = _insult_variants(sentences, toxic, suspicion)
+    # The commonest variants, mostly halves, are landmarks too, or no feature could tell them apart.
+    commonest = np.argsort(-np.bincount(variants.codes), kind="stable")[: landmark_count // 8]
+    words = _landmark_words(sentences, toxic, suspicion, kernel, landmark_count - len(commonest))
+    halves = variants.vocabulary.take(commonest).cast(words.type)
+    landmarks = Landmarks(kernel, pa.concat_arrays([words, halves]))
     values, vectors = np.linalg.eigh(landmarks.similarities(landmarks.words))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
-    disguised = _disguised_insults(sentences, toxic, suspicion)
-    features = np.vstack(
-        [*_features(disguised, np.arange(len(disguised.rows)), landmarks, whitening)]
-    )
-    signs = np.ones(len(features))
+    features = np.vstack([*_features(variants, np.arange(len(signs)), landmarks, whitening)])
     # Clean sentences are many and mostly easy, so only those that break the margin are added.
     added, clean = np.r_[toxic[:_WORKING_SET], clean[:_WORKING_SET]], clean[_WORKING_SET:]
     for _ in range(_PASSES):
@@ -200,13 +201,13 @@ def _suspicion(sentences: Sentences, doubtful: np.ndarray, clean: np.ndarray) ->
     return suspicion
 
 
-def _choose_landmarks(
+def _landmark_words(
     sentences: Sentences,
     toxic: np.ndarray,
     suspicion: np.ndarray,
     kernel: SubsequenceKernel,
     count: int,
-) -> Landmarks:
+) -> pa.Array:
     """Half are the toxic sentences' most suspect words, half the words to tell apart from them."""
     merit = suspicion * _word_counts(sentences, toxic) ** 0.1
     suspects = np.argsort(-merit, kind="stable")[: count // 2]
@@ -215,20 +216,25 @@ def _choose_landmarks(
     )
     likeness *= np.bincount(sentences.codes, minlength=len(likeness)) ** 0.25
     likeness[suspects] = np.inf
-    return Landmarks(
-        kernel, sentences.vocabulary.take(np.argsort(-likeness, kind="stable")[:count])
-    )
+    return sentences.vocabulary.take(np.argsort(-likeness, kind="stable")[:count])
 
 
-def _disguised_insults(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -> Sentences:
-    """Further toxic examples: the worst word of some toxic sentences, with a letter slipped in."""
-    random, disguised = np.random.default_rng(0), []
+def _insult_variants(
+    sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray
+) -> tuple[Sentences, np.ndarray]:
+    """Further examples and their signs, made from the worst word of some toxic sentences.
+
+    With a letter slipped in, the word is still toxic. Either half of it alone is clean.
+    """
+    random, variants = np.random.default_rng(0), []
     for sentence in toxic[: _WORKING_SET // 4]:
         codes = sentences.codes[sentences.starts[sentence] :][: sentences.lengths[sentence]]
         word = sentences.vocabulary[codes[suspicion[codes].argmax()]].as_py()
-        place = random.integers(1, max(2, len(word)))
-        disguised.append(word[:place] + random.choice(list(ascii_lowercase)) + word[place:])
-    return split_sentences(pa.array(disguised))
+        place, half = random.integers(1, max(2, len(word))), (len(word) + 1) // 2
+        disguised = word[:place] + random.choice(list(ascii_lowercase)) + word[place:]
+        variants += [disguised, word[:half], word[half:]]
+    made = split_sentences(pa.array(variants))
+    return made, np.where(made.rows % 3 == 0, 1.0, -1.0)
 
 
 def _features(
