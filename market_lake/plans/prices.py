@@ -5,16 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from market_lake.execution import run_together, scratch_scope
-from market_lake.operators.prices import (
-    FIRST_TRUSTED_YEAR,
-    requested_tickers,
-    trusted_prices,
-    union_tickers,
-)
+from market_lake.operators.prices import FIRST_TRUSTED_YEAR, requested_tickers, trusted_prices
 from market_lake.plans.screening import quarantine_payloads, screen_payloads
 from market_lake.sources.lake import Lake, require
 from market_lake.sources.landing import Landing
-from market_lake.sources.payloads import current_payloads, with_stock
+from market_lake.sources.payloads import current_payloads, listed_payloads
 from market_lake.sources.price_store import write_fetches
 
 
@@ -22,9 +17,9 @@ from market_lake.sources.price_store import write_fetches
 def load_prices(
     landing: Landing, lake: Lake, strict: bool = False, since: int = FIRST_TRUSTED_YEAR
 ) -> None:
-    """Load the landed payloads of the lake's active tickers. Those of others aren't even parsed."""
+    """Load the landed payloads of the lake's active tickers. Those of others aren't even opened."""
     require("prices", lake.active_companies)
-    wanted = union_tickers(with_stock(landing.payloads()), lake.active_companies.read())
+    wanted = listed_payloads(landing.payloads(), lake.active_companies.read())
     load_raw_prices(wanted, lake, strict)
     run_together(
         lake.spark,

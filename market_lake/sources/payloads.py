@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, MapType
 
 from market_lake.execution import spread
 from market_lake.functions.parsing import ISO_DATE
-from market_lake.operators.prices import tag_ticker
+from market_lake.operators.prices import tag_ticker, union_tickers
 from market_lake.operators.relational import first_per_key, greatest_first
 from market_lake.schemas import DATE, DOUBLE, LONG, PRICE_BARS, STRING, schema_of
 
@@ -52,6 +52,17 @@ def with_stock(payloads: DataFrame) -> DataFrame:
     return tag_ticker(payloads, F.when(name.rlike(FILE_NAME), F.regexp_extract(name, FILE_NAME, 1)))
 
 
+def listed_payloads(payloads: DataFrame, listings: DataFrame) -> DataFrame:
+    """The landed payloads of listed tickers, chosen by name so that no other file is opened.
+
+    Only a filter on literal values prunes a file listing. The tickers collected for it are at most
+    one for each file, so they take less room than the listing that Spark already holds.
+    """
+    named = with_stock(payloads)
+    landed = union_tickers(named.select("stock").distinct(), listings)
+    return named.where(F.col("stock").isin([row.stock for row in landed.collect()]))
+
+
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each payload once, adding its ``stock``, good ``bars``, ``bad_bars`` and ``status``.
 

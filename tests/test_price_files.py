@@ -12,7 +12,7 @@ from market_lake.audits.landed_files import audit_payloads, price_fetch_plan
 from market_lake.plans.prices import load_raw_prices
 from market_lake.plans.screening import RejectedInputError
 from market_lake.sources.landing import Landing
-from market_lake.sources.payloads import parse_prices
+from market_lake.sources.payloads import listed_payloads, parse_prices
 from market_lake.sources.price_store import read_ticker_prices, write_ticker_prices
 from tests.builders import (
     Q1,
@@ -167,3 +167,21 @@ def test_one_ticker_is_read_and_replaced_alone(spark, lake):
     assert_rows(read_ticker_prices(lake, "aaaa3"), bars(spark, [bar(Q2, 5)]))
     assert_rows(read_ticker_prices(lake, "00003"), bars(spark, [others[3]] * 2))
     assert_rows(read_ticker_prices(lake, "zzzz3"), [])
+
+
+@pytest.mark.parametrize(
+    ("listed", "expected"),
+    [(["aaaa3", "AAAA3", "CCCC3", "DDDD3", None], [("AAAA3", GOOD), ("CCCC3", "")]), ([], [])],
+    ids=["some listed", "none listed"],
+)
+def test_payloads_of_unlisted_tickers_are_never_opened(
+    spark, landing, landing_dir, listed, expected
+):
+    folder = landing_dir / "prices"
+    for ticker, text in {"aaaa3": GOOD, "bbbb3": GOOD, "cccc3": ""}.items():
+        (folder / f"stock_price_{ticker}.json").write_text(text)
+    listings = frame(spark, "stock string", [dict(stock=ticker) for ticker in listed])
+    wanted = listed_payloads(landing.payloads(), listings)
+    # Spark has listed this file by now, and would fail if it tried to open it.
+    (folder / "stock_price_bbbb3.json").unlink()
+    assert_rows(wanted.select("stock", "json_text"), expected)
