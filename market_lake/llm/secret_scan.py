@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from market_lake.execution import materialize
 from market_lake.llm.columns import let, readable, stretch
-from market_lake.operators.relational import first_per_key, quoted
+from market_lake.operators.relational import first_per_key, join_summary, quoted
 from market_lake.session import tune
 from market_lake.storage import Folder
 
@@ -88,10 +88,11 @@ def scan_secrets(
     _scan(unseen, rules).write.mode("append").parquet(ledger_path)
 
     found = _current_findings(read_ledger(spark, ledger_path), rules)
-    # The null-safe comparison lets Spark split the rows of a blob that has very many copies.
-    joined = versions.join(found, _address(versions[text]).eqNullSafe(found.blob), "left")
-    others = [versions[quoted(name)] for name in versions.columns if name.lower() != "secrets"]
-    return joined.select(*others, F.coalesce(found.secrets, F.array()).alias("secrets"))
+    # With the address as a column of its own, a caller that drops the text doesn't shuffle it.
+    others = [quoted(name) for name in versions.columns if name.lower() != "secrets"]
+    addressed = versions.select(F.struct(*others), _address(text)).toDF("row", "blob")
+    joined = join_summary(addressed, found, ["blob"], "left")
+    return joined.select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
