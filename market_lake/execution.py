@@ -25,6 +25,8 @@ _BULKY_ROW_OPTIONS = {
 # The least input that is worth a task of its own, and the input per core that needs no spreading.
 _SPREAD_TASK_BYTES = (128 << 10, 32 << 20)
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -70,6 +72,23 @@ def materialize(df: DataFrame, *partition_by: str, bulky_rows: bool = False) ->
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a job of many stored steps, and give back the disk that they used.
+
+    Each step's shuffle files go as soon as it is stored. Spark would otherwise keep them until the
+    next garbage collection, and the job would need room for all its shuffles at once.
+    """
+    path, before = f"{scratch_folder(spark, 'result')}/rows", spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope():
+            result = job()
+            result.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Share a small input whose rows are costly to process among the cores.
 
