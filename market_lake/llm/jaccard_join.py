@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from market_lake.execution import materialize
+from market_lake.execution import materialize, materialize_job
 from market_lake.llm.batches import as_lists, as_numpy, with_computed
 from market_lake.llm.columns import readable
 from market_lake.llm.links import broadcast_if_few, unite, with_components
@@ -61,10 +61,12 @@ def jaccard_groups(
         """Write as many files as the corpus calls for, however many partitions shuffles have."""
         return materialize(step.coalesce(files))
 
-    firsts = store(filled.groupBy("digest").agg(F.min("id").alias("first")))
-    copy_links = filled.join(firsts, "digest").select("id", "first")
-    shared = store(_shared_signatures(rows.dropna(), shingle_words, scheme, buckets))
-    postings = store(_rare_postings(shared, firsts.select(F.col("first").alias("id")), store))
+    firsts = filled.groupBy("digest").agg(F.min("id").alias("first"))
+    copy_links = store(join_summary(filled, firsts, ["digest"]).select("id", "first"))
+    copies = store(_mere_copies(copy_links))
+    originals = rows.dropna().join(broadcast_if_few(copies), "id", "left_anti")
+    shared = store(_shared_signatures(originals, shingle_words, scheme, buckets))
+    postings = store(_rare_postings(shared, store))
     hubs = store(_hubs(postings))
     sets = store(_with_shingles(rows.join(broadcast_if_few(hubs), "id"), shingle_words))
     compared = store(_compared_with_hubs(sets, scheme.threshold))
@@ -82,9 +84,13 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> Dat
 
     Rows with a null key are in no group, and all stay.
     """
-    by_key = jaccard_groups(docs, key, **options).dropna().groupBy(key, "component_id").count()
     is_first = F.col(key) == F.col("component_id")
-    contested = materialize(by_key.where(~is_first | (F.col("count") > 1)))
+
+    def contested_keys() -> DataFrame:
+        by_key = jaccard_groups(docs, key, **options).dropna().groupBy(key, "component_id").count()
+        return by_key.where(~is_first | (F.col("count") > 1))
+
+    contested = materialize_job(docs.sparkSession, contested_keys)
     alone = docs.join(broadcast_if_few(contested.select(key)), key, "left_anti")
     repeated = docs.join(broadcast_if_few(contested.where(is_first).select(key)), key, "left_semi")
     columns = list(map(quoted, docs.columns))
@@ -102,6 +108,12 @@ def _profiles(rows: DataFrame, words: int) -> DataFrame:
     return with_computed(rows, F.col("text"), profile, schema).drop("text")
 
 
+def _mere_copies(copy_links: DataFrame) -> DataFrame:
+    """The ids that stand for no set. An id with several texts may stand for just one of them."""
+    stands = copy_links.groupBy("id").agg(F.max(F.col("id") == F.col("first")).alias("stands"))
+    return stands.where(~F.col("stands")).select("id")
+
+
 def _with_shingles(rows: DataFrame, words: int) -> DataFrame:
     def shingle(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         for texts in batches:
@@ -143,14 +155,14 @@ def _shared_signatures(rows: DataFrame, words: int, scheme: PartEnum, buckets: i
     return packed.applyInArrow(keep_shared, "signature bigint, id bigint, needed int")
 
 
-def _rare_postings(shared: DataFrame, representatives: DataFrame, store: _Store) -> DataFrame:
+def _rare_postings(shared: DataFrame, store: _Store) -> DataFrame:
     """The shared signatures of each set and band, less the ``needed - 1`` most frequent.
 
     Similar sets share ``needed`` signatures, so both keep the rarest of these. ``surplus`` is the
     number that a set keeps.
     """
     enough = shared.groupBy("id", "needed").count().where(F.col("count") >= F.col("needed"))
-    enough = store(enough.join(representatives, "id", "left_semi").drop("count"))
+    enough = store(enough.drop("count"))
     kept = shared.join(broadcast_if_few(enough), ["id", "needed"], "left_semi").distinct()
     own = Window.partitionBy("id", "needed")
     return (
@@ -236,7 +248,7 @@ def _block_links(
             unite(roots, earlier, np.full(len(earlier), row))
         return pa.table({"id": ids, "root": ids[roots]}).filter(ids != ids[roots])
 
-    members = tiles.withColumn("block", F.explode("tile")).join(sets.join(blocks, "id"), "block")
+    members = tiles.withColumn("block", F.explode("tile")).join(blocks, "block").join(sets, "id")
     by_tile = members.select("tile", "id", "shingles").groupBy("tile")
     return by_tile.applyInArrow(link, "id bigint, root bigint")
 
