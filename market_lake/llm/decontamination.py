@@ -1,21 +1,25 @@
-"""Benchmark items inside documents, found by the SimHash of item-sized windows, in SQL alone.
+"""Benchmark items inside documents, found by the shingles of item-sized windows, in SQL alone.
 
-An item is looked for in windows that start every *stride* words, the stride being an eighth to a
-quarter of its length. Their width is the item's length in whole strides, less one stride, so that
+An item's *anchors* are its rarest shingles, so many that the rest can't reach the threshold. Every
+window that reaches it thus holds an anchor, and scoring all windows around the anchors misses none
+(the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+
+A search within a SimHash radius uses windows that start every *stride* words, an eighth to a
+quarter of the item's length. Their width is that length in whole strides, less one stride, so that
 one window always lies inside a copy; the item is fingerprinted at every offset at which that window
 can lie. Items of similar length thus share the same windows.
 
 A fingerprint is cut into four blocks. Two fingerprints within the radius differ by at most a
 quarter of it in one block, so an index of every block and its variants finds all such pairs
 (Norouzi, Punjani and Fleet, 2012). The exact window of each candidate is then compared with the
-item, shingle by shingle. The index is broadcast, and only candidates are shuffled.
+item, shingle by shingle. Either index is broadcast, and only candidates are shuffled.
 """
 
 import math
 from collections.abc import Sequence
 from itertools import combinations, zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake.execution import materialize
@@ -25,6 +29,7 @@ from market_lake.operators.relational import first_per_key, join_summary, union_
 from market_lake.session import tune
 
 _WORD = r"[\p{L}\p{N}]+"
+_DIGITS = 9
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 # The 64 bit counts of a SimHash are bit-sliced: plane k holds bit k of every count, so that a few
@@ -39,7 +44,7 @@ def find_leaks(
     benchmark: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    radius: int = 7,
+    radius: int | None = None,
     shingle_words: int = 5,
     threshold: float = 0.8,
     max_index_rows: int = 2_000_000,
@@ -49,8 +54,12 @@ def find_leaks(
     Words are runs of letters and digits in any case, counted from 0, ``end`` excluded. The
     similarity is the share of the item's shingles that the window holds, each weighted by its
     inverse frequency among the items, so that a wording common to many counts little. An item of
-    fewer than ``shingle_words`` words is one shingle. Verbatim copies are always found, and edited
-    ones if a window's fingerprint is within ``radius`` bits. Of equal windows, the first is given.
+    fewer than ``shingle_words`` words is one shingle. Every window of the item's length that
+    reaches the threshold is found. Of equal windows the first is given, preferring those in which
+    a shingle stands where it does in the item.
+
+    A ``radius`` asks only for copies whose SimHash is within so many bits of the item's. That
+    covers all verbatim copies, but not all edited ones that reach the threshold.
 
     Texts and items that are null or without words match nothing. Rows that share a key, be it null,
     are one document. An index of more than ``max_index_rows`` is broadcast in several parts, with
@@ -60,21 +69,19 @@ def find_leaks(
     named = benchmark.select("item_id", word_hashes("text").alias("words"))
     named = materialize(named.withColumn("item", F.xxhash64("words")).where(F.size("words") > 0))
     items = named.select("item", "words").distinct()
-    prints = materialize(_item_fingerprints(items))
-    shapes = prints.groupBy("stride", "strides").count().orderBy("stride", "strides").collect()
-
-    flips = _flip_masks(radius // _BLOCKS)
-    index_rows = sum(shape["count"] for shape in shapes) * _BLOCKS * len(flips)
-    parts = max(1, math.ceil(index_rows / max_index_rows))
-    part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
+    wanted = materialize(_weighted_shingles(items, shingle_words))
     texts = docs.select(key, word_hashes(text)).toDF("key", "words")
-    windows = _windows(texts, [shape[:2] for shape in shapes] or [(_STRIDES[-1], 1)])
-    candidates = union_all(
-        materialize(_candidates(windows, _index(prints.where(part == number), flips), radius))
-        for number in range(parts)
-    )
-    scored = _similarities(candidates, items, shingle_words).where(F.col("similarity") >= threshold)
-    best = first_per_key(scored, ["key", "item"], [F.desc("similarity"), F.asc("start")])
+    if radius is None:
+        regions = _anchored_regions(texts, wanted, threshold, max_index_rows)
+        windows = _sliding_weights(regions, wanted)
+    else:
+        candidates = _close_windows(texts, items, radius, max_index_rows)
+        windows = _window_weights(candidates, wanted, shingle_words)
+
+    similarity = F.round(F.col("held") / F.col("total"), _DIGITS)
+    scored = windows.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    order = [F.desc("similarity"), F.desc("aligned"), F.asc("start"), F.asc("end")]
+    best = first_per_key(scored, ["key", "item"], order)
     leaks = best.join(named.select("item", "item_id").distinct(), "item")
     return leaks.select(F.col("key").alias(key), "item_id", "start", "end", "similarity")
 
@@ -132,6 +139,118 @@ def _indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def _shingle_at(place: Column) -> Column:
+    return F.xxhash64(F.slice("words", place + 1, F.col("size")))
+
+
+def _shingle_places() -> Column:
+    return _indices(F.size("words") - F.col("size") + 1)
+
+
+def _with_shingles(runs: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` of ``size`` words, with its ``place`` among the ``words``."""
+    places = runs.withColumn("place", F.explode(_shingle_places()))
+    return places.withColumn("shingle", _shingle_at(F.col("place")))
+
+
+def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's distinct shingles, with first ``offset`` and ``weight``, and its ``total``."""
+    length = F.size("words")
+    sized = items.withColumns({"length": length, "size": F.least(length, F.lit(shingle_words))})
+    by_shingle = _with_shingles(sized).groupBy("item", "length", "size", "shingle")
+    shingles = by_shingle.agg(F.min("place").alias("offset"))
+    weight = F.log1p(items.count() / F.count("*")).alias("weight")
+    weighted = join_summary(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"])
+    return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("item")))
+
+
+def _parts(entries: DataFrame, index_rows: int, max_index_rows: int) -> list[DataFrame]:
+    parts = max(1, math.ceil(index_rows / max_index_rows))
+    part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
+    return [entries.where(part == number) for number in range(parts)]
+
+
+def _anchored_regions(
+    texts: DataFrame, wanted: DataFrame, threshold: float, max_index_rows: int
+) -> DataFrame:
+    """The words around each anchor in a text, from word ``first`` on.
+
+    A region is three item lengths long and begins at a multiple of one, so that it holds every
+    window around its anchor, and the anchors of one copy share at most two regions.
+    """
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    share = F.sum("weight").over(commonest_first) / F.col("total")
+    anchors = wanted.withColumn("share", share).where(F.col("share") >= threshold - 10**-_DIGITS)
+    anchors = materialize(anchors.select("shingle", "item", "offset", "length", "size"))
+    counts = dict(anchors.groupBy("size").count().collect())
+
+    shingles = _with_shingles(texts.withColumn("size", F.explode(F.lit(sorted(counts) or [1]))))
+    place, length = F.col("place"), F.col("length")
+    first = place - place % length - length
+    region = [
+        F.size("words").alias("text_length"),
+        F.greatest(first, F.lit(0)).alias("first"),
+        stretch(F.col("words"), first, first + 3 * length).alias("words"),
+    ]
+    found = (
+        shingles.join(F.broadcast(part.drop("size")), "shingle")
+        .select("key", "item", "size", *region)
+        .distinct()
+        for part in _parts(anchors, sum(counts.values()), max_index_rows)
+    )
+    return union_all(map(materialize, found)).distinct()
+
+
+def _sliding_weights(regions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The weight that a window holds, wherever it changes or the window lines up with the item.
+
+    As the window slides, a shingle's weight is added where it enters and taken off where it leaves.
+    A repeated shingle enters only when its previous occurrence has left, so it counts once.
+    """
+    region = ["key", "item", "region"]
+    hits = (
+        _with_shingles(regions.withColumn("region", F.xxhash64("text_length", "first", "words")))
+        .withColumn("place", F.col("first") + F.col("place"))
+        .select(*region, "text_length", "place", "shingle")
+        .join(wanted, ["item", "shingle"])
+    )
+
+    def step(at: Column, change: Column, aligned: bool = False) -> Column:
+        return F.struct(at.alias("at"), change.alias("change"), F.lit(aligned).alias("aligned"))
+
+    place, length, weight = F.col("place"), F.col("length"), F.col("weight")
+    previous = F.lag(place).over(Window.partitionBy(*region, "shingle").orderBy(place))
+    steps = F.array(
+        step(F.greatest(F.col("previous") + 1, place + F.col("size") - length), weight),
+        step(place + 1, -weight),
+        step(place - F.col("offset"), F.lit(0.0), aligned=True),
+    )
+    return (
+        hits.repartition(*region)
+        .withColumn("previous", previous)
+        .select("*", F.inline(steps))
+        .groupBy(*region, "text_length", "length", "total", "at")
+        .agg(F.sum("change").alias("change"), F.max("aligned").alias("aligned"))
+        .withColumn("held", F.sum("change").over(Window.partitionBy(*region).orderBy("at")))
+        .withColumn("start", F.greatest("at", F.lit(0)))
+        .withColumn("end", F.least(F.col("at") + length, "text_length"))
+    )
+
+
+def _close_windows(
+    texts: DataFrame, items: DataFrame, radius: int, max_index_rows: int
+) -> DataFrame:
+    prints = materialize(_item_fingerprints(items))
+    shapes = prints.groupBy("stride", "strides").count().orderBy("stride", "strides").collect()
+    flips = _flip_masks(radius // _BLOCKS)
+    index_rows = sum(shape["count"] for shape in shapes) * _BLOCKS * len(flips)
+    windows = _windows(texts, [shape[:2] for shape in shapes] or [(_STRIDES[-1], 1)])
+    return union_all(
+        materialize(_candidates(windows, _index(part, flips), radius))
+        for part in _parts(prints, index_rows, max_index_rows)
+    )
+
+
 def _item_fingerprints(items: DataFrame) -> DataFrame:
     length = F.size("words")
     stride = F.greatest(F.lit(1), *[F.when(length + 1 >= 4 * step, step) for step in _STRIDES])
@@ -227,26 +346,15 @@ def _candidates(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    size = F.least("length", F.lit(shingle_words))
-    shingles = F.transform(
-        _indices(F.size("words") - size + 1),
-        lambda first: F.xxhash64(F.slice("words", first + 1, size)),
-    )
+def _window_weights(candidates: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    shingles = F.transform(_shingle_places(), _shingle_at)
     each_shingle = F.explode(F.array_distinct(shingles)).alias("shingle")
-
-    wanted = items.withColumn("length", F.size("words")).select("item", each_shingle)
-    weight = F.log1p(items.count() / F.count("*")).alias("weight")
-    wanted = materialize(join_summary(wanted, wanted.groupBy("shingle").agg(weight), ["shingle"]))
-    totals = wanted.groupBy("item").agg(F.sum("weight").alias("total"))
-
     end, window = (F.col("start") + F.size("words")).alias("end"), F.xxhash64("words")
-    held = (
+    return (
         candidates.distinct()
+        .withColumn("size", F.least("length", F.lit(shingle_words)))
         .select("key", "item", "start", end, window.alias("window"), each_shingle)
         .join(wanted, ["item", "shingle"])
-        .groupBy("key", "item", "start", "end", "window")
-        .agg(F.sum("weight").alias("held"))
+        .groupBy("key", "item", "start", "end", "window", "total")
+        .agg(F.sum("weight").alias("held"), F.lit(True).alias("aligned"))
     )
-    similarity = F.round(F.col("held") / F.col("total"), 9)
-    return join_summary(held, totals, ["item"]).withColumn("similarity", similarity)

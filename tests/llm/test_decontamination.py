@@ -1,8 +1,12 @@
 """Planted benchmark items, and the fingerprint and similarity against their definitions."""
 
 import math
+import random
 import re
+from collections import Counter
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from market_lake.llm.corpus import read_table
@@ -90,3 +94,47 @@ def test_the_snapshot_against_a_substring_search(spark):
     expected = [(doc_id, bool(found), found, float(bool(found))) for doc_id, found in held.items()]
     assert any(held.values())
     assert_rows(benchmark_leaks(spark, data_dir("sf0.01")), expected)
+
+
+def edited_copies(item, seed):
+    """The item with words changed, added or left out in its middle, and with its halves swapped."""
+    at = random.Random(seed).randrange(5, len(item) - 5)
+    return [
+        [*item[:at], "changed", *item[at + 1 :]],
+        [*item[:at], *words(seed, 5), *item[at + 5 :]],
+        [*item[:at], "added", *item[at:]],
+        item[:at] + item[at + 1 :],
+        ["changed" if place % 27 == at % 27 else word for place, word in enumerate(item)],
+        item[at:] + item[:at],
+        item[:at] * 3,
+    ]
+
+
+def best_similarities(texts, items):
+    """The similarity of each text's best window for each item, by trying every window."""
+
+    def shingles(run):
+        return set(zip(*[run[first:] for first in range(5)]))
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    weights = {shingle: math.log1p(len(items) / count) for shingle, count in holders.items()}
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        if (wanted := shingles(item)) & shingles(text):
+            windows = (shingles(text[at : at + len(item)]) for at in range(len(text)))
+            held = max(sum(map(weights.get, wanted & window)) for window in windows)
+            yield doc_id, item_id, round(held / sum(map(weights.get, wanted)), 9)
+
+
+@pytest.mark.parametrize("options", [{}, {"threshold": 0.5, "max_index_rows": 200}])
+def test_edited_copies_against_a_search_of_every_window(spark, options):
+    items = [words(700 + size, size) for size in (14, 30, 34, 38, 60, 110, 150)]
+    items += [words(1, 12) + words(2, 30), words(1, 12) + words(3, 30), words(4, 20) * 2]
+    copies = [copy for item in items for seed in range(8) for copy in edited_copies(item, seed)]
+    texts = [words(1000 + n, n % 53) + copy + words(9, n % 7) for n, copy in enumerate(copies)]
+    threshold = options.get("threshold", 0.8)
+    expected = [row for row in best_similarities(texts, items) if row[2] >= threshold]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = find_leaks(docs, benchmark_of(spark, items), **options)
+    assert 0 < len(expected) < len(texts)
+    assert found.count() == len(expected)
+    assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
