@@ -5,10 +5,13 @@ still counts when letters are slipped into it. Marks inside a word are dropped a
 letters are joined first. The Nyström method turns the kernel into features, from a few hundred
 landmark words, and a linear machine is fitted on those. A document is as toxic as its worst
 sentences. Scoring needs no shuffle, and each distinct word of a batch is evaluated once.
+
+Short subsequences say little about a word that is heavily padded or cut in two. So the insults that
+the machine has learnt are also sought as whole subsequences, with any gaps and across a space.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from string import ascii_lowercase
 from typing import NamedTuple
 
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from market_lake.llm.batches import as_lists, as_numpy, mix, ranges, split_words, with_computed
 from market_lake.llm.columns import readable
+from market_lake.llm.disguises import Spellings, find_spellings
 from market_lake.llm.string_kernel import Landmarks, SubsequenceKernel
 from market_lake.llm.training import labelled_sample
 
@@ -29,6 +33,10 @@ _SPELLED_OUT = 4
 _SENTENCE_WORDS = 32
 # Training starts from so many sentences of each label, and adds as many hard ones in each pass.
 _WORKING_SET, _PASSES = 2500, 3
+# Every spelling starts with so many clean sightings, so that a rare one isn't suspect by chance.
+_PRESUMED_CLEAN = 5
+# Padding shows in runs of letters that no clean word has.
+_RUNS = SubsequenceKernel((4,), 0)
 
 
 class Sentences(NamedTuple):
@@ -44,19 +52,34 @@ class Sentences(NamedTuple):
         """For each sentence, the sum of its words' values."""
         return np.add.reduceat(word_values[self.codes], self.starts)
 
+    def spellings(self, sought: list[str]) -> Iterator[Spellings]:
+        """Where the words are spelled. One may span the cut in a sentence that was too long."""
+        joinable = np.ones(len(self.codes), bool)
+        goes_on = np.diff(self.rows, append=-1) == 0
+        joinable[self.starts + self.lengths - 1] = goes_on & (self.lengths == _SENTENCE_WORDS)
+        return find_spellings(sought, self.vocabulary, self.codes, joinable)
+
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """The fitted machine, as a coefficient for each landmark and a bias."""
+    """The fitted machine, as a coefficient for each landmark and a bias.
+
+    ``insults`` are the words that are toxic alone, with their values. Innocent words can hold their
+    letters too, so a spelling is no disguise if clean texts have it (``harmless``), or if it is
+    padded and they have all of its runs of letters (``clean_runs``).
+    """
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
+    insults: dict[str, float] = field(default_factory=dict)
+    harmless: frozenset[str] = frozenset()
+    clean_runs: frozenset[int] = frozenset()
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """About 1 or more for a toxic sentence, and -1 or less for a clean one."""
         by_word = self.landmarks.combined(sentences.vocabulary, self.coefficients)
-        return sentences.sums(by_word) + self.bias
+        return sentences.sums(by_word) + self._disguised(sentences, by_word) + self.bias
 
     def evidence(self, sentences: Sentences, texts: int) -> np.ndarray:
         """For each text: its worst margin, how many sentences are suspect, its length, and 1."""
@@ -66,6 +89,28 @@ class SentenceMachine:
         length = np.log1p(np.bincount(sentences.rows, sentences.lengths, texts) / 100)
         return np.c_[worst, suspect, length, np.ones(texts)]
 
+    def _disguised(self, sentences: Sentences, by_word: np.ndarray) -> np.ndarray:
+        """What each sentence gains if its worst disguise is read as the insult that it spells.
+
+        The insult's value decays once for as many skipped letters as it has letters itself.
+        """
+        gains, insults = np.zeros(len(sentences.starts)), list(self.insults)
+        for number, firsts, lasts, texts, skipped in sentences.spellings(insults):
+            insult = insults[number]
+            value = self.insults[insult] * self.landmarks.kernel.decay ** (skipped / len(insult))
+            first, last = by_word[sentences.codes[firsts]], by_word[sentences.codes[lasts]]
+            gain = value - first - last * (lasts > firsts)
+            gain[self._innocent(texts, skipped > 0)] = 0
+            np.maximum.at(gains, sentences.starts.searchsorted(firsts, "right") - 1, gain)
+        return gains
+
+    def _innocent(self, texts: pa.Array, padded: np.ndarray) -> np.ndarray:
+        vocabulary, codes, rows = split_words(texts)
+        owners, runs, _ = next(_RUNS.subsequences(vocabulary.take(codes)))
+        is_odd = [run not in self.clean_runs for run in runs.tolist()]
+        ordinary = np.bincount(rows[owners], is_odd, len(texts)) == 0
+        return (padded & ordinary) | [text in self.harmless for text in texts.to_pylist()]
+
 
 class ToxicityModel(NamedTuple):
     """The machine, and the logistic weights that turn its evidence into a probability."""
@@ -164,7 +209,24 @@ def _fit_machine(
         margins = machine.margins(sentences)[clean]
         hard = min(_WORKING_SET, np.count_nonzero(margins > -1))
         added, clean = np.split(clean[np.argsort(-margins, kind="stable")], [hard])
-    return machine
+    return _with_insults(machine, sentences, toxic, in_toxic_text)
+
+
+def _with_insults(
+    machine: SentenceMachine, sentences: Sentences, toxic: np.ndarray, in_toxic_text: np.ndarray
+) -> SentenceMachine:
+    """A word counts as an insult if the machine finds it toxic alone and the labels bear it out."""
+    in_clean = _word_counts(sentences, np.flatnonzero(~in_toxic_text))
+    words = sentences.vocabulary.filter(_word_counts(sentences, toxic) > in_clean + _PRESUMED_CLEAN)
+    values = zip(words.to_pylist(), machine.landmarks.combined(words, machine.coefficients))
+    insults = {word: value for word, value in values if word and value + machine.bias > 0}
+    _, runs, _ = next(_RUNS.subsequences(sentences.vocabulary.filter(in_clean > 0)))
+    harmless, is_clean = set(), np.repeat(~in_toxic_text, sentences.lengths)
+    for found in sentences.spellings(list(insults)):
+        harmless.update(found.texts.filter(is_clean[found.firsts]).to_pylist())
+    return replace(
+        machine, insults=insults, harmless=frozenset(harmless), clean_runs=frozenset(runs.tolist())
+    )
 
 
 def _label_sentences(sentences: Sentences, in_toxic_text: np.ndarray) -> tuple:
@@ -197,7 +259,7 @@ def _suspicion(sentences: Sentences, doubtful: np.ndarray, clean: np.ndarray) ->
     for rows, hashes, _ in SubsequenceKernel((4, 5, 6, 7), 0).subsequences(sentences.vocabulary):
         runs = pa.array(hashes).dictionary_encode().indices.to_numpy()
         against, in_favour = np.bincount(runs, in_doubtful[rows]), np.bincount(runs, in_clean[rows])
-        np.maximum.at(suspicion, rows, (against / (against + in_favour + 5))[runs])
+        np.maximum.at(suspicion, rows, (against / (against + in_favour + _PRESUMED_CLEAN))[runs])
     return suspicion
 
 

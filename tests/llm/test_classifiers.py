@@ -68,6 +68,21 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     assert_rows(flagged, [(n,) for n in range(len(toxic))])
 
 
+def test_padded_and_split_insults_are_caught(spark):
+    # The sentences, the insults and their disguises are made up for the test.
+    openings = ["idiot", "blockhead", "moron", "motorization", "mentor", "option"]
+    rows = [(n, f"{openings[n % 6]} {prose(n, 8)}") for n in range(600)]
+    model = fit_toxicity(
+        documents(spark, rows), labels_of(spark, [(n, int(n % 6 < 3)) for n in range(600)]), "label"
+    )
+    toxic = ["ixdxixoxt", "qz".join("blockhead"), "idi ot", "mo ron", "ixdi oxt"]
+    toxic += [f"{'so ' * 31}idi ot"]
+    clean = ["motorization", "mentor option", "a block ahead", "mo. Ron", "mo", "ron"]
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    flagged = score_toxicity(docs, model).where("score >= 0.3").select("text")
+    assert_rows(flagged, [(text,) for text in toxic])
+
+
 def test_votes_are_weighted_by_similarity_and_ties_all_vote(spark):
     fitted = fit_quality(documents(spark, []), labels_of(spark, []), "label", dimensions=2)
     cosines = np.array([1, 0.8, 0.8, 0.6, -1])
