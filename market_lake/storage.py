@@ -52,10 +52,6 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
-    def set_modified(self, name: str, millis: int) -> None:
-        """Set a file's modification time, in epoch milliseconds, where the file system lets one."""
-        self._files.setTimes(self._child(name), millis, -1)
-
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder doesn't exist."""
         if not self.exists():

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from market_lake.audits.landed_files import audit_payloads, price_fetch_plan
 from market_lake.plans.prices import load_raw_prices
 from market_lake.plans.screening import RejectedInputError
-from market_lake.sources.landing import Landing
+from market_lake.schemas import PAYLOADS
+from market_lake.sources.landing import Landing, ReplayedLanding
 from market_lake.sources.payloads import listed_payloads, parse_prices
 from market_lake.sources.price_store import read_ticker_prices, write_ticker_prices
 from tests.builders import (
@@ -185,3 +186,17 @@ def test_payloads_of_unlisted_tickers_are_never_opened(
     # Spark has listed this file by now, and would fail if it tried to open it.
     (folder / "stock_price_bbbb3.json").unlink()
     assert_rows(wanted.select("stock", "json_text"), expected)
+
+
+def test_replayed_files_keep_the_exact_time_and_id_of_their_fetch(spark):
+    landing, fetched_at = ReplayedLanding(spark), datetime(2023, 1, 2, 3, 4, 5, 678901, UTC)
+    first = [(1, "stock_price_a3.json", fetched_at, GOOD), (2, "_b %41+ç.json", fetched_at, GOOD)]
+    again = (3, *first[0][1:])
+    stamps = set()
+    for turn in (first, [again]):
+        landing.overwrite_payloads(spark.createDataFrame(turn, PAYLOADS).coalesce(1))
+        stamps.update(landing.payload_stamps().collect())
+    assert len(stamps) == 3
+    expected = spark.createDataFrame([first[1], again], PAYLOADS).collect()
+    assert sorted(landing.payloads_at(list({stamp.path for stamp in stamps})).collect()) == expected
+    assert sorted(landing.payloads().collect()) == expected
