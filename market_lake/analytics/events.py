@@ -1,6 +1,6 @@
 """How share prices move against the market when a filing is published."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake.analytics.returns import market_returns
@@ -8,6 +8,9 @@ from market_lake.execution import materialize
 from market_lake.operators.prices import company_tickers
 from market_lake.operators.relational import join_summary
 
+# An event meets its ticker's returns in blocks of so many market days, not in a row for each day.
+_BLOCK_DAYS = 64
+
 
 def filing_event_returns(
     raw_income: DataFrame, tickers: DataFrame, returns: DataFrame, drift_until: int = 60
@@ -38,15 +41,26 @@ def filing_event_returns(
     events = filings.join(company_tickers(tickers), "cnpj").join(F.broadcast(calendar), "published")
     events = materialize(events)
 
-    factor = (1 + F.col("daily_return")) / (1 + F.col("market_return"))
-    is_reaction = F.col("day") <= F.col("start") + 1
+    def block_of(day: Column) -> Column:
+        return F.floor(day / _BLOCK_DAYS)
+
+    day, first, last = F.col("day"), F.col("start") - 1, F.col("start") + drift_until
+    factors = returns.join(F.broadcast(market), "trade_date").select(
+        "stock",
+        "day",
+        block_of(day).alias("block"),
+        ((1 + F.col("daily_return")) / (1 + F.col("market_return"))).alias("factor"),
+    )
+    factor, is_reaction = F.col("factor"), day <= F.col("start") + 1
     reaction, drift = F.when(is_reaction, factor), F.when(~is_reaction, factor)
     # Very many companies may share a placeholder ticker, so each ticker and day is measured once.
+    # Stored events compress so well that Spark would broadcast millions, hence the merge joins.
     measured = (
         events.select("stock", "start")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.col("start") - 1, F.col("start") + drift_until)))
-        .join(returns.join(F.broadcast(market), "trade_date"), ["stock", "day"])
+        .withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
+        .join(factors.hint("merge"), ["stock", "block"])
+        .where(day.between(first, last))
         .groupBy("stock", "start")
         .agg(
             F.count(reaction).alias("reaction_days"),
@@ -56,4 +70,4 @@ def filing_event_returns(
         )
     )
     events = events.select("cnpj", "dt_refer", "stock", "published", "start")
-    return join_summary(events, measured, ["stock", "start"]).drop("start")
+    return join_summary(events, measured.hint("merge"), ["stock", "start"]).drop("start")
