@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from market_lake.analytics.events import filing_event_returns
+from market_lake.sources.tables import Table
 from tests import builders
 from tests.builders import Q1, Q2, frame
 from tests.compare import assert_rows
@@ -42,3 +43,31 @@ def test_events_and_their_windows_are_never_broadcast(spark, plan_of):
             ("A", Q2, "AAAA3", days[63], 3, 1.01**3, 59, 1.01**59),
         ],
     )
+
+
+def test_price_versions_are_looked_up_in_their_own_folders_by_a_merge_join(spark, lake, plan_of):
+    def versions(close, *stocks):
+        rows = [dict(stock=stock) for stock in stocks]
+        return frame(spark, "stock string, day date, close long", rows, day=Q1, close=close)
+
+    table, awkward = lake.price_versions, ["", "007", "A[B]*3", "{A,B}%41 ?", "A:B/C=\\"]
+    for rows in (versions(1, "AAAA3", "BBBB3", *awkward), versions(2, "BBBB3", *awkward)):
+        table.replace_keys(rows.select("stock", "day"), rows)
+
+    found = table.read_around(versions(0, "AAAA3", *awkward))
+    assert not any("BBBB3" in name for name in found.inputFiles())
+    assert not re.search("BroadcastHashJoin.*LeftAnti", plan_of(found))
+    assert_rows(found, [("AAAA3", Q1, 1), *[(stock, Q1, 2) for stock in awkward]])
+    assert_rows(table.read_around(versions(0, "007")), [("007", Q1, 2)])
+    assert_rows(table.read_around(versions(0, "CCCC3")), [])
+
+
+def test_quarantined_texts_are_not_broadcast(spark, lake, plan_of, monkeypatch):
+    # The damaged payloads are made up for this test.
+    damaged = [dict(json_text="{"), dict(json_text="[")]
+    lake.report("payloads", builders.payloads(spark, damaged[:1]), keep_earlier=True)
+    added = []
+    monkeypatch.setattr(Table, "_commit", lambda _table, _pointer, rows: added.append(rows))
+    lake.rejects("payloads").add_new(builders.payloads(spark, damaged))
+    assert "Broadcast" not in plan_of(added[0])
+    assert_rows(added[0].select("json_text"), [("[",)])
