@@ -2,19 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from market_lake.execution import materialize
 from market_lake.operators.accounts import (
     FILED_KEY,
     FILING_KEY,
     LAST_TIES,
     is_unranked,
     union_statements,
+    winner_first,
     winning_lines,
 )
-from market_lake.operators.relational import join_null_safe, join_summary, smallest_first, union_all
+from market_lake.operators.relational import (
+    gather,
+    join_null_safe,
+    join_summary,
+    smallest_first,
+    union_all,
+)
 
 OUTCOMES = ("unranked", "other_period", "superseded", "tie_loser", "trusted")
 
@@ -24,27 +30,34 @@ def line_outcomes(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     That is the first that applies of: ``unranked`` if the winning line of its figure lacks a
     version or period, ``other_period``, ``superseded`` by another version, ``tie_loser``, and
-    ``trusted``. Lines are joined to their winner, so a figure's lines are never gathered.
+    ``trusted``. A filing's lines are counted and ranked after a single shuffle. Those of a filing
+    that is too large for one task are joined to their winners instead, and never gathered.
     """
     stacked = union_statements(raw)
-    lines = materialize(stacked.groupBy(*stacked.columns).agg(F.count("*").alias("copies")))
-    figure, line = ["report", *FILED_KEY], F.struct(*stacked.columns)
-    winners = winning_lines(lines, smallest_first(*LAST_TIES, "dt_receb")).select(
-        *figure, line.alias("winner"), is_unranked(lines).alias("is_unranked")
+    ordinary, crowded = (
+        lines.groupBy(*stacked.columns).agg(F.count("*").alias("copies"))
+        for lines in gather(stacked, ["report", "cnpj_cia", "dt_refer"])
+    )
+    figure, ties = ["report", *FILED_KEY], smallest_first(*LAST_TIES, "dt_receb")
+    values = [name for name in stacked.columns if name not in figure]
+    line = F.struct(*values, is_unranked(stacked).alias("is_unranked"))
+    so_far = winner_first(stacked, ties).rowsBetween(Window.unboundedPreceding, 0)
+    winners = winning_lines(crowded, ties).select(*figure, line.alias("winner"))
+    compared = ordinary.withColumn("winner", F.first(line).over(so_far)).unionByName(
+        join_null_safe(crowded, winners.hint("merge"), figure, "inner")
     )
 
     def differs(name: str) -> Column:
         return ~F.col(name).eqNullSafe(F.col(f"winner.{name}"))
 
     outcome = (
-        F.when(F.col("is_unranked"), "unranked")
+        F.when(F.col("winner.is_unranked"), "unranked")
         .when(differs("dt_ini_exerc"), "other_period")
         .when(differs("versao"), "superseded")
         .when(line != F.col("winner"), "tie_loser")
         .otherwise("trusted")
     )
-    compared = join_null_safe(lines, winners, figure, "inner")
-    return compared.select(*lines.columns, outcome.alias("outcome"))
+    return compared.select(*ordinary.columns, outcome.alias("outcome"))
 
 
 def dropped_lines(outcomes: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ from datetime import timedelta
 import pytest
 
 from market_lake.analytics.events import filing_event_returns
+from market_lake.audits.reconciliation import line_outcomes
+from market_lake.execution import materialize
+from market_lake.operators import relational
 from market_lake.sources.tables import Table
 from tests import builders
-from tests.builders import Q1, Q2, frame
+from tests.builders import JANUARY, Q1, Q2, frame
 from tests.compare import assert_rows
 
 
@@ -71,3 +74,34 @@ def test_quarantined_texts_are_not_broadcast(spark, lake, plan_of, monkeypatch):
     lake.rejects("payloads").add_new(builders.payloads(spark, damaged))
     assert "Broadcast" not in plan_of(added[0])
     assert_rows(added[0].select("json_text"), [("[",)])
+
+
+def shuffle_keys(plan):
+    """The keys of each shuffle that a finished plan still needs."""
+    return re.findall(r"- Exchange hashpartitioning(.*)", plan.split("== Initial Plan ==")[0])
+
+
+def test_line_outcomes_take_one_shuffle_of_whole_filings(spark, plan_of):
+    raw = materialize(builders.lines(spark, [{}, {}, dict(versao=2)]))
+    outcomes = line_outcomes({"dre": raw}).select("outcome", "copies")
+    assert_rows(outcomes, [("superseded", 2), ("trusted", 1)])
+    (keys,) = [keys for keys in shuffle_keys(plan_of(outcomes)) if "report" in keys]
+    assert "cd_conta" not in keys
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 3, 100])
+def test_crowded_filings_have_the_same_outcomes(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(relational, "_CROWDED_ROWS", crowded_rows)
+    rivals = [{}, {}, dict(dt_ini_exerc=JANUARY), dict(versao=2), dict(versao=2, dt_receb=Q2)]
+    rows = [*(row | dict(cnpj_cia=None) for row in rivals), dict(versao=None)]
+    outcomes = line_outcomes({"dre": builders.lines(spark, rows)})
+    assert_rows(
+        outcomes.select("outcome", "copies", "dt_receb"),
+        [
+            ("superseded", 2, None),
+            ("other_period", 1, None),
+            ("tie_loser", 1, None),
+            ("trusted", 1, Q2),
+            ("unranked", 1, None),
+        ],
+    )
