@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 
 from market_lake.execution import run_together
 from market_lake.operators.prices import distinct_bars
+from market_lake.operators.relational import gather, union_all
 from market_lake.plans.filings import (
     SourceStep,
+    import_raw,
     load_share_capital,
     load_statements_and_listings,
     store_active_companies,
-    store_raw,
     store_refined_statements,
     store_trusted,
 )
@@ -75,9 +76,10 @@ def import_history(lake: Lake, filings: Mapping[Source, DataFrame], bars: DataFr
         store_active_companies(lake)
         run_together(lake.spark, partial(store_refined_statements, lake), price_and_join)
 
+    by_ticker = union_all(map(distinct_bars, gather(bars, ["stock"])))
     run_together(
         lake.spark,
         clean_and_refine,
-        partial(for_all_filings, store_raw),
-        partial(write_ticker_prices, distinct_bars(bars), lake),
+        partial(for_all_filings, import_raw),
+        partial(write_ticker_prices, by_ticker, lake, gathered=True),
     )

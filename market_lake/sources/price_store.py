@@ -1,5 +1,7 @@
 """The raw price store, partitioned by ticker so that one can be read or replaced on its own."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,14 +14,16 @@ from market_lake.sources.payloads import FETCH_ORDER, payload_bars
 STORED_BARS = StructType([*PRICE_BARS, *(PAYLOADS[name] for name in FETCH_ORDER)])
 
 
-def write_ticker_prices(bars: DataFrame, lake: Lake) -> None:
+def write_ticker_prices(bars: DataFrame, lake: Lake, gathered: bool = False) -> None:
     """Replace the whole history of every ticker in ``bars`` and leave the others alone.
 
     All of them change at the same instant. Repeated bars are stored as they come. As they belong to
-    no fetch, any payload that is applied later replaces them.
+    no fetch, any payload that is applied later replaces them. Bars that are already ``gathered`` by
+    ticker aren't shuffled again.
     """
     rows = bars.select(*PRICE_BARS.names).to(STORED_BARS)
-    lake.raw_prices.replace_keys(bars.select("stock").distinct(), rows)
+    table = replace(lake.raw_prices, rebalance=not gathered)
+    table.replace_keys(bars.select("stock").distinct(), rows)
 
 
 def write_fetches(current: DataFrame, lake: Lake) -> None:

@@ -1,6 +1,7 @@
 """What jobs broadcast, shuffle and give to one task. Every company and figure here is made up."""
 
 import re
+import uuid
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,8 @@ from market_lake.analytics.events import filing_event_returns
 from market_lake.audits.reconciliation import line_outcomes
 from market_lake.execution import materialize
 from market_lake.operators import relational
+from market_lake.plans.filings import import_raw
+from market_lake.sources.archives import ASSETS_SOURCE
 from market_lake.sources.tables import Table
 from tests import builders
 from tests.builders import JANUARY, Q1, Q2, frame
@@ -105,3 +108,37 @@ def test_crowded_filings_have_the_same_outcomes(spark, monkeypatch, crowded_rows
             ("unranked", 1, None),
         ],
     )
+
+
+def stage_sizes(spark, job):
+    """The number of tasks in each stage that runs during ``job``, in whichever thread."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid.uuid4()
+
+    def mark():
+        context.setLocalProperty("spark.jobGroup.id", group.hex)
+        spark.range(1, numPartitions=1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    mark()
+    job()
+    mark()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    first, last = sorted(tracker.getJobIdsForGroup(group.hex))
+    numbers = {stage for n in range(first + 1, last) for stage in tracker.getJobInfo(n).stageIds}
+    stages = filter(None, map(tracker.getStageInfo, numbers))
+    return [stage.numTasks for stage in stages if stage.numCompletedTasks]
+
+
+def test_a_table_by_year_is_written_without_a_shuffle(spark, lake):
+    days = [Q1, Q1.replace(year=2020), None]
+    rows = materialize(builders.accounts(spark, [dict(dt_refer=day) for day in days]))
+    table = lake.refined_statement(ASSETS_SOURCE)
+    assert len(stage_sizes(spark, lambda: table.write(rows))) == 1
+    assert_rows(table.read(with_year=True).select("year"), [(2023,), (2020,), (None,)])
+
+
+def test_imported_lines_are_distinct_in_ordinary_and_crowded_filings(spark, lake, monkeypatch):
+    monkeypatch.setattr(relational, "_CROWDED_ROWS", 3)
+    rows = [dict(dt_refer=None), dict(cnpj_cia=None), dict(cnpj_cia=None, vl_conta=None)]
+    stored = import_raw(lake, ASSETS_SOURCE, builders.lines(spark, rows * 2, "bpa"))
+    assert_rows(stored, builders.lines(spark, rows, "bpa"))
