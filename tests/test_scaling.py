@@ -4,13 +4,16 @@ import re
 import uuid
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from market_lake import execution, schemas
 from market_lake.analytics.events import filing_event_returns
 from market_lake.audits.reconciliation import line_outcomes
 from market_lake.execution import materialize
 from market_lake.operators import relational
 from market_lake.plans.filings import import_raw
+from market_lake.queries.catalog import named_queries
 from market_lake.sources.archives import ASSETS_SOURCE
 from market_lake.sources.tables import Table
 from tests import builders
@@ -142,3 +145,39 @@ def test_imported_lines_are_distinct_in_ordinary_and_crowded_filings(spark, lake
     rows = [dict(dt_refer=None), dict(cnpj_cia=None), dict(cnpj_cia=None, vl_conta=None)]
     stored = import_raw(lake, ASSETS_SOURCE, builders.lines(spark, rows * 2, "bpa"))
     assert_rows(stored, builders.lines(spark, rows, "bpa"))
+
+
+@pytest.fixture(scope="module")
+def snapshot(spark, tmp_path_factory):
+    """A snapshot whose income statement is by far its largest table."""
+    folder = tmp_path_factory.mktemp("snapshot")
+    tables = {
+        "itr_dre": builders.lines(spark, [dict(cd_conta=f"3.{n:02d}") for n in range(2400)]),
+        "itr_bpa": builders.lines(spark, [dict(cd_conta="1")], "bpa"),
+        "itr_bpp": builders.lines(spark, [dict(cd_conta="2")], "bpp"),
+        "fca_securities": builders.securities(spark, [{}]),
+        "fre_capital": builders.capital(spark, []),
+        "price_bars": builders.bars(spark, [builders.bar(Q1, 1)]),
+        "filing_archives": builders.archives(spark, {}),
+        "account_labels": frame(spark, schemas.ACCOUNT_LABELS, []),
+    }
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet", row_group_size=100)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_indicators",
+    ],
+)
+def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
+    session, query = spark.newSession(), named_queries()[name]
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.files.openCostInBytes", "2k")
+    size = (snapshot / "itr_dre.parquet").stat().st_size
+    monkeypatch.setattr(execution, "_TASK_BYTES", size // 16)
+    assert max(stage_sizes(session, lambda: query(session, str(snapshot)).collect())) >= 16
+    assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 16
