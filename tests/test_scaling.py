@@ -170,6 +170,7 @@ def snapshot(spark, tmp_path_factory):
     "name",
     [
         "stream_indicators",
+        "common_size_statements",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
