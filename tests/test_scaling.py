@@ -172,6 +172,7 @@ def snapshot(spark, tmp_path_factory):
         "stream_indicators",
         "common_size_statements",
         "market_panel",
+        "recovered_indicators",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
