@@ -173,6 +173,7 @@ def snapshot(spark, tmp_path_factory):
         "common_size_statements",
         "market_panel",
         "recovered_indicators",
+        "refined_accounts",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
