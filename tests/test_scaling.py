@@ -174,6 +174,7 @@ def snapshot(spark, tmp_path_factory):
         "market_panel",
         "recovered_indicators",
         "refined_accounts",
+        "trusted_accounts_merge",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
