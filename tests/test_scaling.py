@@ -175,6 +175,7 @@ def snapshot(spark, tmp_path_factory):
         "recovered_indicators",
         "refined_accounts",
         "trusted_accounts_merge",
+        "raw_zone_publish",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
