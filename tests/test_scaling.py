@@ -176,6 +176,7 @@ def snapshot(spark, tmp_path_factory):
         "refined_accounts",
         "trusted_accounts_merge",
         "raw_zone_publish",
+        "trusted_accounts",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
