@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from market_lake.functions.dates import quarter_end, quarter_number_of, quarter_start
 from market_lake.operators.accounts import FILED_KEY, company_rows, union_statements
-from market_lake.operators.relational import union_all
+from market_lake.operators.relational import distinct_within, union_all
 
 # Sketches of 2^14 registers have a standard error of 0.8% and take at most 16 KB.
 _SKETCH_BITS = 14
@@ -22,12 +22,13 @@ def account_coverage(raw: DataFrame, cnpj: str) -> DataFrame:
 
 def account_coverage_by_year(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per statement, year and code: distinct lines, the companies using it, and their share."""
-    lines = union_statements(raw).dropna(subset=FILED_KEY).distinct()
-    used = lines.groupBy("report", F.year("dt_refer").alias("year"), "cd_conta", "cnpj_cia").count()
+    lines = union_statements(raw).dropna(subset=FILED_KEY).withColumn("year", F.year("dt_refer"))
+    filer = ["report", "year", "cnpj_cia"]
+    used = distinct_within(lines, filer).groupBy(*filer, "cd_conta").count()
     by_code = used.groupBy("report", "year", "cd_conta").agg(
         F.sum("count").alias("line_count"), F.count("*").alias("companies")
     )
-    filers = used.groupBy("report", "year").agg(F.count_distinct("cnpj_cia").alias("filers"))
+    filers = lines.groupBy("report", "year").agg(F.count_distinct("cnpj_cia").alias("filers"))
     return by_code.join(filers, ["report", "year"]).select(
         *by_code.columns, (F.col("companies") / F.col("filers")).alias("company_share")
     )

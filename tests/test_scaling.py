@@ -9,6 +9,7 @@ import pytest
 
 from market_lake import execution, schemas
 from market_lake.analytics.events import filing_event_returns
+from market_lake.audits.coverage import account_coverage_by_year
 from market_lake.audits.reconciliation import line_outcomes
 from market_lake.execution import materialize
 from market_lake.operators import relational
@@ -188,3 +189,14 @@ def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypat
     monkeypatch.setattr(execution, "_TASK_BYTES", size // 16)
     assert max(stage_sizes(session, lambda: query(session, str(snapshot)).collect())) >= 16
     assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 16
+
+
+def test_coverage_keeps_the_lines_of_a_company_and_year_together(spark, plan_of, monkeypatch):
+    rows = [{}, {}, dict(dt_refer=Q1), dict(cd_conta="3.02"), dict(cnpj_cia="B")]
+    raw = {"dre": materialize(builders.lines(spark, rows))}
+    expected = [("dre", 2023, "3.01", 3, 2, 1.0), ("dre", 2023, "3.02", 1, 1, 0.5)]
+    coverage = account_coverage_by_year(raw)
+    assert_rows(coverage, expected)
+    assert not any("vl_conta" in keys for keys in shuffle_keys(plan_of(coverage)))
+    monkeypatch.setattr(relational, "_CROWDED_ROWS", 3)
+    assert_rows(account_coverage_by_year(raw), expected)
