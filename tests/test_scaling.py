@@ -178,6 +178,7 @@ def snapshot(spark, tmp_path_factory):
         "trusted_accounts_merge",
         "raw_zone_publish",
         "trusted_accounts",
+        "latest_period",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
