@@ -36,7 +36,7 @@ def line_outcomes(raw: Mapping[str, DataFrame]) -> DataFrame:
     stacked = union_statements(raw)
     ordinary, crowded = (
         lines.groupBy(*stacked.columns).agg(F.count("*").alias("copies"))
-        for lines in gather(stacked, ["report", "cnpj_cia", "dt_refer"])
+        for lines in gather(stacked, ["cnpj_cia", "dt_refer"])
     )
     figure, ties = ["report", *FILED_KEY], smallest_first(*LAST_TIES, "dt_receb")
     values = [name for name in stacked.columns if name not in figure]

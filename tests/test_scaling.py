@@ -92,8 +92,9 @@ def test_line_outcomes_take_one_shuffle_of_whole_filings(spark, plan_of):
     raw = materialize(builders.lines(spark, [{}, {}, dict(versao=2)]))
     outcomes = line_outcomes({"dre": raw}).select("outcome", "copies")
     assert_rows(outcomes, [("superseded", 2), ("trusted", 1)])
-    (keys,) = [keys for keys in shuffle_keys(plan_of(outcomes)) if "report" in keys]
-    assert "cd_conta" not in keys
+    shuffles = shuffle_keys(plan_of(outcomes))
+    assert sum("REPARTITION" in keys for keys in shuffles) == 1
+    assert not any("cd_conta" in keys for keys in shuffles)
 
 
 @pytest.mark.parametrize("crowded_rows", [0, 3, 100])
