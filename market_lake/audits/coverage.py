@@ -23,8 +23,8 @@ def account_coverage(raw: DataFrame, cnpj: str) -> DataFrame:
 def account_coverage_by_year(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per statement, year and code: distinct lines, the companies using it, and their share."""
     lines = union_statements(raw).dropna(subset=FILED_KEY).withColumn("year", F.year("dt_refer"))
-    filer = ["report", "year", "cnpj_cia"]
-    used = distinct_within(lines, filer).groupBy(*filer, "cd_conta").count()
+    filer = ["year", "cnpj_cia"]
+    used = distinct_within(lines, filer).groupBy("report", *filer, "cd_conta").count()
     by_code = used.groupBy("report", "year", "cd_conta").agg(
         F.sum("count").alias("line_count"), F.count("*").alias("companies")
     )
