@@ -180,6 +180,7 @@ def snapshot(spark, tmp_path_factory):
         "raw_zone_publish",
         "trusted_accounts",
         "latest_period",
+        "rival_amounts",
     ],
 )
 def test_a_large_statement_is_shared_among_more_tasks(spark, snapshot, monkeypatch, name):
