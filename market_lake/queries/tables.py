@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.execution import run_together
+from market_lake.execution import run_together, with_bounded_tasks
 from market_lake.operators import listings, prices
 from market_lake.operators.accounts import union_statements
 from market_lake.operators.indicators import rule_table_accounts
@@ -30,7 +30,7 @@ def market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     def listings_and_prices() -> None:
         run_together(spark, assets, tickers)
         store_active_companies(lake)
-        store_trusted_prices(lake, data.bars())
+        store_trusted_prices(lake, with_bounded_tasks(data.bars()))
 
     run_together(spark, listings_and_prices, *steps.values())
     return panel_of(lake)

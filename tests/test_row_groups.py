@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from market_lake import execution, schemas
+from market_lake.queries import tables
 from market_lake.queries.catalog import named_queries
 from market_lake.sources.snapshot import Snapshot
 from tests import builders
@@ -20,6 +21,7 @@ ACCOUNTS = [(code, 1.0) for code in ["1", "2", *CODES]]
 # Some columns of each query's result, and their rows.
 RESULTS = {
     "common_size_statements": (["cd_conta", "share_of_base"], ACCOUNTS),
+    "market_panel": (["stock", "receita", "price"], [("AAAA3", 1.0, 5.0)]),
 }
 
 
@@ -83,3 +85,15 @@ def test_row_groups_that_fit_a_task_are_not_shuffled(session, snapshot, monkeypa
     monkeypatch.setattr(execution, "_MOST_TASK_ROWS", 3 * len(CODES))
     Snapshot(session, snapshot).statement("dre").explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_the_panel_shares_a_large_row_group_of_bars_among_tasks(session, snapshot, monkeypatch):
+    store, given = tables.store_trusted_prices, []
+
+    def recorded(lake, bars):
+        given.append(bars)
+        return store(lake, bars)
+
+    monkeypatch.setattr(tables, "store_trusted_prices", recorded)
+    assert_rows(tables.market_panel(session, snapshot).select("price"), [(5.0,)])
+    assert max(map(largest_task, given)) <= MOST_ROWS
