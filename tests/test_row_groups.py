@@ -22,6 +22,7 @@ ACCOUNTS = [(code, 1.0) for code in ["1", "2", *CODES]]
 RESULTS = {
     "common_size_statements": (["cd_conta", "share_of_base"], ACCOUNTS),
     "market_panel": (["stock", "receita", "price"], [("AAAA3", 1.0, 5.0)]),
+    "recovered_indicators": (["conta"], [("LUCRO",), ("PATRIMONIO_LIQUIDO",)]),
 }
 
 
