@@ -23,6 +23,7 @@ RESULTS = {
     "common_size_statements": (["cd_conta", "share_of_base"], ACCOUNTS),
     "market_panel": (["stock", "receita", "price"], [("AAAA3", 1.0, 5.0)]),
     "recovered_indicators": (["conta"], [("LUCRO",), ("PATRIMONIO_LIQUIDO",)]),
+    "refined_accounts": (["cd_conta", "vl_conta"], ACCOUNTS),
 }
 
 
