@@ -24,6 +24,7 @@ RESULTS = {
     "market_panel": (["stock", "receita", "price"], [("AAAA3", 1.0, 5.0)]),
     "recovered_indicators": (["conta"], [("LUCRO",), ("PATRIMONIO_LIQUIDO",)]),
     "refined_accounts": (["cd_conta", "vl_conta"], ACCOUNTS),
+    "trusted_accounts_merge": (["vl_conta", "outcome"], [(1.0, "unchanged")] * len(ACCOUNTS)),
 }
 
 
