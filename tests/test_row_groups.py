@@ -27,6 +27,7 @@ RESULTS = {
     "trusted_accounts_merge": (["vl_conta", "outcome"], [(1.0, "unchanged")] * len(ACCOUNTS)),
     "raw_zone_publish": (["rows_in", "rows_stored"], [(3600, 2400), *[(1, 1)] * 3, (0, 0)]),
     "trusted_accounts": (["cd_conta", "vl_conta"], ACCOUNTS),
+    "latest_period": (["cd_conta", "vl_conta"], [(code, 1.0) for code in CODES]),
 }
 
 
