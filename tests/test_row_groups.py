@@ -28,6 +28,7 @@ RESULTS = {
     "raw_zone_publish": (["rows_in", "rows_stored"], [(3600, 2400), *[(1, 1)] * 3, (0, 0)]),
     "trusted_accounts": (["cd_conta", "vl_conta"], ACCOUNTS),
     "latest_period": (["cd_conta", "vl_conta"], [(code, 1.0) for code in CODES]),
+    "rival_amounts": (["low_amount", "high_amount"], [(1.0, 2.0)] * len(CODES)),
 }
 
 
