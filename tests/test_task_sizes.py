@@ -26,6 +26,7 @@ RESULTS = {
     "recovered_indicators": (["conta"], [("LUCRO",), ("PATRIMONIO_LIQUIDO",)]),
     "refined_accounts": (["cd_conta", "vl_conta"], ACCOUNTS),
     "trusted_accounts_merge": (["vl_conta", "outcome"], [(1.0, "unchanged")] * len(ACCOUNTS)),
+    "raw_zone_publish": (["rows_in", "rows_stored"], [(3000, 3000), *[(1, 1)] * 3, (0, 0)]),
 }
 
 
