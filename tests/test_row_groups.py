@@ -1,13 +1,15 @@
 """Files that Spark can't split. Every company and figure here is made up."""
 
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake import execution, schemas
-from market_lake.queries import tables
+from market_lake.queries import tables, views
 from market_lake.queries.catalog import named_queries
 from market_lake.sources.snapshot import Snapshot
 from tests import builders
@@ -104,3 +106,35 @@ def test_the_panel_shares_a_large_row_group_of_bars_among_tasks(session, snapsho
     monkeypatch.setattr(tables, "store_trusted_prices", recorded)
     assert_rows(tables.market_panel(session, snapshot).select("price"), [(5.0,)])
     assert max(map(largest_task, given)) <= MOST_ROWS
+
+
+def with_table(snapshot, folder, name, rows):
+    """A copy of the snapshot in which one table holds other rows, again as one row group."""
+    copy = shutil.copytree(snapshot, folder / "snapshot")
+    pq.write_table(rows.toArrow(), copy / f"{name}.parquet")
+    return str(copy)
+
+
+def frames_given(monkeypatch, module, name):
+    """A list that gets every frame which is passed to one of a module's functions."""
+    function, given = getattr(module, name), []
+
+    def recorded(*arguments):
+        given.extend(value for value in arguments if isinstance(value, DataFrame))
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, recorded)
+    return given
+
+
+@pytest.mark.parametrize(("ended", "expected"), [(None, ACCOUNTS), (Q1, [])])
+def test_a_large_row_group_of_securities_is_ranked_by_many_tasks(
+    session, snapshot, tmp_path, monkeypatch, ended, expected
+):
+    others = [dict(cnpj_companhia=f"B{number}") for number in range(3000)]
+    newest = dict(data_referencia=Q1 + timedelta(1), data_fim_listagem=ended)
+    forms = builders.securities(session, [{}, *others, newest])
+    data = with_table(snapshot, tmp_path, "fca_securities", forms)
+    ranked = frames_given(monkeypatch, views, "store_trusted")
+    assert_rows(tables.refined_accounts(session, data).select("cd_conta", "vl_conta"), expected)
+    assert max(map(largest_task, ranked)) <= MOST_ROWS
