@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake import execution, schemas
+from market_lake.plans import filings
 from market_lake.queries import tables, views
 from market_lake.queries.catalog import named_queries
 from market_lake.sources.snapshot import Snapshot
@@ -138,3 +139,24 @@ def test_a_large_row_group_of_securities_is_ranked_by_many_tasks(
     ranked = frames_given(monkeypatch, views, "store_trusted")
     assert_rows(tables.refined_accounts(session, data).select("cd_conta", "vl_conta"), expected)
     assert max(map(largest_task, ranked)) <= MOST_ROWS
+
+
+def test_a_large_delivery_is_merged_by_many_tasks(session, snapshot, tmp_path, monkeypatch):
+    header = "CNPJ_CIA;DT_REFER;VERSAO;CD_CVM;CD_CONTA;DS_CONTA;VL_CONTA;DT_INI_EXERC"
+    lines = [
+        f"{cnpj};{builders.Q2};{version};7;{code};Conta;{version};{builders.APRIL}"
+        for cnpj, version in (("A", 3), ("B", 1), ("A", 2))
+        for code in CODES
+    ]
+    archive = builders.zipped({"x_DRE_con_.csv": "\n".join([header, *lines])})
+    archives = builders.archives(session, {"itr_2023.zip": archive})
+    data = with_table(snapshot, tmp_path, "filing_archives", archives)
+    merged = frames_given(monkeypatch, filings, "merge_statement")
+    state = named_queries()["trusted_accounts_merge"](session, data)
+    assert_rows(
+        state.select("cnpj", "cd_conta", "vl_conta", "outcome"),
+        [("A", code, 1.0, "unchanged") for code in ("1", "2")]
+        + [("A", code, 3.0, "updated") for code in CODES]
+        + [("B", code, 1.0, "inserted") for code in CODES],
+    )
+    assert max(largest_task(rows) or 0 for rows in merged) <= MOST_ROWS

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from market_lake import execution, schemas
 from market_lake.queries.catalog import named_queries
+from market_lake.sources.archives import ASSETS_SOURCE
+from market_lake.sources.filings import read_filings
 from market_lake.sources.snapshot import Snapshot
 from tests import builders
 from tests.builders import frame
@@ -107,3 +109,20 @@ def test_many_lines_in_few_bytes_are_shared_without_a_shuffle(
     lines.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert largest_task(lines) <= MOST_ROWS
+
+
+def test_more_archives_are_unpacked_by_more_tasks(session, tmp_path, monkeypatch):
+    companies = [f"B{number}" for number in range(24)]
+    files = {f"itr_{cnpj}.zip": builders.statement_archive(cnpj) for cnpj in companies}
+    table = builders.archives(session, files).toArrow()
+    pq.write_table(table, tmp_path / "filing_archives.parquet", row_group_size=1)
+    write, sizes = DataFrameWriter.parquet, []
+
+    def measured(writer, *args, **options):
+        sizes.append(largest_task(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    lines = read_filings(Snapshot(session, str(tmp_path)).archives(), ASSETS_SOURCE)
+    assert_rows(lines.select("cnpj_cia", "vl_conta"), [(cnpj, 100.0) for cnpj in companies])
+    assert max(sizes) <= 6
