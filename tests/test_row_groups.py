@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from market_lake import execution, schemas
 from market_lake.plans import filings
-from market_lake.queries import tables, views
+from market_lake.queries import ingest, tables, views
 from market_lake.queries.catalog import named_queries
 from market_lake.sources.snapshot import Snapshot
 from tests import builders
@@ -160,3 +160,14 @@ def test_a_large_delivery_is_merged_by_many_tasks(session, snapshot, tmp_path, m
         + [("B", code, 1.0, "inserted") for code in CODES],
     )
     assert max(largest_task(rows) or 0 for rows in merged) <= MOST_ROWS
+
+
+def test_a_large_row_group_of_capital_is_published_by_many_tasks(
+    session, snapshot, tmp_path, monkeypatch
+):
+    forms = [dict(cnpj_companhia=f"B{number}") for number in range(3000)]
+    data = with_table(snapshot, tmp_path, "fre_capital", builders.capital(session, forms * 2))
+    written = frames_given(monkeypatch, ingest, "write_table")
+    summary = ingest.raw_zone_publish(session, data).where("table_name like 'fre/%'")
+    assert_rows(summary, [("fre/capital_social", 6000, 3000, True)])
+    assert max(map(largest_task, written)) <= MOST_ROWS
