@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from market_lake import execution, schemas
 from market_lake.analytics.events import filing_event_returns
@@ -14,6 +15,7 @@ from market_lake.audits.reconciliation import line_outcomes
 from market_lake.execution import materialize
 from market_lake.operators import relational
 from market_lake.plans.filings import import_raw
+from market_lake.plans.statements import store_statement
 from market_lake.queries.catalog import named_queries
 from market_lake.sources.archives import ASSETS_SOURCE
 from market_lake.sources.tables import Table
@@ -203,3 +205,23 @@ def test_coverage_keeps_the_lines_of_a_company_and_year_together(spark, plan_of,
     assert not any("vl_conta" in keys for keys in shuffle_keys(plan_of(coverage)))
     monkeypatch.setattr(relational, "_CROWDED_ROWS", 3)
     assert_rows(account_coverage_by_year(raw), expected)
+
+
+def test_shuffled_lines_are_ranked_and_written_by_year_in_one_sort(spark, lake, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def planned(writer, *args, **options):
+        as_written = writer._df.sortWithinPartitions("year")
+        plans.append(as_written._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    days = {2023: Q1, 2020: Q1.replace(year=2020), None: None}
+    rows = [dict(dt_refer=day, versao=n, vl_conta=n) for day in days.values() for n in (1, 3, 2)]
+    raw = materialize(builders.lines(spark, rows, "bpa"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    store_statement(lake, ASSETS_SOURCE, raw)
+    assert_rows(
+        lake.trusted_statement(ASSETS_SOURCE).read(with_year=True),
+        [(day, "A", 7, "3.01", "Conta", 3.0, year) for year, day in days.items()],
+    )
+    assert [plan.split("Exchange")[0].count("- Sort ") for plan in plans] == [1]
